@@ -1 +1,11 @@
-"""Column expressions. All are built from Spark's own functions, so they run inside generated code."""
+"""Column expressions. All but the NumPy kernels are built from Spark's own functions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def as_column(value: Column | str) -> Column:
+    """A column, given as itself or by name."""
+    return F.col(value) if isinstance(value, str) else value

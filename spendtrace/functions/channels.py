@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEO = "SEO"
@@ -24,6 +24,7 @@ UNKNOWN = "Unknown"
 class ChannelRules:
     """Pairs of a channel and a Spark SQL predicate. The first true predicate wins; null counts as false.
 
+    Besides a row's own columns, predicates may use `src` and `med`, so rows must come from `with_origin`.
     Channels also have a position in alphabetical order, so that a set of them fits one integer and
     can be aggregated without shuffling text.
     """
@@ -64,6 +65,11 @@ class ChannelRules:
         return choice.otherwise(value_of(self.fallback))
 
 
+def with_origin(visits: DataFrame) -> DataFrame:
+    """Add `src` and `med`, the source and medium in lower case, so that no rule has to fold them again."""
+    return visits.selectExpr("*", "lower(source) AS src", "lower(medium) AS med")
+
+
 def first_position(channel_set: Column) -> Column:
     """The index of the alphabetically first channel in a set that is not empty."""
     return F.bit_count(channel_set.bitwiseXOR(channel_set - 1)) - 1
@@ -80,18 +86,17 @@ def or_unknown(channel: Column | str) -> Column:
 
 
 # The words that web analytics tools put in source, medium, network and channel, in order of precedence.
-_PAID_CLICK = "lower(medium) IN ('cpc', 'ppc')"
+_PAID_CLICK = "med IN ('cpc', 'ppc')"
 _ORGANIC_AND_SOCIAL = (
     (SEO, "medium = 'organic'"),
-    (FACEBOOK_ADS, f"{_PAID_CLICK} AND lower(source) LIKE ANY ('%facebook%', 'social')"),
-    (LINKEDIN, f"{_PAID_CLICK} AND lower(source) LIKE '%linkedin%'"),
-    (SOCIAL, "lower(source) LIKE ANY ('%facebook%', '%instagram%', '%linkedin%', '%lnkd.in%', 'social')"),
-    (SOCIAL, "lower(medium) = 'social'"),
+    (FACEBOOK_ADS, f"{_PAID_CLICK} AND src LIKE ANY ('%facebook%', 'social')"),
+    (LINKEDIN, f"{_PAID_CLICK} AND src LIKE '%linkedin%'"),
+    (SOCIAL, "src LIKE ANY ('%facebook%', '%instagram%', '%linkedin%', '%lnkd.in%', 'social') OR med = 'social'"),
 )
 TRAFFIC_RULES = ChannelRules(
     (
         *_ORGANIC_AND_SOCIAL,
-        (GOOGLE_ADS, "medium IN ('cpc', 'ppc') AND network <> 'Content' AND lower(source) = 'google'"),
+        (GOOGLE_ADS, "medium IN ('cpc', 'ppc') AND network <> 'Content' AND src = 'google'"),
         (DIRECT, "source = '(direct)' AND medium IN ('(not set)', '(none)')"),
         (DISPLAY, "medium IN ('display', 'cpm', 'banner') OR network = 'Content'"),
         (EMAIL, "medium = 'email'"),
@@ -100,7 +105,7 @@ TRAFFIC_RULES = ChannelRules(
 SESSION_RULES = ChannelRules(
     (
         *_ORGANIC_AND_SOCIAL,
-        (GOOGLE_ADS, "channel LIKE '%Paid Search%' AND lower(source) = 'google'"),
+        (GOOGLE_ADS, "channel LIKE '%Paid Search%' AND src = 'google'"),
         (DIRECT, "channel = 'Direct'"),
         (DISPLAY, "channel = 'Display'"),
         (EMAIL, "medium = 'email'"),

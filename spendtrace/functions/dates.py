@@ -7,13 +7,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendtrace.functions import as_column
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def local_time(utc: Column | str, zone: str) -> Column:
-    """The wall clock in `zone` at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    """The wall clock in `zone` at a UTC time. `convert_timezone` would parse both zones again for every row."""
+    return from_micros(F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(to_micros(utc)), zone)))
 
 
 def local_date(utc: Column | str, zone: str) -> Column:
@@ -49,9 +51,9 @@ def date_from_stamp(stamp: str) -> Column:
     return F.when(F.col(stamp).rlike(r"\A[0-9]{8}"), date_from_parts(*parts))
 
 
-def to_micros(time: str) -> Column:
+def to_micros(time: Column | str) -> Column:
     """A timestamp as microseconds since 1970."""
-    return F.expr(f"({time} - {_EPOCH}) div {_MICROSECOND}")
+    return F.call_function("div", as_column(time) - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_micros(instant: Column) -> Column:

@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendtrace.functions import as_column
+
 REVENUE = "decimal(38,2)"
 COST = "decimal(38,6)"
 MICROS_PER_UNIT = 1_000_000
@@ -19,8 +21,4 @@ def gross_up(spend: Column, media_share: Decimal, per_unit: int = 1) -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient as a double; null when either side is null or the denominator is zero."""
-    return F.try_divide(_as_double(numerator), _as_double(denominator))
-
-
-def _as_double(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast("double")
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))

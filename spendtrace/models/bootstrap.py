@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendtrace.functions.kernels import run_kernel
 from spendtrace.functions.money import ratio
 from spendtrace.operators.joins import lookup
 from spendtrace.operators.matching import BUYER
@@ -39,10 +39,10 @@ def roi_intervals(conversions: DataFrame, monthly_costs: DataFrame, stratum_rows
         .groupBy(*facts, F.pmod("lot", F.ceil(F.col("conversions") / stratum_rows)).alias("stratum"))
         .agg(F.sort_array(F.collect_list(F.col("revenue").cast("double"))).alias("revenues"))
     )
-    resample = F.pandas_udf(_resampled_totals, "array<double>")
-    draws = resample("revenues", F.xxhash64(*COHORT, "stratum"), F.col("conversions") <= stratum_rows)
+    is_whole = F.col("conversions") <= stratum_rows
+    draws = run_kernel(_resampled_totals, "revenues", F.xxhash64(*COHORT, "stratum"), is_whole)
     replicates = (
-        strata.select(*facts, F.posexplode_outer(draws).alias("replicate", "drawn"))
+        strata.select(*facts, F.posexplode(draws).alias("replicate", "drawn"))
         .groupBy(*facts, "replicate")
         # Adding as decimals keeps the result independent of the order in which the strata arrive.
         .agg(F.sum(F.col("drawn").cast("decimal(28,2)")).alias("drawn"))
@@ -53,17 +53,13 @@ def roi_intervals(conversions: DataFrame, monthly_costs: DataFrame, stratum_rows
     return bounds.select(*COHORT, "conversions", *(ratio(value, "cost").alias(name) for name, value in ratios.items()))
 
 
-def _resampled_totals(revenues: pd.Series, seeds: pd.Series, is_whole: pd.Series) -> pd.Series:
-    """Each stratum's total in every replicate.
+def _resampled_totals(revenues: np.ndarray, seed: int, is_whole: bool) -> np.ndarray:
+    """A stratum's total in every replicate.
 
     A stratum that is its whole cohort has nothing to be added to. It returns only its two percentiles,
     which are also the two percentiles of that pair, and spares the shuffle the other replicates.
     """
-
-    def totals(values: np.ndarray, seed: int, whole: bool) -> np.ndarray:
-        picks = np.random.default_rng(seed % 2**64).integers(len(values), size=(REPLICATES, len(values)))
-        drawn = values[picks].sum(axis=1)
-        skipped = int(REPLICATES * TAIL)
-        return np.sort(drawn)[[skipped, -1 - skipped]] if whole else drawn
-
-    return pd.Series([totals(*stratum) for stratum in zip(revenues, seeds, is_whole)], dtype=object)
+    picks = np.random.default_rng(seed % 2**64).integers(len(revenues), size=(REPLICATES, len(revenues)))
+    drawn = revenues[picks].sum(axis=1)
+    skipped = int(REPLICATES * TAIL)
+    return np.sort(drawn)[[skipped, -1 - skipped]] if is_whole else drawn

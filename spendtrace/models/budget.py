@@ -10,11 +10,11 @@ from collections.abc import Collection
 from datetime import date
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import add_months, month_of
+from spendtrace.functions.kernels import run_kernel
 from spendtrace.operators.joins import lookup, stack
 from spendtrace.operators.returns import CHANNEL_MONTH
 
@@ -84,15 +84,18 @@ def allocate(history: DataFrame, month: date, measurable: Collection[str]) -> Da
     tenant = Window.partitionBy("tenant_id")
     average = F.coalesce(F.try_divide(F.sum("revenue").over(tenant), F.sum("enquirers").over(tenant)), F.lit(0.0))
     per_enquirer = (F.col("revenue") + PRIOR_ENQUIRERS * average) / (F.col("enquirers") + PRIOR_ENQUIRERS)
-    curves = series.select(
-        "tenant_id",
-        "channel",
-        "elasticity",
-        "current_spend",
-        F.when(F.col("channel").isin(*measurable), F.col("scale") * per_enquirer).alias("earning"),
-        F.col("current_spend").alias("proposed_spend"),
-    ).where("current_spend IS NOT NULL")
-    return curves.groupBy("tenant_id").applyInPandas(_rebalance, curves.schema).selectExpr(
+    earning = F.when(F.col("channel").isin(*measurable), F.col("scale") * per_enquirer)
+    budgets = (
+        series.withColumn("earning", earning)
+        .where("current_spend IS NOT NULL")
+        .groupBy("tenant_id")
+        .agg(F.collect_list(F.struct("channel", "current_spend", "elasticity", "earning")).alias("curves"))
+    )
+    proposed = run_kernel(_rebalance, "curves.current_spend", "curves.elasticity", "curves.earning")
+    proposals = budgets.withColumn("proposed_spend", proposed).select(
+        "tenant_id", F.inline(F.arrays_zip("curves", "proposed_spend"))
+    )
+    return proposals.select("*", "curves.*").selectExpr(
         "tenant_id",
         f"DATE '{month}' AS month",
         "channel",
@@ -105,22 +108,20 @@ def allocate(history: DataFrame, month: date, measurable: Collection[str]) -> Da
     )
 
 
-def _rebalance(channels: pd.DataFrame) -> pd.DataFrame:
-    """Bisect for the marginal return at which one tenant's movable channels just use up their budget."""
-    movable = channels["earning"].notna()
-    if not (channels["earning"] > 0).any():
-        return channels
-    current, power, earning = channels.loc[movable, ["current_spend", "elasticity", "earning"]].to_numpy().T
+def _rebalance(current: np.ndarray, power: np.ndarray, earning: np.ndarray) -> np.ndarray:
+    """Bisect for the marginal return at which one tenant's channels just use up their budget."""
+    if not (earning > 0).any():
+        return current
+    reach = np.where(np.isnan(earning), 0, np.log(MAX_SHIFT))
     # A channel that has never earned is the last to get more, but it must be able to take what is left.
-    log_gain = np.log(np.maximum(earning, 1e-12) * power)
+    log_gain = np.log(np.fmax(earning, 1e-12) * power)
 
     def spend_at(log_return: float) -> np.ndarray:
         wanted = (log_gain - log_return) / (1 - power) - np.log(current)
-        return current * np.exp(np.clip(wanted, -np.log(MAX_SHIFT), np.log(MAX_SHIFT)))
+        return current * np.exp(np.clip(wanted, -reach, reach))
 
     low, high = -200.0, 200.0
-    for _ in range(64):
+    for _ in range(56):
         middle = (low + high) / 2
         low, high = (middle, high) if spend_at(middle).sum() > current.sum() else (low, middle)
-    channels.loc[movable, "proposed_spend"] = spend_at(high)
-    return channels
+    return spend_at(high)

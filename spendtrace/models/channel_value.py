@@ -6,40 +6,38 @@ They count moves or channel sets first, so a tenant's input to NumPy is bounded
 
 from __future__ import annotations
 
+from functools import partial
 from math import factorial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions.channels import ChannelRules
+from spendtrace.functions.kernels import run_kernel
 
 
 def removal_effects(journeys: DataFrame, rules: ChannelRules) -> DataFrame:
     """Per tenant and channel, how far the chance of winning falls in a Markov chain without the channel."""
-    channels = rules.channels
-    start, won, lost = range(len(channels), len(channels) + 3)
+    start, won, lost = range(len(rules.channels), len(rules.channels) + 3)
     steps = (
         f"inline(arrays_zip(array_prepend(route, {start}), "
         f"array_append(route, IF(sale_date IS NULL, {lost}, {won})))) AS (origin, target)"
     )
     moves = journeys.selectExpr("tenant_id", steps).groupBy("tenant_id", "origin", "target").count()
-
-    def solve(key: tuple, counted: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros((start + 1, lost + 1))
-        counts[counted["origin"], counted["target"]] = counted["count"]
-        leaving = counts.sum(axis=1, keepdims=True)
-        chances = counts / np.maximum(leaving, 1)
-        base = _chance_of_winning(chances)
-        touched = np.flatnonzero(leaving[:start])
-        without = [_chance_of_winning(chances * (np.arange(start + 1) != gone)[:, None]) for gone in touched]
-        names = [channels[position] for position in touched]
-        return pd.DataFrame({"tenant_id": key[0], "channel": names, "base_rate": base, "rate_without": without})
-
-    schema = "tenant_id string, channel string, base_rate double, rate_without double"
-    rates = moves.groupBy("tenant_id").applyInPandas(solve, schema)
-    return rates.withColumn("removal_effect", 1 - F.try_divide("rate_without", "base_rate"))
+    chains = moves.groupBy("tenant_id").agg(F.collect_list(F.struct("origin", "target", "count")).alias("moves"))
+    rates = run_kernel(partial(_winning_chances, start), "moves.origin", "moves.target", "moves.count")
+    return (
+        chains.withColumn("rates", rates)
+        .withColumn("position", F.explode(F.array_remove(F.array_distinct("moves.origin"), start)))
+        .select(
+            "tenant_id",
+            rules.name_at(F.col("position")).alias("channel"),
+            F.get("rates", start).alias("base_rate"),
+            F.get("rates", "position").alias("rate_without"),
+        )
+        .withColumn("removal_effect", 1 - F.try_divide("rate_without", "base_rate"))
+    )
 
 
 def shapley_values(journeys: DataFrame, rules: ChannelRules) -> DataFrame:
@@ -47,53 +45,57 @@ def shapley_values(journeys: DataFrame, rules: ChannelRules) -> DataFrame:
 
     A set of channels is worth the conversion rate of the enquirers who touched nothing outside it.
     """
-    channels = rules.channels
     channel_set = F.expr("aggregate(route, 0L, (members, position) -> members | shiftleft(1L, position))")
-    coalitions = (
+    games = (
         journeys.where("route IS NOT NULL")
         .groupBy("tenant_id", channel_set.alias("members"))
         .agg(F.count("*").alias("enquirers"), F.count("sale_date").alias("buyers"))
+        .groupBy("tenant_id")
+        .agg(F.collect_list(F.struct("members", "enquirers", "buyers")).alias("mixes"))
+    )
+    values = run_kernel(partial(_shapley, len(rules.channels)), "mixes.members", "mixes.enquirers", "mixes.buyers")
+    touched = F.expr("aggregate(mixes, 0L, (total, mix) -> total + mix.enquirers * bit_get(mix.members, position))")
+    return (
+        games.select("*", F.posexplode(values).alias("position", "contribution"))
+        .withColumns({"channel": rules.name_at(F.col("position")), "enquirers": touched})
+        .where("enquirers > 0")
+        .select("tenant_id", "channel", "enquirers", "contribution")
     )
 
-    def solve(key: tuple, counted: pd.DataFrame) -> pd.DataFrame:
-        membership = (counted["members"].to_numpy()[:, None] >> np.arange(len(channels))) & 1
-        players = np.flatnonzero(membership.any(axis=0))
-        membership = membership[:, players]
-        enquirers, buyers = counted["enquirers"].to_numpy(), counted["buyers"].to_numpy()
-        reached, won = (_subset_sums(membership, counts) for counts in (enquirers, buyers))
-        return pd.DataFrame(
-            {
-                "tenant_id": key[0],
-                "channel": [channels[position] for position in players],
-                "enquirers": enquirers @ membership,
-                "contribution": _shapley(won / np.maximum(reached, 1)),
-            }
-        )
-
-    schema = "tenant_id string, channel string, enquirers bigint, contribution double"
-    return coalitions.groupBy("tenant_id").applyInPandas(solve, schema)
 
+def _winning_chances(start: int, origins: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The chance of absorption in won without each channel in turn, and last with all of them.
 
-def _chance_of_winning(chances: np.ndarray) -> float:
-    """Absorption from the start. Rows are the channels, then start; the columns add won and lost."""
-    states = len(chances)
-    return np.linalg.solve(np.eye(states) - chances[:, :states], chances[:, states])[-1]
+    States are the channels, then `start`, won and lost. A removed channel has no way out.
+    """
+    states = start + 1
+    moves = np.zeros((states, states + 2))
+    moves[origins, targets] = counts
+    moves /= np.maximum(moves.sum(axis=1, keepdims=True), 1)
+    open_states = 1 - np.diag(np.arange(states) != start)
+    chains = open_states[:, :, None] * moves
+    return np.linalg.solve(np.eye(states) - chains[:, :, :states], chains[:, :, [states]])[:, start, 0]
+
+
+def _shapley(channels: int, members: np.ndarray, enquirers: np.ndarray, buyers: np.ndarray) -> np.ndarray:
+    """Every channel's Shapley value; zero for one that nobody touched. Coalitions have one axis per player."""
+    membership = (members[:, None] >> np.arange(channels)) & 1
+    players = np.flatnonzero(membership.any(axis=0))
+    reached, won = (_subset_sums(membership[:, players], counts) for counts in (enquirers, buyers))
+    worth = won / np.maximum(reached, 1)
+    count = len(players)
+    orders = np.array([factorial(size) * factorial(count - size - 1) for size in range(count)]) / factorial(count)
+    sizes = np.indices(worth.shape).sum(axis=0)
+    values = np.zeros(channels)
+    for axis, player in enumerate(players):
+        values[player] = (orders[sizes.take([0], axis=axis)] * np.diff(worth, axis=axis)).sum()
+    return values
 
 
 def _subset_sums(membership: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For every coalition, one axis per player, the total count of the sets that lie inside it."""
+    """For every coalition, the total count of the sets that lie inside it."""
     totals = np.zeros((2,) * membership.shape[1])
     totals[tuple(membership.T)] = counts
-    for player in range(totals.ndim):
-        totals = totals.cumsum(axis=player)
+    for axis in range(totals.ndim):
+        totals = totals.cumsum(axis=axis)
     return totals
-
-
-def _shapley(worth: np.ndarray) -> list[float]:
-    players = worth.ndim
-    orders = np.array([factorial(size) * factorial(players - size - 1) for size in range(players)])
-    sizes = np.indices(worth.shape).sum(axis=0)
-    return [
-        (orders[sizes.take([0], axis=player)] * np.diff(worth, axis=player)).sum() / factorial(players)
-        for player in range(players)
-    ]

@@ -19,6 +19,7 @@ HORIZON_DAYS = 90
 PACE = ("early_lines", "purchase_days", "last_purchase_day")
 # How many of a customer's own lines the typical line of their ledger is worth as evidence.
 PRIOR_LINES = 0.5
+BUSY_LINES = 50
 
 
 def customer_histories(invoices: DataFrame, settings: Settings) -> DataFrame:
@@ -69,20 +70,16 @@ def predict_revenue(training: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _expected_lines(training: DataFrame, customers: DataFrame) -> DataFrame:
-    """A regression on logarithms, so that a catch-all contact with millions of lines cannot bend it.
+    """Add `expected_lines`, from a linear regression of later lines on the early `PACE`.
 
-    Duan's smearing factor turns its result back into a mean.
+    Beyond `BUSY_LINES`, a customer counts by relative error, so that a catch-all contact with millions of
+    lines cannot bend the fit.
     """
-
-    def logged(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({f"log_{name}": F.log1p(name) for name in (*PACE, "later_lines")})
-
     # One idle customer keeps the fit defined when there is no history yet.
-    idle = training.sparkSession.range(0, 1, numPartitions=1).withColumns(dict.fromkeys((*PACE, "later_lines"), F.lit(0)))
-    examples = logged(stack(training, idle))
-    assembler = VectorAssembler(inputCols=[f"log_{name}" for name in PACE], outputCol="features")
-    regression = LinearRegression(labelCol="log_later_lines", solver="normal", regParam=0.01)
-    model = Pipeline(stages=[assembler, regression]).fit(examples)
-    smearing = model.transform(examples).agg(F.avg(F.exp(F.col("log_later_lines") - F.col("prediction")))).first()[0]
-    expected = F.greatest(smearing * F.exp("prediction") - 1, F.lit(0.0))
-    return model.transform(logged(customers)).withColumn("expected_lines", expected)
+    zeros = dict.fromkeys((*PACE, "later_lines"), F.lit(0))
+    idle = training.sparkSession.range(0, 1, numPartitions=1).withColumns(zeros)
+    weight = F.expr(f"pow(greatest(early_lines + later_lines, {BUSY_LINES}) / {BUSY_LINES}, -2)")
+    assembler = VectorAssembler(inputCols=list(PACE), outputCol="features")
+    regression = LinearRegression(labelCol="later_lines", weightCol="weight", solver="normal", regParam=0.01)
+    model = Pipeline(stages=[assembler, regression]).fit(stack(training, idle).withColumn("weight", weight))
+    return model.transform(customers).withColumn("expected_lines", F.greatest("prediction", F.lit(0.0)))

@@ -27,11 +27,12 @@ def forecast_sessions(daily: DataFrame, start: date, horizon_days: int, half_lif
         {"age": F.datediff(F.lit(start), "traffic_date"), "sessions": F.coalesce("sessions", F.lit(0))}
     )
     nearby = f"collect_list(struct(-age, sessions)) FILTER (WHERE -age BETWEEN -{WEEK} AND {horizon_days - 1})"
+    on_weekday = "sum(IF(age > 0 AND pmod(-age, {}) = {}, greatest(sessions, 0), 0))"
     summaries = aged.groupBy("tenant_id", "channel").agg(
         F.max("age").alias("history"),
         F.expr(f"sum(sessions * pow({keep}D, age - 1)) FILTER (WHERE age > 0) AS weighted"),
         F.expr(f"map_from_entries({nearby}) AS nearby"),
-        *(F.expr(f"sum(IF(age > 0 AND pmod(-age, {WEEK}) = {d}, greatest(sessions, 0), 0)) AS on_{d}") for d in weekdays),
+        *(F.expr(on_weekday.format(WEEK, d)).alias(f"on_{d}") for d in weekdays),
     )
     series = materialize(summaries.where("history > 0"), "traffic-series")
 

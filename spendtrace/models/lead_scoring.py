@@ -26,22 +26,21 @@ def enquirer_features(journeys: DataFrame, forms: DataFrame, within_days: int, s
     """`ENQUIRER` with `lead_date`, the label `converted`, and the `FEATURES`.
 
     Args:
-        journeys: Enquirers with the columns of `touches.window_touches`, which end at the lead.
+        journeys: Enquirers with the columns of `touches.prior_touch`, which end at the lead.
         forms: The raw forms, for the name of the one that opened the enquiry.
         within_days: How soon a sale must follow to count.
         settings: The agency's constants.
     """
     opening = ["phone", "tenant_id", "lead_utc"]
     form_names = form_phone_keys(forms, settings).groupBy(*opening).agg(F.min("form_name").alias("form_name"))
-    touches = F.expr("coalesce(aggregate(touch_counts, 0L, (total, touches) -> total + touches), 0)")
     described = journeys.join(form_names, opening, "left").withColumns(
         {
             "converted": F.coalesce(F.col("days_to_sale") <= within_days, F.lit(False)),
             # The country code and the next digit tell a mobile from a landline or a malformed number.
             "number_kind": F.substring("phone", 1, len(settings.phone_plan.country_code) + 1),
             "daypart": F.floor(F.hour(local_time("lead_utc", settings.time_zone)) / 3).cast("string"),
-            "closing_channel": or_unknown(settings.session_rules.name_at(F.col("closing"))),
-            "engagement": F.least(touches, F.lit(6)) / 3,
+            "closing_channel": or_unknown("prior_touch"),
+            "engagement": F.expr("least(coalesce(prior_touches, 0), 6) / 3"),
         }
     )
     return described.select("phone", "lead_date", "converted", *FEATURES)
@@ -52,10 +51,8 @@ def fit(training: DataFrame) -> PipelineModel:
     # One blank example of either outcome keeps the fit defined when the history has only one, or none.
     blanks = training.sparkSession.range(0, 2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     examples = stack(training.withColumn("label", F.col("converted").cast("double")), blanks)
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**16)
-    regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / examples.count(), standardization=False, maxIter=50, tol=1e-4
-    )
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**15)
+    regression = LogisticRegression(regParam=PRIOR_PRECISION / examples.count(), standardization=False, maxIter=20)
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 

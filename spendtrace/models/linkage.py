@@ -69,8 +69,9 @@ def buyer_values(sources: Sources, ledger_owners: DataFrame, settings: Settings)
         typed(keys.unpivot_sale_phones(sales), "phone", sale_key),
         typed(keys.filled_fields(sales, keys.SALE, keys.SALE_EMAILS), "email", as_typed),
     )
+    owned = tenant_contacts(contacts, ledger_owners)
     both = stack(
-        tenant_contacts(contacts, ledger_owners).selectExpr("*", "contact_id AS buyer_id", f"'{CONTACT}' AS buyer_type"),
+        owned.selectExpr("*", "contact_id AS buyer_id", f"'{CONTACT}' AS buyer_type"),
         uploads.selectExpr("*", "sale_id AS buyer_id", f"'{SALE}' AS buyer_type"),
     )
     usable = both.where("tenant_id IS NOT NULL AND buyer_id IS NOT NULL AND match_key <> ''")

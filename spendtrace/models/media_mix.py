@@ -2,44 +2,52 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import local_date
+from spendtrace.functions.kernels import run_kernel
 from spendtrace.settings import Settings
 
 # Coefficients are new leads per this much carried spend.
 SPEND_UNIT = 100
 
 
-def media_mix(carryover: DataFrame, identities: DataFrame, settings: Settings, penalty: float = 1.0) -> DataFrame:
+def media_mix(series: DataFrame, identities: DataFrame, settings: Settings, penalty: float = 1.0) -> DataFrame:
     """`(tenant_id, term, coefficient, days)` of one ridge regression per tenant, with a free intercept.
 
-    Leads and spend are reduced to one observation per tenant and day, so each fit is bounded by the calendar.
+    `series` comes from `spend.carried_series`. Leads are counted per day too, so each fit is bounded by the
+    calendar, however large the tenant.
     """
-    day = ["tenant_id", "cost_date"]
-    inputs = carryover.groupBy(*day).agg(F.sort_array(F.collect_list(F.struct("channel", "carried"))).alias("inputs"))
-    arrivals = identities.groupBy("tenant_id", local_date("lead_utc", settings.time_zone).alias("cost_date")).count()
-    observations = inputs.join(arrivals, day, "left").selectExpr(
-        *day, "inputs.channel AS channels", "inputs.carried AS carried", "coalesce(count, 0) AS leads"
+    spend = series.groupBy("tenant_id", "opens", "days").agg(
+        F.sort_array(F.collect_list(F.struct("channel", "carried"))).alias("inputs")
+    )
+    arrivals = (
+        identities.where("lead_utc IS NOT NULL")
+        .groupBy("tenant_id", F.unix_date(local_date("lead_utc", settings.time_zone)).alias("day"))
+        .count()
+        .groupBy("tenant_id")
+        .agg(F.collect_list(F.struct("day", "count")).alias("leads"))
     )
+    fitted = run_kernel(partial(_ridge, penalty), "inputs.carried", F.unix_date("opens"), "leads.day", "leads.count")
+    terms = F.map_from_arrays(F.array_append("inputs.channel", "intercept"), fitted)
+    return spend.join(arrivals, "tenant_id", "left").select(
+        "tenant_id", F.explode(terms).alias("term", "coefficient"), F.col("days").cast("bigint")
+    )
+
 
-    def fit(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("cost_date")
-        spend, leads = np.stack(days["carried"]) / SPEND_UNIT, days["leads"].to_numpy(float)
-        centred = spend - spend.mean(axis=0)
-        gram = centred.T @ centred + penalty * np.eye(spend.shape[1])
-        slopes = np.linalg.solve(gram, centred.T @ (leads - leads.mean()))
-        return pd.DataFrame(
-            {
-                "tenant_id": key[0],
-                "term": [*days["channels"].iloc[0], "intercept"],
-                "coefficient": [*slopes, leads.mean() - spend.mean(axis=0) @ slopes],
-                "days": len(days),
-            }
-        )
-
-    schema = "tenant_id string, term string, coefficient double, days bigint"
-    return observations.groupBy("tenant_id").applyInPandas(fit, schema)
+def _ridge(
+    penalty: float, carried: np.ndarray, opens: int, lead_days: np.ndarray | None, counts: np.ndarray | None
+) -> np.ndarray:
+    """The slope of each channel, and then the intercept."""
+    spend = np.stack(carried, axis=1) / SPEND_UNIT
+    leads = np.zeros(len(spend))
+    if lead_days is not None:
+        observed = (lead_days >= opens) & (lead_days < opens + len(spend))
+        leads[lead_days[observed] - opens] = counts[observed]
+    centred = spend - spend.mean(axis=0)
+    slopes = np.linalg.solve(centred.T @ centred + penalty * np.eye(len(carried)), centred.T @ (leads - leads.mean()))
+    return np.append(slopes, leads.mean() - spend.mean(axis=0) @ slopes)

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.channels import ChannelRules
+from spendtrace.functions.channels import ChannelRules, with_origin
 from spendtrace.functions.dates import month_of
 
 # Sketch sizes as powers of two. The standard errors are about 0.6% and 0.4%.
@@ -17,7 +17,7 @@ THETA_PRECISION = 16
 
 def daily_summaries(sessions: DataFrame, rules: ChannelRules) -> DataFrame:
     """`(day, channel, sessions, visitors)`, where `visitors` is a HyperLogLog sketch."""
-    known = sessions.where("client_id IS NOT NULL AND start_time IS NOT NULL")
+    known = with_origin(sessions.where("client_id IS NOT NULL AND start_time IS NOT NULL"))
     days = known.groupBy(F.col("start_time").cast("date").alias("day"), rules.label().alias("channel"))
     return days.agg(F.count("*").alias("sessions"), F.hll_sketch_agg(_visitor(), HLL_PRECISION).alias("visitors"))
 
@@ -38,7 +38,7 @@ def channel_overlap(sessions: DataFrame, rules: ChannelRules) -> DataFrame:
     There is one theta sketch per channel of the rules, so all of them fit in a single row.
     """
     audiences = (
-        sessions.where("client_id IS NOT NULL")
+        with_origin(sessions.where("client_id IS NOT NULL"))
         .groupBy(rules.label().alias("channel"))
         .agg(F.theta_sketch_agg(_visitor(), THETA_PRECISION).alias("audience"))
         .agg(F.map_from_entries(F.collect_list(F.struct("channel", "audience"))).alias("audiences"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 64
@@ -18,6 +18,15 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def never_null(number: Column) -> Column:
+    """Declare that a computed join key has no nulls.
+
+    Spark would otherwise add its own null test beneath the join, which computes the key twice, and makes
+    two branches over the same rows differ, so that they no longer share their shuffles.
+    """
+    return F.coalesce(number, F.lit(0))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", where: str | None = None
 ) -> DataFrame:

@@ -65,7 +65,7 @@ def customer_match_keys(
 
     A customer without an email keeps a row with a null key, so every customer appears at least once.
     """
-    emails = contacts.select(*CONTACT, F.lit("email").alias("key_type"), buyer_email("email", settings).alias("match_key"))
+    emails = contacts.withColumns({"key_type": F.lit("email"), "match_key": buyer_email("email", settings)})
     phones = contact_phone_values(contact_phones, settings).selectExpr(
         *CONTACT, "'phone' AS key_type", "phone AS match_key"
     )

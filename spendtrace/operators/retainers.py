@@ -35,7 +35,8 @@ def tenant_retainers(invoices: DataFrame, registry: DataFrame, settings: Setting
 
 def monthly_retainers(invoices: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
     """`(tenant_id, month, amount)`: what the agency billed. A retainer is not grossed up."""
-    months = tenant_retainers(invoices, registry, settings).groupBy("tenant_id", month_of("invoice_date").alias("month"))
+    lines = tenant_retainers(invoices, registry, settings)
+    months = lines.groupBy("tenant_id", month_of("invoice_date").alias("month"))
     return months.agg(F.expr("sum(amount * copies)").cast(REVENUE).alias("amount"))
 
 

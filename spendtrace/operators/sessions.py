@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.channels import ChannelRules
+from spendtrace.functions.channels import ChannelRules, with_origin
 from spendtrace.functions.dates import floor_div, from_micros, to_micros
-from spendtrace.operators.joins import lookup
+from spendtrace.operators.joins import lookup, never_null
 from spendtrace.settings import Settings
 
 TOUCH = ("client_id", "instant")
@@ -48,13 +48,9 @@ class Recency:
 
 
 def classify_sessions(sessions: DataFrame, settings: Settings) -> DataFrame:
-    """Add `session_channel`, the full marketing channel."""
-    return sessions.withColumn("session_channel", settings.session_rules.label())
-
-
-def classify_last_touch(sessions: DataFrame, settings: Settings) -> DataFrame:
-    """Add `last_touch`, the label that the report would give the session."""
-    return sessions.withColumn("last_touch", settings.last_touch_rules.label())
+    """Add `session_channel`, the full marketing channel, and `last_touch`, the label that the report gives."""
+    labels = {"session_channel": settings.session_rules.label(), "last_touch": settings.last_touch_rules.label()}
+    return with_origin(sessions).withColumns(labels).select(*sessions.columns, *labels)
 
 
 def session_touches(sessions: DataFrame, rules: ChannelRules) -> DataFrame:
@@ -62,8 +58,9 @@ def session_touches(sessions: DataFrame, rules: ChannelRules) -> DataFrame:
 
     `instant` counts microseconds since 1970, and `channels` is the session's channel as a set of one.
     """
-    known = sessions.where("client_id IS NOT NULL AND start_time IS NOT NULL")
-    return known.select("client_id", to_micros("start_time").alias("instant"), rules.bit().alias("channels"))
+    known = with_origin(sessions.where("client_id IS NOT NULL AND start_time IS NOT NULL"))
+    instant = never_null(to_micros("start_time"))
+    return known.select("client_id", instant.alias("instant"), rules.bit().alias("channels"))
 
 
 def distinct_touches(touches: DataFrame) -> DataFrame:
@@ -73,7 +70,7 @@ def distinct_touches(touches: DataFrame) -> DataFrame:
 
 def last_session(sessions: DataFrame, rules: ChannelRules) -> DataFrame:
     """`(client_id, start_time, last_touch)` of each visitor's latest raw session."""
-    known = sessions.where("client_id IS NOT NULL")
+    known = with_origin(sessions.where("client_id IS NOT NULL"))
     return _latest(known, ["client_id"], rules.position(), "last_touch", Recency(rules))
 
 

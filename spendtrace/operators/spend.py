@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import month_of
-from spendtrace.functions.money import ratio
+from spendtrace.functions.kernels import run_kernel
+from spendtrace.functions.money import COST, ratio
 from spendtrace.sources.scratch import materialize
 
 SERIES = ("tenant_id", "channel")
@@ -21,37 +22,42 @@ def channel_days(ad_costs: DataFrame) -> DataFrame:
     return dated.groupBy(*SERIES, "cost_date").agg(F.sum("cost").alias("cost"))
 
 
-def fill_calendar(days: DataFrame) -> DataFrame:
-    """`channel_days` with zero cost on every other day between the tenant's first and last in any channel."""
-    tenant = Window.partitionBy("tenant_id")
-    series = Window.partitionBy(*SERIES).orderBy("cost_date")
-    previous, following = F.lag("cost_date").over(series), F.lead("cost_date").over(series)
-    # A day also stands for the gap before it, and a series' last day for the rest of the calendar.
-    spans = days.withColumns({"opens": F.min("cost_date").over(tenant), "closes": F.max("cost_date").over(tenant)})
-    spans = spans.withColumns(
-        {
-            "opens": F.coalesce(F.date_add(previous, 1), "opens"),
-            "closes": F.when(following.isNull(), F.col("closes")).otherwise(F.col("cost_date")),
-        }
-    )
-    return spans.withColumn("day", F.explode(F.sequence("opens", "closes"))).selectExpr(
-        *SERIES, "day AS cost_date", "coalesce(IF(day = cost_date, cost, NULL), 0) AS cost"
-    )
+def carried_series(ad_costs: DataFrame, retention: float) -> DataFrame:
+    """One row per tenant and channel, with arrays over the tenant's `days` from the date that it `opens`.
 
+    `costs` has zero on idle days. `carried` is each day's cost plus `retention` times the day before's
+    `carried`, a recurrence that window functions cannot express.
+    """
 
-def spend_carryover(ad_costs: DataFrame, retention: float) -> DataFrame:
-    """A gap-free daily series with `carried`: the day's cost plus `retention` times yesterday's `carried`.
+    def carry(costs: np.ndarray) -> np.ndarray:
+        return np.fromiter(accumulate(costs.tolist(), lambda before, cost: cost + retention * before), float)
 
-    Window functions cannot refer to their own result, so the recurrence runs over each series in Arrow.
-    """
+    series = channel_days(ad_costs).groupBy(*SERIES).agg(
+        F.expr("sort_array(collect_list(struct(cost_date AS day, coalesce(cost, 0) AS cost))) AS spent"),
+        F.min("cost_date").alias("first_day"),
+        F.max("cost_date").alias("last_day"),
+    )
+    tenant = Window.partitionBy("tenant_id")
+    zero = f"CAST(0 AS {COST})"
+    idle_before = "datediff(today.day, coalesce(date_add(get(spent, index - 1).day, 1), opens))"
+    through_today = f"array_append(array_repeat({zero}, {idle_before}), today.cost)"
+    filled = f"flatten(transform(spent, (today, index) -> {through_today}))"
+    return (
+        series.withColumns({"opens": F.min("first_day").over(tenant), "closes": F.max("last_day").over(tenant)})
+        .selectExpr(
+            *SERIES,
+            "opens",
+            "datediff(closes, opens) + 1 AS days",
+            f"concat({filled}, array_repeat({zero}, datediff(closes, last_day))) AS costs",
+        )
+        .withColumn("carried", run_kernel(carry, F.col("costs").cast("array<double>")))
+    )
 
-    def carry(series: pa.Table) -> pa.Table:
-        ordered = series.sort_by("cost_date")
-        carried = accumulate(ordered["carried"].to_pylist(), lambda before, cost: cost + retention * before)
-        return ordered.drop_columns("carried").append_column("carried", pa.array(carried, pa.float64()))
 
-    calendar = fill_calendar(channel_days(ad_costs)).withColumn("carried", F.col("cost").cast("double"))
-    return calendar.groupBy(*SERIES).applyInArrow(carry, calendar.schema)
+def spend_carryover(series: DataFrame) -> DataFrame:
+    """`carried_series` as one row per day."""
+    days = series.select(*SERIES, "opens", F.posexplode(F.arrays_zip("costs", "carried")).alias("day", "spend"))
+    return days.selectExpr(*SERIES, "date_add(opens, day) AS cost_date", "spend.costs AS cost", "spend.carried")
 
 
 def top_campaigns(ad_costs: DataFrame, places: int) -> DataFrame:

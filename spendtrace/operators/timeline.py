@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import floor_div, micros
-from spendtrace.operators.joins import stack
+from spendtrace.operators.joins import never_null, stack
 
 SLICE = timedelta(hours=1)
 
@@ -70,7 +70,7 @@ def read_marks(points: DataFrame, line: Sequence[str], measures: Mapping[str, Ru
     part = [*line, "slice"]
     # Both branches below read this one narrow shuffle; the measures are computed after it.
     sliced = (
-        points.withColumn("slice", floor_div(F.col("instant"), micros(SLICE)))
+        points.withColumn("slice", never_null(floor_div(F.col("instant"), micros(SLICE))))
         .repartition(*part)
         .withColumns({name: measure.value for name, measure in measures.items()})
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.channels import ChannelRules, first_position, last_position
 from spendtrace.functions.dates import floor_div, micros, to_micros
-from spendtrace.operators.joins import lookup, stack
+from spendtrace.operators.joins import lookup, never_null, stack
 from spendtrace.operators.sessions import TOUCH, Recency, session_touches
 from spendtrace.operators.timeline import greatest_so_far, least_ahead, least_so_far, read_marks, timeline, total_so_far
 from spendtrace.sources.scratch import materialize
@@ -26,10 +26,14 @@ _ERA_HALF_LIVES = 512
 
 
 def latest_rank(leads: DataFrame, touches: DataFrame, recency: Recency, line: str = "client_id") -> DataFrame:
-    """Add the `rank` of the latest touch on the lead's `line` at or before it; null without one."""
+    """Add the `rank` of the latest touch on the lead's `line` up to it, and the number of `prior_touches`.
+
+    Both are null without such a touch.
+    """
     timed = _timed(leads)
     rank = recency.rank(F.col("instant"), first_position(F.col("channels")))
-    readings = read_marks(_points_until_leads(timed, touches, line), [line], {"rank": least_so_far(rank)})
+    measures = {"rank": least_so_far(rank), "prior_touches": total_so_far(F.bit_count("channels"))}
+    readings = read_marks(_points_until_leads(timed, touches, line), [line], measures)
     return lookup(timed, readings.drop("marks"), [line, "instant"]).drop("instant")
 
 
@@ -91,13 +95,13 @@ def window_touches(leads: DataFrame, sessions: DataFrame, rules: ChannelRules, l
     )
     counts = ", ".join(f"coalesce(count_{p}, 0)" for p in positions)
     firsts = ", ".join(f"struct(next_{p} AS first, {p} AS position)" for p in positions)
-    summaries = windows.selectExpr(
+    summaries = windows.where(" OR ".join(f"next_{p} <= instant" for p in positions)).selectExpr(
         *TOUCH,
         "closing",
         f"array({counts}) AS touch_counts",
         f"sort_array(filter(array({firsts}), touch -> touch.first <= instant)).position AS route",
     )
-    return lookup(timed, summaries.where("size(route) > 0"), TOUCH).drop("instant")
+    return lookup(timed, summaries, TOUCH).drop("instant")
 
 
 def decayed_shares(leads: DataFrame, sessions: DataFrame, rules: ChannelRules, half_life: timedelta) -> DataFrame:
@@ -109,7 +113,7 @@ def decayed_shares(leads: DataFrame, sessions: DataFrame, rules: ChannelRules, h
     """
     timed, era_length = _timed(leads), _ERA_HALF_LIVES * micros(half_life)
     points = materialize(_points_until_leads(timed, session_touches(sessions, rules)), "touch-points")
-    points = points.withColumn("era", floor_div(F.col("instant"), era_length))
+    points = points.withColumn("era", never_null(floor_div(F.col("instant"), era_length)))
     growth = F.pow(2.0, F.pmod("instant", F.lit(era_length)) / micros(half_life))
     weights = {f"weight_{p}": F.when(_touched(p), growth) for p in range(len(rules.channels))}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.channels import DISPLAY, FACEBOOK_ADS, GOOGLE_ADS, LINKEDIN
+from spendtrace.functions.channels import DISPLAY, FACEBOOK_ADS, GOOGLE_ADS, LINKEDIN, with_origin
 from spendtrace.functions.dates import date_from_stamp, month_of
 from spendtrace.operators.joins import lookup
 from spendtrace.operators.tenants import account_owners, tenant_accounts
@@ -24,7 +24,7 @@ AD_ACCOUNTS = {
 
 def classify_traffic(traffic: DataFrame, settings: Settings) -> DataFrame:
     """Add the `channel` of each row's source, medium and ad network."""
-    return traffic.withColumn("channel", settings.traffic_rules.label())
+    return with_origin(traffic).withColumn("channel", settings.traffic_rules.label()).drop("src", "med")
 
 
 def traffic_channels(traffic: DataFrame, settings: Settings) -> DataFrame:

@@ -18,8 +18,7 @@ HALF_LIFE = timedelta(hours=168)
 
 def session_channels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every web session with its full marketing channel and with the coarser label that the report uses."""
-    raw = Flow.open(spark, data_dir).sources["web_sessions"]
-    labelled = sessions.classify_last_touch(sessions.classify_sessions(raw, settings), settings)
+    labelled = sessions.classify_sessions(Flow.open(spark, data_dir).sources["web_sessions"], settings)
     return labelled.select("client_id", "start_time", "session_channel", "last_touch")
 
 

@@ -84,7 +84,7 @@ def spend_carryover(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, retention: float = RETENTION
 ) -> DataFrame:
     """Daily ad cost per tenant and channel with its fading effect on later days, without calendar gaps."""
-    return spend.spend_carryover(Flow.open(spark, data_dir, settings).ad_costs, retention)
+    return spend.spend_carryover(spend.carried_series(Flow.open(spark, data_dir, settings).ad_costs, retention))
 
 
 def top_campaigns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, places: int = 5) -> DataFrame:

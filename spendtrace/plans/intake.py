@@ -31,9 +31,9 @@ def source_row_validation(spark: SparkSession, data_dir: str, *, folder: str | N
     folder = folder or new_folder(spark, "validated")
 
     def split(table: str) -> DataFrame:
-        judged = with_verdict(read_parquet(spark, data_dir, table), table)
-        judged.write.partitionBy("verdict").parquet(f"{folder}/{table}")
-        written = spark.read.schema(judged.schema).parquet(f"{folder}/{table}")
+        checked = with_verdict(read_parquet(spark, data_dir, table), table)
+        checked.write.partitionBy("verdict").parquet(f"{folder}/{table}")
+        written = spark.read.schema(checked.schema).parquet(f"{folder}/{table}")
         return written.select(F.lit(table).alias("table_name"), "verdict")
 
     verdicts = stack(*run_together(spark, *(partial(split, table) for table in ROW_CHECKS)))

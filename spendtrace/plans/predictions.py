@@ -18,7 +18,6 @@ from spendtrace.models.quality import area_under_roc, publish_findings, rank_cor
 from spendtrace.operators import ledger, spend, touches
 from spendtrace.operators.joins import stack
 from spendtrace.operators.leads import IDENTITY
-from spendtrace.plans.attribution import LOOKBACK
 from spendtrace.plans.costs import RETENTION
 from spendtrace.plans.flow import Flow
 from spendtrace.plans.returns import OBSERVED_ON
@@ -57,7 +56,7 @@ def lead_conversion_model(
     """Learn from past enquirers which new ones will soon buy, save the model, and score with the saved one."""
     flow, folder = Flow.open(spark, data_dir, settings), folder or new_folder(spark, "lead-model")
     enquirers = materialize(flow.enquirers, "enquirers")
-    journeys = touches.window_touches(enquirers, flow.sources["web_sessions"], settings.session_rules, LOOKBACK)
+    journeys = touches.prior_touch(enquirers, flow.sources["web_sessions"], settings.session_rules)
     features = lead_scoring.enquirer_features(journeys, flow.sources["web_forms"], within_days, settings)
     training, recent = periods.split(features, "lead_date")
 
@@ -75,7 +74,7 @@ def customer_value_model(
     periods: Periods = CUSTOMER_PERIODS,
     folder: str | None = None,
 ) -> DataFrame:
-    """Predict a new customer's revenue on days 30 to 89 from their first 30, to judge young lead months early."""
+    """Predict a new customer's revenue on days 30 to 89 from their first 30, to value young lead months early."""
     folder = folder or new_folder(spark, "customer-value-model")
     histories = customer_value.customer_histories(Flow.open(spark, data_dir).sources["invoices"], settings)
     scored = customer_value.predict_revenue(*periods.split(histories, "first_invoice_date"))
@@ -89,7 +88,7 @@ def media_mix_model(
 ) -> DataFrame:
     """One linear model per tenant of how daily spend in each channel, with its carryover, drives new leads."""
     flow = Flow.open(spark, data_dir, settings)
-    return media_mix(spend.spend_carryover(flow.ad_costs, retention), flow.identities, settings)
+    return media_mix(spend.carried_series(flow.ad_costs, retention), flow.identities, settings)
 
 
 def missing_touch_model(

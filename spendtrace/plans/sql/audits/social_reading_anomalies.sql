@@ -10,7 +10,7 @@ voted AS (
         count(spend) OVER (PARTITION BY account, ad_date, campaign, campaign_id, spend) AS spend_votes
     FROM readings
 ),
-judged AS (
+decided AS (
     SELECT *,
         first_value(spend) OVER (day ORDER BY spend_votes DESC, spend) AS usual_spend,
         first_value(clicks) OVER (day ORDER BY click_votes DESC, clicks) AS usual_clicks,
@@ -22,6 +22,6 @@ SELECT account, ad_date, campaign, campaign_id, count(*) AS readings, usual_spen
     count(*) FILTER (spend <> usual_spend OR clicks <> usual_clicks) AS odd_readings,
     max(spend) AS max_spend,
     count(DISTINCT spend) FILTER (spend_votes = most_votes) > 1 AS spend_tied
-FROM judged
+FROM decided
 GROUP BY ALL
 HAVING count(DISTINCT spend) > 1 OR count(DISTINCT clicks) > 1

@@ -1,7 +1,8 @@
 -- Phone, email and visitor keys of all records, cleaned by the same rules.
 WITH ledger_records AS (
     SELECT ledger_id, contact_id, []::VARCHAR[] AS phones, [email] AS emails FROM contacts
-    UNION ALL SELECT ledger_id, contact_id, [phone_default, phone_direct, phone_mobile, phone_fax], [] FROM contact_phones
+    UNION ALL
+    SELECT ledger_id, contact_id, [phone_default, phone_direct, phone_mobile, phone_fax], [] FROM contact_phones
 ),
 records AS (
     SELECT tenant_id, 'form' AS record_type, lead_id AS record_id, [caller] AS phones, [email] AS emails, client_id

@@ -1,5 +1,7 @@
 -- Each month's return beside that of the month before, of the last three and of all so far.
-WITH months AS (SELECT tenant_id, channel, month, revenue, cost, roi FROM {{roi_rollup}} WHERE level = 'tenant_channel'),
+WITH months AS (
+    SELECT tenant_id, channel, month, revenue, cost, roi FROM {{roi_rollup}} WHERE level = 'tenant_channel'
+),
 history AS (
     SELECT this.*, past.revenue AS earned, past.cost AS spent, date_diff('month', past.month, this.month) AS age
     FROM months this JOIN months past USING (tenant_id, channel)

@@ -5,5 +5,8 @@ SELECT * EXCLUDE (value, run), 'phone' AS key_type,
         WHEN {{strict_sale_phones}} AND length(ltrim(run, '0')) <> 9 THEN run
         ELSE '61' || ltrim(run, '0')
     END AS match_key
-FROM (SELECT *, regexp_extract(regexp_replace(value, '[[:space:]]', '', 'g'), '[0-9]+') AS run FROM {{unpivot_sale_phones}})
+FROM (
+    SELECT *, regexp_extract(regexp_replace(value, '[[:space:]]', '', 'g'), '[0-9]+') AS run
+    FROM {{unpivot_sale_phones}}
+)
 WHERE run <> ''

@@ -223,8 +223,9 @@ def clean_account_ids(spark: SparkSession, data_dir: str, settings: Settings = D
 def feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per table and day, however the table writes its dates. Unreadable dates are counted under null."""
     sources = Sources.from_parquet(spark, data_dir)
-    days = (sources[table].select(F.lit(table), day()).toDF("table_name", "row_date") for table, day in ROW_DATES.items())
-    return stack(*days).groupBy("table_name", "row_date").agg(F.count("*").alias("row_count"))
+    columns = ("table_name", "row_date")
+    days = (sources[table].select(F.lit(table), day()).toDF(*columns) for table, day in ROW_DATES.items())
+    return stack(*days).groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
 def attach_daily_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

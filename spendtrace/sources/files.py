@@ -59,7 +59,8 @@ class SharedPath:
         """The column names in a Parquet file's footer. Unlike schema inference, this starts no job."""
         source = _java(self._spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
         reader = _java(self._spark, "org.apache.parquet.hadoop.ParquetFileReader")
-        opened = reader.open(source.fromPath(self._path, self._conf))
+        options = _java(self._spark, "org.apache.parquet.HadoopReadOptions").builder(self._conf).build()
+        opened = reader.open(source.fromPath(self._path, self._conf), options)
         try:
             schema = opened.getFileMetaData().getSchema()
             return {schema.getFieldName(index) for index in range(schema.getFieldCount())}

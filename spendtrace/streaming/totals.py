@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spendtrace.operators import ads
 from spendtrace.operators.ads import CAMPAIGN_DAY
@@ -15,7 +16,7 @@ from spendtrace.operators.traffic import sum_sessions
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources.tables import UpsertTable
-from spendtrace.streaming.live import LiveTable
+from spendtrace.streaming.live import BATCH_BYTES, LiveTable
 
 _CAMPAIGN_DAY = "tenant_id string, cost_date date, channel string, campaign string, campaign_id string"
 
@@ -76,9 +77,12 @@ class LiveAdCosts(LiveTable):
         schema = f"{_CAMPAIGN_DAY}, clicks bigint, cost_micros bigint, spend decimal(18,2), votes bigint"
         return self.table("readings", schema, _sum_readings, "cost_date")
 
-    def absorb(self, batch: Flow, batch_id: int) -> None:
+    def start(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         if self.settings.corrections.prefer_final_feed:
-            raise ValueError("prefer_final_feed takes readings back, which a stream cannot; use the batch jobs")
+            raise ValueError("prefer_final_feed takes readings back, which this stream cannot; use the batch jobs")
+        return super().start(every, batch_bytes)
+
+    def absorb(self, batch: Flow, batch_id: int) -> None:
         feed = batch.sources["ad_days"], batch.registry, self.settings
         self.readings.upsert(stack(ads.search_readings(*feed), ads.social_readings(*feed)), batch_id)
         search, social = _by_platform(self.readings.touched(CAMPAIGN_DAY))

@@ -15,8 +15,10 @@ from tests.support import Tables
 TENANTS = ["1", "12", "T3", "t3", ""]
 LEDGERS = ["L1", "L12", "L2", "L3", "AGENCY", "", "L1,L2", "nowhere"]
 CONTACTS = ["3", "23", "", "X1", "X12", *(f"C{number}" for number in range(40))]
+BUYERS = ["Ann", "ann", "Bo"]
+FORM_NAMES = ["Podium", "podium", "Contact"]
 NUMBERS = [f"4000000{number:02}" for number in range(50)]
-PHONE_FORMATS = ["0{}", "0{}", "61{}", "61{}", "+61{}", " +00{} ", "0{} / 0398765432", "0\t{}", "0 {}", "0{}\n"]
+PHONE_FORMATS = ["0{}", "0{}", "61{}", "61{}", "+61{}", " +00{} ", "0{} / 0398765432", "0\t{}", "0\xa0{}", "0{}\n"]
 ODD_PHONES = ["", "000", "n/a", "(03) 9123 4567", "613", "87654321", "6187654321", "０４００", "anonymous", "4" * 45]
 EMAIL_FORMATS = ["{}@example.com"] * 4 + [" {}@example.com ", "{}@EXAMPLE.com", "{}@example.com\t", "é{}@example.com"]
 ODD_EMAILS = ["", "  ", "none", "@", "😀@example.com", "😁@example.com", "É1@example.com", "\x0b1@example.com"]
@@ -26,24 +28,26 @@ DAYS = [date(2022, 5, 31) + timedelta(days) for days in (-95, -59, -1, 0, 1, 1,
 
 # Times around a local midnight, a month's end and a clock change, and exactly one lookback before those.
 _ANCHORS = [datetime(2022, 5, 31, 14), datetime(2022, 4, 2, 16), datetime(2022, 6, 9, 3), datetime(2022, 8, 1)]
-_STEPS = [timedelta(), timedelta(microseconds=1), timedelta(microseconds=-1), timedelta(minutes=-15), timedelta(hours=9)]
+_STEPS = [timedelta(), timedelta.resolution, -timedelta.resolution, timedelta(minutes=-15), timedelta(hours=9)]
 LEAD_TIMES = [anchor + step for anchor in _ANCHORS for step in _STEPS]
 _AGES = [timedelta(), timedelta(minutes=30), timedelta(hours=168), timedelta(hours=720), timedelta(days=-3)]
-SESSION_TIMES = [time - age for time in LEAD_TIMES for age in _AGES] + [datetime(1969, 12, 31, 23), datetime(2011, 1, 1)]
+SESSION_TIMES = [time - age for time in LEAD_TIMES for age in _AGES]
+SESSION_TIMES += [datetime(1969, 12, 31, 23), datetime(2011, 1, 1)]
 
 SOURCES = ["google", "Google", "google", "m.Facebook.com", "linkedin.com", "social", "lnkdXin", "(direct)", "街"]
 MEDIUMS = ["organic", "organic", "Organic", "cpc", "CPC", "ppc", "cpc\n", "social", "(none)", "banner", "email"]
+NETWORKS = ["Search", "Search", "Content"]
 
 
 def messy_tables(seed: int) -> Tables:
     """All twelve raw tables."""
     rng = random.Random(seed)
 
+    def pick(values: Sequence, nullable: bool) -> object:
+        return None if nullable and rng.random() < 0.06 else rng.choice(values)
+
     def table(size: int, *columns: Sequence, required: int = 0) -> list[tuple]:
-        rows = [
-            tuple(None if index >= required and rng.random() < 0.06 else rng.choice(c) for index, c in enumerate(columns))
-            for _ in range(size)
-        ]
+        rows = [tuple(pick(values, index >= required) for index, values in enumerate(columns)) for _ in range(size)]
         rows += rng.choices(rows, k=size // 5)
         rng.shuffle(rows)
         return rows
@@ -82,9 +86,9 @@ def messy_tables(seed: int) -> Tables:
             ["SEO-1", "SEO-1", "SEO-6", "SEO-10"],
         ),
         "uploaded_sales": table(
-            160, CONTACTS, TENANTS, ["Ann", "ann", "Bo"], DAYS, AMOUNTS, phones, spare_phones, spare_phones, emails, emails
+            160, CONTACTS, TENANTS, BUYERS, DAYS, AMOUNTS, phones, spare_phones, spare_phones, emails, emails
         ),
-        "web_forms": table(260, TENANTS, lead_ids, phones, emails, ["Podium", "podium", "Contact"], cookies, LEAD_TIMES),
+        "web_forms": table(260, TENANTS, lead_ids, phones, emails, FORM_NAMES, cookies, LEAD_TIMES),
         "phone_calls": table(200, lead_ids, ["W1", "W12", "W2", "W3", "W9", "", ", W"], phones, cookies, LEAD_TIMES),
         "ad_days": table(
             1200,
@@ -113,7 +117,7 @@ def messy_tables(seed: int) -> Tables:
         "pro_campaigns": table(
             8, ["44", "45", "", "044"], ["Hiring", "Local"], ["urn:account:333", "urn:account:334", "urn:account:"]
         ),
-        "site_traffic": table(700, ["G1", "G2", "G3", "G9", ""], stamps, SOURCES, MEDIUMS, ["Search", "Search", "Content"], [0, 1, 5]),
+        "site_traffic": table(700, ["G1", "G2", "G3", "G9", ""], stamps, SOURCES, MEDIUMS, NETWORKS, [0, 1, 5]),
         "web_sessions": table(
             500, VISITORS[:-3], SESSION_TIMES, SOURCES, MEDIUMS, ["Direct", "Display", "Branded Paid Search", "Email"]
         ),

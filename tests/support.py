@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendtrace import Corrections
 from spendtrace.plain_sql import plain_sql
+from spendtrace.sources.files import SharedPath
 from spendtrace.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, Sequence[tuple]]
@@ -25,7 +30,9 @@ def write_part(folder: Path, table: str, rows: Sequence[tuple], part: int = 0) -
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(named, schema), target / f"part-{part}.parquet")
+    # A running stream must not see the file before it is complete, and it skips names that start with a dot.
+    pq.write_table(pa.Table.from_pylist(named, schema), target / ".unfinished")
+    (target / ".unfinished").rename(target / f"part-{part}.parquet")
 
 
 def write_tables(folder: Path, tables: Tables) -> str:
@@ -41,7 +48,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def stated(data_dir: str, name: str, corrections: Corrections = Corrections()) -> pa.Table:
@@ -51,8 +58,7 @@ def stated(data_dir: str, name: str, corrections: Corrections = Corrections()) -
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as plain tuples."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_table(result).columns)))
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
@@ -60,16 +66,53 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     ours, theirs = sorted(tuples(actual), key=_order), sorted(expected, key=_order)
     for our_row, their_row in zip(ours, theirs):
         assert len(our_row) == len(their_row) and all(map(_same, our_row, their_row)), f"{our_row} != {their_row}"
-    assert len(ours) == len(theirs)
+    assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Names, types and rows are all the same."""
-    table = actual.toArrow()
-    assert _columns(table) == _columns(expected)
+    table = _as_table(actual)
+    assert _columns(table) == _columns(expected), f"{_columns(table)} != {_columns(expected)}"
     assert_rows(table, tuples(expected))
 
 
+def initial_plan(result: DataFrame) -> str:
+    """The physical plan as Spark prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that adaptive execution ended with."""
+    result.collect()
+    return initial_plan(result).partition("\n+- == Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stopping_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Fail just before, or just after, the given commit to any stored table, counting from 1."""
+    publish, commits = SharedPath.publish_text, itertools.count(1)
+
+    def publish_or_stop(path: SharedPath, text: str) -> None:
+        is_fatal = next(commits) == number
+        if after or not is_fatal:
+            publish(path, text)
+        if is_fatal:
+            raise Stopped
+
+    with mock.patch.object(SharedPath, "publish_text", publish_or_stop):
+        yield
+
+
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
