@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.channels import ChannelRules, with_origin
 from spendtrace.functions.dates import month_of
+from spendtrace.operators.joins import stack
 
 # Sketch sizes as powers of two. The standard errors are about 0.6% and 0.4%.
 HLL_PRECISION = 15
@@ -27,9 +28,14 @@ def channel_reach(summaries: DataFrame) -> DataFrame:
 
     Filter the summaries by `day` first to get the reach of any other period.
     """
-    periods = summaries.withColumn("month", month_of("day")).cube("month", "channel")
-    visitors = F.hll_sketch_estimate(F.hll_union_agg("visitors"))
-    return periods.agg(F.sum("sessions").alias("sessions"), visitors.alias("visitors"))
+    totals = (
+        F.coalesce(F.sum("sessions"), F.lit(0)).alias("sessions"),
+        F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors"),
+    )
+    levels = [["month", "channel"], ["month"], ["channel"]]
+    parts = summaries.withColumn("month", month_of("day")).groupingSets(levels, "month", "channel")
+    # A cube would lose the overall row for a period without sessions.
+    return stack(parts.agg(*totals), summaries.agg(*totals))
 
 
 def channel_overlap(sessions: DataFrame, rules: ChannelRules) -> DataFrame:

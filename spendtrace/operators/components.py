@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.operators.joins import lookup, stack
+from spendtrace.operators.ranking import reduce_groups
 from spendtrace.sources.scratch import materialize
 
 EDGES_PER_TASK = 500_000
@@ -49,7 +50,7 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """For every node, the member of its closed neighbourhood with the lowest hash in this step."""
     both_ways = edges.selectExpr("tenant_id", "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
     own, other = (f"struct(xxhash64({step}, {end}) AS lot, {end} AS name)" for end in ("node", "neighbour"))
-    return both_ways.groupBy(*NODE).agg(F.expr(f"least({own}, min({other})).name AS leader"))
+    return reduce_groups(both_ways, NODE, F.expr(f"least({own}, min({other})).name AS leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from spendtrace.functions.dates import month_of, start_date
 from spendtrace.functions.money import ratio
 from spendtrace.operators.ads import AD_DAY, social_feed
 from spendtrace.operators.joins import lookup, stack
-from spendtrace.operators.ranking import most_frequent, tally, winner
+from spendtrace.operators.ranking import most_frequent, reduce_groups, tally, winner
 from spendtrace.operators.traffic import AD_ACCOUNTS
 from spendtrace.sources.schemas import FEEDS
 
@@ -35,7 +35,7 @@ def feed_days(ad_days: DataFrame) -> DataFrame:
 def merge_feed_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per `FEED_DAY`. A settled row beats a provisional one; otherwise the incoming row wins."""
     both = stack(stored.withColumn("incoming", F.lit(False)), incoming.withColumn("incoming", F.lit(True)))
-    best = both.groupBy(*FEED_DAY).agg(F.max(F.struct("settled", "incoming", *FEED_VALUES)).alias("best"))
+    best = reduce_groups(both, FEED_DAY, F.max(F.struct("settled", "incoming", *FEED_VALUES)).alias("best"))
     return best.select(*FEED_DAY, "best.*").drop("incoming")
 
 
@@ -64,17 +64,14 @@ def social_anomalies(ad_days: DataFrame) -> DataFrame:
     # A struct compares null fields as equal, so the key can be joined on as it is grouped.
     readings = social_feed(ad_days).select(F.struct(*day).alias("day"), "clicks", "spend")
     highest_of_commonest = F.expr("(max(struct(votes, spend)) FILTER (WHERE spend IS NOT NULL)).spend")
-    disputed = (
-        tally(readings, ["day"], ["clicks", "spend"], F.lit(1))
-        .groupBy("day")
-        .agg(
-            winner("spend").alias("usual_spend"),
-            winner("clicks").alias("usual_clicks"),
-            F.coalesce(highest_of_commonest > winner("spend"), F.lit(False)).alias("spend_tied"),
-            F.greatest(F.count("spend"), F.count("clicks")).alias("opinions"),
-        )
-        .where("opinions > 1")
-    )
+    disputed = reduce_groups(
+        tally(readings, ["day"], ["clicks", "spend"], F.lit(1)),
+        ["day"],
+        winner("spend").alias("usual_spend"),
+        winner("clicks").alias("usual_clicks"),
+        F.coalesce(highest_of_commonest > winner("spend"), F.lit(False)).alias("spend_tied"),
+        F.greatest(F.count("spend"), F.count("clicks")).alias("opinions"),
+    ).where("opinions > 1")
     return (
         lookup(readings, disputed, ["day"], "inner")
         .groupBy("day", "usual_spend", "usual_clicks", "spend_tied")

@@ -82,7 +82,8 @@ def spread_join(
     repeated = with_slices(copied).select(
         *copied.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
-    return salted.join(repeated, [*on, "_slice"]).drop("_slice")
+    # Spark's size estimate does not see the copies, and a broadcast would undo the spreading anyway.
+    return salted.join(repeated.hint("merge"), [*on, "_slice"]).drop("_slice")
 
 
 def repeat_rows(rows: DataFrame, times: str = "copies", block: int = 4096) -> DataFrame:

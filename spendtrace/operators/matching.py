@@ -11,15 +11,15 @@ is the pairs themselves, forms them. Every other operator first reduces one side
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendtrace.functions.dates import local_date
+from spendtrace.functions.dates import local_date, to_micros
 from spendtrace.functions.money import ratio
 from spendtrace.operators.joins import lookup, repeat_rows, spread_join, stack
 from spendtrace.operators.keys import MATCH_KEY, lead_match_keys
 from spendtrace.operators.leads import CALL_METHOD
-from spendtrace.operators.ranking import ascending, first_per_group
+from spendtrace.operators.ranking import ascending, first_per_group, reduce_groups
 from spendtrace.settings import Settings
 
 LEDGER = "ledger"
@@ -95,15 +95,12 @@ def first_leads(buyers: DataFrame, leads: DataFrame, settings: Settings) -> Data
     Ties go to the smallest method, lead id and visitor id, then to the sale's own values. Uploaded
     sales are credited to an identity rather than to a lead, so they have no lead id to break ties.
     """
-    openers = (
-        lead_match_keys(leads)
-        .groupBy(*MATCH_KEY)
-        .agg(
-            F.min(ascending("lead_utc", "method", "lead_id", "client_id")).alias("lead"),
-            F.min(ascending("lead_utc", "method", "client_id"))["client_id"].alias("identity_client_id"),
-        )
-        .selectExpr(*MATCH_KEY, "lead.lead_utc", "lead.method", "lead.lead_id", "lead.client_id", "identity_client_id")
-    )
+    openers = reduce_groups(
+        lead_match_keys(leads),
+        MATCH_KEY,
+        F.min(ascending("lead_utc", "method", "lead_id", "client_id")).alias("lead"),
+        F.min(ascending("lead_utc", "method", "client_id"))["client_id"].alias("identity_client_id"),
+    ).selectExpr(*MATCH_KEY, "lead.lead_utc", "lead.method", "lead.lead_id", "lead.client_id", "identity_client_id")
     candidates = timely_matches(buyers, openers, settings).withColumns(
         {
             "lead_id": F.expr(f"IF(path = '{LEDGER}', lead_id, NULL)"),
@@ -120,9 +117,8 @@ def nearest_leads(buyers: DataFrame, leads: DataFrame, lookback_days: int, setti
     Each key is reduced to its last lead of every day, which then stands until the key's next such day.
     A buyer key therefore matches at most one row, among no more rows than the calendar has days.
     """
-    latest_first = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - lead_utc")
     order = ("latest_first", "method", "lead_id", "client_id", "lead_utc")
-    keyed = _dated(lead_match_keys(leads), settings).withColumn("latest_first", latest_first)
+    keyed = _dated(lead_match_keys(leads), settings).withColumn("latest_first", -to_micros("lead_utc"))
     daily = first_per_group(keyed, [*MATCH_KEY, "lead_date"], order)
     standing = daily.withColumn("superseded", F.lead("lead_date").over(_days_of_key("lead_date")))
     applies = (
@@ -141,19 +137,14 @@ def enquirers(buyers: DataFrame, leads: DataFrame, settings: Settings) -> DataFr
     """
     sale_dates = buyers.select(*MATCH_KEY, "sale_date").dropna().distinct()
     sale_dates = sale_dates.withColumn("previous_sale", F.lag("sale_date").over(_days_of_key("sale_date")))
-    openers = (
-        lead_match_keys(leads)
-        .where("phone IS NOT NULL")
-        .groupBy(*MATCH_KEY, "phone")
-        .agg(F.min(ascending("lead_utc", "method", "client_id")).alias("lead"))
-        .withColumn("lead_utc", F.col("lead.lead_utc"))
-    )
+    keyed = lead_match_keys(leads).where("phone IS NOT NULL")
+    earliest = F.min(ascending("lead_utc", "method", "client_id")).alias("lead")
+    openers = reduce_groups(keyed, [*MATCH_KEY, "phone"], earliest).selectExpr("*", "lead.lead_utc")
     is_next_sale = f"{_LEAD_BEFORE_SALE} AND (previous_sale IS NULL OR previous_sale < lead_date)"
-    outcomes = (
-        lookup(_dated(openers, settings), sale_dates, MATCH_KEY, "left", is_next_sale)
-        .groupBy("phone", "tenant_id")
-        .agg(F.min("lead").alias("lead"), F.min("sale_date").alias("sale_date"))
-        .selectExpr("tenant_id", "phone", "lead.method", "lead.client_id", "lead.lead_utc", "sale_date")
+    matched = lookup(_dated(openers, settings), sale_dates, MATCH_KEY, "left", is_next_sale)
+    firsts = F.min("lead").alias("lead"), F.min("sale_date").alias("sale_date")
+    outcomes = reduce_groups(matched, ["tenant_id", "phone"], *firsts).selectExpr(
+        "tenant_id", "phone", "lead.method", "lead.client_id", "lead.lead_utc", "sale_date"
     )
     return days_to_sale(_dated(outcomes, settings))
 
@@ -194,5 +185,5 @@ def _match_kind() -> Column:
     return F.expr(f"concat(IF(method = '{CALL_METHOD}', 'call_', 'form_'), key_type)")
 
 
-def _days_of_key(day: str) -> Window:
+def _days_of_key(day: str) -> WindowSpec:
     return Window.partitionBy(*MATCH_KEY).orderBy(day)

@@ -18,9 +18,17 @@ def ascending(*columns: str) -> Column:
     return F.expr(f"struct({fields})")
 
 
+def reduce_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(...)` for aggregates of text or structs, which Spark computes by sorting.
+
+    A leading hash lets the sort order almost all rows by one number, without comparing their keys.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The keys and `order` columns of each group's first row in that order, with nulls last."""
-    best = rows.groupBy(*keys).agg(F.min(ascending(*order)).alias("best"))
+    best = reduce_groups(rows, keys, F.min(ascending(*order)).alias("best"))
     return best.selectExpr(*keys, *(f"best.{name}" for name in order))
 
 
@@ -39,4 +47,4 @@ def winner(measure: str) -> Column:
 def most_frequent(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], votes: Column) -> DataFrame:
     """Each group's most frequent non-null value of every measure, chosen independently."""
     counted = tally(rows, keys, measures, votes)
-    return counted.groupBy(*keys).agg(*(winner(measure).alias(measure) for measure in measures))
+    return reduce_groups(counted, keys, *(winner(measure).alias(measure) for measure in measures))

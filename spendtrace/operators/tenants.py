@@ -53,7 +53,7 @@ def containing_owners(registry: DataFrame, column: str, accounts: DataFrame) ->
 
 
 def list_owners(registry: DataFrame, column: str, accounts: DataFrame, whole_ids: bool) -> DataFrame:
-    """Owners by whole list entries, or by substring as the established report finds them."""
+    """Owners by whole list entries, or by substring as the standard report finds them."""
     return listed_owners(registry, column) if whole_ids else containing_owners(registry, column, accounts)
 
 

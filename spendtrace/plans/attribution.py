@@ -10,6 +10,7 @@ from spendtrace.models import channel_value
 from spendtrace.operators import attribution, sessions, touches
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
+from spendtrace.sources import read_table
 from spendtrace.sources.scratch import materialize
 
 LOOKBACK = timedelta(hours=720)
@@ -18,7 +19,7 @@ HALF_LIFE = timedelta(hours=168)
 
 def session_channels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every web session with its full marketing channel and with the coarser label that the report uses."""
-    labelled = sessions.classify_sessions(Flow.open(spark, data_dir).sources["web_sessions"], settings)
+    labelled = sessions.classify_sessions(read_table(spark, data_dir, "web_sessions"), settings)
     return labelled.select("client_id", "start_time", "session_channel", "last_touch")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.operators import audiences
 from spendtrace.settings import DEFAULTS, Settings
-from spendtrace.sources import Sources
+from spendtrace.sources import read_table
 from spendtrace.sources.scratch import new_folder
 from spendtrace.sources.tables import StoredTable
 
@@ -21,19 +21,15 @@ def approx_channel_reach(
 ) -> DataFrame:
     """Distinct visitors per channel and month, with totals, estimated from stored daily summaries."""
     table = visitor_summary_table(spark, folder or new_folder(spark, "visitor-summaries"))
-    table.replace(audiences.daily_summaries(_sessions(spark, data_dir), settings.session_rules))
+    table.replace(audiences.daily_summaries(read_table(spark, data_dir, "web_sessions"), settings.session_rules))
     return audiences.channel_reach(table.read())
 
 
 def approx_channel_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An estimate of how many visitors each pair of channels has in common."""
-    return audiences.channel_overlap(_sessions(spark, data_dir), settings.session_rules)
+    return audiences.channel_overlap(read_table(spark, data_dir, "web_sessions"), settings.session_rules)
 
 
 def approx_heavy_visitors(spark: SparkSession, data_dir: str, *, one_in: int = 1000) -> DataFrame:
     """The visitor ids with an outsized share of all sessions, such as robots and broken tags."""
-    return audiences.heavy_visitors(_sessions(spark, data_dir), one_in)
-
-
-def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Sources.from_parquet(spark, data_dir)["web_sessions"]
+    return audiences.heavy_visitors(read_table(spark, data_dir, "web_sessions"), one_in)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrace.operators import feeds, reconciliation
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
+from spendtrace.sources import Sources, read_table
 from spendtrace.sources.scratch import materialize
 
 
@@ -33,12 +34,12 @@ def feed_overlap_audit(spark: SparkSession, data_dir: str, settings: Settings =
 
 def social_reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The social campaign-days whose readings disagree, and whether the usual reading is a clear winner."""
-    return feeds.social_anomalies(Flow.open(spark, data_dir).sources["ad_days"])
+    return feeds.social_anomalies(read_table(spark, data_dir, "ad_days"))
 
 
 def ad_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days that are missing from each campaign's feed, where spend may be unreported."""
-    sources = Flow.open(spark, data_dir).sources
+    sources = Sources.from_parquet(spark, data_dir)
     return feeds.feed_gaps(sources["ad_days"], sources["pro_days"])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrace.operators import keys, leads, ledger, matching, report
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
+from spendtrace.sources import read_table
 
 CONVERSION = ("path", "tenant_id", "entity_id", "client_id", "method", "lead_utc", "month", "days_to_sale", "revenue")
 
@@ -17,12 +18,12 @@ _SALE = ("tenant_id", "entity_id AS sale_id", "client_name", "sale_date", "reven
 
 def contact_phone_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The four phone columns of ledger contacts as distinct match keys."""
-    return keys.contact_phone_keys(Flow.open(spark, data_dir).sources["contact_phones"], settings)
+    return keys.contact_phone_keys(read_table(spark, data_dir, "contact_phones"), settings)
 
 
 def sale_match_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The free-text phone and email columns of uploaded sales as match keys, one per row."""
-    return keys.sale_match_keys(Flow.open(spark, data_dir).sources["uploaded_sales"], settings)
+    return keys.sale_match_keys(read_table(spark, data_dir, "uploaded_sales"), settings)
 
 
 def form_leads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,7 +46,7 @@ def lead_identities(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def first_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date on which each ledger contact became a customer."""
-    return ledger.first_invoices(Flow.open(spark, data_dir).sources["invoices"])
+    return ledger.first_invoices(read_table(spark, data_dir, "invoices"))
 
 
 def converted_contacts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

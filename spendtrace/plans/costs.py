@@ -8,6 +8,7 @@ from spendtrace.operators import feeds, publishing, spend, traffic
 from spendtrace.operators.joins import stack
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
+from spendtrace.sources import Sources, read_table
 from spendtrace.sources.scratch import new_folder
 from spendtrace.sources.tables import StoredTable
 
@@ -32,7 +33,7 @@ def pro_daily_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def traffic_channels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every origin of site traffic with its marketing channel and the sessions behind it."""
-    return traffic.traffic_channels(Flow.open(spark, data_dir).sources["site_traffic"], settings)
+    return traffic.traffic_channels(read_table(spark, data_dir, "site_traffic"), settings)
 
 
 def daily_traffic_by_channel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +74,7 @@ def campaign_day_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def ad_feed_upsert(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Store the recent ad feeds, let the final ones replace their days, and return each campaign-day once."""
-    sources = Flow.open(spark, data_dir).sources
+    sources = Sources.from_parquet(spark, data_dir)
     table = campaign_day_table(spark, folder or new_folder(spark, "campaign-days"))
     for part in ("recent", "final"):
         publishing.upsert_feed(table, stack(sources[f"search_{part}"], sources[f"social_{part}"]))

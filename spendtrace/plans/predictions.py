@@ -23,6 +23,7 @@ from spendtrace.plans.flow import Flow
 from spendtrace.plans.returns import OBSERVED_ON
 from spendtrace.session import run_together
 from spendtrace.settings import DEFAULTS, Settings
+from spendtrace.sources import read_table
 from spendtrace.sources.scratch import materialize, new_folder
 
 
@@ -76,7 +77,7 @@ def customer_value_model(
 ) -> DataFrame:
     """Predict a new customer's revenue on days 30 to 89 from their first 30, to value young lead months early."""
     folder = folder or new_folder(spark, "customer-value-model")
-    histories = customer_value.customer_histories(Flow.open(spark, data_dir).sources["invoices"], settings)
+    histories = customer_value.customer_histories(read_table(spark, data_dir, "invoices"), settings)
     scored = customer_value.predict_revenue(*periods.split(histories, "first_invoice_date"))
     quality = {"rank_correlation": rank_correlation(scored, "later_revenue", "predicted_revenue")}
     publish_findings(spark, f"{folder}/quality.json", quality)

@@ -17,13 +17,13 @@ from spendtrace.plans.conversions import CONVERSION
 from spendtrace.plans.flow import Flow
 from spendtrace.plans.report import REPORT_MONTH
 from spendtrace.settings import DEFAULTS, Settings
-from spendtrace.sources import Sources
+from spendtrace.sources import Sources, read_table
 from spendtrace.sources.dating import ROW_DATES
 
 
 def unpivot_contact_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each filled phone column of a ledger contact."""
-    return keys.unpivot_contact_phones(_table(spark, data_dir, "contact_phones"))
+    return keys.unpivot_contact_phones(read_table(spark, data_dir, "contact_phones"))
 
 
 def drop_blank_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,49 +33,50 @@ def drop_blank_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_sale_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each filled phone column of an uploaded sale."""
-    return keys.unpivot_sale_phones(_table(spark, data_dir, "uploaded_sales"))
+    return keys.unpivot_sale_phones(read_table(spark, data_dir, "uploaded_sales"))
 
 
 def sale_phone_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The first number in each phone field of an uploaded sale, as a match key."""
-    return keys.sale_phone_keys(_table(spark, data_dir, "uploaded_sales"), settings)
+    return keys.sale_phone_keys(read_table(spark, data_dir, "uploaded_sales"), settings)
 
 
 def sale_email_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each email of an uploaded sale, as a match key."""
-    return keys.sale_email_keys(_table(spark, data_dir, "uploaded_sales"), settings)
+    return keys.sale_email_keys(read_table(spark, data_dir, "uploaded_sales"), settings)
 
 
 def forms_with_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms that the report considers: those with a digit in the phone field."""
-    return leads.forms_with_phone(_table(spark, data_dir, "web_forms"))
+    return leads.forms_with_phone(read_table(spark, data_dir, "web_forms"))
 
 
 def form_phone_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each form's typed number beside its match key."""
-    forms = leads.form_phone_keys(_table(spark, data_dir, "web_forms"), settings)
+    forms = leads.form_phone_keys(read_table(spark, data_dir, "web_forms"), settings)
     return forms.select("tenant_id", "lead_id", "caller", "phone")
 
 
 def form_email_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each form's email as it is matched."""
-    return leads.form_email_keys(_table(spark, data_dir, "web_forms"), settings).select("tenant_id", "lead_id", "email")
+    forms = leads.form_email_keys(read_table(spark, data_dir, "web_forms"), settings)
+    return forms.select("tenant_id", "lead_id", "email")
 
 
 def lead_method(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each form's name beside the method under which it is reported."""
-    forms = leads.lead_method(_table(spark, data_dir, "web_forms"), settings)
+    forms = leads.lead_method(read_table(spark, data_dir, "web_forms"), settings)
     return forms.select("tenant_id", "lead_id", "form_name", "method")
 
 
 def clean_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form's visitor id as it is looked up among web sessions."""
-    return leads.clean_client_ids(_table(spark, data_dir, "web_forms")).select("tenant_id", "lead_id", "client_id")
+    return leads.clean_client_ids(read_table(spark, data_dir, "web_forms")).select("tenant_id", "lead_id", "client_id")
 
 
 def identified_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that the report considers: those that showed a number."""
-    return leads.identified_calls(_table(spark, data_dir, "phone_calls"))
+    return leads.identified_calls(read_table(spark, data_dir, "phone_calls"))
 
 
 def tenant_calls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -102,12 +103,12 @@ def call_identities(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def converting_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines that make a contact a customer."""
-    return ledger.converting_invoices(_table(spark, data_dir, "invoices"))
+    return ledger.converting_invoices(read_table(spark, data_dir, "invoices"))
 
 
 def revenue_invoices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The invoice and credit note lines that earn revenue."""
-    return ledger.revenue_invoices(_table(spark, data_dir, "invoices"), settings.corrections.count_null_status)
+    return ledger.revenue_invoices(read_table(spark, data_dir, "invoices"), settings.corrections.count_null_status)
 
 
 def tenant_contacts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -186,13 +187,13 @@ def attach_monthly_cost(spark: SparkSession, data_dir: str, settings: Settings =
 
 def combine_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The final and recent readings that count, on the search and the social platform."""
-    ad_days = _table(spark, data_dir, "ad_days")
+    ad_days = read_table(spark, data_dir, "ad_days")
     return stack(_platform(ad_days, "search", settings), _platform(ad_days, "social", settings))
 
 
 def supported_campaigns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The search platform's readings whose campaign type counts as cost."""
-    return ads.supported_campaigns(_platform(_table(spark, data_dir, "ad_days"), "search", settings), settings)
+    return ads.supported_campaigns(_platform(read_table(spark, data_dir, "ad_days"), "search", settings), settings)
 
 
 def ad_channel_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -230,24 +231,24 @@ def feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_daily_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The professional network's clicks per campaign and day, with the spend from its cost feed."""
-    return ads.attach_daily_costs(_table(spark, data_dir, "pro_days"), settings.corrections.prefer_final_feed)
+    return ads.attach_daily_costs(read_table(spark, data_dir, "pro_days"), settings.corrections.prefer_final_feed)
 
 
 def attach_campaigns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The professional network's days with the name and account of each listing of their campaign."""
     days = attach_daily_costs(spark, data_dir, settings)
-    listed = ads.attach_campaigns(days, _table(spark, data_dir, "pro_campaigns"))
+    listed = ads.attach_campaigns(days, read_table(spark, data_dir, "pro_campaigns"))
     return repeat_rows(listed, "listings").select(*days.columns, "campaign_id", "campaign", "account")
 
 
 def classify_traffic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Minute-level site traffic with its channel."""
-    return traffic.classify_traffic(_table(spark, data_dir, "site_traffic"), settings)
+    return traffic.classify_traffic(read_table(spark, data_dir, "site_traffic"), settings)
 
 
 def organic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site traffic that makes a day count for the retainer."""
-    return traffic.organic_traffic(_table(spark, data_dir, "site_traffic"))
+    return traffic.organic_traffic(read_table(spark, data_dir, "site_traffic"))
 
 
 def suppress_integrated_channels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -258,7 +259,7 @@ def suppress_integrated_channels(spark: SparkSession, data_dir: str, settings: S
 
 def retainer_invoices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The agency's own invoice lines that bill the retainer."""
-    return retainers.retainer_invoices(_table(spark, data_dir, "invoices"), settings)
+    return retainers.retainer_invoices(read_table(spark, data_dir, "invoices"), settings)
 
 
 def tenant_retainers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -280,10 +281,6 @@ def month_buckets(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return report.month_buckets(Flow.open(spark, data_dir, settings).daily_costs, "cost_date")
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Sources.from_parquet(spark, data_dir)[name]
-
-
 def _per_registry_row(owned: DataFrame, raw: DataFrame) -> DataFrame:
     return repeat_rows(owned).select("tenant_id", *raw.columns)
 

@@ -12,12 +12,13 @@ RECOMMENDED = {
     # Hot keys in look-up joins are split by adaptive execution; see `operators.joins.lookup`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time to build the report's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The report alone compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan anew after each of its stages, even with the UI off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -19,7 +19,7 @@ class PhonePlan:
 
 @dataclass(frozen=True)
 class Corrections:
-    """Opt-in fixes for habits of the established report. Each one changes published numbers.
+    """Opt-in fixes for habits of the standard report. Each one changes published numbers.
 
     Attributes:
         strict_sale_phones: Give a sale's phone the country code only at the full national length.

@@ -1,5 +1,5 @@
 """Reading the raw tables, and writing intermediate and published ones."""
 
-from spendtrace.sources.reader import SourceError, Sources
+from spendtrace.sources.reader import SourceError, Sources, read_table
 
-__all__ = ["SourceError", "Sources"]
+__all__ = ["SourceError", "Sources", "read_table"]

@@ -29,7 +29,7 @@ class Sources:
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Sources:
         """Tables stored as `<data_dir>/<table>.parquet`, each a file or a folder of files."""
-        return cls(lambda table: _ids_as_text(table, read_parquet(spark, data_dir, table)))
+        return cls(partial(read_table, spark, data_dir))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, prefix: str = "") -> Sources:
@@ -56,6 +56,11 @@ class Sources:
         return Sources(lambda table: self[table].where(test(table)) if table in ROW_DATES else self[table])
 
 
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table of a folder, as the operators expect it."""
+    return _ids_as_text(table, read_parquet(spark, data_dir, table))
+
+
 def read_parquet(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table exactly as stored.
 

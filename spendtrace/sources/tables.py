@@ -53,6 +53,12 @@ def months_in(rows: DataFrame, day: Column | str) -> set[str]:
     return {month for (month,) in rows.select(month_label(day)).distinct().collect()}
 
 
+def shifted_months(labels: Collection[str], steps: Collection[int]) -> set[str]:
+    """The labels of the months that lie any of the `steps` away from the given dated ones."""
+    numbers = {int(year) * 12 + int(month) - 1 for year, month, _ in (label.rsplit("-", 2) for label in labels)}
+    return {f"{(number + step) // 12:04}-{(number + step) % 12 + 1:02}-01" for number in numbers for step in steps}
+
+
 class StoredTable:
     """A table whose months can be replaced one by one or together.
 

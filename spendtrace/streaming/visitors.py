@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendtrace.functions.dates import add_months, from_micros
+from spendtrace.functions.dates import from_micros
 from spendtrace.operators import journeys
 from spendtrace.operators.joins import lookup, stack
 from spendtrace.operators.leads import clean_client_ids
@@ -17,7 +16,7 @@ from spendtrace.operators.sessions import Recency, distinct_touches, latest_labe
 from spendtrace.operators.touches import recent_rank
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
-from spendtrace.sources.tables import UpsertTable
+from spendtrace.sources.tables import UpsertTable, shifted_months
 from spendtrace.streaming.live import LiveTable
 
 FORM = ("tenant_id", "lead_id", "client_id", "lead_utc")
@@ -73,12 +72,12 @@ class LiveFormSessions(TouchHistory):
         self.forms.upsert(forms.select(*FORM), batch_id)
         self.remember_touches(batch, batch_id)
 
-        known_touches = self.touches.unmerged(self._reach(self.forms.last_months(), -1))
-        for_new_forms = self._link(self.forms.last_batch(), known_touches)
-        new_touches = self.touches.last_batch()
-        waiting = self.forms.earlier_batches(self._reach(self.touches.last_months(), 1))
-        for_old_forms = self._link(_of_visitors(waiting, new_touches), new_touches)
-        self.result.upsert(stack(for_new_forms, for_old_forms), batch_id)
+        new_forms, new_touches = self.forms.last_batch(), self.touches.last_batch()
+        reach = range(self.lookback.days // 28 + 2)
+        known_touches = self.touches.unmerged(shifted_months(self.forms.last_months(), [-step for step in reach]))
+        waiting = self.forms.earlier_batches(shifted_months(self.touches.last_months(), reach))
+        links = self._link(new_forms, known_touches), self._link(_of_visitors(waiting, new_touches), new_touches)
+        self.result.upsert(stack(*links), batch_id)
 
     def _link(self, forms: DataFrame, touches: DataFrame) -> DataFrame:
         recency = Recency(self.settings.session_rules)
@@ -86,11 +85,6 @@ class LiveFormSessions(TouchHistory):
             *FORM, recency.time("rank").alias("start_time"), recency.channel("rank").alias("session_channel")
         )
 
-    def _reach(self, months: Collection[str], direction: int) -> set[str]:
-        """The months, and those within the lookback after them or, in direction -1, before them."""
-        steps = [direction * step for step in range(self.lookback.days // 28 + 2)]
-        return {add_months(date.fromisoformat(month), step).isoformat() for month in months for step in steps}
-
 
 class LiveJourneys(TouchHistory):
     """Every visitor's touches grouped into journeys, which end after a `silence`.

@@ -32,7 +32,7 @@ _STEPS = [timedelta(), timedelta.resolution, -timedelta.resolution, timedelta(mi
 LEAD_TIMES = [anchor + step for anchor in _ANCHORS for step in _STEPS]
 _AGES = [timedelta(), timedelta(minutes=30), timedelta(hours=168), timedelta(hours=720), timedelta(days=-3)]
 SESSION_TIMES = [time - age for time in LEAD_TIMES for age in _AGES]
-SESSION_TIMES += [datetime(1969, 12, 31, 23), datetime(2011, 1, 1)]
+SESSION_TIMES += [datetime.min, datetime(1969, 12, 31, 23), datetime(2011, 1, 1), datetime.max]
 
 SOURCES = ["google", "Google", "google", "m.Facebook.com", "linkedin.com", "social", "lnkdXin", "(direct)", "街"]
 MEDIUMS = ["organic", "organic", "Organic", "cpc", "CPC", "ppc", "cpc\n", "social", "(none)", "banner", "email"]
