@@ -18,13 +18,12 @@ LEDGER_LIST = "coalesce(ledger_ids, alt_ledger_ids)"
 
 def account_owners(registry: DataFrame, column: str) -> DataFrame:
     """`(account, tenant_id, copies)` for a registry column, or SQL expression, that holds one account."""
-    entries = registry.selectExpr(f"{column} AS account", "tenant_id").where("account IS NOT NULL")
-    return entries.groupBy("account", "tenant_id").agg(F.count("*").alias("copies"))
+    return _counted(registry, f"{column} AS account")
 
 
 def listed_owners(registry: DataFrame, column: str) -> DataFrame:
     """`(listing, tenant_id, copies, account)` for every whole entry of a comma-separated registry list."""
-    return _listings(registry, column).withColumn("account", F.explode(list_entries("listing")))
+    return _counted(registry, f"{column} AS listing").withColumn("account", F.explode(list_entries("listing")))
 
 
 def containing_owners(registry: DataFrame, column: str, accounts: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def containing_owners(registry: DataFrame, column: str, accounts: DataFrame) ->
     widths = wanted.agg(F.collect_set(F.length("account"))).scalar()
     pieces = "transform(sequence(1, length(listing) - width + 1), start -> substring(listing, start, width))"
     return (
-        _listings(registry, column)
+        _counted(registry, f"{column} AS listing")
         .withColumn("widths", widths)
         .withColumn("width", F.explode("widths"))
         .where("width <= length(listing)")
@@ -62,5 +61,5 @@ def tenant_accounts(rows: DataFrame, owners: DataFrame, id_column: str = "accoun
     return lookup(rows, owners.selectExpr(f"account AS {id_column}", "tenant_id", "copies"), [id_column], "inner")
 
 
-def _listings(registry: DataFrame, column: str) -> DataFrame:
-    return account_owners(registry, column).withColumnRenamed("account", "listing")
+def _counted(registry: DataFrame, held: str) -> DataFrame:
+    return registry.groupBy(F.expr(held), "tenant_id").agg(F.expr("count(*) AS copies"))
