@@ -1,4 +1,4 @@
-"""The health of the ad feeds: repeated, contradictory and missing readings."""
+"""The health of the ad feeds: repeated, contradictory and missing readings, and changing names."""
 
 from __future__ import annotations
 
@@ -104,6 +104,29 @@ def feed_gaps(ad_days: DataFrame, pro_days: DataFrame) -> DataFrame:
     ).where("missing_days > 0")
 
 
+def name_history(ad_days: DataFrame) -> DataFrame:
+    """Each unbroken period in which a search or social campaign had one name, with the name before it.
+
+    A day's name is that of most of its readings. Days without one neither count nor end a period.
+    """
+    campaign = ["platform", "campaign_id"]
+    named = ad_days.withColumn("platform", feed_platform()).dropna(subset=[*campaign, "ad_date", "campaign"])
+    by_day = Window.partitionBy(*campaign).orderBy("ad_date")
+    renamed = F.col("campaign") != F.col("name_before")
+    return (
+        most_frequent(named, [*campaign, "ad_date"], ["campaign"], F.lit(1))
+        .withColumn("name_before", F.lag("campaign").over(by_day))
+        .withColumn("renamings", F.count_if(renamed).over(by_day))
+        .groupBy(*campaign, "renamings", "campaign")
+        .agg(
+            F.max(F.when(renamed, F.col("name_before"))).alias("previous_name"),
+            F.min("ad_date").alias("first_day"),
+            F.max("ad_date").alias("last_day"),
+            F.count("*").alias("days"),
+        )
+    )
+
+
 def clicks_against_sessions(ad_costs: DataFrame, daily_traffic: DataFrame) -> DataFrame:
     """Billed clicks beside recorded sessions per tenant, day and paid channel, on either side."""
     both = stack(

@@ -149,32 +149,53 @@ def enquirers(buyers: DataFrame, leads: DataFrame, settings: Settings) -> DataFr
     return days_to_sale(_dated(outcomes, settings))
 
 
-def match_coverage(buyers: DataFrame, sales: DataFrame, leads: DataFrame, settings: Settings) -> DataFrame:
-    """Per tenant and path, how many buyers have a matching lead, and by which kind of key.
+def buyer_sightings(buyers: DataFrame, sales: DataFrame, leads: DataFrame, settings: Settings) -> DataFrame:
+    """One row per buyer of a tenant, matched or not, with what the leads know of it.
 
-    `sales` is the raw list, which adds the sales that have no usable key and so are never matched.
+    Each of the `MATCH_KINDS` is true if a lead matches in that way. `lead_date` is the first day on which
+    any lead had one of the buyer's keys, even after `sale_date`, the buyer's latest. `sales` is the raw
+    list, which adds the sales that have no usable key.
     """
     first_seen = [
         local_date(F.min(F.when(_match_kind() == kind, F.col("lead_utc"))), settings.time_zone).alias(kind)
         for kind in MATCH_KINDS
     ]
     openers = lead_match_keys(leads).groupBy(*MATCH_KEY).agg(*first_seen)
-    every_sale = sales.selectExpr("sale_id AS entity_id", "tenant_id", f"'{UPLOAD}' AS path")
-    per_buyer = (
+    every_sale = sales.selectExpr("sale_id AS entity_id", "tenant_id", f"'{UPLOAD}' AS path", "sale_date")
+    return (
         stack(lookup(buyers, openers, MATCH_KEY), every_sale)
         .where("tenant_id IS NOT NULL")
         .groupBy(*BUYER)
-        .agg(*(F.expr(f"bool_or({kind} <= sale_date) AS {kind}") for kind in MATCH_KINDS))
-    )
-    return (
-        per_buyer.groupBy("tenant_id", "path")
         .agg(
-            F.count("*").alias("buyers"),
-            F.count_if(F.expr(" OR ".join(MATCH_KINDS))).alias("matched"),
-            *(F.count_if(kind).alias(f"by_{kind}") for kind in MATCH_KINDS),
+            *(F.expr(f"count_if({kind} <= sale_date) > 0 AS {kind}") for kind in MATCH_KINDS),
+            F.expr("count(match_key) > 0 AS has_key"),
+            F.max("sale_date").alias("sale_date"),
+            F.min(F.least(*MATCH_KINDS)).alias("lead_date"),
         )
-        .withColumn("match_rate", ratio("matched", "buyers"))
+        .withColumn("matched", F.expr(" OR ".join(MATCH_KINDS)))
+    )
+
+
+def match_coverage(sightings: DataFrame) -> DataFrame:
+    """Per tenant and path, how many of the `buyer_sightings` have a matching lead, and by which kind of key."""
+    counts = sightings.groupBy("tenant_id", "path").agg(
+        F.count("*").alias("buyers"),
+        F.count_if("matched").alias("matched"),
+        *(F.count_if(kind).alias(f"by_{kind}") for kind in MATCH_KINDS),
+    )
+    return counts.withColumn("match_rate", ratio("matched", "buyers"))
+
+
+def unmatched_buyers(sightings: DataFrame) -> DataFrame:
+    """The `buyer_sightings` without a match, each with the first `reason` that applies."""
+    reason = (
+        F.when(~F.col("has_key"), "no_key")
+        .when(F.isnull("lead_date"), "no_lead")
+        .when(F.isnull("sale_date"), "undated_sale")
+        .otherwise("lead_after_sale")
     )
+    unmatched = sightings.where("NOT matched")
+    return unmatched.select("path", "tenant_id", "entity_id", "sale_date", "lead_date", reason.alias("reason"))
 
 
 def _dated(leads: DataFrame, settings: Settings) -> DataFrame:

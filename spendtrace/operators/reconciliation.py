@@ -54,6 +54,26 @@ def revenue_audit(credited: DataFrame, factors: DataFrame, invoices: DataFrame,
     )
 
 
+def conflicting_sales(sales: DataFrame, credited: DataFrame) -> DataFrame:
+    """The sale ids that were uploaded with different dates or amounts, and the version that the report took."""
+    sale = ["tenant_id", "sale_id"]
+    conflicts = (
+        sales.dropna(subset=sale)
+        .groupBy(*sale)
+        .agg(
+            F.count("*").alias("uploads"),
+            F.count_distinct(F.struct("sale_date", "revenue")).alias("versions"),
+            F.min("revenue").alias("lowest_revenue"),
+            F.max("revenue").alias("highest_revenue"),
+        )
+        .where("versions > 1")
+    )
+    reported = credited.selectExpr(
+        "tenant_id", "entity_id AS sale_id", "sale_date AS reported_date", "revenue AS reported_revenue"
+    )
+    return conflicts.join(reported, sale, "left")
+
+
 def outside_accounts(sources: Sources, settings: Settings) -> DataFrame:
     """`(kind, account, row_count)` for every account that a source names, spelled as in the registry."""
     platform = feed_platform()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.operators import feeds, reconciliation
+from spendtrace.operators import feeds, matching, reconciliation
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import Sources, read_table
@@ -18,6 +18,17 @@ def ledger_revenue_audit(spark: SparkSession, data_dir: str, settings: Settings
     return reconciliation.revenue_audit(credited, flow.repeat_factors, flow.sources["invoices"], flow.registry)
 
 
+def unmatched_buyers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The buyers that the report leaves out, and why: no key, no lead, no sale date, or a lead after the sale."""
+    return matching.unmatched_buyers(Flow.open(spark, data_dir, settings).buyer_sightings)
+
+
+def conflicting_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The sales that were uploaded again with another date or amount, and which version the report counts."""
+    flow = Flow.open(spark, data_dir, settings)
+    return reconciliation.conflicting_sales(flow.sources["uploaded_sales"], flow.credit(flow.upload_buyers))
+
+
 def account_match_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which outside accounts reach no tenant, several tenants, or a wrong one through a substring."""
     flow = Flow.open(spark, data_dir, settings)
@@ -43,6 +54,11 @@ def ad_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_gaps(sources["ad_days"], sources["pro_days"])
 
 
+def campaign_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each campaign ran under which name, since the daily cost tables split a renamed campaign."""
+    return feeds.name_history(read_table(spark, data_dir, "ad_days"))
+
+
 def unattributed_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The monthly spend that the report never shows, because no conversion carries its channel."""
     flow = Flow.open(spark, data_dir, settings)

@@ -110,5 +110,4 @@ def enquirer_outcomes(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def lead_match_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of each tenant's buyers that can be traced to a lead, and through which kind of key."""
-    flow = Flow.open(spark, data_dir, settings)
-    return matching.match_coverage(flow.buyers, flow.sources["uploaded_sales"], flow.lead_records, settings)
+    return matching.match_coverage(Flow.open(spark, data_dir, settings).buyer_sightings)

@@ -123,6 +123,11 @@ class Flow:
         """Everyone who enquired, with their first lead and their first sale, if any."""
         return matching.enquirers(self.buyers, self.lead_records, self.settings)
 
+    @cached_property
+    def buyer_sightings(self) -> DataFrame:
+        """Every buyer, with whether and how a lead matches it."""
+        return matching.buyer_sightings(self.buyers, self.sources["uploaded_sales"], self.lead_records, self.settings)
+
     @cached_property
     def search_costs(self) -> DataFrame:
         """Daily cost on the search platform."""

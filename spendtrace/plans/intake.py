@@ -27,6 +27,7 @@ def source_row_validation(spark: SparkSession, data_dir: str, *, folder: str | N
 
     Each table is split in one pass. Accepted rows go unchanged to `<folder>/<table>/verdict=ok`, and the
     others to a sibling folder that is named for their verdict. The counts are those of the written files.
+    Nothing is overwritten, so each run needs a new `folder`.
     """
     folder = folder or new_folder(spark, "validated")
 

@@ -1,6 +1,6 @@
 """Jobs that learn from the past: scores, forecasts, segments, links and budgets.
 
-Those that take a `folder` keep their model or its quality there, and log it as well.
+Those that take a `folder` keep their model or its quality there, and log it as well. Each run needs a new one.
 """
 
 from __future__ import annotations

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrace.operators import publishing
 from spendtrace.operators.report import REPORT_SCHEMA, ordered_report
 from spendtrace.plans.flow import Flow
+from spendtrace.session import run_together
 from spendtrace.settings import DEFAULTS, Corrections, Settings
-from spendtrace.sources.scratch import new_folder
+from spendtrace.sources.scratch import materialize, new_folder
 from spendtrace.sources.tables import StoredTable
 
 REPORT_MONTH = date(2022, 6, 1)
@@ -92,6 +93,8 @@ def channel_roi_refresh(
     """
     flow = Flow.open(spark, data_dir, settings)
     table = published_report(spark, folder or new_folder(spark, "channel-roi"))
+    steps = [lambda: materialize(flow.report(), "report")]
     if table.version().number == 0:
-        table.replace(Flow(flow.sources.before(first_load_end), settings).report())
-    return publishing.refresh(table, flow.report())
+        steps.append(lambda: table.replace(Flow(flow.sources.before(first_load_end), settings).report()))
+    current, *_ = run_together(spark, *steps)
+    return publishing.refresh(table, current)

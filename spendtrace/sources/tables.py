@@ -107,6 +107,12 @@ class StoredTable:
             kept = [layer for layer in trimmed if layer.months]
         self._commit(before, [*kept, self._write(rows)], before.batch_id)
 
+    def superseded(self) -> list[str]:
+        """The layer folders that the latest version does not use. They may go once no job is running."""
+        layers = SharedPath(self._spark, f"{self._path}/layers")
+        unused = set(layers.children() if layers.exists() else ()) - {layer.name for layer in self.version().layers}
+        return [f"{self._path}/layers/{name}" for name in sorted(unused)]
+
     def _write(self, rows: DataFrame, tier: int = 0) -> Layer:
         name = uuid.uuid4().hex
         folder = f"{self._path}/layers/{name}"

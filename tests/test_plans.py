@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
+from spendtrace.functions.dates import micros
 from spendtrace.jobs import all_jobs
 from tests.support import final_plan, initial_plan
 
@@ -48,3 +52,10 @@ def test_last_touch_neither_sorts_nor_windows_the_sessions(spark, messy_dir):
 def test_timeline_branches_share_one_pass_over_the_sessions(verbose, messy_dir):
     plan = final_plan(all_jobs()["multi_touch_attribution"](verbose, messy_dir))
     assert len(scans(plan, "web_sessions")) == 1
+
+
+def test_helpers_reach_a_worker_that_lacks_the_package():
+    worker = "import datetime, pickle, sys; sys.modules['spendtrace'] = None; "
+    worker += "print(pickle.load(sys.stdin.buffer)(datetime.timedelta(seconds=1)))"
+    ran = subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(micros), capture_output=True)
+    assert ran.stdout.strip() == b"1000000"

@@ -100,6 +100,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,), (2,)])
 
 
+def test_superseded_folders_stay_readable_and_are_listed(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    assert table.superseded() == []
+    table.replace(spark.range(2))
+    earlier = table.read()
+    table.replace(spark.range(1))
+
+    [folder] = table.superseded()
+    assert all(folder in path for path in earlier.inputFiles())
+    assert_rows(earlier, [(0,), (1,)])
+
+
 def test_upserts_are_compacted_and_replays_ignored(spark, tmp_path):
     def total(rows):
         return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
