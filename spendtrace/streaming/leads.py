@@ -12,6 +12,7 @@ from spendtrace.operators.leads import earliest_records, localize_leads
 from spendtrace.operators.matching import timely_matches
 from spendtrace.operators.ranking import first_per_group
 from spendtrace.plans.flow import Flow
+from spendtrace.session import run_together
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources.tables import UpsertTable
 from spendtrace.streaming.live import LiveTable
@@ -25,6 +26,7 @@ class LiveLeads(LiveTable):
     """Every call and form once, with the earliest time at which it was recorded."""
 
     inputs = ("web_forms", "phone_calls")
+    caches_batch = True
 
     @cached_property
     def result(self) -> UpsertTable:
@@ -46,6 +48,7 @@ class LiveUploadConversions(LiveTable):
     """
 
     inputs = ("uploaded_sales", "web_forms", "phone_calls")
+    caches_batch = True
 
     @cached_property
     def result(self) -> UpsertTable:
@@ -65,8 +68,12 @@ class LiveUploadConversions(LiveTable):
         return self.table("openers", f"match_key string, tenant_id string, key_type string, {_WINNER}", earliest)
 
     def absorb(self, batch: Flow, batch_id: int) -> None:
-        self.sale_keys.upsert(sale_match_keys(batch.sources["uploaded_sales"], self.settings).drop("field"), batch_id)
-        self.openers.upsert(lead_match_keys(batch.lead_records), batch_id)
+        sale_keys = sale_match_keys(batch.sources["uploaded_sales"], self.settings).drop("field")
+        run_together(
+            self.spark,
+            lambda: self.sale_keys.upsert(sale_keys, batch_id),
+            lambda: self.openers.upsert(lead_match_keys(batch.lead_records), batch_id),
+        )
         for_new_sales = timely_matches(self.sale_keys.last_batch(), self.openers.unmerged(), self.settings)
         for_old_sales = timely_matches(self.sale_keys.earlier_batches(), self.openers.last_batch(), self.settings)
         self.result.upsert(stack(for_new_sales, for_old_sales), batch_id)

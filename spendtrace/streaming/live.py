@@ -38,6 +38,9 @@ class LiveTable(ABC):
     """
 
     inputs: tuple[str, ...]
+    # All inputs share one query, and so one checkpoint, but every use of one input then reads the files of all.
+    # Caching the batch pays when there are more than a few such uses.
+    caches_batch = False
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None):
         self.spark = spark
@@ -87,9 +90,7 @@ class LiveTable(ABC):
                 return standing[table]
             return rows.where(F.col("input") == table).select(*SCHEMAS[table].names)
 
-        # Several inputs share one query, so that they share one checkpoint. Without the cache, every use
-        # of one of them would read the files of all.
-        if len(self.inputs) > 1:
+        if self.caches_batch:
             rows.persist()
         try:
             self.absorb(Flow(Sources(open_table), self.settings), batch_id)

@@ -15,6 +15,7 @@ from spendtrace.operators.leads import clean_client_ids
 from spendtrace.operators.sessions import Recency, distinct_touches, latest_labelled, session_touches
 from spendtrace.operators.touches import recent_rank
 from spendtrace.plans.flow import Flow
+from spendtrace.session import run_together
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources.tables import UpsertTable, shifted_months
 from spendtrace.streaming.live import LiveTable
@@ -69,8 +70,11 @@ class LiveFormSessions(TouchHistory):
 
     def absorb(self, batch: Flow, batch_id: int) -> None:
         forms = clean_client_ids(batch.sources["web_forms"]).where("lead_utc IS NOT NULL")
-        self.forms.upsert(forms.select(*FORM), batch_id)
-        self.remember_touches(batch, batch_id)
+        run_together(
+            self.spark,
+            lambda: self.forms.upsert(forms.select(*FORM), batch_id),
+            lambda: self.remember_touches(batch, batch_id),
+        )
 
         new_forms, new_touches = self.forms.last_batch(), self.touches.last_batch()
         reach = range(self.lookback.days // 28 + 2)
