@@ -1,4 +1,7 @@
-"""Rule-based ways to share a conversion among the channels that led to it."""
+"""Rule-based ways to share a conversion among the channels that led to it.
+
+A lead's touches are the columns that `touches.window_touches` adds.
+"""
 
 from __future__ import annotations
 
@@ -11,20 +14,24 @@ from spendtrace.functions.channels import ChannelRules, or_unknown
 END_SHARE = 0.4
 
 
-def multi_touch_credit(conversions: DataFrame, rules: ChannelRules) -> DataFrame:
-    """Conversions and revenue per tenant, month, model and channel, from `touches.window_touches`.
+def winning_leads(conversions: DataFrame) -> DataFrame:
+    """The number of `conversions` and their `revenue` per tenant, month, visitor and lead time.
+
+    One lead with a placeholder phone can win a large share of all sales. They all have the same touches, so
+    they are added up first and shared out together.
+    """
+    leads = conversions.groupBy("tenant_id", "month", "client_id", "lead_utc")
+    return leads.agg(F.count("*").alias("conversions"), F.sum("revenue").alias("revenue"))
+
+
+def multi_touch_credit(leads: DataFrame, rules: ChannelRules) -> DataFrame:
+    """Conversions and revenue per tenant, month, model and channel, for `winning_leads` with their touches.
 
     The models are `first`, `last`, `linear` and `position`. Each keeps a tenant-month's totals.
     """
-    per_channel = conversions.select(
-        "tenant_id",
-        "month",
-        "revenue",
-        "closing",
-        F.get("route", 0).alias("opening"),
-        _touch_total().alias("total"),
-        "touch_counts",
-    ).select("*", F.posexplode_outer("touch_counts").alias("position", "touches"))
+    per_channel = leads.withColumns({"opening": F.get("route", 0), "total": _touch_total()}).select(
+        "*", F.posexplode_outer("touch_counts").alias("position", "touches")
+    )
     touches, total = F.col("touches"), F.col("total")
     opens, closes = ((F.col("position") == F.col(end)).cast("double") for end in ("opening", "closing"))
     ends, even = opens + closes, touches / total
@@ -45,19 +52,22 @@ def multi_touch_credit(conversions: DataFrame, rules: ChannelRules) -> DataFrame
 
 
 def sum_shares(shares: DataFrame, *detail: str) -> DataFrame:
-    """Add up `(channel, share)` rows per tenant and month. A row of nulls goes wholly to Unknown."""
+    """Add up the `(channel, share)` rows of `winning_leads` per tenant and month. Null goes wholly to Unknown."""
     share = F.coalesce("share", F.lit(1.0))
-    revenue = F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))
+    # Added as decimals, so that rounding errors do not pile up over a large tenant's conversions.
+    revenue = (share * F.coalesce("revenue", F.lit(0))).cast("decimal(38,12)")
     groups = shares.groupBy("tenant_id", "month", *detail, or_unknown("channel").alias("channel"))
-    return groups.agg(F.sum(share).alias("conversions"), F.sum(share * revenue).alias("revenue"))
+    return groups.agg(
+        F.sum(share * F.col("conversions")).alias("conversions"), F.sum(revenue).cast("double").alias("revenue")
+    )
 
 
-def conversion_routes(conversions: DataFrame, rules: ChannelRules) -> DataFrame:
-    """Conversions, touches and revenue per tenant and route, from `touches.window_touches`."""
+def conversion_routes(leads: DataFrame, rules: ChannelRules) -> DataFrame:
+    """Conversions, touches and revenue per tenant and route, for `winning_leads` with their touches."""
     names = F.transform("route", lambda position: rules.name_at(position))
-    named = conversions.withColumn("route", F.array_join(names, " > "))
+    named = leads.withColumn("route", F.array_join(names, " > "))
     return named.groupBy("tenant_id", or_unknown("route").alias("route")).agg(
-        F.count("*").alias("conversions"),
+        F.sum("conversions").alias("conversions"),
         F.coalesce(F.sum(_touch_total()), F.lit(0)).alias("touches"),
         F.sum("revenue").alias("revenue"),
     )

@@ -16,6 +16,8 @@ from spendtrace.sources.scratch import materialize
 LOOKBACK = timedelta(hours=720)
 HALF_LIFE = timedelta(hours=168)
 
+_LEAD = ("client_id", "lead_utc")
+
 
 def session_channels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every web session with its full marketing channel and with the coarser label that the report uses."""
@@ -32,7 +34,7 @@ def last_touch_before_lead(spark: SparkSession, data_dir: str, settings: Setting
     """Each conversion's latest session up to its lead, so that later visits cannot take the credit."""
     flow = Flow.open(spark, data_dir, settings)
     kept = ("path", "tenant_id", "entity_id", "month", "revenue", "last_touch")
-    conversions = _staged(flow.attributed, *kept)
+    conversions = materialize(flow.attributed.select(*kept, *_LEAD), "conversions")
     return touches.prior_touch(conversions, flow.sources["web_sessions"], settings.last_touch_rules).selectExpr(
         *kept, "prior_time", "prior_touch", "NOT prior_touch <=> last_touch AS changed"
     )
@@ -43,8 +45,7 @@ def multi_touch_attribution(
 ) -> DataFrame:
     """Revenue shared among the sessions before each lead by first, last, linear and position-based rules."""
     flow = Flow.open(spark, data_dir, settings)
-    conversions = _with_touches(flow, _staged(flow.conversions, "tenant_id", "month", "revenue"), lookback)
-    return attribution.multi_touch_credit(conversions, settings.session_rules)
+    return attribution.multi_touch_credit(_with_touches(flow, _winning_leads(flow), lookback), settings.session_rules)
 
 
 def time_decay_attribution(
@@ -52,9 +53,8 @@ def time_decay_attribution(
 ) -> DataFrame:
     """Revenue shared among all of a visitor's earlier sessions, with recent ones weighing more."""
     flow = Flow.open(spark, data_dir, settings)
-    conversions = _staged(flow.conversions, "tenant_id", "month", "revenue")
-    shares = touches.decayed_shares(conversions, flow.sources["web_sessions"], settings.session_rules, half_life)
-    return attribution.sum_shares(shares)
+    leads, visits = _winning_leads(flow), flow.sources["web_sessions"]
+    return attribution.sum_shares(touches.decayed_shares(leads, visits, settings.session_rules, half_life))
 
 
 def conversion_routes(
@@ -62,8 +62,7 @@ def conversion_routes(
 ) -> DataFrame:
     """Which sequences of channels bring each tenant's conversions, how often, and with what revenue."""
     flow = Flow.open(spark, data_dir, settings)
-    conversions = _with_touches(flow, _staged(flow.conversions, "tenant_id", "revenue"), lookback)
-    return attribution.conversion_routes(conversions, settings.session_rules)
+    return attribution.conversion_routes(_with_touches(flow, _winning_leads(flow), lookback), settings.session_rules)
 
 
 def markov_attribution(
@@ -71,8 +70,7 @@ def markov_attribution(
 ) -> DataFrame:
     """How far each tenant's chance of a sale falls when a channel is removed from all journeys."""
     flow = Flow.open(spark, data_dir, settings)
-    journeys = _with_touches(flow, _staged(flow.enquirers, "tenant_id", "sale_date"), lookback)
-    return channel_value.removal_effects(journeys, settings.session_rules)
+    return channel_value.removal_effects(_with_touches(flow, _enquirers(flow), lookback), settings.session_rules)
 
 
 def shapley_attribution(
@@ -80,13 +78,15 @@ def shapley_attribution(
 ) -> DataFrame:
     """Each tenant's conversion rate, split by what a channel adds on average to any mix of the others."""
     flow = Flow.open(spark, data_dir, settings)
-    journeys = _with_touches(flow, _staged(flow.enquirers, "tenant_id", "sale_date"), lookback)
-    return channel_value.shapley_values(journeys, settings.session_rules)
+    return channel_value.shapley_values(_with_touches(flow, _enquirers(flow), lookback), settings.session_rules)
+
+
+def _winning_leads(flow: Flow) -> DataFrame:
+    return materialize(attribution.winning_leads(flow.conversions), "winning-leads")
 
 
-def _staged(leads: DataFrame, *columns: str) -> DataFrame:
-    """The touch operators read their leads several times, and matching them is the expensive part."""
-    return materialize(leads.selectExpr(*columns, "client_id", "lead_utc"), "leads")
+def _enquirers(flow: Flow) -> DataFrame:
+    return materialize(flow.enquirers.select("tenant_id", "sale_date", *_LEAD), "enquirers")
 
 
 def _with_touches(flow: Flow, leads: DataFrame, lookback: timedelta) -> DataFrame:
