@@ -5,7 +5,8 @@ error, or its part before the `@`. As in the report, only the earliest lead with
 so each clue of a buyer brings one candidate, however many leads share it.
 
 How much each level of agreement is worth is learned without labels, by expectation-maximisation over the
-counts of the few dozen possible patterns.
+counts of the few dozen possible patterns. A pair that rests on a common clue, such as a placeholder, is then
+marked down by how common it is.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from spendtrace.operators.identity import CONTACT, FORM, SALE
 from spendtrace.operators.joins import lookup, stack
 from spendtrace.operators.keys import MATCH_KEY
 from spendtrace.operators.ledger import tenant_contacts
-from spendtrace.operators.ranking import first_per_group
+from spendtrace.operators.ranking import ascending, first_per_group, reduce_groups
 from spendtrace.operators.similarity import mistyped_keys
 from spendtrace.settings import Settings
 from spendtrace.sources import Sources
@@ -35,6 +36,8 @@ BUYER_RECORD = ("buyer_id", "tenant_id", "buyer_type")
 LEAD = ("lead_utc", "method", "lead_id", "phone", "email")
 LOCAL_DIGITS = 8
 SOON_DAYS = 45
+# Up to this many leads with one clue may well be one person's.
+LEADS_PER_PERSON = 4
 
 # The levels at which a pair can agree on each field, best first. A field that either side lacks is null.
 LEVELS = {
@@ -105,13 +108,15 @@ def compare(values: DataFrame, records: DataFrame, settings: Settings) -> DataFr
     )
     pairs = stack(_candidates(values, leads), _strangers(values.select(*BUYER_RECORD).distinct(), leads))
     delay = F.datediff("sale_date", local_date("lead_utc", settings.time_zone))
-    levels = {
-        "phone_agreement": F.expr(f"coalesce(phone_level, IF(has_phone AND length(phone) >= {LOCAL_DIGITS}, 2, NULL))"),
-        "email_agreement": F.expr("coalesce(email_level, IF(has_email AND email IS NOT NULL, 3, NULL))"),
-        "date_agreement": F.when(delay < 0, 2).when(delay > SOON_DAYS, 1).when(delay >= 0, 0),
-    }
-    named = (F.get(F.lit(list(LEVELS[field])), level).alias(field) for field, level in levels.items())
-    return lookup(pairs, buyers, BUYER_RECORD, "inner").select(*BUYER_RECORD, *LEAD, "exact", "stands_for", *named)
+    both_phones = F.col("has_phone") & (F.length("phone") >= LOCAL_DIGITS)
+    both_emails = F.col("has_email") & F.isnotnull("email")
+    levels = (
+        _first_level("phone_agreement", F.col("same_phone"), F.col("by_number"), both_phones),
+        _first_level("email_agreement", F.col("same_email"), F.col("by_email"), F.col("by_name"), both_emails),
+        _first_level("date_agreement", delay.between(0, SOON_DAYS), delay > SOON_DAYS, delay < 0),
+    )
+    described = lookup(pairs, buyers, BUYER_RECORD, "inner")
+    return described.select(*BUYER_RECORD, *LEAD, "exact", "sharers", "stands_for", *levels)
 
 
 def learn_weights(compared: DataFrame, iterations: int = 200) -> MatchWeights:
@@ -121,7 +126,8 @@ def learn_weights(compared: DataFrame, iterations: int = 200) -> MatchWeights:
     pairs = np.array([pattern.pairs for pattern in patterns], float)
     shown = {field: _one_hot([pattern[field] for pattern in patterns], levels) for field, levels in LEVELS.items()}
 
-    chance = np.where(shown["phone_agreement"][:, :2].any(axis=1) | shown["email_agreement"][:, :2].any(axis=1), 0.9, 0)
+    # Start from the guess that a pair at one of the two best levels of phone or email is probably a match.
+    chance = 0.9 * np.hstack([shown["phone_agreement"][:, :2], shown["email_agreement"][:, :2]]).any(axis=1)
     for _ in range(iterations):
         matches, others = pairs * chance, pairs * (1 - chance)
         prior = np.log2((matches.sum() + 0.5) / (others.sum() + 0.5))
@@ -131,19 +137,30 @@ def learn_weights(compared: DataFrame, iterations: int = 200) -> MatchWeights:
 
 
 def recovered_links(compared: DataFrame, weights: MatchWeights, min_probability: float) -> DataFrame:
-    """The most probable lead, and the earliest on ties, of each buyer that exact keys leave unmatched."""
-    weight = F.lit(0.0)
-    for field, gains in weights.levels.items():
-        gain = F.try_element_at(F.map_from_arrays(F.lit(list(gains)), F.lit(list(gains.values()))), F.col(field))
-        weight += F.coalesce(gain, F.lit(0.0))
-    candidates = compared.where("NOT exact AND stands_for IS NULL").withColumn("doubt", -weight)
-    best = first_per_group(candidates, BUYER_RECORD, ["doubt", *LEAD, *LEVELS])
-    probability = 1 / (1 + F.pow(2.0, F.col("doubt") - weights.prior))
-    return best.select(
-        *("tenant_id", "buyer_type", "buyer_id", "lead_id", "method", "lead_utc", *LEVELS),
-        (-F.col("doubt")).alias("match_weight"),
-        probability.alias("probability"),
-    ).where(F.col("probability") >= min_probability)
+    """The most probable lead, and the earliest on ties, of each buyer that exact keys leave unmatched.
+
+    When several people gave even the rarest clue of a pair, the buyer is as likely to be any of the others.
+    """
+    gains = (
+        F.try_element_at(F.map_from_arrays(F.lit(list(worth)), F.lit(list(worth.values()))), F.col(field))
+        for field, worth in weights.levels.items()
+    )
+    weight = sum(F.coalesce(gain, F.lit(0.0)) for gain in gains)
+    people = F.greatest(F.col("sharers") / LEADS_PER_PERSON, F.lit(1.0))
+    probability = 1 / (1 + F.pow(0.5, weights.prior + weight)) / people
+    links = (
+        compared.where("NOT exact AND stands_for IS NULL")
+        .withColumns({"match_weight": weight, "probability": probability, "doubt": -probability})
+        .where(F.col("probability") >= min_probability)
+    )
+    evidence = (*LEVELS, "match_weight", "probability")
+    best = first_per_group(links, BUYER_RECORD, ["doubt", *LEAD, *evidence])
+    return best.select("tenant_id", "buyer_type", "buyer_id", "lead_id", "method", "lead_utc", *evidence)
+
+
+def _first_level(field: str, *tests: Column) -> Column:
+    """The first of the field's levels whose test holds, or null."""
+    return F.coalesce(*(F.when(test, level) for test, level in zip(tests, LEVELS[field], strict=True))).alias(field)
 
 
 def _with_clues(rows: DataFrame, phone: str, email: str) -> DataFrame:
@@ -156,7 +173,7 @@ def _with_clues(rows: DataFrame, phone: str, email: str) -> DataFrame:
 
 
 def _candidates(values: DataFrame, leads: DataFrame) -> DataFrame:
-    """`BUYER_RECORD` and `LEAD` with the best `phone_level` and `email_level` at which they agree, if any."""
+    """`BUYER_RECORD` and `LEAD` with what they share, and the number of `sharers` of the rarest such clue."""
     clue = ("clue", "tenant_id", "clue_type")
     emails = values.where("key_type = 'email'")
     spellings = stack(
@@ -167,17 +184,19 @@ def _candidates(values: DataFrame, leads: DataFrame) -> DataFrame:
         "tenant_id", "buyer_key AS value", "'email' AS clue_type", "lead_key AS clue"
     )
     own = _with_clues(values, "IF(key_type = 'phone', value, NULL)", "IF(key_type = 'email', value, NULL)")
-    clues = stack(own, lookup(emails, typos, ["value", "tenant_id"], "inner"))
-    clues = materialize(clues.select(*BUYER_RECORD, "clue_type", "clue", "value"), "buyer-clues")
+    misspelled = lookup(emails, typos, ["value", "tenant_id"], "inner")
+    clues = stack(own, misspelled).select(*BUYER_RECORD, "clue_type", "clue", "value")
 
-    openers = first_per_group(_with_clues(leads, "phone", "email"), clue, LEAD)
-    pairs = lookup(clues, openers, clue, "inner").select(*BUYER_RECORD, *LEAD).distinct()
+    summary = F.min(ascending(*LEAD)).alias("lead"), F.count("*").alias("sharers")
+    openers = reduce_groups(_with_clues(leads, "phone", "email"), clue, *summary)
+    found = materialize(lookup(clues, openers, clue, "inner"), "found-clues")
+    pairs = found.select(*BUYER_RECORD, *(f"lead.{name}" for name in LEAD)).distinct()
     # A pair was found by one clue but may share more, for which the lead is not the earliest.
-    shared = lookup(_with_clues(pairs, "phone", "email"), clues, [*BUYER_RECORD, "clue_type", "clue"], "inner")
-    email_level = "CASE WHEN value = email THEN 0 WHEN clue_type = 'email' THEN 1 WHEN clue_type = 'name' THEN 2 END"
+    shared = lookup(_with_clues(pairs, "phone", "email"), found, [*BUYER_RECORD, "clue_type", "clue"], "inner")
     return shared.groupBy(*BUYER_RECORD, *LEAD).agg(
-        F.expr("min(IF(value = phone, 0, 1)) FILTER (WHERE clue_type = 'number') AS phone_level"),
-        F.expr(f"min({email_level}) AS email_level"),
+        *(F.expr(f"bool_or(value = {field}) AS same_{field}") for field in ("phone", "email")),
+        *(F.expr(f"bool_or(clue_type = '{kind}') AS by_{kind}") for kind in ("number", "email", "name")),
+        F.min("sharers").alias("sharers"),
     )
 
 

@@ -68,7 +68,7 @@ def conversion_routes(leads: DataFrame, rules: ChannelRules) -> DataFrame:
     named = leads.withColumn("route", F.array_join(names, " > "))
     return named.groupBy("tenant_id", or_unknown("route").alias("route")).agg(
         F.sum("conversions").alias("conversions"),
-        F.coalesce(F.sum(_touch_total()), F.lit(0)).alias("touches"),
+        F.coalesce(F.sum(_touch_total() * F.col("conversions")), F.lit(0)).alias("touches"),
         F.sum("revenue").alias("revenue"),
     )
 

@@ -213,6 +213,9 @@ def test_linkage_recovers_planted_links_and_no_others(spark, tmp_path):
         sales.append((f"S{person}", "T", None, sold, Decimal(1), phone, None, None, email, None))
         if person < 240 and person % 5 >= 2:
             planted.add((f"S{person}", f"F{person}"))
+    # A placeholder, which two hundred senders and five other buyers gave in different formats, links nobody.
+    forms += [("T", f"P{n}", "0400000000", None, "Contact", None, datetime(2022, 3, 1)) for n in range(200)]
+    sales += [(f"P{n}", "T", None, date(2022, 3, 9), None, "(04) 00000000", None, None, None, None) for n in range(5)]
     data_dir = write_tables(tmp_path / "raw", {"web_forms": forms, "uploaded_sales": sales})
 
     links = predictions.probabilistic_lead_linkage(spark, data_dir, folder=str(tmp_path))
