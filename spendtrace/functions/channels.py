@@ -19,6 +19,9 @@ EMAIL = "Email"
 OTHER = "Other"
 UNKNOWN = "Unknown"
 
+# A channel's position must fit beside a timestamp in one 64-bit integer.
+MAX_CHANNELS = 32
+
 
 @dataclass(frozen=True)
 class ChannelRules:
@@ -32,6 +35,10 @@ class ChannelRules:
     rules: tuple[tuple[str, str], ...]
     fallback: str = OTHER
 
+    def __post_init__(self) -> None:
+        if len(self.channels) > MAX_CHANNELS:
+            raise ValueError(f"rules may name at most {MAX_CHANNELS} channels")
+
     @property
     def channels(self) -> tuple[str, ...]:
         """Every channel that the rules can give, alphabetically."""

@@ -13,7 +13,7 @@ from spendtrace.functions.text import identity_email, visitor_id
 from spendtrace.operators.joins import lookup, stack
 from spendtrace.operators.keys import CONTACT_PHONES, MATCH_KEY, SALE_EMAILS, SALE_PHONES
 from spendtrace.operators.matching import LEDGER, UPLOAD
-from spendtrace.operators.tenants import listed_owners
+from spendtrace.operators.tenants import owners_by_entry
 from spendtrace.settings import PhonePlan
 from spendtrace.sources import Sources
 
@@ -114,5 +114,5 @@ def cross_path_duplicates(credited: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _under_tenants(rows: DataFrame, registry: DataFrame, id_column: str, listing: str) -> DataFrame:
-    owners = listed_owners(registry, listing).selectExpr(f"account AS {id_column}", "tenant_id").distinct()
+    owners = owners_by_entry(registry, listing).selectExpr(f"account AS {id_column}", "tenant_id").distinct()
     return lookup(rows, owners, [id_column], "inner")

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import local_date, to_micros
 from spendtrace.functions.money import ratio
-from spendtrace.operators.joins import lookup, repeat_rows, spread_join, stack
+from spendtrace.operators.joins import lookup, spread_join, stack
 from spendtrace.operators.keys import MATCH_KEY, lead_match_keys
 from spendtrace.operators.leads import CALL_METHOD
 from spendtrace.operators.ranking import ascending, first_per_group, reduce_groups
 from spendtrace.settings import Settings
+from spendtrace.sources.scratch import materialize_together
 
 LEDGER = "ledger"
 UPLOAD = "upload"
@@ -65,8 +66,8 @@ def days_to_sale(matches: DataFrame) -> DataFrame:
 def all_matches(buyers: DataFrame, leads: DataFrame, settings: Settings) -> DataFrame:
     """Every pair of a buyer key and a matching lead, with `match_kind` and `days_to_sale`."""
     keyed = _dated(lead_match_keys(leads), settings).withColumn("match_kind", _match_kind())
-    pairs = spread_join(keyed, buyers, MATCH_KEY).where(_LEAD_BEFORE_SALE)
-    return repeat_rows(days_to_sale(pairs))
+    sides = materialize_together(lead_keys=keyed, buyer_keys=buyers.dropna(subset=list(MATCH_KEY)))
+    return days_to_sale(spread_join(*sides, MATCH_KEY).where(_LEAD_BEFORE_SALE))
 
 
 def contact_matches(buyers: DataFrame, leads: DataFrame, settings: Settings) -> DataFrame:

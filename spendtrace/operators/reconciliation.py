@@ -13,7 +13,7 @@ from spendtrace.operators.feeds import feed_platform
 from spendtrace.operators.joins import stack
 from spendtrace.operators.ledger import own_ledger_lines, revenue_invoices
 from spendtrace.operators.retainers import agency_invoices
-from spendtrace.operators.tenants import LEDGER_LIST, account_owners, containing_owners, listed_owners
+from spendtrace.operators.tenants import LEDGER_LIST, account_owners, owners_by_substring, owners_by_entry
 from spendtrace.settings import Settings
 from spendtrace.sources import Sources
 
@@ -35,7 +35,7 @@ def revenue_audit(credited: DataFrame, factors: DataFrame, invoices: DataFrame,
     customer = ["contact_id", "tenant_id"]
     anywhere = revenue_invoices(invoices).groupBy("contact_id").agg(F.sum("amount").cast(REVENUE).alias("pooled"))
     own = (
-        own_ledger_lines(revenue_invoices(invoices, null_status=True), listed_owners(registry, LEDGER_LIST))
+        own_ledger_lines(revenue_invoices(invoices, null_status=True), owners_by_entry(registry, LEDGER_LIST))
         .groupBy(*customer)
         .agg(
             F.expr("sum(amount) FILTER (WHERE status IS NOT NULL)").cast(REVENUE).alias("booked"),
@@ -93,7 +93,7 @@ def outside_accounts(sources: Sources, settings: Settings) -> DataFrame:
 def account_audit(accounts: DataFrame, registry: DataFrame) -> DataFrame:
     """For each of the `outside_accounts`, how many tenants it reaches, how many list it, and a verdict."""
     claims = [
-        containing_owners(registry, column, accounts.where(F.col("kind") == kind).select("account")).withColumns(
+        owners_by_substring(registry, column, accounts.where(F.col("kind") == kind).select("account")).withColumns(
             {"kind": F.lit(kind), "listed": F.array_contains(list_entries("listing"), F.col("account"))}
         )
         for kind, column in LISTED_ACCOUNTS.items()

@@ -21,12 +21,12 @@ def account_owners(registry: DataFrame, column: str) -> DataFrame:
     return _counted(registry, f"{column} AS account")
 
 
-def listed_owners(registry: DataFrame, column: str) -> DataFrame:
+def owners_by_entry(registry: DataFrame, column: str) -> DataFrame:
     """`(listing, tenant_id, copies, account)` for every whole entry of a comma-separated registry list."""
     return _counted(registry, f"{column} AS listing").withColumn("account", F.explode(list_entries("listing")))
 
 
-def containing_owners(registry: DataFrame, column: str, accounts: DataFrame) -> DataFrame:
+def owners_by_substring(registry: DataFrame, column: str, accounts: DataFrame) -> DataFrame:
     """`(listing, tenant_id, copies, account)` for every given account that is a substring of a list.
 
     Testing every account against every list would be a cross join. Instead each list is cut into its
@@ -53,7 +53,7 @@ def containing_owners(registry: DataFrame, column: str, accounts: DataFrame) ->
 
 def list_owners(registry: DataFrame, column: str, accounts: DataFrame, whole_ids: bool) -> DataFrame:
     """Owners by whole list entries, or by substring as the standard report finds them."""
-    return listed_owners(registry, column) if whole_ids else containing_owners(registry, column, accounts)
+    return owners_by_entry(registry, column) if whole_ids else owners_by_substring(registry, column, accounts)
 
 
 def tenant_accounts(rows: DataFrame, owners: DataFrame, id_column: str = "account") -> DataFrame:

@@ -21,10 +21,9 @@ from spendtrace.operators.leads import IDENTITY
 from spendtrace.plans.costs import RETENTION
 from spendtrace.plans.flow import Flow
 from spendtrace.plans.returns import OBSERVED_ON
-from spendtrace.session import run_together
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import read_table
-from spendtrace.sources.scratch import materialize, new_folder
+from spendtrace.sources.scratch import materialize, materialize_together, new_folder
 
 
 class Periods(NamedTuple):
@@ -150,10 +149,8 @@ def probabilistic_lead_linkage(
 ) -> DataFrame:
     """Learn what partial agreement of phones, emails and dates is worth, and link the buyers that exact keys miss."""
     flow, folder = Flow.open(spark, data_dir, settings), folder or new_folder(spark, "linkage-model")
-    values, records = run_together(
-        spark,
-        lambda: materialize(linkage.buyer_values(flow.sources, flow.ledger_owners, settings), "buyer-values"),
-        lambda: materialize(flow.leads, "leads"),
+    values, records = materialize_together(
+        buyer_values=linkage.buyer_values(flow.sources, flow.ledger_owners, settings), leads=flow.leads
     )
     compared = materialize(linkage.compare(values, records, settings), "compared-pairs")
     weights = linkage.learn_weights(compared)

@@ -12,7 +12,7 @@ RECOMMENDED = {
     # Hot keys in look-up joins are split by adaptive execution; see `operators.joins.lookup`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every expression doubles the time to build the report's plan.
+    # Recording the Python call site of every expression makes large plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The report alone compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

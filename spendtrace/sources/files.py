@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a file is there."""
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
     def children(self) -> list[str]:
         """The names in a small folder."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
@@ -71,4 +76,4 @@ class SharedPath:
 def first_file(table: DataFrame) -> SharedPath | None:
     """One of the files behind a scan, without copying the whole listing into Python."""
     files = table._jdf.inputFiles()
-    return SharedPath(table.sparkSession, files[0]) if len(files) else None
+    return SharedPath(table.sparkSession, unquote(files[0])) if len(files) else None

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import cache, partial
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.sources.dating import ROW_DATES, claims_month
-from spendtrace.sources.files import first_file
+from spendtrace.sources.files import SharedPath, first_file
 from spendtrace.sources.schemas import FEEDS, NUMERIC_IDS, SCHEMAS
 
 
@@ -82,11 +81,11 @@ def read_parquet(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_parquet(spark: SparkSession, data_dir: str, table: str, batch_bytes: int) -> DataFrame:
     """One table as a stream of its present and future files, about `batch_bytes` of them at a time."""
     read_parquet(spark, data_dir, table)
-    # The file source wants a folder or a pattern. A pattern with one choice also fits a lone file.
-    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     # By default the source ignores a file that looks a week older than the newest one.
-    rows = reader.option("maxFileAge", "36500d").parquet(f"{literal_dir}/{{{table}.parquet}}")
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    # It also refuses a lone file, unless that is given as a pattern with one choice.
+    path = f"{data_dir}/{table}.parquet"
+    rows = reader.parquet(f"{data_dir}/{{{table}.parquet}}" if SharedPath(spark, path).is_file() else path)
     return _ids_as_text(table, _declared_columns(table, rows))
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendtrace.session import run_together
 from spendtrace.sources.files import SharedPath
 
 
@@ -38,3 +40,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     SharedPath(spark, folder).make_temporary_folder()
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def materialize_together(**tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables side by side, each under its keyword as the label."""
+    spark = next(iter(tables.values())).sparkSession
+    return run_together(spark, *(partial(materialize, rows, label) for label, rows in tables.items()))

@@ -168,10 +168,12 @@ class UpsertTable(StoredTable):
         self._fan_in = fan_in
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table. A batch that a restarted stream delivers again is ignored."""
+        """Merge a batch into the table. The last batch, which a restarted stream may repeat, is ignored."""
         before = self.version()
-        if batch_id <= before.batch_id:
+        if batch_id == before.batch_id:
             return
+        if batch_id < before.batch_id:
+            raise ValueError(f"{self._path} is already past batch {batch_id}, so it belongs to another checkpoint")
         layers = list(before.layers)
         while len(layers) >= self._fan_in and layers[-self._fan_in].tier == layers[-1].tier:
             piled = layers[-self._fan_in :]

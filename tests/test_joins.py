@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendtrace.operators.joins import lookup, repeat_rows, spread_join
 from spendtrace.operators.ranking import first_per_group, most_frequent
-from spendtrace.operators.tenants import containing_owners
+from spendtrace.operators.tenants import owners_by_substring
 from tests.support import assert_rows, final_plan
 
 
@@ -41,11 +41,13 @@ def test_lookup_never_matches_null_keys(spark):
     assert_rows(lookup(rows, table, ["key"], where="level < ceiling"), [("a", 1, 3), ("a", 5, None), (None, 1, None)])
 
 
-def test_spread_join_gives_every_pair_from_many_tasks(cluster_like):
-    left = cluster_like.range(300).selectExpr("IF(id < 200, 0, id) AS key", "id AS lead")
-    right = cluster_like.range(250).selectExpr("IF(id < 50, 0, id) AS key", "id AS buyer")
+@pytest.mark.parametrize("leads, buyers, copies", [(200, 50, 1), (1, 200, 1), (1, 1, 203)])
+def test_spread_join_gives_every_pair_from_many_tasks(cluster_like, leads, buyers, copies):
+    left = cluster_like.range(300).selectExpr(f"IF(id < {leads}, 0, id) AS key", "id AS lead")
+    right = cluster_like.range(250).selectExpr(f"IF(id < {buyers}, 0, id) AS key", "id AS buyer")
+    right = right.selectExpr("*", f"IF(key = 0, {copies}L, 1L) AS copies")
     pairs = spread_join(left, right, ["key"], rows_per_slice=8)
-    assert_rows(pairs, left.join(right, "key").collect())
+    assert_rows(pairs, [row[:-1] for row in left.join(right, "key").collect() for _ in range(row.copies)])
     assert pairs.where("key = 0").select(F.spark_partition_id()).distinct().count() > 8
 
 
@@ -61,8 +63,8 @@ IDS = st.none() | st.text("12,é😀", max_size=3)
     st.lists(st.tuples(st.sampled_from(["T1", "T2", None]), st.none() | st.text("12,é😀", max_size=8)), min_size=8),
     st.lists(IDS, min_size=15),
 )
-def test_containing_owners_is_the_substring_join(spark, registry, accounts):
-    owners = containing_owners(
+def test_owners_by_substring_is_the_substring_join(spark, registry, accounts):
+    owners = owners_by_substring(
         spark.createDataFrame(registry, "tenant_id string, held string"),
         "held",
         spark.createDataFrame([(account,) for account in accounts], "id string"),

@@ -120,8 +120,10 @@ def test_upserts_are_compacted_and_replays_ignored(spark, tmp_path):
         return UpsertTable(spark, str(tmp_path), "key string, amount bigint", total, fan_in=2)
 
     batch = spark.sql("SELECT * FROM VALUES ('a', 1), (NULL, 2), (NULL, 3) AS batch(key, amount)")
-    for batch_id in (0, 1, 1, 2, 3, 0, 4):
+    for batch_id in (0, 1, 1, 2, 3, 4):
         opened().upsert(batch, batch_id)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        opened().upsert(batch, 0)
 
     assert_rows(opened().read(), [("a", 5), (None, 25)])
     assert [layer.tier for layer in opened().version().layers] == [2, 0]

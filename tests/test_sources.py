@@ -11,7 +11,8 @@ from spendtrace.plans.intake import load_sources, source_row_validation
 from spendtrace.sources import SourceError, Sources
 from spendtrace.sources.reader import read_parquet
 from spendtrace.sources.scratch import materialize, shared_folder
-from tests.support import assert_rows, tuples
+from spendtrace.streaming.totals import stream_contact_revenue
+from tests.support import assert_rows, assert_same_table, stated, tuples, write_tables
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -32,6 +33,18 @@ def test_a_table_may_be_divided_into_folders(spark, messy_dir, tmp_path):
     assert_rows(divided, tuples(Sources.from_parquet(spark, messy_dir)["social_final"]))
 
 
+def test_a_stream_sees_the_columns_in_folder_names(spark, messy_dir, tmp_path):
+    read_parquet(spark, messy_dir, "invoices").write.partitionBy("invoice_date").parquet(f"{tmp_path}/invoices.parquet")
+    assert_same_table(stream_contact_revenue(spark, str(tmp_path)), stated(messy_dir, "stream_contact_revenue"))
+
+
+def test_a_folder_name_may_hold_spaces_and_percent_signs(spark, tmp_path):
+    line = ("L", "C", None, "Invoices", "PAID", None, None)
+    data_dir = write_tables(tmp_path / "raw data 100%25 é", {"invoices": [line]})
+    revenue = stream_contact_revenue(spark, data_dir, folder=f"{data_dir}/live")
+    assert tuples(revenue) == [("L", "C", None, None, 1)]
+
+
 def test_tables_may_come_from_the_catalog(spark, messy_dir):
     stored = read_parquet(spark, messy_dir, "ad_days")
     stored.selectExpr("1 AS extra", *reversed(stored.columns)).createOrReplaceTempView("raw_ad_days")
