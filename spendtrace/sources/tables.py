@@ -201,10 +201,3 @@ class UpsertTable(StoredTable):
     def earlier_batches(self, months: Collection[str] | None = None) -> DataFrame:
         """The `unmerged` rows as they stood before the latest upsert."""
         return self._scan(self.version().layers[:-1], months)
-
-    def touched(self, group: Sequence[str]) -> DataFrame:
-        """The `unmerged` rows of every group that the latest upsert had a row of, in the same months."""
-        latest = self.last_batch()
-        key = F.struct(*group).alias("_group")
-        earlier = self.earlier_batches(self.last_months()).select("*", key)
-        return latest.unionByName(earlier.join(latest.select(key).distinct(), "_group", "left_semi").drop("_group"))

@@ -6,7 +6,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.operators.joins import stack
+from spendtrace.operators.joins import sieve, stack
 from spendtrace.operators.keys import MATCH_KEY, lead_match_keys, sale_match_keys
 from spendtrace.operators.leads import earliest_records, localize_leads
 from spendtrace.operators.matching import timely_matches
@@ -74,8 +74,11 @@ class LiveUploadConversions(LiveTable):
             lambda: self.sale_keys.upsert(sale_keys, batch_id),
             lambda: self.openers.upsert(lead_match_keys(batch.lead_records), batch_id),
         )
-        for_new_sales = timely_matches(self.sale_keys.last_batch(), self.openers.unmerged(), self.settings)
-        for_old_sales = timely_matches(self.sale_keys.earlier_batches(), self.openers.last_batch(), self.settings)
+        new_sales, new_openers = self.sale_keys.last_batch(), self.openers.last_batch()
+        old_sales = sieve(self.sale_keys.earlier_batches(), new_openers, MATCH_KEY)
+        old_openers = sieve(self.openers.earlier_batches(), new_sales, MATCH_KEY)
+        for_new_sales = timely_matches(new_sales, stack(old_openers, new_openers), self.settings)
+        for_old_sales = timely_matches(old_sales, new_openers, self.settings)
         self.result.upsert(stack(for_new_sales, for_old_sales), batch_id)
 
 

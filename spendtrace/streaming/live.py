@@ -3,7 +3,8 @@
 Rows arrive days or weeks late and none may be dropped, so no watermark could ever evict anything, and
 Spark's state store would grow into a second copy of the result. These jobs keep their state in the stored
 tables instead: each micro-batch is reduced by the batch operators and upserted under its batch id, which
-makes a batch that is replayed after a failure harmless.
+makes a batch that is replayed after a failure harmless. Where a batch must look at earlier rows, they are
+sieved by its keys as they are scanned, so that only the relevant ones are shuffled.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendtrace.operators import ads
 from spendtrace.operators.ads import CAMPAIGN_DAY
-from spendtrace.operators.joins import stack
+from spendtrace.operators.joins import sharing_keys, stack
 from spendtrace.operators.ledger import INVOICE, is_booked, revenue_invoices
 from spendtrace.operators.traffic import sum_sessions
 from spendtrace.plans.flow import Flow
@@ -85,7 +85,8 @@ class LiveAdCosts(LiveTable):
     def absorb(self, batch: Flow, batch_id: int) -> None:
         feed = batch.sources["ad_days"], batch.registry, self.settings
         self.readings.upsert(stack(ads.search_readings(*feed), ads.social_readings(*feed)), batch_id)
-        search, social = _by_platform(self.readings.touched(CAMPAIGN_DAY))
+        arrived, earlier = self.readings.last_batch(), self.readings.earlier_batches(self.readings.last_months())
+        search, social = _by_platform(stack(arrived, sharing_keys(earlier, arrived, CAMPAIGN_DAY)))
         prices = stack(ads.search_daily_cost(search, self.settings), ads.social_daily_cost(social, self.settings))
         self.result.upsert(prices.withColumn("batch_id", F.lit(batch_id)), batch_id)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import from_micros
 from spendtrace.operators import journeys
-from spendtrace.operators.joins import lookup, stack
+from spendtrace.operators.joins import sharing_keys, sieve, stack
 from spendtrace.operators.leads import clean_client_ids
 from spendtrace.operators.sessions import Recency, distinct_touches, latest_labelled, session_touches
-from spendtrace.operators.touches import recent_rank
+from spendtrace.operators.touches import VISITOR, recent_rank
 from spendtrace.plans.flow import Flow
 from spendtrace.session import run_together
 from spendtrace.settings import DEFAULTS, Settings
@@ -80,12 +80,13 @@ class LiveFormSessions(TouchHistory):
         reach = range(self.lookback.days // 28 + 2)
         known_touches = self.touches.unmerged(shifted_months(self.forms.last_months(), [-step for step in reach]))
         waiting = self.forms.earlier_batches(shifted_months(self.touches.last_months(), reach))
-        links = self._link(new_forms, known_touches), self._link(_of_visitors(waiting, new_touches), new_touches)
+        revisited = sharing_keys(waiting, new_touches, VISITOR)
+        links = self._link(new_forms, known_touches), self._link(revisited, new_touches)
         self.result.upsert(stack(*links), batch_id)
 
     def _link(self, forms: DataFrame, touches: DataFrame) -> DataFrame:
         recency = Recency(self.settings.session_rules)
-        return recent_rank(forms, _of_visitors(touches, forms), recency, self.lookback).select(
+        return recent_rank(forms, sieve(touches, forms, VISITOR), recency, self.lookback).select(
             *FORM, recency.time("rank").alias("start_time"), recency.channel("rank").alias("session_channel")
         )
 
@@ -109,7 +110,7 @@ class LiveJourneys(TouchHistory):
         arrived = self.touches.last_batch()
         unseen = journeys.unseen_touches(arrived, self.touches.earlier_batches(self.touches.last_months()))
         spells = journeys.spells(unseen, self.settings.session_rules, self.silence)
-        stored = _latest_journeys(_of_visitors(self.result.unmerged(), arrived))
+        stored = _latest_journeys(sharing_keys(self.result.unmerged(), arrived, VISITOR))
         merged = journeys.merge_spells(stack(stored, spells), self.silence)
         self.result.upsert(merged.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
@@ -117,10 +118,6 @@ class LiveJourneys(TouchHistory):
         return self.result.read().drop("batch_id")
 
 
-def _of_visitors(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return lookup(rows, others.select("client_id").distinct(), ["client_id"], "left_semi")
-
-
 def _latest_journeys(rows: DataFrame) -> DataFrame:
     """A batch rewrites all journeys of its visitors. A visitor has at most one per week of history."""
     latest = F.max("batch_id").over(Window.partitionBy("client_id"))

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spendtrace.operators.joins import lookup, repeat_rows, spread_join
+from spendtrace.operators.joins import lookup, repeat_rows, sharing_keys, sieve, spread_join
 from spendtrace.operators.ranking import first_per_group, most_frequent
 from spendtrace.operators.tenants import owners_by_substring
 from tests.support import assert_rows, final_plan
@@ -41,6 +41,14 @@ def test_lookup_never_matches_null_keys(spark):
     assert_rows(lookup(rows, table, ["key"], where="level < ceiling"), [("a", 1, 3), ("a", 5, None), (None, 1, None)])
 
 
+def test_sieve_keeps_every_wanted_row_and_few_others(cluster_like):
+    rows = cluster_like.range(20_000).selectExpr("string(nullif(id, 0)) AS key")
+    wanted = rows.where("key IS NULL OR key LIKE '%00'")
+    passed = set(sieve(rows, wanted, ["key"], words=64).collect())
+    assert set(wanted.collect()) <= passed and len(passed) < 1000
+    assert_rows(sharing_keys(rows, wanted.union(wanted), ["key"]), wanted.collect())
+
+
 @pytest.mark.parametrize("leads, buyers, copies", [(200, 50, 1), (1, 200, 1), (1, 1, 203)])
 def test_spread_join_gives_every_pair_from_many_tasks(cluster_like, leads, buyers, copies):
     left = cluster_like.range(300).selectExpr(f"IF(id < {leads}, 0, id) AS key", "id AS lead")
