@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 from zoneinfo import ZoneInfo
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -91,6 +92,11 @@ def test_channel_rules(spark):
     assert tuples(channels.with_origin(visits).select(*visits.columns, *labels)) == cases
 
 
+def test_rules_refuse_more_channels_than_can_be_packed():
+    with pytest.raises(ValueError, match="at most"):
+        channels.ChannelRules(tuple((str(number), "true") for number in range(channels.MAX_CHANNELS)))
+
+
 def test_channel_sets_know_their_first_and_last_member(spark):
     ends = channels.first_position(F.col("members")), channels.last_position(F.col("members"))
     assert evaluate(spark, "members bigint", [(0b1,), (0b10110,), (None,)], *ends) == [(0, 0), (1, 4), (None, None)]

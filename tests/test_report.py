@@ -10,10 +10,12 @@ from functools import partial
 import pytest
 
 from spendtrace import Corrections, Settings
+from spendtrace.functions.channels import ChannelRules
 from spendtrace.plans.conversions import first_lead_per_contact
 from spendtrace.plans.flow import Flow
 from spendtrace.plans.report import channel_roi_corrected, channel_roi_report
 from spendtrace.session import run_together
+from spendtrace.sources import Sources
 from tests.support import assert_rows, assert_same_table, stated, tuples, write_tables
 
 day, utc = partial(date, 2022), partial(datetime, 2022)
@@ -114,6 +116,17 @@ def test_agency_ledger_and_retainer_codes_are_parameters(spark, tenant_dir):
     assert tuples(report) == [*JUNE[:4], ("T1", "SEO", "Podium", 600, 1, 150, 4.0, 1, 1)]
 
 
+def test_flow_over_catalog_tables_with_own_rules_and_margin(spark, tenant_dir):
+    for table in TENANT:
+        spark.read.parquet(f"{tenant_dir}/{table}.parquet").createOrReplaceTempView(f"agency_{table}")
+    rules = ChannelRules((("Google Ads", "med = 'cpc'"),), fallback="Unpaid")
+    flow = Flow(Sources.from_catalog(spark, "agency_"), Settings(report_rules=rules, media_share=Decimal(1)))
+    assert_rows(
+        flow.report().where("method = 'Phone'").select("last_touch", "revenue", "cost"),
+        [("Google Ads", 1200, 225), ("Unpaid", 90, None)],
+    )
+
+
 def test_time_zone_decides_the_month(spark, tenant_dir):
     may = channel_roi_report(spark, tenant_dir, Settings(time_zone="UTC"), month=day(5, 1))
     assert tuples(may) == [("T1", "Google Ads", "Phone", 1200, 1, None, None, 1, 1)]
