@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendtrace.sources.scratch import materialize
 
+MAX_BROADCAST_ROWS = 1_000_000
 _WHILE_STORING = {
     # Once a step's result is written, nothing can need its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -41,6 +42,11 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint that a table of a few numbers per row be broadcast, if a count shows it small. Else it is shuffled."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's own measure of how many tasks a large table needs."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendtrace.llm.byte_pairs import encode_texts, read_ranks
 from spendtrace.llm.decontamination import find_contamination
 from spendtrace.llm.exact_dedup import find_exact_duplicates
-from spendtrace.llm.frames import whole_text
+from spendtrace.llm.frames import broadcast_if_few, whole_text
+from spendtrace.llm.language import identify_languages, train_profiles
+from spendtrace.llm.markup import declared_language, visible_text
 from spendtrace.llm.sharding import shuffle_into_shards
 from spendtrace.llm.token_files import read_token_files, write_token_files
+from spendtrace.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from spendtrace.sources.scratch import new_folder
 
 SHARDS = 40
 END_OF_DOCUMENT = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
+TOXICITY_FOLDS = 3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +35,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(folds: int) -> Column:
+    """Whether `doc_id` falls in the one of so many folds that no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1).alias("held_out")
+
+
 def token_files(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -72,3 +83,41 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text, white space aside."""
     return find_exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document by byte-level BPE and decode it again, with checksums of the ids and of the bytes."""
+    ranks = read_ranks(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks, round_trip=True)
+    return encoded.select("doc_id", *round_trip_digests())
+
+
+def round_trip_digests() -> list[Column]:
+    """The number and the checksum of `ids`, and the checksum of `decoded`."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup and address. The documents' `lang` trains the text model."""
+    profiles = train_profiles(read_table(spark, data_dir, "documents"))
+    pages = read_table(spark, data_dir, "pages")
+    return identify_languages(
+        pages, profiles, id_column="page_id", text=visible_text("html"), declared=declared_language("html")
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier learned from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(TOXICITY_FOLDS)).select("doc_id", "toxic")
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return train_toxicity(texts.join(broadcast_if_few(labels), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, and whether its label was held out from training."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", held_out(TOXICITY_FOLDS), "score", "predicted")
