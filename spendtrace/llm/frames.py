@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendtrace.sources.scratch import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 _WHILE_STORING = {
     # Once a step's result is written, nothing can need its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -42,9 +42,12 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def broadcast_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint that a table of a few numbers per row be broadcast, if a count shows it small. Else it is shuffled."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def broadcast_if_few(table: DataFrame, count: int | None = None) -> DataFrame:
+    """Hint that a table of a few numbers per row be broadcast, if it has few rows. Else its join shuffles.
+
+    The rows are counted here, unless the caller knows an upper bound.
+    """
+    return F.broadcast(table) if (table.count() if count is None else count) <= MAX_BROADCAST_ROWS else table
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

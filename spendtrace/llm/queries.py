@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.llm.byte_pairs import encode_texts, read_ranks
+from spendtrace.llm.context_tree import score_texts
 from spendtrace.llm.decontamination import find_contamination
 from spendtrace.llm.exact_dedup import find_exact_duplicates
 from spendtrace.llm.frames import broadcast_if_few, whole_text
 from spendtrace.llm.language import identify_languages, train_profiles
+from spendtrace.llm.line_dedup import dedupe_lines
 from spendtrace.llm.markup import declared_language, visible_text
+from spendtrace.llm.near_dedup import find_near_duplicates
 from spendtrace.llm.sharding import shuffle_into_shards
 from spendtrace.llm.token_files import read_token_files, write_token_files
 from spendtrace.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -23,6 +26,7 @@ END_OF_DOCUMENT = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 TOXICITY_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,6 +56,11 @@ def token_files(
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one of them that stays."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str, *, shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """Each document's place in a uniform shuffle into shards of equal row counts, with its size and checksum."""
     sharded = shuffle_into_shards(read_table(spark, data_dir, "documents"), shards, seed=seed)
@@ -67,6 +76,11 @@ def shuffled_shards(spark: SparkSession, data_dir: str, *, shards: int = SHARDS,
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that are like an earlier one, and how many those were."""
+    return dedupe_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_removed")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat a benchmark item, and which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -121,3 +135,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be toxic, and whether its label was held out from training."""
     scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     return scored.select("doc_id", held_out(TOXICITY_FOLDS), "score", "predicted")
+
+
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a byte model of those that are not held out, beside a word unigram's."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_texts(docs, training=~held_out(LANGUAGE_MODEL_FOLDS), baseline=True)
+    measures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")
+    return scores.select("doc_id", held_out(LANGUAGE_MODEL_FOLDS), *measures)
