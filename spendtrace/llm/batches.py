@@ -96,3 +96,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     parts = pc.ascii_split_whitespace(texts.cast(pa.string()))
     filled = pc.binary_length(parts.values).to_numpy() > 0
     return parts.values.filter(filled), offsets_from(filled)[offsets_of(parts)]
+
+
+def cut_texts(content: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The `text_bytes` as strings that start at each text and at the given places, and each text's offset."""
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[places] = is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return byte_strings(cuts, content).view(pa.string()), np.searchsorted(cuts, offsets)

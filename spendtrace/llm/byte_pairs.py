@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.batches import byte_strings, lists, offsets_of, owners, per_chunk, share, text_bytes
+from spendtrace.llm.batches import cut_texts, lists, offsets_of, owners, per_chunk, share, text_bytes
 from spendtrace.llm.frames import packed, unpacked, whole_text
 from spendtrace.llm.memo import TokenMemo
 
@@ -110,10 +110,7 @@ class BytePairCodec:
         """
         content, offsets = text_bytes(texts)
         spaces = np.flatnonzero(content[:-1] == ord(" "))
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]]]] = is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return self._stretches.joined_ids(byte_strings(cuts, content).cast(pa.string()), np.searchsorted(cuts, offsets))
+        return self._stretches.joined_ids(*cut_texts(content, offsets, spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]]]))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids."""
@@ -161,7 +158,7 @@ class BytePairCodec:
     def _query(self, statement: str, table: str, **columns: np.ndarray | pa.Array) -> pa.Table:
         self._database.register(table, pa.table(columns))
         try:
-            return self._database.execute(statement).to_arrow_table()
+            return self._database.sql(statement).to_arrow_table()
         finally:
             self._database.unregister(table)
 
