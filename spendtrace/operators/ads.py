@@ -63,9 +63,11 @@ def sum_search_readings(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*CAMPAIGN_DAY).agg(*totals)
 
 
-def gross_up_spend(search: DataFrame, settings: Settings) -> DataFrame:
-    """Add `cost`: what the tenant pays for the search platform's `cost_micros`."""
-    return search.withColumn("cost", gross_up(F.col("cost_micros"), settings.media_share, MICROS_PER_UNIT))
+def gross_up_spend(charges: DataFrame, settings: Settings) -> DataFrame:
+    """Add `cost`: what the tenant pays for the platform's `cost_micros` or `spend`, whichever a row has."""
+    units = {"cost_micros": MICROS_PER_UNIT, "spend": 1}
+    costs = (gross_up(F.col(name), settings.media_share, units[name]) for name in units if name in charges.columns)
+    return charges.withColumn("cost", F.coalesce(*costs))
 
 
 def search_daily_cost(readings: DataFrame, settings: Settings) -> DataFrame:
@@ -87,13 +89,14 @@ def social_readings(ad_days: DataFrame, registry: DataFrame, settings: Settings)
     return labelled.selectExpr(*CAMPAIGN_DAY, "clicks", "spend", "copies AS votes")
 
 
-def social_daily_cost(readings: DataFrame, settings: Settings) -> DataFrame:
-    """Clicks and cost per campaign-day, from `social_readings`.
+def usual_social_readings(readings: DataFrame) -> DataFrame:
+    """The platform is read several times a day and some readings are wrong, so the most frequent one counts."""
+    return most_frequent(readings, CAMPAIGN_DAY, ["clicks", "spend"], F.col("votes"))
 
-    The platform is read several times a day and some readings are wrong, so the most frequent one counts.
-    """
-    usual = most_frequent(readings, CAMPAIGN_DAY, ["clicks", "spend"], F.col("votes"))
-    return usual.withColumn("cost", gross_up(F.col("spend"), settings.media_share)).drop("spend")
+
+def social_daily_cost(readings: DataFrame, settings: Settings) -> DataFrame:
+    """Clicks and cost per campaign-day, from `social_readings`."""
+    return gross_up_spend(usual_social_readings(readings), settings).drop("spend")
 
 
 def attach_daily_costs(pro_days: DataFrame, prefer_final: bool = False) -> DataFrame:
@@ -127,22 +130,26 @@ def attach_daily_costs(pro_days: DataFrame, prefer_final: bool = False) -> DataF
 def attach_campaigns(days: DataFrame, pro_campaigns: DataFrame) -> DataFrame:
     """Add `campaign_id`, `campaign`, `account` and the campaign's number of `listings`.
 
-    Days of a campaign that is not listed drop out, since no account would claim them.
+    A day of a campaign that is not listed stays, once, without a name or an account.
     """
     campaigns = pro_campaigns.groupBy("campaign_id", "campaign", digits_of("account").alias("account"))
     referenced = days.withColumn("campaign_id", digits_of("campaign_ref"))
-    return lookup(referenced, campaigns.agg(F.count("*").alias("listings")), ["campaign_id"], "inner")
+    return lookup(referenced, campaigns.agg(F.count("*").alias("listings")), ["campaign_id"]).fillna({"listings": 1})
 
 
-def pro_daily_cost(pro_days: DataFrame, pro_campaigns: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
-    """Clicks and cost per campaign-day on the professional network. Unsettled days have null cost."""
+def pro_daily_spend(
+    pro_days: DataFrame, pro_campaigns: DataFrame, registry: DataFrame, settings: Settings
+) -> DataFrame:
+    """`CAMPAIGN_DAY` with `clicks` and `spend` on the professional network. Unsettled days have null spend."""
     days = attach_campaigns(attach_daily_costs(pro_days, settings.corrections.prefer_final_feed), pro_campaigns)
     return (
         tenant_accounts(days, account_owners(registry, "pro_account"))
         .withColumns({"cost_date": start_date(), "channel": F.lit(LINKEDIN)})
         .groupBy(*CAMPAIGN_DAY)
-        .agg(
-            F.expr("sum(clicks * listings * copies) AS clicks"),
-            gross_up(F.expr("sum(spend * listings * copies)"), settings.media_share).alias("cost"),
-        )
+        .agg(*(F.expr(f"sum({measure} * listings * copies) AS {measure}") for measure in ("clicks", "spend")))
     )
+
+
+def pro_daily_cost(pro_days: DataFrame, pro_campaigns: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+    """Clicks and cost per campaign-day, from `pro_daily_spend`."""
+    return gross_up_spend(pro_daily_spend(pro_days, pro_campaigns, registry, settings), settings).drop("spend")

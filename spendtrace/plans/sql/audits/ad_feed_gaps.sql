@@ -1,6 +1,6 @@
 -- Runs of missing days in each campaign's feed.
 WITH present AS (
-    SELECT feed[:6] AS series, campaign_id AS campaign_key, ad_date AS day FROM {{combine_feed}}
+    SELECT feed[:6] AS series, campaign_id AS campaign_key, ad_date AS day FROM {{counted_ad_days}}
     UNION SELECT 'pro', campaign_ref, day FROM {{dated_pro_days}} WHERE feed IN ('pro_final', 'pro_recent')
     UNION SELECT feed, campaign_ref, day FROM {{dated_pro_days}} WHERE feed = 'pro_costs'
 )

@@ -1,7 +1,7 @@
 -- Each period in which a campaign had one name.
 WITH votes AS (
     SELECT feed[:6] AS platform, campaign_id, ad_date, campaign, count(*) AS readings
-    FROM {{combine_feed}}
+    FROM {{counted_ad_days}}
     WHERE campaign_id IS NOT NULL AND ad_date IS NOT NULL AND campaign IS NOT NULL
     GROUP BY ALL
 ),

@@ -1,7 +1,7 @@
 -- Social campaign-days whose readings disagree.
 WITH readings AS (
     SELECT replace(account, 'act_', '') AS account, ad_date, campaign, campaign_id, clicks, spend
-    FROM {{combine_feed}}
+    FROM {{counted_ad_days}}
     WHERE feed LIKE 'social%'
 ),
 voted AS (

@@ -3,7 +3,7 @@ WITH readings AS (
     SELECT tenant_id, ad_date AS cost_date, campaign, campaign_id, clicks, spend,
         count(clicks) OVER (PARTITION BY tenant_id, ad_date, campaign, campaign_id, clicks) AS click_votes,
         count(spend) OVER (PARTITION BY tenant_id, ad_date, campaign, campaign_id, spend) AS spend_votes
-    FROM {{combine_feed}} JOIN registry ON social_account = replace(account, 'act_', '')
+    FROM {{counted_ad_days}} JOIN registry ON social_account = replace(account, 'act_', '')
     WHERE feed LIKE 'social%'
 )
 SELECT tenant_id, cost_date, 'Facebook Ads' AS channel, campaign, campaign_id,

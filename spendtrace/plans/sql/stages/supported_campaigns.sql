@@ -1,2 +1,2 @@
 -- Search platform readings whose campaign type counts as cost.
-FROM {{combine_feed}} WHERE feed LIKE 'search%' AND campaign_type IN ('DISPLAY', 'SEARCH', 'SHOPPING')
+FROM {{counted_ad_days}} WHERE feed LIKE 'search%' AND campaign_type IN ('DISPLAY', 'SEARCH', 'SHOPPING')

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendtrace.functions.dates import date_from_stamp, start_date
 from spendtrace.operators import ads, keys, leads, ledger, matching, reconciliation, report, retainers, tenants, traffic
 from spendtrace.operators.joins import repeat_rows, stack
 from spendtrace.plans.conversions import CONVERSION
@@ -186,9 +187,10 @@ def attach_monthly_cost(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def combine_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The final and recent readings that count, on the search and the social platform."""
-    ad_days = read_table(spark, data_dir, "ad_days")
-    return stack(_platform(ad_days, "search", settings), _platform(ad_days, "social", settings))
+    """The final and recent readings that count, on all three ad platforms."""
+    sources = Sources.from_parquet(spark, data_dir)
+    pro = ads.combine_feed(sources["pro_days"], "pro", ads.PRO_DAY, settings.corrections.prefer_final_feed)
+    return stack(*(_platform(sources["ad_days"], platform, settings) for platform in ("search", "social")), pro)
 
 
 def supported_campaigns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -202,17 +204,33 @@ def ad_channel_labels(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def tenant_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The search platform's readings under each registry row that has their account."""
+    """The ad readings and traffic rows of every source, under each registry row that has their account."""
     sources = Sources.from_parquet(spark, data_dir)
-    search = _platform(sources["ad_days"], "search", settings)
-    owners = tenants.account_owners(sources["registry"], "search_account")
-    return _per_registry_row(tenants.tenant_accounts(search, owners), search)
+    ad_days, traffic_rows = sources["ad_days"], sources["site_traffic"]
+    reading, no_campaign = ("account", "ad_date", "campaign_id", "clicks"), F.lit(None).cast("string")
+    feeds = {
+        "search": _platform(ad_days, "search", settings).select(*reading),
+        "social": ads.social_feed(ad_days, settings.corrections.prefer_final_feed).select(*reading),
+        "pro": attach_campaigns(spark, data_dir, settings).withColumn("ad_date", start_date()).select(*reading),
+        "traffic": traffic_rows.select("profile", date_from_stamp("minute_stamp"), no_campaign, "sessions"),
+    }
+    owned = []
+    for kind, rows in feeds.items():
+        named = rows.select(F.lit(kind), "*").toDF("kind", "account", "row_date", "campaign_id", "clicks")
+        owners = tenants.account_owners(sources["registry"], reconciliation.SINGLE_ACCOUNTS[kind])
+        owned.append(_per_registry_row(tenants.tenant_accounts(named, owners), named))
+    return stack(*owned)
 
 
 def gross_up_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """What the search platform charged for each campaign-day, beside what the tenant pays for it."""
+    """What each ad platform charged for each campaign-day, beside what the tenant pays for it."""
     sources = Sources.from_parquet(spark, data_dir)
-    charged = ads.sum_search_readings(ads.search_readings(sources["ad_days"], sources["registry"], settings))
+    feed = sources["ad_days"], sources["registry"], settings
+    charged = stack(
+        ads.sum_search_readings(ads.search_readings(*feed)),
+        ads.usual_social_readings(ads.social_readings(*feed)),
+        ads.pro_daily_spend(sources["pro_days"], sources["pro_campaigns"], sources["registry"], settings),
+    )
     return ads.gross_up_spend(charged, settings).drop("clicks")
 
 
@@ -235,7 +253,7 @@ def attach_daily_costs(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def attach_campaigns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The professional network's days with the name and account of each listing of their campaign."""
+    """The professional network's days with the name and account of each listing of their campaign, if any."""
     days = attach_daily_costs(spark, data_dir, settings)
     listed = ads.attach_campaigns(days, read_table(spark, data_dir, "pro_campaigns"))
     return repeat_rows(listed, "listings").select(*days.columns, "campaign_id", "campaign", "account")
