@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 ROWS_PER_SLICE = 256
 MAX_SLICES = 4096
 MAX_SLICED_KEYS = 50_000
-SIEVE_WORDS = 2**21
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -54,27 +53,6 @@ def lookup(
     return rows.join(renamed, F.expr(" AND ".join(tests)), how).drop(*theirs)
 
 
-def sieve(rows: DataFrame, others: DataFrame, on: Sequence[str], words: int = SIEVE_WORDS) -> DataFrame:
-    """The rows whose key occurs in `others`, nulls included, and some more, without shuffling `rows`.
-
-    The keys of `others` become a Bloom filter of at most `words` 64-bit words, so it can be broadcast however
-    many keys there are. At ten million keys it lets a few in a hundred of the other rows through.
-    """
-    key_hash = f"xxhash64({', '.join(on)})"
-    word = F.expr(f"pmod(shiftright({key_hash}, 12), {words})")
-    bits = F.expr(f"shiftleft(1L, int({key_hash} & 63)) | shiftleft(1L, int(shiftright({key_hash}, 6) & 63))")
-    bloom = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
-
-
-def sharing_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Exactly the rows whose key, nulls included, occurs in a much smaller table of `others`."""
-    key = F.struct(*on).alias("shared_key")
-    likely = sieve(rows, others, on).select("*", key)
-    return lookup(likely, others.select(key).distinct(), ["shared_key"], "inner").drop("shared_key")
-
-
 def spread_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:

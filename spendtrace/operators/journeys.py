@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.channels import ChannelRules, first_position, last_position
 from spendtrace.functions.dates import floor_div, from_micros, micros, to_micros
-from spendtrace.operators.joins import sieve
-from spendtrace.operators.sessions import TOUCH, distinct_touches
 
 JOURNEY_SCHEMA = (
     "client_id string, journey_start timestamp_ntz, journey_end timestamp_ntz, touches bigint, "
@@ -18,13 +16,6 @@ JOURNEY_SCHEMA = (
 )
 
 
-def unseen_touches(touches: DataFrame, seen: DataFrame) -> DataFrame:
-    """Distinct `touches` without the channels that `seen` has for the same visitor and instant."""
-    repeated = distinct_touches(sieve(seen, touches, TOUCH)).withColumnRenamed("channels", "seen")
-    compared = touches.join(repeated, list(TOUCH), "left")
-    return compared.selectExpr(*TOUCH, "channels & ~coalesce(seen, 0) AS channels").where("channels <> 0")
-
-
 def spells(touches: DataFrame, rules: ChannelRules, silence: timedelta) -> DataFrame:
     """Distinct touches as pieces of journeys, one per visitor and period of the length of the `silence`.
 

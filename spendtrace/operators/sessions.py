@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -63,28 +62,18 @@ def session_touches(sessions: DataFrame, rules: ChannelRules) -> DataFrame:
     return known.select("client_id", instant.alias("instant"), rules.bit().alias("channels"))
 
 
-def distinct_touches(touches: DataFrame) -> DataFrame:
-    """One row per visitor and instant, with the set of its channels."""
-    return touches.groupBy(*TOUCH).agg(F.bit_or("channels").alias("channels"))
-
-
 def last_session(sessions: DataFrame, rules: ChannelRules) -> DataFrame:
     """`(client_id, start_time, last_touch)` of each visitor's latest raw session."""
     known = with_origin(sessions.where("client_id IS NOT NULL"))
-    return _latest(known, ["client_id"], rules.position(), "last_touch", Recency(rules))
-
-
-def latest_labelled(rows: DataFrame, keys: Sequence[str], label: str, rules: ChannelRules) -> DataFrame:
-    """The latest `start_time` of each key with its channel, for rows whose `label` comes from the rules."""
-    position = F.array_position(F.lit(list(rules.channels)), F.col(label)) - 1
-    return _latest(rows, keys, position, label, Recency(rules))
+    recency = Recency(rules)
+    best = known.groupBy("client_id").agg(F.min(recency.rank(to_micros("start_time"), rules.position())).alias("rank"))
+    return best.withColumns({"start_time": recency.time("rank"), "last_touch": recency.channel("rank")}).drop("rank")
 
 
 def attach_last_touch(rows: DataFrame, last_sessions: DataFrame) -> DataFrame:
-    """Add the `last_touch` of each row's visitor. It is null, not Other, without a session."""
-    return lookup(rows, last_sessions.select("client_id", "last_touch"), ["client_id"])
-
+    """Add the `last_touch` of each row's visitor. It is null, not Other, without a session.
 
-def _latest(rows: DataFrame, keys: Sequence[str], position: Column, label: str, recency: Recency) -> DataFrame:
-    best = rows.groupBy(*keys).agg(F.min(recency.rank(to_micros("start_time"), position)).alias("rank"))
-    return best.select(*keys, recency.time("rank").alias("start_time"), recency.channel("rank").alias(label))
+    Most visitors never enquire. They are dropped where they were just aggregated, without a second shuffle.
+    """
+    wanted = last_sessions.join(rows.select("client_id").distinct(), "client_id", "left_semi")
+    return lookup(rows, wanted.select("client_id", "last_touch"), ["client_id"])

@@ -1,7 +1,8 @@
 """Which tenant owns an account in an outside system, according to the registry.
 
 A tenant can have several registry rows, and facts count once for each. Equal rows are collapsed into a
-`copies` weight here, so repeats in the registry never multiply the rows of a large table.
+`copies` weight here, so repeats in the registry never multiply the rows of a large table. Every table of
+owners also gives the tenant's whole number of `registry_rows`.
 """
 
 from __future__ import annotations
@@ -26,34 +27,40 @@ def owners_by_entry(registry: DataFrame, column: str) -> DataFrame:
     return _counted(registry, f"{column} AS listing").withColumn("account", F.explode(list_entries("listing")))
 
 
-def owners_by_substring(registry: DataFrame, column: str, accounts: DataFrame) -> DataFrame:
-    """`(listing, tenant_id, copies, account)` for every given account that is a substring of a list.
+def list_pieces(registry: DataFrame, column: str, accounts: DataFrame) -> DataFrame:
+    """`(listing, tenant_id, copies, account)` for every piece of a list that is as long as one of the accounts.
 
-    Testing every account against every list would be a cross join. Instead each list is cut into its
-    pieces of the lengths that accounts have, which turns containment into equality. The result is
-    bounded by the size of the registry, however large the table of accounts grows.
+    Testing every account against every list would be a cross join. Cutting the lists into pieces turns containment
+    into equality. The result is bounded by the size of the registry, however large the table of accounts grows.
 
     Args:
         registry: The registry table.
         column: The list column, or a SQL expression.
-        accounts: One column of account ids. Repeats and nulls are fine.
+        accounts: One column of account ids. Repeats and nulls are fine. Those of a stream may have any length.
     """
-    wanted = accounts.toDF("account").where("account IS NOT NULL").distinct()
-    widths = wanted.agg(F.collect_set(F.length("account"))).scalar()
+    if accounts.isStreaming:
+        widths = F.expr("sequence(0, length(listing))")
+    else:
+        widths = accounts.toDF("account").agg(F.collect_set(F.length("account"))).scalar()
     pieces = "transform(sequence(1, length(listing) - width + 1), start -> substring(listing, start, width))"
     return (
         _counted(registry, f"{column} AS listing")
         .withColumn("widths", widths)
         .withColumn("width", F.explode("widths"))
         .where("width <= length(listing)")
-        .selectExpr("listing", "tenant_id", "copies", f"explode(array_distinct({pieces})) AS account")
-        .join(wanted, "account", "left_semi")
+        .withColumn("account", F.expr(f"explode(array_distinct({pieces}))"))
+        .drop("widths", "width")
     )
 
 
+def owners_by_substring(registry: DataFrame, column: str, accounts: DataFrame) -> DataFrame:
+    """The `list_pieces` that are among the accounts."""
+    return list_pieces(registry, column, accounts).join(accounts.toDF("account").distinct(), "account", "left_semi")
+
+
 def list_owners(registry: DataFrame, column: str, accounts: DataFrame, whole_ids: bool) -> DataFrame:
-    """Owners by whole list entries, or by substring as the standard report finds them."""
-    return owners_by_entry(registry, column) if whole_ids else owners_by_substring(registry, column, accounts)
+    """Where to look the accounts up: among whole list entries, or among substrings as the standard report does."""
+    return owners_by_entry(registry, column) if whole_ids else list_pieces(registry, column, accounts)
 
 
 def tenant_accounts(rows: DataFrame, owners: DataFrame, id_column: str = "account") -> DataFrame:
@@ -62,4 +69,5 @@ def tenant_accounts(rows: DataFrame, owners: DataFrame, id_column: str = "accoun
 
 
 def _counted(registry: DataFrame, held: str) -> DataFrame:
-    return registry.groupBy(F.expr(held), "tenant_id").agg(F.expr("count(*) AS copies"))
+    counted = registry.repartition("tenant_id").groupBy(F.expr(held), "tenant_id").agg(F.expr("count(*) AS copies"))
+    return counted.withColumn("registry_rows", F.expr("sum(copies) OVER (PARTITION BY tenant_id)"))

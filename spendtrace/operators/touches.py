@@ -45,25 +45,6 @@ def prior_touch(leads: DataFrame, sessions: DataFrame, rules: ChannelRules) -> D
     return ranked.withColumns(unpacked).drop("rank")
 
 
-def recent_rank(leads: DataFrame, touches: DataFrame, recency: Recency, lookback: timedelta) -> DataFrame:
-    """Like `latest_rank` for a short lookback, in one shuffle and one pass over `leads`.
-
-    A touch near the end of a time slice is copied into the next slice, so nothing has to be carried over.
-    """
-    reach = micros(lookback)
-    instant, width = F.col("instant"), 8 * max(reach, 1)
-    slices = F.explode(F.sequence(floor_div(instant, width), floor_div(instant + reach, width)))
-    rank = recency.rank(instant, first_position(F.col("channels")))
-    points = stack(
-        _timed(leads).withColumn("slice", floor_div(instant, width)),
-        touches.select(*TOUCH, rank.alias("own_rank"), slices.alias("slice")),
-    )
-    so_far = Window.partitionBy("client_id", "slice").orderBy("instant")
-    ranked = points.withColumn("rank", F.min("own_rank").over(so_far)).where("own_rank IS NULL")
-    in_reach = F.col("rank") < recency.rank(instant - reach - 1, F.lit(0))
-    return ranked.select(*leads.columns, F.when(in_reach, F.col("rank")).alias("rank"))
-
-
 def window_touches(leads: DataFrame, sessions: DataFrame, rules: ChannelRules, lookback: timedelta) -> DataFrame:
     """Summarise the touches from `lookback` before each lead through the lead, both ends included.
 

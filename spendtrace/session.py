@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -27,6 +27,15 @@ def session_builder(name: str = "spendtrace") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=RECOMMENDED)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, so that the caller's own stay as they are."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster.
 

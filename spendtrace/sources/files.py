@@ -53,11 +53,15 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"{self._location} was written by someone else")
 
+    def make_folder(self) -> None:
+        """Create the folder, unless it is there."""
+        self._fs.mkdirs(self._path)
+
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed when this application ends."""
         if self.exists():
             raise FileExistsError(f"{self._location} is not new")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def parquet_columns(self) -> set[str]:

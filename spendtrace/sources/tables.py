@@ -28,11 +28,10 @@ UNDATED = "undated"
 
 
 class Layer(NamedTuple):
-    """A written folder, the months of it that still count, and how often its rows have been compacted."""
+    """A written folder, and the months of it that still count."""
 
     name: str
     months: Sequence[str]
-    tier: int = 0
 
 
 class Version(NamedTuple):
@@ -53,12 +52,6 @@ def months_in(rows: DataFrame, day: Column | str) -> set[str]:
     return {month for (month,) in rows.select(month_label(day)).distinct().collect()}
 
 
-def shifted_months(labels: Collection[str], steps: Collection[int]) -> set[str]:
-    """The labels of the months that lie any of the `steps` away from the given dated ones."""
-    numbers = {int(year) * 12 + int(month) - 1 for year, month, _ in (label.rsplit("-", 2) for label in labels)}
-    return {f"{(number + step) // 12:04}-{(number + step) % 12 + 1:02}-01" for number in numbers for step in steps}
-
-
 class StoredTable:
     """A table whose months can be replaced one by one or together.
 
@@ -86,7 +79,8 @@ class StoredTable:
                 step //= 2
         if number > self._known.number:
             stored = json.loads(self._version_file(number).read_text())
-            self._known = Version(number, [Layer(**layer) for layer in stored["layers"]], stored["batch_id"])
+            layers = [Layer(layer["name"], layer["months"]) for layer in stored["layers"]]
+            self._known = Version(number, layers, stored["batch_id"])
         return self._known
 
     def months(self) -> set[str]:
@@ -107,22 +101,34 @@ class StoredTable:
             kept = [layer for layer in trimmed if layer.months]
         self._commit(before, [*kept, self._write(rows)], before.batch_id)
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a stream's batch, unless it is the last one again, which a restarted stream may repeat."""
+        before = self.version()
+        if batch_id < before.batch_id:
+            raise ValueError(f"{self._path} is already past batch {batch_id}, so it belongs to another checkpoint")
+        if batch_id == before.batch_id:
+            # The stream's state is only updated as its rows are consumed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._commit(before, [*before.layers, self._write(rows)], batch_id)
+
     def superseded(self) -> list[str]:
         """The layer folders that the latest version does not use. They may go once no job is running."""
         layers = SharedPath(self._spark, f"{self._path}/layers")
         unused = set(layers.children() if layers.exists() else ()) - {layer.name for layer in self.version().layers}
         return [f"{self._path}/layers/{name}" for name in sorted(unused)]
 
-    def _write(self, rows: DataFrame, tier: int = 0) -> Layer:
+    def _write(self, rows: DataFrame) -> Layer:
         name = uuid.uuid4().hex
         folder = f"{self._path}/layers/{name}"
         rows = rows.to(self._schema)
         if self._dated_by is None:
             rows.write.parquet(f"{folder}/period={UNDATED}")
         else:
-            rows.withColumn("period", month_label(self._dated_by)).write.partitionBy("period").parquet(folder)
+            dated = rows.withColumn("period", month_label(self._dated_by))
+            dated.hint("rebalance", "period").write.partitionBy("period").parquet(folder)
         written = SharedPath(self._spark, folder).children()
-        return Layer(name, sorted(child.partition("=")[2] for child in written if "=" in child), tier)
+        return Layer(name, sorted(child.partition("=")[2] for child in written if "=" in child))
 
     def _scan(self, layers: Sequence[Layer], months: Collection[str] | None = None) -> DataFrame:
         folders = [
@@ -141,63 +147,3 @@ class StoredTable:
 
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self._spark, f"{self._path}/versions/{number:010}.json")
-
-
-class UpsertTable(StoredTable):
-    """A keyed table that a stream updates, at a cost that follows the batch rather than the table.
-
-    Each batch becomes a layer, and `merge` resolves a key's rows from different layers when the table is
-    read. Whenever `fan_in` layers of one tier have piled up they are merged into one of the next tier, so
-    both the number of layers and the number of times that a row is rewritten grow only logarithmically.
-
-    Args:
-        merge: Reduces rows of the table's schema to one per key. Merging in parts must give the same.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        dated_by: Column | str | None = None,
-        fan_in: int = 8,
-    ):
-        super().__init__(spark, path, schema, dated_by)
-        self._merge = merge
-        self._fan_in = fan_in
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table. The last batch, which a restarted stream may repeat, is ignored."""
-        before = self.version()
-        if batch_id == before.batch_id:
-            return
-        if batch_id < before.batch_id:
-            raise ValueError(f"{self._path} is already past batch {batch_id}, so it belongs to another checkpoint")
-        layers = list(before.layers)
-        while len(layers) >= self._fan_in and layers[-self._fan_in].tier == layers[-1].tier:
-            piled = layers[-self._fan_in :]
-            layers[-self._fan_in :] = [self._write(self._merge(self._scan(piled)), piled[0].tier + 1)]
-        self._commit(before, [*layers, self._write(self._merge(rows))], batch_id)
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """One row per key."""
-        layers = self.version().layers
-        rows = self._scan(layers, months)
-        return self._merge(rows).to(self._schema) if len(layers) > 1 else rows
-
-    def unmerged(self, months: Collection[str] | None = None) -> DataFrame:
-        """At most one row per key and layer. Narrow these down before merging, to avoid a full shuffle."""
-        return super().read(months)
-
-    def last_batch(self) -> DataFrame:
-        """The rows of the latest upsert."""
-        return self._scan(self.version().layers[-1:])
-
-    def last_months(self) -> Sequence[str]:
-        """The months in which the latest upsert had rows."""
-        return self.version().layers[-1].months
-
-    def earlier_batches(self, months: Collection[str] | None = None) -> DataFrame:
-        """The `unmerged` rows as they stood before the latest upsert."""
-        return self._scan(self.version().layers[:-1], months)

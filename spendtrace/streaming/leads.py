@@ -2,84 +2,75 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendtrace.operators.joins import sieve, stack
+from spendtrace.functions.dates import local_date
+from spendtrace.operators.joins import stack
 from spendtrace.operators.keys import MATCH_KEY, lead_match_keys, sale_match_keys
-from spendtrace.operators.leads import earliest_records, localize_leads
-from spendtrace.operators.matching import timely_matches
+from spendtrace.operators.leads import LEAD, call_records, earliest_records, form_records, localize_leads
+from spendtrace.operators.matching import days_to_sale
 from spendtrace.operators.ranking import first_per_group
-from spendtrace.plans.flow import Flow
-from spendtrace.session import run_together
 from spendtrace.settings import DEFAULTS, Settings
-from spendtrace.sources.tables import UpsertTable
-from spendtrace.streaming.live import LiveTable
+from spendtrace.sources import Sources
+from spendtrace.streaming.live import LiveTable, RelayedTable
 
-_SALE = "tenant_id string, sale_id string, client_name string, sale_date date, revenue decimal(18,2)"
-_WINNER = "lead_utc timestamp_ntz, client_id string, method string"
 _LEAD_ORDER = ("lead_utc", "method", "client_id")
+_MATCH_ORDER = (*_LEAD_ORDER, "sale_date", "client_name", "revenue", "days_to_sale")
 
 
 class LiveLeads(LiveTable):
     """Every call and form once, with the earliest time at which it was recorded."""
 
     inputs = ("web_forms", "phone_calls")
-    caches_batch = True
-
-    @cached_property
-    def result(self) -> UpsertTable:
-        schema = (
-            "tenant_id string, lead_id string, phone string, email string, method string, client_id string, "
-            "lead_utc timestamp_ntz, lead_local timestamp_ntz"
-        )
-        return self.table("leads", schema, lambda rows: localize_leads(earliest_records(rows), self.settings))
+    key = LEAD
+    schema = (
+        "tenant_id string, lead_id string, phone string, email string, method string, client_id string, "
+        "lead_utc timestamp_ntz, lead_local timestamp_ntz"
+    )
 
-    def absorb(self, batch: Flow, batch_id: int) -> None:
-        self.result.upsert(batch.lead_records, batch_id)
+    def changes(self, sources: Sources) -> DataFrame:
+        return localize_leads(earliest_records(_lead_records(sources, self.settings)), self.settings)
 
 
-class LiveUploadConversions(LiveTable):
+class LiveUploadConversions(RelayedTable):
     """Every matched uploaded sale with its earliest lead so far.
 
-    The job remembers the keys of all sales and the earliest lead of every key. A batch joins only its new
-    rows to the other side, and the new matches then compete with the stored winners.
+    The first step keeps the earliest lead of every key. The second joins sales to just those, so a sale meets
+    another lead only when an earlier one turns up. Each key's sales are spread over `salts` parts of the state.
     """
 
     inputs = ("uploaded_sales", "web_forms", "phone_calls")
-    caches_batch = True
-
-    @cached_property
-    def result(self) -> UpsertTable:
-        order = (*_LEAD_ORDER, "sale_date", "client_name", "revenue", "days_to_sale")
-        earliest = partial(first_per_group, keys=("sale_id", "tenant_id"), order=order)
-        return self.table("conversions", f"{_SALE}, {_WINNER}, days_to_sale int", earliest)
-
-    @cached_property
-    def sale_keys(self) -> UpsertTable:
-        """The distinct keys of every sale that has arrived."""
-        return self.table("sale_keys", f"{_SALE}, key_type string, match_key string", lambda rows: rows.distinct())
-
-    @cached_property
-    def openers(self) -> UpsertTable:
-        """The earliest lead of every key."""
-        earliest = partial(first_per_group, keys=MATCH_KEY, order=_LEAD_ORDER)
-        return self.table("openers", f"match_key string, tenant_id string, key_type string, {_WINNER}", earliest)
-
-    def absorb(self, batch: Flow, batch_id: int) -> None:
-        sale_keys = sale_match_keys(batch.sources["uploaded_sales"], self.settings).drop("field")
-        run_together(
-            self.spark,
-            lambda: self.sale_keys.upsert(sale_keys, batch_id),
-            lambda: self.openers.upsert(lead_match_keys(batch.lead_records), batch_id),
+    key = ("sale_id", "tenant_id")
+    schema = (
+        "tenant_id string, sale_id string, client_name string, sale_date date, revenue decimal(18,2), "
+        "lead_utc timestamp_ntz, client_id string, method string, days_to_sale int"
+    )
+    second_mode = "append"
+    salts = 8
+
+    def changes(self, sources: Sources) -> DataFrame:
+        return first_per_group(lead_match_keys(_lead_records(sources, self.settings)), MATCH_KEY, _LEAD_ORDER)
+
+    def second_step(self, changes: DataFrame, sources: Sources) -> DataFrame:
+        openers = changes.distinct().withColumn("lead_date", local_date("lead_utc", self.settings.time_zone))
+        sales = sale_match_keys(sources["uploaded_sales"], self.settings).drop("field")
+        matches = sales.withColumn("salt", F.pmod(F.hash(*sales.columns), F.lit(self.salts))).join(
+            openers.withColumn("salt", F.explode(F.lit(list(range(self.salts))))), [*MATCH_KEY, "salt"]
         )
-        new_sales, new_openers = self.sale_keys.last_batch(), self.openers.last_batch()
-        old_sales = sieve(self.sale_keys.earlier_batches(), new_openers, MATCH_KEY)
-        old_openers = sieve(self.openers.earlier_batches(), new_sales, MATCH_KEY)
-        for_new_sales = timely_matches(new_sales, stack(old_openers, new_openers), self.settings)
-        for_old_sales = timely_matches(old_sales, new_openers, self.settings)
-        self.result.upsert(stack(for_new_sales, for_old_sales), batch_id)
+        return days_to_sale(matches.where("lead_date <= sale_date"))
+
+    def rows_of(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self.key, _MATCH_ORDER)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """The best match of each sale holds, whichever batch found it."""
+        return first_per_group(rows, self.key, [*_MATCH_ORDER, "batch_id"]).select(rows.columns)
+
+
+def _lead_records(sources: Sources, settings: Settings) -> DataFrame:
+    calls = call_records(sources["phone_calls"], sources["registry"], settings)
+    return stack(form_records(sources["web_forms"], settings), calls)
 
 
 def stream_lead_intake(

@@ -1,10 +1,8 @@
 """The frame that all streaming jobs share.
 
-Rows arrive days or weeks late and none may be dropped, so no watermark could ever evict anything, and
-Spark's state store would grow into a second copy of the result. These jobs keep their state in the stored
-tables instead: each micro-batch is reduced by the batch operators and upserted under its batch id, which
-makes a batch that is replayed after a failure harmless. Where a batch must look at earlier rows, they are
-sieved by its keys as they are scanned, so that only the relevant ones are shuffled.
+A job's state lives in Spark's stateful operators, in RocksDB, so a micro-batch touches only its own keys however
+long the history is. There is no watermark, because rows arrive weeks late and none may be dropped. The rows that a
+batch changes are committed to a stored table under its batch id, which makes a replay after a failure harmless.
 """
 
 from __future__ import annotations
@@ -12,88 +10,126 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendtrace.operators.joins import stack
-from spendtrace.plans.flow import Flow
+from spendtrace.session import session_with
 from spendtrace.settings import DEFAULTS, Settings
-from spendtrace.sources import Sources
+from spendtrace.sources import Sources, read_table
+from spendtrace.sources.files import SharedPath
 from spendtrace.sources.reader import stream_parquet
-from spendtrace.sources.schemas import SCHEMAS
 from spendtrace.sources.scratch import new_folder
-from spendtrace.sources.tables import UpsertTable
+from spendtrace.sources.tables import StoredTable
 
 BATCH_BYTES = 64 * 2**30
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class LiveTable(ABC):
-    """A result table, and the stream that keeps it current.
+    """A result table with the columns of `schema`, and the stream that upserts it by `key`.
 
     Args:
         spark: The session.
         data_dir: The folder of raw tables. New files of the `inputs` are picked up as they appear.
         settings: The agency's constants.
-        folder: Where the tables and the stream's checkpoint live. Pass the same folder to resume.
+        folder: Where the table and the stream's checkpoint live. Pass the same folder to resume.
     """
 
     inputs: tuple[str, ...]
-    # All inputs share one query, and so one checkpoint, but every use of one input then reads the files of all.
-    # Caching the batch pays when there are more than a few such uses.
-    caches_batch = False
+    key: tuple[str, ...]
+    schema: str
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None):
-        self.spark = spark
+        self.spark = session_with(spark, STATE_STORE)
         self.data_dir = data_dir
         self.settings = settings
         self.folder = folder or new_folder(spark, type(self).__name__)
+        self.table = StoredTable(spark, f"{self.folder}/result", f"{self.schema}, batch_id bigint")
+        self.queries: list[StreamingQuery] = []
 
-    @property
     @abstractmethod
-    def result(self) -> UpsertTable:
-        """The table that readers want."""
+    def changes(self, sources: Sources) -> DataFrame:
+        """A streaming aggregation of the `inputs`. The other sources stand still."""
 
-    @abstractmethod
-    def absorb(self, batch: Flow, batch_id: int) -> None:
-        """Upsert one micro-batch. In `batch`, the `inputs` hold only the new rows."""
+    def rows_of(self, changes: DataFrame) -> DataFrame:
+        """The result's rows from what one micro-batch put out."""
+        return changes
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Of the stored rows, those that still hold: each key's from the last batch that changed it."""
+        latest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
+        return rows.withColumn("age", latest).where("age = 1").drop("age")
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
-        return self.result.read()
+        rows = self.table.read()
+        return (self.current(rows) if len(self.table.version().layers) > 1 else rows).drop("batch_id")
+
+    def compact(self) -> None:
+        """Rewrite the table without its outdated rows, which speeds up reading. The stream must be stopped."""
+        self.table.replace(self.current(self.table.read()))
 
     def start(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Run at an interval such as `"5 minutes"` or, without one, until the present files are consumed."""
-        streams = (
-            stream_parquet(self.spark, self.data_dir, table, batch_bytes).withColumn("input", F.lit(table))
-            for table in self.inputs
-        )
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stack(*streams).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return self._run(self.changes(self._sources(batch_bytes)), "update", self._commit, "state", every)
+
+    def stop(self) -> None:
+        """Stop all of this job's queries."""
+        for query in self.queries:
+            query.stop()
 
     def catch_up(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """Consume everything that has arrived, and return the result."""
         self.start(batch_bytes=batch_bytes).awaitTermination()
         return self.read()
 
-    def table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame], dated_by: Column | str | None = None
-    ) -> UpsertTable:
-        """One of this job's tables."""
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, merge, dated_by)
+    def _sources(self, batch_bytes: int) -> Sources:
+        def open_table(table: str) -> DataFrame:
+            if table in self.inputs:
+                return stream_parquet(self.spark, self.data_dir, table, batch_bytes)
+            return read_table(self.spark, self.data_dir, table)
 
-    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        standing = Sources.from_parquet(rows.sparkSession, self.data_dir)
+        return Sources(open_table)
 
-        def open_table(table: str) -> DataFrame:
-            if table not in self.inputs:
-                return standing[table]
-            return rows.where(F.col("input") == table).select(*SCHEMAS[table].names)
-
-        if self.caches_batch:
-            rows.persist()
-        try:
-            self.absorb(Flow(Sources(open_table), self.settings), batch_id)
-        finally:
-            rows.unpersist()
+    def _run(
+        self, rows: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+    ) -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = rows.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
+        self.queries.append(writer.option("checkpointLocation", f"{self.folder}/{checkpoint}").start())
+        return self.queries[-1]
+
+    def _commit(self, changes: DataFrame, batch_id: int) -> None:
+        self.table.append(self.rows_of(changes).withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+
+class RelayedTable(LiveTable):
+    """A job with a second stateful step, which Spark does not allow after an aggregation without a watermark.
+
+    The first query appends its `changes` to a folder that the second reads as a stream. After a failure a change
+    may be there twice, which the second step must not mind.
+    """
+
+    second_mode: str
+
+    @abstractmethod
+    def second_step(self, changes: DataFrame, sources: Sources) -> DataFrame:
+        """The stream whose output, in `second_mode`, goes to the result."""
+
+    def start(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+        """Start both queries and return the second. `stop` ends both."""
+        changes, relay = self.changes(self._sources(batch_bytes)), f"{self.folder}/relay"
+        SharedPath(self.spark, relay).make_folder()
+        first = self._run(changes, "update", lambda rows, _: rows.write.parquet(relay, "append"), "first-state", every)
+        if not every:
+            first.awaitTermination()
+        relayed = self.spark.readStream.schema(changes.schema).parquet(relay)
+        rows = self.second_step(relayed, self._sources(batch_bytes))
+        return self._run(rows, self.second_mode, self._commit, "second-state", every)

@@ -2,119 +2,75 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from spendtrace.functions.dates import date_from_stamp
 from spendtrace.operators import ads
-from spendtrace.operators.ads import CAMPAIGN_DAY
-from spendtrace.operators.joins import sharing_keys, stack
+from spendtrace.operators.joins import repeat_rows, stack
 from spendtrace.operators.ledger import INVOICE, is_booked, revenue_invoices
-from spendtrace.operators.traffic import sum_sessions
-from spendtrace.plans.flow import Flow
+from spendtrace.operators.traffic import TRAFFIC_DAY, classify_traffic, sum_sessions
 from spendtrace.settings import DEFAULTS, Settings
-from spendtrace.sources.tables import UpsertTable
-from spendtrace.streaming.live import BATCH_BYTES, LiveTable
-
-_CAMPAIGN_DAY = "tenant_id string, cost_date date, channel string, campaign string, campaign_id string"
+from spendtrace.sources import Sources
+from spendtrace.streaming.live import LiveTable
 
 
 class LiveTraffic(LiveTable):
     """Sessions per tenant, day and channel."""
 
     inputs = ("site_traffic",)
+    key = TRAFFIC_DAY
+    schema = "tenant_id string, traffic_date date, channel string, sessions bigint"
 
-    @cached_property
-    def result(self) -> UpsertTable:
-        schema = "tenant_id string, traffic_date date, channel string, sessions bigint"
-        return self.table("daily_traffic", schema, sum_sessions, "traffic_date")
-
-    def absorb(self, batch: Flow, batch_id: int) -> None:
-        self.result.upsert(batch.daily_traffic, batch_id)
+    def changes(self, sources: Sources) -> DataFrame:
+        owners = sources["registry"].selectExpr("traffic_profile AS profile", "tenant_id")
+        owned = classify_traffic(sources["site_traffic"], self.settings).join(owners, "profile")
+        return sum_sessions(owned.withColumn("traffic_date", date_from_stamp("minute_stamp")))
 
 
 class LiveContactRevenue(LiveTable):
     """The first invoice date, lifetime revenue and number of lines of every ledger contact."""
 
     inputs = ("invoices",)
+    key = ("ledger_id", "contact_id")
+    schema = "ledger_id string, contact_id string, first_invoice_date date, revenue decimal(38,2), line_count bigint"
 
-    @cached_property
-    def result(self) -> UpsertTable:
-        totals = "first_invoice_date date, revenue decimal(38,2), line_count bigint"
-        return self.table("contact_revenue", f"ledger_id string, contact_id string, {totals}", _sum_contacts)
-
-    def absorb(self, batch: Flow, batch_id: int) -> None:
+    def changes(self, sources: Sources) -> DataFrame:
         earns = is_booked(or_null=self.settings.corrections.count_null_status)
-        lines = revenue_invoices(batch.sources["invoices"], null_status=True).withColumns(
-            {
-                "first_invoice_date": F.when(F.col("source") == INVOICE, F.col("invoice_date")),
-                "revenue": F.when(earns, F.col("amount")),
-                "line_count": F.lit(1),
-            }
+        contacts = revenue_invoices(sources["invoices"], null_status=True).groupBy(*self.key)
+        return contacts.agg(
+            F.min(F.when(F.col("source") == INVOICE, F.col("invoice_date"))).alias("first_invoice_date"),
+            F.sum(F.when(earns, F.col("amount"))).alias("revenue"),
+            F.count("*").alias("line_count"),
         )
-        self.result.upsert(lines, batch_id)
 
 
 class LiveAdCosts(LiveTable):
     """Clicks and cost per search and social campaign-day.
 
-    A rounded cost or a most frequent reading cannot be added to. So the job remembers the exact search
-    sums and the votes for every social reading, and prices the campaign-days of each batch anew from them.
+    A rounded cost or a most frequent reading cannot be added to. So a campaign-day's state is its exact search
+    sums and the votes for each of its social readings, and it is priced anew whenever those change.
     """
 
     inputs = ("ad_days",)
+    key = ads.CAMPAIGN_DAY
+    schema = (
+        "tenant_id string, cost_date date, channel string, campaign string, campaign_id string, "
+        "clicks bigint, cost decimal(38,6)"
+    )
 
-    @cached_property
-    def result(self) -> UpsertTable:
-        schema = f"{_CAMPAIGN_DAY}, clicks bigint, cost decimal(38,6), batch_id bigint"
-        return self.table("ad_costs", schema, _latest_prices, "cost_date")
-
-    @cached_property
-    def readings(self) -> UpsertTable:
-        """One row of sums per search campaign-day, and one row with `votes` per distinct social reading."""
-        schema = f"{_CAMPAIGN_DAY}, clicks bigint, cost_micros bigint, spend decimal(18,2), votes bigint"
-        return self.table("readings", schema, _sum_readings, "cost_date")
-
-    def start(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+    def changes(self, sources: Sources) -> DataFrame:
         if self.settings.corrections.prefer_final_feed:
             raise ValueError("prefer_final_feed takes readings back, which this stream cannot; use the batch jobs")
-        return super().start(every, batch_bytes)
-
-    def absorb(self, batch: Flow, batch_id: int) -> None:
-        feed = batch.sources["ad_days"], batch.registry, self.settings
-        self.readings.upsert(stack(ads.search_readings(*feed), ads.social_readings(*feed)), batch_id)
-        arrived, earlier = self.readings.last_batch(), self.readings.earlier_batches(self.readings.last_months())
-        search, social = _by_platform(stack(arrived, sharing_keys(earlier, arrived, CAMPAIGN_DAY)))
-        prices = stack(ads.search_daily_cost(search, self.settings), ads.social_daily_cost(social, self.settings))
-        self.result.upsert(prices.withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.result.read().drop("batch_id")
-
-
-def _sum_contacts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("ledger_id", "contact_id").agg(
-        F.min("first_invoice_date").alias("first_invoice_date"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("line_count").alias("line_count"),
-    )
-
-
-def _by_platform(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return readings.where("votes IS NULL"), readings.where("votes IS NOT NULL")
-
-
-def _sum_readings(readings: DataFrame) -> DataFrame:
-    search, social = _by_platform(readings)
-    votes = social.groupBy(*CAMPAIGN_DAY, "clicks", "spend").agg(F.sum("votes").alias("votes"))
-    return stack(ads.sum_search_readings(search), votes)
-
-
-def _latest_prices(prices: DataFrame) -> DataFrame:
-    latest = (F.max_by(name, "batch_id").alias(name) for name in ("clicks", "cost", "batch_id"))
-    return prices.groupBy(*CAMPAIGN_DAY).agg(*latest)
+        feed = sources["ad_days"], sources["registry"], self.settings
+        votes = repeat_rows(ads.social_readings(*feed), "votes").withColumnRenamed("clicks", "social_clicks")
+        days = stack(ads.search_readings(*feed), votes).groupBy(*self.key)
+        charged = days.agg(
+            F.coalesce(F.sum("clicks"), F.mode("social_clicks", deterministic=True)).alias("clicks"),
+            F.sum("cost_micros").alias("cost_micros"),
+            F.mode("spend", deterministic=True).alias("spend"),
+        )
+        return ads.gross_up_spend(charged, self.settings)
 
 
 def stream_daily_traffic(

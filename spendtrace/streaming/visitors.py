@@ -3,125 +3,99 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrace.functions.dates import from_micros
+from spendtrace.functions.channels import first_position
+from spendtrace.functions.dates import floor_div, micros, to_micros
 from spendtrace.operators import journeys
-from spendtrace.operators.joins import sharing_keys, sieve, stack
+from spendtrace.operators.joins import stack
 from spendtrace.operators.leads import clean_client_ids
-from spendtrace.operators.sessions import Recency, distinct_touches, latest_labelled, session_touches
-from spendtrace.operators.touches import VISITOR, recent_rank
-from spendtrace.plans.flow import Flow
-from spendtrace.session import run_together
+from spendtrace.operators.sessions import Recency, last_session, session_touches
 from spendtrace.settings import DEFAULTS, Settings
-from spendtrace.sources.tables import UpsertTable, shifted_months
-from spendtrace.streaming.live import LiveTable
-
-FORM = ("tenant_id", "lead_id", "client_id", "lead_utc")
-_FORM = "tenant_id string, lead_id string, client_id string, lead_utc timestamp_ntz"
+from spendtrace.sources import Sources
+from spendtrace.streaming.live import LiveTable, RelayedTable
 
 
 class LiveLastTouch(LiveTable):
     """The latest session of every visitor."""
 
     inputs = ("web_sessions",)
+    key = ("client_id",)
+    schema = "client_id string, start_time timestamp_ntz, last_touch string"
 
-    @cached_property
-    def result(self) -> UpsertTable:
-        latest = partial(latest_labelled, keys=["client_id"], label="last_touch", rules=self.settings.last_touch_rules)
-        return self.table("last_touch", "client_id string, start_time timestamp_ntz, last_touch string", latest)
-
-    def absorb(self, batch: Flow, batch_id: int) -> None:
-        self.result.upsert(batch.last_sessions, batch_id)
-
+    def changes(self, sources: Sources) -> DataFrame:
+        return last_session(sources["web_sessions"], self.settings.last_touch_rules)
 
-class TouchHistory(LiveTable):
-    """A job that remembers every touch, filed by month so that a batch opens only the months near it."""
 
-    @cached_property
-    def touches(self) -> UpsertTable:
-        """The channels of every visitor and instant."""
-        schema = "client_id string, instant bigint, channels bigint"
-        return self.table("touches", schema, distinct_touches, from_micros(F.col("instant")))
+class LiveFormSessions(LiveTable):
+    """Every form with its visitor's latest session in the `lookback` before it, whichever arrives first.
 
-    def remember_touches(self, batch: Flow, batch_id: int) -> None:
-        """Upsert the batch's sessions into `touches`."""
-        self.touches.upsert(session_touches(batch.sources["web_sessions"], self.settings.session_rules), batch_id)
-
-
-class LiveFormSessions(TouchHistory):
-    """Every form with its visitor's latest session in the `lookback` before it, whichever arrives first."""
+    The state has one entry for each visitor and period of that length, with the forms of the period and the
+    touches that can reach into it. An entry that changes links its forms anew.
+    """
 
     inputs = ("web_forms", "web_sessions")
+    key = ("tenant_id", "lead_id", "client_id", "lead_utc")
+    schema = (
+        "tenant_id string, lead_id string, client_id string, lead_utc timestamp_ntz, "
+        "start_time timestamp_ntz, session_channel string"
+    )
     lookback = timedelta(minutes=30)
 
-    @cached_property
-    def result(self) -> UpsertTable:
-        latest = partial(latest_labelled, keys=FORM, label="session_channel", rules=self.settings.session_rules)
-        return self.table("form_sessions", f"{_FORM}, start_time timestamp_ntz, session_channel string", latest)
-
-    @cached_property
-    def forms(self) -> UpsertTable:
-        """Every form that a late session could still belong to."""
-        return self.table("forms", _FORM, lambda rows: rows.distinct(), "lead_utc")
-
-    def absorb(self, batch: Flow, batch_id: int) -> None:
-        forms = clean_client_ids(batch.sources["web_forms"]).where("lead_utc IS NOT NULL")
-        run_together(
-            self.spark,
-            lambda: self.forms.upsert(forms.select(*FORM), batch_id),
-            lambda: self.remember_touches(batch, batch_id),
+    def changes(self, sources: Sources) -> DataFrame:
+        form, length = F.struct(*self.key), micros(self.lookback)
+        # A form without a visitor waits for no session, so each can have an entry of its own.
+        period = F.when(F.isnull("client_id"), F.xxhash64(form)).otherwise(floor_div(to_micros("lead_utc"), length))
+        forms = clean_client_ids(sources["web_forms"]).where("lead_utc IS NOT NULL")
+        touches = session_touches(sources["web_sessions"], self.settings.session_rules)
+        reached = F.explode(F.array(*(floor_div(F.col("instant"), length) + step for step in (0, 1))))
+        entries = stack(
+            forms.select("client_id", period.alias("period"), form.alias("form")),
+            touches.select("client_id", reached.alias("period"), F.struct("instant", "channels").alias("touch")),
         )
+        held = F.collect_set("form").alias("forms"), F.collect_set("touch").alias("touches")
+        return entries.groupBy("client_id", "period").agg(*held)
 
-        new_forms, new_touches = self.forms.last_batch(), self.touches.last_batch()
-        reach = range(self.lookback.days // 28 + 2)
-        known_touches = self.touches.unmerged(shifted_months(self.forms.last_months(), [-step for step in reach]))
-        waiting = self.forms.earlier_batches(shifted_months(self.touches.last_months(), reach))
-        revisited = sharing_keys(waiting, new_touches, VISITOR)
-        links = self._link(new_forms, known_touches), self._link(revisited, new_touches)
-        self.result.upsert(stack(*links), batch_id)
-
-    def _link(self, forms: DataFrame, touches: DataFrame) -> DataFrame:
-        recency = Recency(self.settings.session_rules)
-        return recent_rank(forms, sieve(touches, forms, VISITOR), recency, self.lookback).select(
-            *FORM, recency.time("rank").alias("start_time"), recency.channel("rank").alias("session_channel")
-        )
+    def rows_of(self, changes: DataFrame) -> DataFrame:
+        recency, sent = Recency(self.settings.session_rules), to_micros("lead_utc")
+
+        def rank_if_in_reach(touch: Column) -> Column:
+            in_reach = touch.instant.between(sent - micros(self.lookback), sent)
+            return F.when(in_reach, recency.rank(touch.instant, first_position(touch.channels)))
+
+        forms = changes.select(F.inline("forms"), "touches")
+        ranked = forms.withColumn("rank", F.array_min(F.transform("touches", rank_if_in_reach)))
+        return ranked.withColumns({"start_time": recency.time("rank"), "session_channel": recency.channel("rank")})
 
 
-class LiveJourneys(TouchHistory):
+class LiveJourneys(RelayedTable):
     """Every visitor's touches grouped into journeys, which end after a `silence`.
 
-    A batch's unseen touches are merged with the stored journeys of the same visitors, so a late touch can
-    join two journeys without the visitor's history being sorted again.
+    The first step reduces distinct touches to spells, of which even a robot has only one a week. The second
+    remembers each visitor's spells, and merges them anew when one changes, so a late touch can join two journeys.
     """
 
     inputs = ("web_sessions",)
+    key = ("client_id",)
+    schema = journeys.JOURNEY_SCHEMA
+    second_mode = "update"
     silence = timedelta(hours=168)
 
-    @cached_property
-    def result(self) -> UpsertTable:
-        return self.table("journeys", f"{journeys.JOURNEY_SCHEMA}, batch_id bigint", _latest_journeys)
-
-    def absorb(self, batch: Flow, batch_id: int) -> None:
-        self.remember_touches(batch, batch_id)
-        arrived = self.touches.last_batch()
-        unseen = journeys.unseen_touches(arrived, self.touches.earlier_batches(self.touches.last_months()))
-        spells = journeys.spells(unseen, self.settings.session_rules, self.silence)
-        stored = _latest_journeys(sharing_keys(self.result.unmerged(), arrived, VISITOR))
-        merged = journeys.merge_spells(stack(stored, spells), self.silence)
-        self.result.upsert(merged.withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.result.read().drop("batch_id")
+    def changes(self, sources: Sources) -> DataFrame:
+        rules = self.settings.session_rules
+        return journeys.spells(session_touches(sources["web_sessions"], rules).distinct(), rules, self.silence)
 
+    def second_step(self, changes: DataFrame, sources: Sources) -> DataFrame:
+        return changes.groupBy("client_id").agg(F.collect_set(F.struct(*changes.columns)).alias("spells"))
 
-def _latest_journeys(rows: DataFrame) -> DataFrame:
-    """A batch rewrites all journeys of its visitors. A visitor has at most one per week of history."""
-    latest = F.max("batch_id").over(Window.partitionBy("client_id"))
-    return rows.withColumn("latest", latest).where("batch_id = latest").drop("latest")
+    def rows_of(self, changes: DataFrame) -> DataFrame:
+        # A spell only ever gains touches, so its fullest version is the current one.
+        versions = changes.select(F.inline("spells"))
+        periods = versions.groupBy("client_id", floor_div(to_micros("journey_start"), micros(self.silence)))
+        fullest = periods.agg(F.max_by(F.struct(*versions.columns), "touches").alias("spell"))
+        return journeys.merge_spells(fullest.select("spell.*"), self.silence)
 
 
 def stream_visitor_last_touch(

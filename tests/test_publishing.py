@@ -13,7 +13,7 @@ from spendtrace.operators.report import REPORT_SCHEMA
 from spendtrace.plans.costs import campaign_day_table
 from spendtrace.plans.report import channel_roi_refresh, published_report
 from spendtrace.sources import Sources
-from spendtrace.sources.tables import StoredTable, UpsertTable
+from spendtrace.sources.tables import StoredTable
 from tests.support import Stopped, assert_rows, assert_same_table, stated, stopping_at_commit
 
 
@@ -112,18 +112,13 @@ def test_superseded_folders_stay_readable_and_are_listed(spark, tmp_path):
     assert_rows(earlier, [(0,), (1,)])
 
 
-def test_upserts_are_compacted_and_replays_ignored(spark, tmp_path):
-    def total(rows):
-        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
-
+def test_a_replayed_batch_is_ignored_and_an_older_one_refused(spark, tmp_path):
     def opened():
-        return UpsertTable(spark, str(tmp_path), "key string, amount bigint", total, fan_in=2)
+        return StoredTable(spark, str(tmp_path), "id bigint")
 
-    batch = spark.sql("SELECT * FROM VALUES ('a', 1), (NULL, 2), (NULL, 3) AS batch(key, amount)")
-    for batch_id in (0, 1, 1, 2, 3, 4):
-        opened().upsert(batch, batch_id)
+    for batch_id in (0, 1, 1, 2):
+        opened().append(spark.range(batch_id, batch_id + 1), batch_id)
     with pytest.raises(ValueError, match="another checkpoint"):
-        opened().upsert(batch, 0)
+        opened().append(spark.range(1), 0)
 
-    assert_rows(opened().read(), [("a", 5), (None, 25)])
-    assert [layer.tier for layer in opened().version().layers] == [2, 0]
+    assert_rows(opened().read(), [(0,), (1,), (2,)])

@@ -3,33 +3,34 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendtrace import Corrections, Settings
+from spendtrace.sources.tables import StoredTable
 from spendtrace.streaming.leads import LiveLeads, LiveUploadConversions
 from spendtrace.streaming.totals import LiveAdCosts, LiveContactRevenue, LiveTraffic
 from spendtrace.streaming.visitors import LiveFormSessions, LiveJourneys, LiveLastTouch
 from tests.messy import messy_tables
 from tests.support import assert_same_table, stated, stopping_at_commit, write_part, write_tables
 
-# Each job's statement, and how many tables it commits per batch.
+# Each job's statement.
 STREAMS = {
-    LiveLeads: ("stream_lead_intake", 1),
-    LiveUploadConversions: ("stream_upload_conversions", 3),
-    LiveTraffic: ("stream_daily_traffic", 1),
-    LiveContactRevenue: ("stream_contact_revenue", 1),
-    LiveAdCosts: ("stream_ad_costs", 2),
-    LiveLastTouch: ("stream_visitor_last_touch", 1),
-    LiveFormSessions: ("stream_form_sessions", 3),
-    LiveJourneys: ("stream_visitor_journeys", 2),
+    LiveLeads: "stream_lead_intake",
+    LiveUploadConversions: "stream_upload_conversions",
+    LiveTraffic: "stream_daily_traffic",
+    LiveContactRevenue: "stream_contact_revenue",
+    LiveAdCosts: "stream_ad_costs",
+    LiveLastTouch: "stream_visitor_last_touch",
+    LiveFormSessions: "stream_form_sessions",
+    LiveJourneys: "stream_visitor_journeys",
 }
 
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_stream_survives_crashes_before_and_after_its_last_commit(spark, tmp_path, job):
-    statement, commits = STREAMS[job]
     tables, raw = messy_tables(seed=1), tmp_path / "raw"
     data_dir = write_tables(raw, {**tables, **{name: tables[name][0::3] for name in job.inputs}})
 
@@ -40,12 +41,12 @@ def test_stream_survives_crashes_before_and_after_its_last_commit(spark, tmp_pat
     for name in job.inputs:
         write_part(raw, name, tables[name][1::3], part=1)
         write_part(raw, name, tables[name][2::3], part=2)
-    with stopping_at_commit(commits), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopping_at_commit(1), pytest.raises(StreamingQueryException, match="Stopped"):
         restart()
     with stopping_at_commit(1, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
         restart()
 
-    assert_same_table(restart(), stated(data_dir, statement))
+    assert_same_table(restart(), stated(data_dir, STREAMS[job]))
 
 
 def test_running_stream_picks_up_new_files(spark, tmp_path):
@@ -62,6 +63,30 @@ def test_running_stream_picks_up_new_files(spark, tmp_path):
     assert_same_table(live.read(), stated(data_dir, "stream_contact_revenue"))
 
 
+@pytest.mark.parametrize("job", [LiveUploadConversions, LiveFormSessions, LiveJourneys])
+def test_a_small_batch_after_a_long_history_touches_only_its_own_keys(spark, tmp_path, job):
+    tables, raw, folder = messy_tables(seed=1), tmp_path / "raw", str(tmp_path / "live")
+    data_dir = write_tables(raw, {**tables, **{name: tables[name][3:] for name in job.inputs}})
+    history = job(spark, data_dir, folder=folder)
+    history.catch_up()
+    for name in job.inputs:
+        write_part(raw, name, tables[name][:3], part=1)
+
+    live = job(spark, data_dir, folder=folder)
+    with mock.patch.object(StoredTable, "read", side_effect=AssertionError("a batch read the stored table")):
+        live.start().awaitTermination()
+
+    def work(run):
+        batches = [batch for query in run.queries for batch in query.recentProgress]
+        updated = sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators)
+        return updated + sum(batch.numInputRows for batch in batches)
+
+    assert 0 < work(live) < work(history) / 20
+    live.compact()
+    assert len(live.table.version().layers) == 1
+    assert_same_table(live.read(), stated(data_dir, STREAMS[job]))
+
+
 def test_ad_cost_stream_refuses_a_correction_that_it_cannot_apply(spark, messy_dir):
     with pytest.raises(ValueError, match="prefer_final_feed"):
         LiveAdCosts(spark, messy_dir, replace(Settings(), corrections=Corrections.all())).catch_up()

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.channels import ChannelRules
 from spendtrace.operators import touches
-from spendtrace.operators.sessions import Recency, session_touches
 from tests.support import assert_rows
 
 RULES = ChannelRules((("A", "src = 'a'"), ("B", "src = 'b'")), fallback="C")
@@ -56,13 +55,6 @@ def test_prior_touch(leads, sessions):
     assert_rows(found, [(lead, *latest(seen), len(seen) or None) for lead, seen in earlier.items()])
 
 
-def test_recent_rank(leads, sessions):
-    recency = Recency(RULES)
-    ranked = touches.recent_rank(leads, session_touches(sessions, RULES), recency, LOOKBACK)
-    found = ranked.select("lead", recency.time("rank"), recency.channel("rank"))
-    assert_rows(found, [(lead, *latest(touches_before(*rest, LOOKBACK))) for lead, *rest in LEADS])
-
-
 def test_window_touches(leads, sessions):
     def summary(seen):
         positions = ["ABC".index(channel) for _, channel in seen]
