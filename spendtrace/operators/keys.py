@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.phones import ledger_phone, sale_phone
 from spendtrace.functions.text import has_digit, normalized_email
-from spendtrace.operators.joins import stack
 from spendtrace.settings import Settings
 
 MATCH_KEY = ("match_key", "tenant_id", "key_type")
@@ -24,7 +23,9 @@ SALE_EMAILS = ("email", "other_email")
 
 def filled_fields(rows: DataFrame, ids: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row of `(ids..., field, value)` for each of the fields that is not null."""
-    return rows.unpivot(list(ids), list(fields), "field", "value").where("value IS NOT NULL")
+    # Spark optimises two uses of one `unpivot` differently, and then cannot share their shuffles.
+    pairs = ", ".join(f"'{field}', {field}" for field in fields)
+    return rows.selectExpr(*ids, f"stack({len(fields)}, {pairs}) AS (field, value)").where("value IS NOT NULL")
 
 
 def drop_blank_keys(fields: DataFrame, need_digit: bool = False) -> DataFrame:
@@ -71,8 +72,15 @@ def sale_email_keys(sales: DataFrame, settings: Settings) -> DataFrame:
 
 
 def sale_match_keys(sales: DataFrame, settings: Settings) -> DataFrame:
-    """The phone and email keys of uploaded sales. Repeated rows and keys stay."""
-    return stack(sale_phone_keys(sales, settings), sale_email_keys(sales, settings))
+    """The phone and email keys of uploaded sales, from one scan. Repeated rows and keys stay."""
+    is_phone = F.col("field").isin(*SALE_PHONES)
+    fields = drop_blank_keys(filled_fields(sales, SALE, SALE_PHONES + SALE_EMAILS))
+    phone = sale_phone("value", settings.phone_plan, settings.corrections.strict_sale_phones)
+    keys = {
+        "key_type": F.when(is_phone, "phone").otherwise("email"),
+        "match_key": F.when(is_phone, phone).otherwise(buyer_email("value", settings)),
+    }
+    return fields.where(~is_phone | has_digit("value")).withColumns(keys).drop("value")
 
 
 def lead_match_keys(leads: DataFrame) -> DataFrame:

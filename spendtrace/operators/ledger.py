@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions.money import REVENUE
+from spendtrace.functions.phones import ledger_phone
 from spendtrace.operators.joins import lookup, repeat_rows, stack
-from spendtrace.operators.keys import CONTACT, buyer_email, contact_phone_values
+from spendtrace.operators.keys import CONTACT, CONTACT_PHONES, buyer_email
 from spendtrace.operators.tenants import LEDGER_LIST, list_owners, tenant_accounts
 from spendtrace.settings import Settings
 
@@ -58,21 +61,48 @@ def converted_contacts(contacts: DataFrame, invoices: DataFrame, owners: DataFra
     return owned.select("tenant_id", "ledger_id", "contact_id", "email", "first_invoice_date")
 
 
-def customer_match_keys(
-    contacts: DataFrame, contact_phones: DataFrame, invoices: DataFrame, owners: DataFrame, settings: Settings
+def ledger_summary(
+    contacts: DataFrame, contact_phones: DataFrame, invoices: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The email and phone keys of `converted_contacts`, with repeats folded into `copies`.
+    """All that the report needs of the three ledger tables, from one scan of each and one shuffle.
 
-    A customer without an email keeps a row with a null key, so every customer appears at least once.
+    A `CONTACT` has a row for each `(key_type, match_key)` with its number of `key_rows`, and one row without a key
+    that has its totals: `contact_rows`, `phone_rows`, `converting_lines`, `first_invoice_date`, `revenue_lines`
+    and their `amount`. A contact without an email has an email key that is null.
     """
-    emails = contacts.withColumns({"key_type": F.lit("email"), "match_key": buyer_email("email", settings)})
-    phones = contact_phone_values(contact_phones, settings).selectExpr(
-        *CONTACT, "'phone' AS key_type", "phone AS match_key"
+
+    def entries(rows: DataFrame, origin: str, fields: Sequence[str]) -> DataFrame:
+        pairs = "".join(f", '{origin}', {field}" for field in fields)
+        return rows.selectExpr(
+            *CONTACT, f"'{origin}' AS origin", f"stack({len(fields) + 1}, NULL, NULL{pairs}) AS (key_type, value)"
+        )
+
+    emails = entries(contacts, "email", ["email"]).withColumn("match_key", buyer_email("value", settings))
+    phones = entries(contact_phones, "phone", CONTACT_PHONES).where("key_type IS NULL OR value <> ''")
+    phones = phones.withColumn("match_key", ledger_phone("value", settings.phone_plan))
+    converts = F.col("source") == INVOICE
+    earns = F.isnotnull("source") & is_booked(or_null=settings.corrections.count_null_status)
+    return (
+        stack(emails, phones, revenue_invoices(invoices, null_status=True))
+        .groupBy(*CONTACT, "key_type", "match_key")
+        .agg(
+            F.count("key_type").alias("key_rows"),
+            F.expr("count_if(origin = 'email') AS contact_rows"),
+            F.expr("count_if(origin = 'phone') AS phone_rows"),
+            F.count_if(converts).alias("converting_lines"),
+            F.min(F.when(converts, F.col("invoice_date"))).alias("first_invoice_date"),
+            F.count_if(earns).alias("revenue_lines"),
+            F.sum(F.when(earns, F.col("amount"))).alias("amount"),
+        )
     )
-    keys = stack(emails, phones).groupBy(*CONTACT, "key_type", "match_key").agg(F.count("*").alias("key_rows"))
-    listed = contacts.groupBy("ledger_id", "contact_id").agg(F.count("*").alias("contact_rows"))
-    customers = listed.join(first_invoices(invoices), ["ledger_id", "contact_id"])
-    return tenant_contacts(lookup(keys, customers, CONTACT, "inner"), owners).selectExpr(
+
+
+def customer_match_keys(summary: DataFrame, owners: DataFrame) -> DataFrame:
+    """The email and phone keys of `converted_contacts`, from the `ledger_summary`, with repeats as `copies`."""
+    keys = summary.where("key_type IS NOT NULL").select(*CONTACT, "key_type", "match_key", "key_rows")
+    customers = summary.where("key_type IS NULL AND contact_rows > 0 AND converting_lines > 0")
+    keyed = lookup(keys, customers.select(*CONTACT, "contact_rows", "first_invoice_date"), CONTACT, "inner")
+    return tenant_contacts(keyed, owners).selectExpr(
         "tenant_id",
         "contact_id",
         "first_invoice_date",
@@ -83,32 +113,23 @@ def customer_match_keys(
     )
 
 
-def repeat_factors(
-    contacts: DataFrame, contact_phones: DataFrame, owners: DataFrame, registry: DataFrame
-) -> DataFrame:
+def repeat_factors(summary: DataFrame, owners: DataFrame) -> DataFrame:
     """`(tenant_id, contact_id, repeat_factor)`: how many times the report counts a contact's revenue.
 
     Every registry row of the tenant counts it once. A row whose ledgers hold the contact counts it once
     per combination of a contact row and a phone row instead. The combinations are counted, not formed.
     """
-    listings = stack(contacts.selectExpr(*CONTACT, "1 AS listed"), contact_phones.selectExpr(*CONTACT, "1 AS phoned"))
-    weights = (
-        listings.groupBy(*CONTACT)
-        .agg(F.expr("count(listed) * greatest(count(phoned), 1) AS weight"))
-        .where("weight > 0")
-    )
+    listed = summary.where("key_type IS NULL AND contact_rows > 0")
+    weights = listed.selectExpr(*CONTACT, "contact_rows * greatest(phone_rows, 1) AS weight")
     owned = lookup(weights, owners.withColumnRenamed("account", "ledger_id"), ["ledger_id"], "inner")
     # A contact id now has at most one row per row of `owners`, so one shuffle can serve both sums.
-    surplus = (
-        owned.repartition("contact_id")
-        .groupBy("contact_id", "tenant_id", "listing", "copies")
+    return (
+        owned.where("tenant_id IS NOT NULL")
+        .repartition("contact_id")
+        .groupBy("contact_id", "tenant_id", "registry_rows", "listing", "copies")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("contact_id", "tenant_id")
-        .agg(F.expr("sum(copies * (weight - 1)) AS surplus"))
-    )
-    registry_rows = registry.groupBy("tenant_id").agg(F.count("*").alias("registry_rows"))
-    return lookup(surplus, registry_rows, ["tenant_id"], "inner").selectExpr(
-        "tenant_id", "contact_id", "registry_rows + surplus AS repeat_factor"
+        .groupBy("tenant_id", "contact_id")
+        .agg(F.expr("max(registry_rows) + sum(copies * (weight - 1)) AS repeat_factor"))
     )
 
 
@@ -118,21 +139,30 @@ def own_ledger_lines(lines: DataFrame, owners: DataFrame) -> DataFrame:
     return lookup(lines, ledgers, ["ledger_id"], "inner")
 
 
-def contact_revenue(invoices: DataFrame, factors: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+def scoped_lines(lines: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+    """Revenue lines as contacts earn them. Join them to a tenant's contacts on their `earner`.
+
+    Without `own_ledgers_only`, equal contact ids in all ledgers pool their lines.
+    """
+    if not settings.corrections.own_ledgers_only:
+        return lines
+    return own_ledger_lines(lines, ledger_owners(registry, lines, settings))
+
+
+def earner(lines: DataFrame) -> list[str]:
+    """The columns of `scoped_lines` that say who earns a line."""
+    return [name for name in ("contact_id", "tenant_id") if name in lines.columns]
+
+
+def contact_revenue(summary: DataFrame, factors: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
     """`(tenant_id, contact_id, base_revenue, repeat_factor, revenue)` over each contact's lifetime.
 
-    Without corrections, equal contact ids in all ledgers pool their lines and the repeat factor applies.
-    Contacts without a revenue line have no row.
+    The repeat factor applies unless revenue is counted once. Contacts without a revenue line have no row.
     """
-    corrections = settings.corrections
-    lines = revenue_invoices(invoices, corrections.count_null_status)
-    scope = ["contact_id"]
-    if corrections.own_ledgers_only:
-        lines = own_ledger_lines(lines, ledger_owners(registry, invoices, settings))
-        scope.append("tenant_id")
-    if corrections.count_revenue_once:
+    lines = scoped_lines(summary.where("revenue_lines > 0").select(*CONTACT, "amount"), registry, settings)
+    if settings.corrections.count_revenue_once:
         factors = factors.withColumn("repeat_factor", F.lit(1).cast("bigint"))
-    totals = lines.groupBy(*scope).agg(F.sum("amount").cast(REVENUE).alias("base_revenue"))
-    return factors.join(totals, scope).selectExpr(
+    totals = lines.groupBy(earner(lines)).agg(F.sum("amount").cast(REVENUE).alias("base_revenue"))
+    return factors.join(totals, earner(lines)).selectExpr(
         "tenant_id", "contact_id", "base_revenue", "repeat_factor", "base_revenue * repeat_factor AS revenue"
     )

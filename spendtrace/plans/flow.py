@@ -11,6 +11,7 @@ from spendtrace.operators import ads, keys, leads, ledger, matching, report, ret
 from spendtrace.operators.joins import stack
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import Sources
+from spendtrace.sources.scratch import materialize
 
 
 class Flow:
@@ -63,11 +64,16 @@ class Flow:
         """The tenants behind the ledgers that have contacts."""
         return ledger.ledger_owners(self.registry, self.sources["contacts"], self.settings)
 
+    @cached_property
+    def ledger_summary(self) -> DataFrame:
+        """Keys and totals of every ledger contact. Several steps read it, so it is written on first use."""
+        tables = (self.sources[name] for name in ("contacts", "contact_phones", "invoices"))
+        return materialize(ledger.ledger_summary(*tables, self.settings), "ledger-summary")
+
     @cached_property
     def ledger_buyers(self) -> DataFrame:
         """Buyer keys of invoiced ledger contacts."""
-        tables = (self.sources[name] for name in ("contacts", "contact_phones", "invoices"))
-        return matching.ledger_buyers(ledger.customer_match_keys(*tables, self.ledger_owners, self.settings))
+        return matching.ledger_buyers(ledger.customer_match_keys(self.ledger_summary, self.ledger_owners))
 
     @cached_property
     def upload_buyers(self) -> DataFrame:
@@ -91,13 +97,18 @@ class Flow:
     @cached_property
     def repeat_factors(self) -> DataFrame:
         """How many times each contact's revenue is counted."""
-        contacts, phones = self.sources["contacts"], self.sources["contact_phones"]
-        return ledger.repeat_factors(contacts, phones, self.ledger_owners, self.registry)
+        return ledger.repeat_factors(self.ledger_summary, self.ledger_owners)
+
+    @cached_property
+    def revenue_lines(self) -> DataFrame:
+        """The single invoice lines that contacts earn, as `ledger.scoped_lines`."""
+        lines = ledger.revenue_invoices(self.sources["invoices"], self.settings.corrections.count_null_status)
+        return ledger.scoped_lines(lines, self.registry, self.settings)
 
     @cached_property
     def contact_revenue(self) -> DataFrame:
         """Lifetime revenue per tenant and contact."""
-        return ledger.contact_revenue(self.sources["invoices"], self.repeat_factors, self.registry, self.settings)
+        return ledger.contact_revenue(self.ledger_summary, self.repeat_factors, self.registry, self.settings)
 
     @cached_property
     def conversions(self) -> DataFrame:
@@ -185,4 +196,4 @@ class Flow:
         if month is None:
             return report.channel_roi(self.attributed, self.monthly_costs)
         costs = Flow(self.sources.during(month.replace(day=1)), self.settings).monthly_costs
-        return report.channel_roi(report.report_month(self.attributed, month), costs)
+        return report.channel_roi(self.with_last_touch(report.report_month(self.conversions, month)), costs)

@@ -89,6 +89,26 @@ def final_plan(result: DataFrame) -> str:
     return initial_plan(result).partition("\n+- == Initial Plan ==")[0]
 
 
+def executed_nodes(result: DataFrame) -> str:
+    """One line for each operator that ran, subqueries included. What Spark reused is there only once."""
+    result.collect()
+    lines, waiting = {}, [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif name.startswith("Reused"):
+            waiting.append(node.child())
+        elif node.id() not in lines:
+            lines[node.id()] = node.simpleString(100)
+            for below in (node.children(), node.subqueries()):
+                waiting += [below.apply(place) for place in range(below.size())]
+    return "\n".join(lines.values())
+
+
 class Stopped(Exception):
     """Stands for the loss of the application."""
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 import subprocess
 import sys
+from unittest import mock
 
 import pytest
 from pyspark import cloudpickle
 
 from spendtrace.functions.dates import micros
 from spendtrace.jobs import all_jobs
-from tests.support import final_plan, initial_plan
+from spendtrace.plans import flow
+from spendtrace.session import session_with
+from tests.support import executed_nodes, final_plan, initial_plan
 
 
 @pytest.fixture(scope="module")
@@ -40,8 +43,33 @@ def test_report_month_reaches_the_cost_scans(report_plan):
     assert "StringStartsWith(minute_stamp,202206)" in traffic and "EqualTo(start_month,6)" in pro
 
 
-def test_report_reads_sessions_and_forms_once(report_plan):
-    assert len(scans(report_plan, "web_sessions")) == len(scans(report_plan, "web_forms")) == 1
+@pytest.fixture(scope="module")
+def shuffled_report(spark, messy_dir):
+    """The plans that the report and its ledger summary end with when nothing can be broadcast."""
+    settings = {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with mock.patch.object(flow, "materialize", wraps=flow.materialize) as materialize:
+        report = all_jobs()["channel_roi_report"](session_with(spark, settings), messy_dir)
+    return "\n".join(executed_nodes(rows) for rows in (report, *(call.args[0] for call in materialize.call_args_list)))
+
+
+def test_report_scans_each_large_table_once_or_twice(shuffled_report):
+    for table in ("web_sessions", "web_forms", "uploaded_sales", "contact_phones"):
+        assert len(scans(shuffled_report, table)) == 1
+    for table in ("contacts", "phone_calls"):
+        assert len(scans(shuffled_report, table)) == 2
+    assert sum("EqualTo(ledger_id,AGENCY)" not in scan for scan in scans(shuffled_report, "invoices")) == 1
+
+
+def test_report_keeps_to_its_shuffle_budget(shuffled_report):
+    """Half of these are only there for the joins to the registry, which in practice is broadcast."""
+    assert len(re.findall(r"^Exchange", shuffled_report, re.MULTILINE)) <= 62
+
+
+def test_visitors_are_narrowed_before_their_second_shuffle(spark, messy_dir):
+    shuffling = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = flow.Flow.open(shuffling, messy_dir)
+    plan = initial_plan(tables.with_last_touch(tables.sources["web_forms"]))
+    assert plan[plan.index("LeftSemi") : plan.index("partial_min")].count("Exchange") == 1
 
 
 def test_last_touch_neither_sorts_nor_windows_the_sessions(spark, messy_dir):
