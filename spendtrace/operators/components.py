@@ -1,20 +1,21 @@
 """Connected components of a graph that falls apart by tenant.
 
-A tenant whose edges are proven to fit one task is labelled there at once. A larger tenant is first shrunk
-by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
-every node merges into the neighbour with the lowest hash. Each step removes a constant share of the nodes,
-however long the chains, and takes only an aggregation and look-ups, however large the hubs.
+Edges are sorted into even ranges, whatever the size of their tenant, and each task runs a union-find over a bounded
+number of them at a time. A node that gets different roots in different places links those roots, which gives a
+smaller graph to treat in the same way, until no edge is left. Roots are chosen by hash, so every step removes a
+constant share of the nodes however long the chains are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.operators.joins import lookup, stack
+from spendtrace.operators.joins import lookup
 from spendtrace.operators.ranking import reduce_groups
 from spendtrace.sources.scratch import materialize
 
@@ -25,57 +26,62 @@ NODE = ("node", "tenant_id")
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """`(tenant_id, node, component)` for every node of the edges `(tenant_id, node, neighbour)`.
 
-    A component is named after one of its nodes. No value may be null. The result is materialised.
+    A component is named after its node with the lowest hash, however the work was divided. No value may be null.
+    A task holds about `edges_per_task` edges at a time. The result is materialised.
     """
-    return _components(materialize(edges.distinct(), "edges"), edges_per_task, step=0)
-
-
-def _components(edges: DataFrame, edges_per_task: int, step: int) -> DataFrame:
-    oversized = edges.groupBy("tenant_id").count().where(F.col("count") > edges_per_task).drop("count")
-    if oversized.isEmpty():
-        return materialize(_label_each_tenant(edges), "components")
-    oversized = materialize(oversized, "oversized-tenants")
-    small, large = (lookup(edges, oversized, ["tenant_id"], how) for how in ("left_anti", "left_semi"))
-    leaders = materialize(_leaders(large, step), "leaders")
-    contracted = materialize(_contract(large, leaders), "edges")
-    merged = _components(contracted, edges_per_task, step + 1).withColumnRenamed("node", "leader")
-    # A leader that has no edge left already stands for a whole component.
-    expanded = lookup(leaders, merged, ["leader", "tenant_id"]).selectExpr(
-        *NODE, "coalesce(component, leader) AS component"
-    )
-    return materialize(stack(_label_each_tenant(small), expanded), "components")
-
-
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For every node, the member of its closed neighbourhood with the lowest hash in this step."""
-    both_ways = edges.selectExpr("tenant_id", "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    own, other = (f"struct(xxhash64({step}, {end}) AS lot, {end} AS name)" for end in ("node", "neighbour"))
-    return reduce_groups(both_ways, NODE, F.expr(f"least({own}, min({other})).name AS leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct edges between different leaders."""
-    for _ in range(2):
-        led = lookup(edges, leaders, NODE, "inner")
-        edges = led.selectExpr("tenant_id", "neighbour AS node", "leader AS neighbour")
-    ordered = ("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")
-    return edges.where("node <> neighbour").selectExpr("tenant_id", *ordered).distinct()
-
-
-def _label_each_tenant(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("tenant_id").applyInArrow(_label, "tenant_id string, node string, component string")
 
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_union_find, _portions(batches, edges_per_task))
+
+    # Edges that share a neighbour lie side by side, but a hub's edges can still fill many ranges.
+    order = ("tenant_id", "neighbour_lot", "node_lot")
+    drawn = materialize(edges, "edges").withColumns({f"{end}_lot": F.xxhash64(end) for end in ("node", "neighbour")})
+    ranges = drawn.repartitionByRange(*order).sortWithinPartitions(*order)
+    labels = materialize(ranges.mapInArrow(label, "tenant_id string, node string, component string"), "components")
+
+    lowest = F.expr("min(struct(xxhash64(component), component)).component AS leader")
+    disputed = reduce_groups(labels, NODE, lowest, F.count("*").alias("labels")).where("labels > 1").drop("labels")
+    leaders = materialize(disputed, "leaders")
+    if leaders.isEmpty():
+        return labels
+    led = lookup(labels, leaders, NODE)
+    links = led.where("component <> leader").selectExpr("tenant_id", "component AS node", "leader AS neighbour")
+    merged = connected_components(links.distinct(), edges_per_task).toDF("tenant_id", "component", "merged")
+    once = led.where("leader IS NULL").drop("leader").unionByName(leaders.withColumnRenamed("leader", "component"))
+    renamed = lookup(once, merged, ["component", "tenant_id"])
+    return materialize(renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged"), "components")
+
+
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for piece in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
+        held.append(piece)
+        count += len(piece)
+        if count >= size:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _union_find(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Number the nodes by lot, then hook larger roots onto smaller ones until no edge joins two trees."""
+    names, tenants, lots = (
+        pa.concat_arrays([edges[first], edges[second]])
+        for first, second in (("node", "neighbour"), ("tenant_id", "tenant_id"), ("node_lot", "neighbour_lot"))
+    )
+    name_codes, tenant_codes = (column.dictionary_encode().indices.to_numpy() for column in (names, tenants))
+    codes = tenant_codes.astype(np.int64) << 32 | name_codes
+    _, mentions, nodes = np.unique(codes, return_index=True, return_inverse=True)
+    by_lot = np.argsort(lots.to_numpy()[mentions])
+    mentions, ends = mentions[by_lot], np.argsort(by_lot)[nodes].reshape(2, -1)
 
-def _label(edges: pa.Table) -> pa.Table:
-    """Hook larger roots onto smaller ones and flatten the trees, until no edge joins two trees."""
-    names = pc.unique(pa.chunked_array(edges["node"].chunks + edges["neighbour"].chunks)).sort()
-    ends = np.stack([pc.index_in(edges[end], names).to_numpy() for end in ("node", "neighbour")])
-    root = np.arange(len(names), dtype=ends.dtype)
+    root = np.arange(len(mentions))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, above := root[root]):
             root = above
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    tenant = pa.repeat(edges["tenant_id"][0], len(names))
-    return pa.table({"tenant_id": tenant, "node": names, "component": names.take(root)})
+    labels = [tenants.take(mentions), names.take(mentions), names.take(mentions[root])]
+    return pa.record_batch(labels, ["tenant_id", "node", "component"])

@@ -7,8 +7,12 @@ from collections import defaultdict
 
 import pytest
 
+from spendtrace import PhonePlan
 from spendtrace.operators.components import connected_components
+from spendtrace.operators.identity import record_keys
+from spendtrace.operators.people import resolve
 from spendtrace.plans.identity import cross_device_last_touch, identity_clusters
+from spendtrace.sources import Sources
 from tests.support import assert_rows, stated, tuples
 
 
@@ -58,6 +62,11 @@ def test_contraction_handles_long_chains_and_hubs(spark):
     assert groups({(tenant, node): (tenant, label) for tenant, node, label in labelled}) == groups(expected)
 
 
+def test_a_tenant_that_fills_many_tasks_gets_the_same_clusters_and_names(spark, messy_dir):
+    keys = record_keys(Sources.from_parquet(spark, messy_dir), PhonePlan())
+    assert_rows(resolve(keys, edges_per_task=150), tuples(resolve(keys)))
+
+
 def test_identity_clusters(spark, data_dir):
     record_types = ("form", "call", "contact", "sale")
     records = {node: root for node, root in clusters_of(data_dir).items() if node[1] in record_types}
