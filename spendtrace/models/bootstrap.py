@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrace.functions.kernels import run_kernel
@@ -21,10 +21,9 @@ STRATUM_ROWS = 2000
 def roi_intervals(conversions: DataFrame, monthly_costs: DataFrame, stratum_rows: int = STRATUM_ROWS) -> DataFrame:
     """The return of each cohort with a positive cost, between its bootstrap 5th and 95th percentile.
 
-    A cohort is dealt by hash into strata of about `stratum_rows` conversions, each resampled with
-    replacement in its own right, and the strata's totals are added replicate by replicate. Most cohorts
-    are one stratum, which is the plain bootstrap. For larger ones, random strata of this size change the
-    variance by about a thousandth. Seeds come from the keys, so a retried task draws the same.
+    Every replicate draws as many conversions from the cohort, with replacement, as it has. To share that work,
+    the cohort is dealt by hash into strata of about `stratum_rows`, and each stratum makes just those of the draws
+    that fall to it. Seeds come from the keys, so a retried task draws the same.
     """
     earned = conversions.where("last_touch IS NOT NULL").select(
         *COHORT, F.coalesce("revenue", F.lit(0)).alias("revenue"), F.xxhash64(*BUYER).alias("lot")
@@ -34,13 +33,16 @@ def roi_intervals(conversions: DataFrame, monthly_costs: DataFrame, stratum_rows
     cohorts = attach_monthly_cost(totals, monthly_costs.where("cost > 0"), "inner")
     facts = (*COHORT, "conversions", "total", "cost")
 
-    strata = (
+    dealt = materialize(
         lookup(earned, cohorts, COHORT, "inner")
         .groupBy(*facts, F.pmod("lot", F.ceil(F.col("conversions") / stratum_rows)).alias("stratum"))
-        .agg(F.sort_array(F.collect_list(F.col("revenue").cast("double"))).alias("revenues"))
+        .agg(F.sort_array(F.collect_list(F.col("revenue").cast("double"))).alias("revenues")),
+        "strata",
     )
-    is_whole = F.col("conversions") <= stratum_rows
-    draws = run_kernel(_resampled_totals, "revenues", F.xxhash64(*COHORT, "stratum"), is_whole)
+    rows_before = F.sum("size").over(Window.partitionBy(*COHORT).orderBy("stratum")) - F.col("size")
+    starts = dealt.withColumn("size", F.size("revenues")).select(*COHORT, "stratum", rows_before.alias("start"))
+    strata = lookup(dealt, starts, [*COHORT, "stratum"], "inner").repartition(*COHORT, "stratum")
+    draws = run_kernel(_resampled_totals, "revenues", "start", "conversions", F.xxhash64(*COHORT))
     replicates = (
         strata.select(*facts, F.posexplode(draws).alias("replicate", "drawn"))
         .groupBy(*facts, "replicate")
@@ -53,13 +55,33 @@ def roi_intervals(conversions: DataFrame, monthly_costs: DataFrame, stratum_rows
     return bounds.select(*COHORT, "conversions", *(ratio(value, "cost").alias(name) for name, value in ratios.items()))
 
 
-def _resampled_totals(revenues: np.ndarray, seed: int, is_whole: bool) -> np.ndarray:
-    """A stratum's total in every replicate.
+def _resampled_totals(revenues: np.ndarray, start: int, conversions: int, cohort: int) -> np.ndarray:
+    """In every replicate, the total of the draws that hit this stratum, whose rows are numbered from `start`.
 
     A stratum that is its whole cohort has nothing to be added to. It returns only its two percentiles,
     which are also the two percentiles of that pair, and spares the shuffle the other replicates.
     """
-    picks = np.random.default_rng(seed % 2**64).integers(len(revenues), size=(REPLICATES, len(revenues)))
-    drawn = revenues[picks].sum(axis=1)
+    seed = cohort % 2**64
+    hits = draws_before(start + len(revenues), conversions, seed) - draws_before(start, conversions, seed)
+    picks = np.random.default_rng([seed, start]).integers(len(revenues), size=hits.sum())
+    drawn = np.bincount(np.repeat(np.arange(REPLICATES), hits), revenues[picks], REPLICATES)
     skipped = int(REPLICATES * TAIL)
-    return np.sort(drawn)[[skipped, -1 - skipped]] if is_whole else drawn
+    return np.sort(drawn)[[skipped, -1 - skipped]] if len(revenues) == conversions else drawn
+
+
+def draws_before(row: int, rows: int, seed: int) -> np.ndarray:
+    """In every replicate, how many of `rows` uniform draws from as many rows hit one before the given row.
+
+    The range is halved again and again, and its draws divided by a binomial that is seeded by that range. So all
+    strata arrive at the same multinomial without hearing from each other.
+    """
+    low, high = 0, rows
+    before, within = np.zeros(REPLICATES, np.int64), np.full(REPLICATES, rows)
+    while low < row < high:
+        middle = (low + high) // 2
+        lower = np.random.default_rng([seed, low, high]).binomial(within, (middle - low) / (high - low))
+        if row < middle:
+            high, within = middle, lower
+        else:
+            low, before, within = middle, before + lower, within - lower
+    return before + within if row == high else before

@@ -6,12 +6,12 @@ import json
 import logging
 from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendtrace.operators.joins import lookup
 from spendtrace.sources.files import SharedPath
+from spendtrace.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,32 +23,33 @@ def publish_findings(spark: SparkSession, path: str, findings: Mapping[str, obje
 
 
 def area_under_roc(scored: DataFrame, outcome: str, probability: str) -> float | None:
-    """The chance that a true row scores above a false one, from a histogram of at most 10,001 scores."""
-    cells = _histogram(scored, F.col(outcome), F.round(probability, 4))
-    true = cells[cells["first"].astype(bool)]
-    positives, negatives = float(true["count"].sum()), float(cells["count"].sum() - true["count"].sum())
-    if not positives or not negatives:
+    """The chance that a true row scores above a false one, a tie counting half. It takes both kinds of row."""
+    ranked = _ranked(scored.select(outcome, probability).dropna(), probability)
+    classes = {row[0]: row[1:] for row in ranked.groupBy(outcome).agg(F.count("*"), F.avg(probability)).collect()}
+    if len(classes) < 2:
         return None
-    mean_rank = np.average(_mid_ranks(cells, "second")[true.index], weights=true["count"])
-    return float((mean_rank - positives / 2) / negatives)
+    (negatives, _), (positives, mean_rank) = classes[False], classes[True]
+    return (mean_rank - positives / 2) / negatives
 
 
 def rank_correlation(scored: DataFrame, actual: str, predicted: str) -> float | None:
-    """Spearman's correlation of two amounts, with values within about a tenth of each other taken as ties.
-
-    Logarithmic bins keep the histogram small at any scale, and no sort meets the huge tie at zero.
-    """
-    cells = _histogram(scored, *(F.round(F.asinh(amount), 1) for amount in (actual, predicted)))
-    if cells["first"].nunique() < 2 or cells["second"].nunique() < 2:
-        return None
-    spread = np.cov(_mid_ranks(cells, "first"), _mid_ranks(cells, "second"), aweights=cells["count"])
-    return float(spread[0, 1] / np.sqrt(spread[0, 0] * spread[1, 1]))
+    """Spearman's correlation of two amounts, with the ranks of ties averaged. Both must vary."""
+    ranked = _ranked(scored.select(actual, predicted).dropna(), actual, predicted)
+    spreads = F.stddev_pop(actual) * F.stddev_pop(predicted)
+    return ranked.agg(F.try_divide(F.covar_pop(actual, predicted), spreads)).first()[0]
 
 
-def _histogram(rows: DataFrame, first: Column, second: Column) -> pd.DataFrame:
-    return pd.DataFrame(rows.groupBy(first, second).count().collect(), columns=["first", "second", "count"])
+def _ranked(rows: DataFrame, *columns: str) -> DataFrame:
+    """Replace each value of the columns by the number of smaller ones plus half the number of equal ones.
 
-
-def _mid_ranks(cells: pd.DataFrame, column: str) -> pd.Series:
-    totals = cells.groupby(column)["count"].sum()
-    return cells[column].map(totals.cumsum() - totals / 2)
+    Distinct values are sorted within narrow logarithmic bins, so only the bins' totals share a task.
+    """
+    ranked = rows = materialize(rows, "scored")
+    for column in columns:
+        values = rows.groupBy(column).count().withColumn("bin", F.floor(1000 * F.asinh(column)))
+        bins = values.groupBy("bin").agg(F.sum("count").alias("size"))
+        starts = bins.selectExpr("bin", "sum(size) OVER (ORDER BY bin) - size AS start")
+        rank = f"start + sum(count) OVER (PARTITION BY bin ORDER BY {column}) - count / 2 AS rank"
+        ranks = values.join(starts, "bin").selectExpr(column, rank)
+        ranked = lookup(ranked, ranks, [column], "inner").drop(column).withColumnRenamed("rank", column)
+    return ranked

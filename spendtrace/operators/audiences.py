@@ -1,4 +1,4 @@
-"""Distinct and frequent visitors from mergeable sketches, so that visitor ids are never shuffled."""
+"""Distinct and frequent visitors from mergeable summaries, so that few visitor ids are ever shuffled."""
 
 from __future__ import annotations
 
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from spendtrace.functions.channels import ChannelRules, with_origin
 from spendtrace.functions.dates import month_of
 from spendtrace.operators.joins import stack
+from spendtrace.sources.scratch import materialize
 
 # Sketch sizes as powers of two. The standard errors are about 0.6% and 0.4%.
 HLL_PRECISION = 15
 THETA_PRECISION = 16
+# How many tasks share the merging of one channel's sketches.
+MERGERS = 256
 
 
 def daily_summaries(sessions: DataFrame, rules: ChannelRules) -> DataFrame:
@@ -45,8 +48,11 @@ def channel_overlap(sessions: DataFrame, rules: ChannelRules) -> DataFrame:
     """
     audiences = (
         with_origin(sessions.where("client_id IS NOT NULL"))
-        .groupBy(rules.label().alias("channel"))
+        .withColumn("merger", F.spark_partition_id() % MERGERS)
+        .groupBy(rules.label().alias("channel"), "merger")
         .agg(F.theta_sketch_agg(_visitor(), THETA_PRECISION).alias("audience"))
+        .groupBy("channel")
+        .agg(F.theta_union_agg("audience", THETA_PRECISION).alias("audience"))
         .agg(F.map_from_entries(F.collect_list(F.struct("channel", "audience"))).alias("audiences"))
     )
     pairs = [
@@ -69,19 +75,17 @@ def channel_overlap(sessions: DataFrame, rules: ChannelRules) -> DataFrame:
 def heavy_visitors(sessions: DataFrame, one_in: int) -> DataFrame:
     """The visitor ids that hold at least one in `one_in` sessions, with exact counts.
 
-    A frequent-items sketch names at most `2 * one_in` candidates, few enough to broadcast, and misses no
-    id above its threshold. A second scan counts only those, with all other ids folded into one row.
+    A first scan counts sessions in hash buckets. Only `one_in` buckets can be full enough to hold such an id,
+    which is few enough to broadcast, and a second scan counts just the ids in those.
     """
-    visits = sessions.select("client_id").where("client_id IS NOT NULL")
-    sketch = visits.freqItems(["client_id"], support=0.5 / one_in).toDF("candidates")
-    candidates = F.broadcast(sketch.select(F.explode("candidates").alias("candidate")))
-    counts = visits.join(candidates, F.expr("client_id = candidate"), "left").groupBy("candidate").count()
-    summary = counts.agg(
-        F.expr("collect_list(struct(candidate AS client_id, count AS sessions)) AS counted"),
-        F.sum("count").alias("total_sessions"),
-    )
-    listed = summary.select(F.inline("counted"), "total_sessions")
-    return listed.where(f"client_id IS NOT NULL AND sessions * {one_in:d} >= total_sessions")
+    bucket = F.pmod(_visitor(), F.lit(64 * one_in)).alias("bucket")
+    visits = sessions.where("client_id IS NOT NULL").select("client_id", bucket)
+    buckets = materialize(visits.groupBy("bucket").agg(F.count("*").alias("sessions")), "visitor-buckets")
+    total = F.lit(buckets.agg(F.sum("sessions")).first()[0]).cast("bigint")
+    is_heavy = F.col("sessions") * one_in >= total
+    suspects = visits.join(F.broadcast(buckets.where(is_heavy)), "bucket", "left_semi")
+    counted = suspects.groupBy("client_id").agg(F.count("*").alias("sessions"))
+    return counted.where(is_heavy).withColumn("total_sessions", total)
 
 
 def _visitor() -> Column:

@@ -11,7 +11,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from spendtrace.models.bootstrap import roi_intervals
+from spendtrace.models.bootstrap import STRATUM_ROWS, draws_before, roi_intervals
+from spendtrace.models.quality import area_under_roc, rank_correlation
 from spendtrace.operators.audiences import channel_reach, heavy_visitors
 from spendtrace.plans.audiences import approx_channel_overlap, approx_channel_reach, visitor_summary_table
 from spendtrace.plans.returns import approx_revenue_quantiles, roi_bootstrap_interval
@@ -105,16 +106,33 @@ def test_bootstrap_ranges(spark, sample_dir):
     assert np.mean(near) >= 0.98
 
 
-def test_bootstrap_of_a_large_cohort_is_split_and_repeatable(spark):
+@pytest.mark.parametrize("rows, stratum_rows", [(900, 200), (4500, STRATUM_ROWS), (60, 1)])
+def test_bootstrap_of_a_large_cohort_is_split_and_repeatable(spark, rows, stratum_rows):
     month = date(2022, 6, 1)
-    revenues = [Decimal(int(value)) for value in np.random.default_rng(1).lognormal(6, 1.5, 900)]
+    revenues = [Decimal(int(value)) for value in np.random.default_rng(1).lognormal(6, 1.5, rows)]
     conversions = spark.createDataFrame(
         [("upload", str(sale), "T", month, "SEO", revenue) for sale, revenue in enumerate(revenues)],
         "path string, entity_id string, tenant_id string, month date, last_touch string, revenue decimal(38,2)",
     )
     costs = spark.createDataFrame([("T", "SEO", month, 1000)], ["tenant_id", "channel", "month", "cost"])
 
-    [first] = tuples(roi_intervals(conversions, costs, stratum_rows=200))
+    [first] = tuples(roi_intervals(conversions, costs, stratum_rows))
 
     assert is_near_true_range(revenues, 1000, *first[-2:])
-    assert tuples(roi_intervals(conversions.repartition(3), costs, stratum_rows=200)) == [first]
+    assert tuples(roi_intervals(conversions.repartition(3), costs, stratum_rows)) == [first]
+
+
+def test_strata_agree_on_one_multinomial():
+    hits = np.diff([draws_before(row, 1000, seed=1) for row in (0, 137, 700, 1000)], axis=0)
+    shares = np.array([0.137, 0.563, 0.3])
+    assert (hits.sum(axis=0) == 1000).all()
+    assert hits.mean(axis=1) == pytest.approx(1000 * shares, rel=0.01)
+    assert hits.var(axis=1) == pytest.approx(1000 * shares * (1 - shares), rel=0.15)
+
+
+def test_model_quality_tells_close_values_apart_and_averages_ties(spark):
+    rows = [(0.0, 100.01, False), (0.0, 100.03, True), (5.0, 100.02, False), (5.01, 100.03, False), (-2.0, 7.0, False)]
+    scored = spark.createDataFrame(rows, "actual double, predicted double, won boolean")
+    spearman = np.corrcoef([2.5, 2.5, 4, 5, 1], [2, 4.5, 3, 4.5, 1])[0, 1]
+    assert rank_correlation(scored, "actual", "predicted") == pytest.approx(spearman)
+    assert area_under_roc(scored, "won", "predicted") == 3.5 / 4
