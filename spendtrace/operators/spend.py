@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import month_of
-from spendtrace.functions.kernels import run_kernel
 from spendtrace.functions.money import COST, ratio
 from spendtrace.sources.scratch import materialize
 
@@ -28,10 +26,6 @@ def carried_series(ad_costs: DataFrame, retention: float) -> DataFrame:
     `costs` has zero on idle days. `carried` is each day's cost plus `retention` times the day before's
     `carried`, a recurrence that window functions cannot express.
     """
-
-    def carry(costs: np.ndarray) -> np.ndarray:
-        return np.fromiter(accumulate(costs.tolist(), lambda before, cost: cost + retention * before), float)
-
     series = channel_days(ad_costs).groupBy(*SERIES).agg(
         F.expr("sort_array(collect_list(struct(cost_date AS day, coalesce(cost, 0) AS cost))) AS spent"),
         F.min("cost_date").alias("first_day"),
@@ -50,10 +44,24 @@ def carried_series(ad_costs: DataFrame, retention: float) -> DataFrame:
             "datediff(closes, opens) + 1 AS days",
             f"concat({filled}, array_repeat({zero}, datediff(closes, last_day))) AS costs",
         )
-        .withColumn("carried", run_kernel(carry, F.col("costs").cast("array<double>")))
+        .withColumn("carried", _carried(F.col("costs"), retention))
     )
 
 
+def _carried(costs: Column, retention: float) -> Column:
+    """The recurrence for a whole batch of series at once. Each pass doubles how many earlier days are counted."""
+
+    def carry(series: pa.Array) -> pa.Array:
+        carried, lengths = series.flatten().to_numpy().copy(), series.value_lengths().to_numpy()
+        offsets = np.concatenate([[0], lengths.cumsum()])
+        days_before = np.arange(len(carried)) - np.repeat(offsets[:-1], lengths)
+        for reach in 2 ** np.arange(int(days_before.max(initial=0)).bit_length()):
+            carried[reach:] += np.where(days_before[reach:] >= reach, retention**reach * carried[:-reach], 0)
+        return pa.ListArray.from_arrays(offsets, carried)
+
+    return F.arrow_udf(carry, "array<double>")(costs.cast("array<double>"))
+
+
 def spend_carryover(series: DataFrame) -> DataFrame:
     """`carried_series` as one row per day."""
     days = series.select(*SERIES, "opens", F.posexplode(F.arrays_zip("costs", "carried")).alias("day", "spend"))
