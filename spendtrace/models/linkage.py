@@ -1,12 +1,12 @@
 """Linking buyers to leads by partial agreement, after Fellegi and Sunter.
 
-A *clue* is a loose form of a key: a phone's last eight digits, an email in lower case or with one typing
-error, or its part before the `@`. As in the report, only the earliest lead with a clue can take the credit,
-so each clue of a buyer brings one candidate, however many leads share it.
+A *clue* is a loose form of a key: a phone's last eight digits, an email in lower case or with one typing error, or
+its part before the `@`. A buyer is compared with the *senders*, the distinct pairs of a phone and an email among
+the leads, that share a clue with it. How often a sender enquired makes no difference.
 
-How much each level of agreement is worth is learned without labels, by expectation-maximisation over the
-counts of the few dozen possible patterns. A pair that rests on a common clue, such as a placeholder, is then
-marked down by how common it is.
+How much each level of agreement is worth is learned without labels, by expectation-maximisation over all pairs of a
+tenant's buyers and senders. Those that share no clue are counted, not formed. A clue that several people gave
+points to each of them equally, which takes away from the weight of a pair that rests on it alone.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import local_date
@@ -25,19 +25,19 @@ from spendtrace.operators import keys
 from spendtrace.operators.identity import CONTACT, FORM, SALE
 from spendtrace.operators.joins import lookup, stack
 from spendtrace.operators.keys import MATCH_KEY
-from spendtrace.operators.ledger import tenant_contacts
-from spendtrace.operators.ranking import ascending, first_per_group, reduce_groups
+from spendtrace.operators.ledger import converted_contacts
+from spendtrace.operators.ranking import first_per_group
 from spendtrace.operators.similarity import mistyped_keys
 from spendtrace.settings import Settings
 from spendtrace.sources import Sources
-from spendtrace.sources.scratch import materialize
+from spendtrace.sources.scratch import materialize_together
 
 BUYER_RECORD = ("buyer_id", "tenant_id", "buyer_type")
-LEAD = ("lead_utc", "method", "lead_id", "phone", "email")
+LEAD = ("lead_utc", "method", "lead_id")
+SENDER = ("sender", "tenant_id")
+CLUE = ("clue", "tenant_id", "clue_type")
 LOCAL_DIGITS = 8
 SOON_DAYS = 45
-# Up to this many leads with one clue may well be one person's.
-LEADS_PER_PERSON = 4
 
 # The levels at which a pair can agree on each field, best first. A field that either side lacks is null.
 LEVELS = {
@@ -54,8 +54,21 @@ class MatchWeights(NamedTuple):
     levels: Mapping[str, Mapping[str, float]]
 
 
+class PairCounts(NamedTuple):
+    """All pairs; those with a phone or an email on both sides; those with a sale after a lead, and soon after."""
+
+    pairs: float
+    with_phones: float
+    with_emails: float
+    after: float
+    soon_after: float
+
+
 def buyer_values(sources: Sources, ledger_owners: DataFrame, settings: Settings) -> DataFrame:
-    """`BUYER_RECORD` with `sale_date` and each phone or email, as the report's `match_key` and as a clean `value`."""
+    """`BUYER_RECORD` with `sale_date` and each phone or email, as the report's `match_key` and as a clean `value`.
+
+    A ledger contact buys on its first invoice. One without an invoice, like a sale without a date, is no buyer.
+    """
     plan, sales = settings.phone_plan, sources["uploaded_sales"]
 
     def typed(fields: DataFrame, key_type: str, match_key: Column) -> DataFrame:
@@ -72,85 +85,122 @@ def buyer_values(sources: Sources, ledger_owners: DataFrame, settings: Settings)
         typed(keys.unpivot_sale_phones(sales), "phone", sale_key),
         typed(keys.filled_fields(sales, keys.SALE, keys.SALE_EMAILS), "email", as_typed),
     )
-    owned = tenant_contacts(contacts, ledger_owners)
+    customers = converted_contacts(sources["contacts"], sources["invoices"], ledger_owners).drop("email").distinct()
+    owned = lookup(contacts, customers.withColumnRenamed("first_invoice_date", "sale_date"), keys.CONTACT, "inner")
     both = stack(
         owned.selectExpr("*", "contact_id AS buyer_id", f"'{CONTACT}' AS buyer_type"),
         uploads.selectExpr("*", "sale_id AS buyer_id", f"'{SALE}' AS buyer_type"),
     )
-    usable = both.where("tenant_id IS NOT NULL AND buyer_id IS NOT NULL AND match_key <> ''")
-    return usable.groupBy(*BUYER_RECORD, "key_type", "match_key", "value").agg(F.min("sale_date").alias("sale_date"))
+    usable = both.where("tenant_id IS NOT NULL AND buyer_id IS NOT NULL AND sale_date IS NOT NULL AND match_key <> ''")
+    return usable.groupBy(*BUYER_RECORD, "key_type", "match_key", "value").agg(F.max("sale_date").alias("sale_date"))
 
 
-def compare(values: DataFrame, records: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs of a buyer and a lead with their `LEVELS`, and whether the buyer has an `exact` match with any lead.
+def enquiry_days(records: DataFrame, settings: Settings) -> DataFrame:
+    """The first `LEAD` of each `SENDER` and local `day`, with the `previous_day` on which the sender enquired."""
+    sender = F.struct(form_phone("phone", settings.phone_plan).alias("phone"), identity_email("email").alias("email"))
+    dated = records.dropna(subset=["tenant_id", "lead_utc"]).withColumns(
+        {"sender": sender, "day": local_date("lead_utc", settings.time_zone)}
+    )
+    days = first_per_group(dated, [*SENDER, "day"], LEAD)
+    return days.withColumn("previous_day", F.lag("day").over(Window.partitionBy(*SENDER).orderBy("day")))
 
-    Besides its candidates, a buyer is paired with one arbitrary lead of its tenant, which `stands_for` all
-    the leads that it has nothing in common with. Those rows show what pairs look like by chance.
 
-    Args:
-        values: Materialised `buyer_values`.
-        records: Materialised lead records.
-        settings: The agency's constants.
-    """
-    leads = records.dropna(subset=["tenant_id", "lead_utc"]).withColumns(
-        {"phone": form_phone("phone", settings.phone_plan), "email": identity_email("email")}
-    )
-    lead_keys = keys.lead_match_keys(records).select(*MATCH_KEY, F.lit(True).alias("exact")).distinct()
-    buyers = (
-        lookup(values, lead_keys, MATCH_KEY)
+def describe_buyers(values: DataFrame, records: DataFrame, settings: Settings) -> DataFrame:
+    """One row per buyer of the `buyer_values`. It is `exact` if a lead had one of its very keys before the sale."""
+    first_day = local_date(F.min("lead_utc"), settings.time_zone).alias("first_day")
+    openings = keys.lead_match_keys(records).groupBy(*MATCH_KEY).agg(first_day)
+    return (
+        lookup(values, openings, MATCH_KEY)
         .groupBy(*BUYER_RECORD)
         .agg(
-            F.min("sale_date").alias("sale_date"),
-            F.expr("count(exact) > 0 AS exact"),
-            F.expr(f"bool_or(key_type = 'phone' AND length(value) >= {LOCAL_DIGITS}) AS has_phone"),
+            F.expr("count_if(first_day <= sale_date) > 0 AS exact"),
+            F.max("sale_date").alias("sale_date"),
+            F.expr(f"bool_or(key_type = 'phone' AND {_is_number('value')}) AS has_phone"),
             F.expr("bool_or(key_type = 'email' AND value IS NOT NULL) AS has_email"),
         )
     )
-    pairs = stack(_candidates(values, leads), _strangers(values.select(*BUYER_RECORD).distinct(), leads))
-    delay = F.datediff("sale_date", local_date("lead_utc", settings.time_zone))
-    both_phones = F.col("has_phone") & (F.length("phone") >= LOCAL_DIGITS)
-    both_emails = F.col("has_email") & F.isnotnull("email")
+
+
+def compare(values: DataFrame, buyers: DataFrame, enquiries: DataFrame, min_probability: float) -> DataFrame:
+    """Pairs of a buyer and a sender with their `LEVELS`, and the number of `people` that they could as well mean.
+
+    A pair's `LEAD` is the sender's first in the `SOON_DAYS` up to the sale, or else their first of all.
+    The three tables should be materialised.
+    """
+    pairs = lookup(_candidates(values, enquiries, min_probability), buyers, BUYER_RECORD, "inner")
+    delay, opens_window = F.datediff("sale_date", "day"), f"date_sub(sale_date, {SOON_DAYS})"
+    is_first = f"previous_day IS NULL OR previous_day < {opens_window} AND day BETWEEN {opens_window} AND sale_date"
+    dated = lookup(pairs, enquiries, SENDER, "inner", is_first).groupBy(pairs.columns)
+    chosen = dated.agg(F.max(F.struct("day", *LEAD)).alias("lead")).select(*pairs.columns, "lead.*")
+    both_phones = F.expr(f"has_phone AND {_is_number('sender.phone')}")
+    both_emails = F.expr("has_email AND sender.email IS NOT NULL")
     levels = (
         _first_level("phone_agreement", F.col("same_phone"), F.col("by_number"), both_phones),
         _first_level("email_agreement", F.col("same_email"), F.col("by_email"), F.col("by_name"), both_emails),
         _first_level("date_agreement", delay.between(0, SOON_DAYS), delay > SOON_DAYS, delay < 0),
     )
-    described = lookup(pairs, buyers, BUYER_RECORD, "inner")
-    return described.select(*BUYER_RECORD, *LEAD, "exact", "sharers", "stands_for", *levels)
+    return chosen.select(*BUYER_RECORD, *LEAD, "exact", "people", *levels)
+
+
+def pair_counts(buyers: DataFrame, enquiries: DataFrame) -> PairCounts:
+    """Count all pairs of a buyer and a sender of one tenant, from running totals over each tenant's calendar."""
+    # A sender is recent for a sale from a lead's day until `SOON_DAYS` later, unless an earlier lead saw to that.
+    lapse = SOON_DAYS + 1
+    spans = f"stack(2, greatest(day, date_add(previous_day, {lapse})), 1, date_add(day, {lapse}), -1) AS (day, recent)"
+    has_phone = _is_number("sender.phone")
+    senders = (f"int({has_phone}) AS phones", "int(sender.email IS NOT NULL) AS emails", "1 AS senders")
+    sales = ("sale_date AS day", "int(has_phone) AS phone_buyers", "int(has_email) AS email_buyers", "1 AS buyers")
+    events = stack(
+        enquiries.selectExpr("tenant_id", spans),
+        enquiries.where("previous_day IS NULL").selectExpr("tenant_id", "day", *senders),
+        buyers.selectExpr("tenant_id", *sales),
+    )
+    days = events.groupBy("tenant_id", "day").agg(*(F.sum(name).alias(name) for name in events.columns[2:]))
+    ever, so_far = "OVER (PARTITION BY tenant_id)", "OVER (PARTITION BY tenant_id ORDER BY day)"
+    products = days.selectExpr(
+        f"double(buyers) * sum(senders) {ever} AS pairs",
+        f"double(phone_buyers) * sum(phones) {ever} AS with_phones",
+        f"double(email_buyers) * sum(emails) {ever} AS with_emails",
+        f"double(buyers) * sum(senders) {so_far} AS after",
+        f"double(buyers) * sum(recent) {so_far} AS soon_after",
+    )
+    return PairCounts(*(total or 0.0 for total in products.groupBy().sum(*PairCounts._fields).first()))
 
 
-def learn_weights(compared: DataFrame, iterations: int = 200) -> MatchWeights:
+def learn_weights(compared: DataFrame, counts: PairCounts, iterations: int = 200) -> MatchWeights:
     """Fit the shares of each level among matches and among other pairs, taking the fields as independent."""
-    patterns = compared.groupBy(*LEVELS).agg(F.sum(F.coalesce("stands_for", F.lit(1))).alias("pairs")).collect()
-    patterns.sort(key=str)
-    pairs = np.array([pattern.pairs for pattern in patterns], float)
+    patterns = sorted(compared.groupBy(*LEVELS).count().collect(), key=str)
+    pairs = np.array([pattern["count"] for pattern in patterns], float)
     shown = {field: _one_hot([pattern[field] for pattern in patterns], levels) for field, levels in LEVELS.items()}
+    totals = {"date_agreement": np.diff([0, counts.soon_after, counts.after, counts.pairs])}
+    for field, comparable in (("phone_agreement", counts.with_phones), ("email_agreement", counts.with_emails)):
+        agreeing = pairs @ shown[field][:, :-1]
+        totals[field] = np.append(agreeing, comparable - agreeing.sum())
 
     # Start from the guess that a pair at one of the two best levels of phone or email is probably a match.
     chance = 0.9 * np.hstack([shown["phone_agreement"][:, :2], shown["email_agreement"][:, :2]]).any(axis=1)
     for _ in range(iterations):
-        matches, others = pairs * chance, pairs * (1 - chance)
-        prior = np.log2((matches.sum() + 0.5) / (others.sum() + 0.5))
-        gains = {field: np.log2(_shares(matches @ seen) / _shares(others @ seen)) for field, seen in shown.items()}
+        matches = pairs * chance
+        prior = np.log2((matches.sum() + 0.5) / (counts.pairs - matches.sum() + 0.5))
+        matched = {field: matches @ seen for field, seen in shown.items()}
+        gains = {field: np.log2(_shares(matched[field]) / _shares(totals[field] - matched[field])) for field in LEVELS}
         chance = 1 / (1 + np.exp2(-prior - sum(shown[field] @ gains[field] for field in LEVELS)))
     return MatchWeights(float(prior), {field: dict(zip(LEVELS[field], gains[field].tolist())) for field in LEVELS})
 
 
 def recovered_links(compared: DataFrame, weights: MatchWeights, min_probability: float) -> DataFrame:
-    """The most probable lead, and the earliest on ties, of each buyer that exact keys leave unmatched.
-
-    When several people gave even the rarest clue of a pair, the buyer is as likely to be any of the others.
-    """
+    """The most probable lead up to the sale, and the earliest on ties, of each buyer that exact keys miss."""
     gains = (
         F.try_element_at(F.map_from_arrays(F.lit(list(worth)), F.lit(list(worth.values()))), F.col(field))
         for field, worth in weights.levels.items()
     )
-    weight = sum(F.coalesce(gain, F.lit(0.0)) for gain in gains)
-    people = F.greatest(F.col("sharers") / LEADS_PER_PERSON, F.lit(1.0))
-    probability = 1 / (1 + F.pow(0.5, weights.prior + weight)) / people
+    agreement = sum(F.coalesce(gain, F.lit(0.0)) for gain in gains)
+    # The buyer is this person, or nobody, or with the same odds any of the others who gave the clue.
+    weight = agreement - F.log2(1 + (F.col("people") - 1) * F.pow(2.0, weights.prior + agreement))
+    probability = 1 / (1 + F.pow(0.5, weights.prior + weight))
     links = (
-        compared.where("NOT exact AND stands_for IS NULL")
-        .withColumns({"match_weight": weight, "probability": probability, "doubt": -probability})
+        compared.where("NOT exact AND date_agreement <> 'before'")
+        .withColumns({"match_weight": weight, "probability": probability, "doubt": -weight})
         .where(F.col("probability") >= min_probability)
     )
     evidence = (*LEVELS, "match_weight", "probability")
@@ -158,6 +208,11 @@ def recovered_links(compared: DataFrame, weights: MatchWeights, min_probability:
     return best.select("tenant_id", "buyer_type", "buyer_id", "lead_id", "method", "lead_utc", *evidence)
 
 
+def _is_number(phone: str) -> str:
+    """SQL for whether a clean phone can be somebody's: it is long enough, and does not end in one repeated digit."""
+    return f"length({phone}) >= {LOCAL_DIGITS} AND NOT endswith({phone}, repeat(right({phone}, 1), {LOCAL_DIGITS}))"
+
+
 def _first_level(field: str, *tests: Column) -> Column:
     """The first of the field's levels whose test holds, or null."""
     return F.coalesce(*(F.when(test, level) for test, level in zip(tests, LEVELS[field], strict=True))).alias(field)
@@ -166,48 +221,49 @@ def _first_level(field: str, *tests: Column) -> Column:
 def _with_clues(rows: DataFrame, phone: str, email: str) -> DataFrame:
     """Each row once per `(clue_type, clue)` of the clean phone and email that the SQL expressions give."""
     clues = (
-        f"stack(3, 'number', IF(length({phone}) >= {LOCAL_DIGITS}, right({phone}, {LOCAL_DIGITS}), NULL), "
+        f"stack(3, 'number', IF({_is_number(phone)}, right({phone}, {LOCAL_DIGITS}), NULL), "
         f"'email', {email}, 'name', substring_index({email}, '@', 1)) AS (clue_type, clue)"
     )
     return rows.selectExpr("*", clues).where("clue <> ''")
 
 
-def _candidates(values: DataFrame, leads: DataFrame) -> DataFrame:
-    """`BUYER_RECORD` and `LEAD` with what they share, and the number of `sharers` of the rarest such clue."""
-    clue = ("clue", "tenant_id", "clue_type")
+def _candidates(values: DataFrame, enquiries: DataFrame, min_probability: float) -> DataFrame:
+    """`BUYER_RECORD` and `sender` with what they share, for every pair that could reach `min_probability`.
+
+    A pair that rests on one clue of n people has a probability below 1 / n, so the buyers and senders of a crowded
+    clue need not meet. Those that agree on both the phone and the email meet on whichever is the sender's rarer.
+    """
+    senders = enquiries.where("previous_day IS NULL").select(*SENDER)
+    given = _with_clues(senders, "sender.phone", "sender.email")
+    people = F.expr("greatest(count(DISTINCT sender.phone), count(DISTINCT sender.email)) AS people")
+    most_crowded = "first(clue_type) OVER (PARTITION BY sender, tenant_id ORDER BY people DESC, clue_type)"
+    counted = lookup(given, given.groupBy(*CLUE).agg(people), CLUE, "inner").withColumn("common", F.expr(most_crowded))
+    offered, wanted = materialize_together(sender_clues=counted, buyer_clues=_buyer_clues(values, senders))
+
+    telling = offered.where(f"people * {min_probability} <= 1 OR (clue_type = 'number') <> (common = 'number')")
+    pairs = lookup(wanted, telling, CLUE, "inner").select(*BUYER_RECORD, "sender").distinct()
+    shared = lookup(lookup(pairs, offered, SENDER, "inner"), wanted, [*BUYER_RECORD, "clue_type", "clue"], "inner")
+    agreed = shared.groupBy(*BUYER_RECORD, "sender").agg(
+        *(F.expr(f"bool_or(value = sender.{field}) AS same_{field}") for field in ("phone", "email")),
+        *(F.expr(f"bool_or(clue_type = '{kind}') AS by_{kind}") for kind in ("number", "email", "name")),
+        F.min("people").alias("people"),
+    )
+    return agreed.withColumn("people", F.expr("IF(by_number AND by_email, 1, people)"))
+
+
+def _buyer_clues(values: DataFrame, senders: DataFrame) -> DataFrame:
+    """The clues of each buyer's values, and the senders' emails that are one typing error away from one."""
     emails = values.where("key_type = 'email'")
     spellings = stack(
         emails.selectExpr("tenant_id", "key_type", "value AS match_key", "buyer_type AS record_type"),
-        leads.selectExpr("tenant_id", "'email' AS key_type", "email AS match_key", f"'{FORM}' AS record_type"),
+        senders.selectExpr("tenant_id", "'email' AS key_type", "sender.email AS match_key", f"'{FORM}' AS record_type"),
     )
     typos = mistyped_keys(spellings.dropna()).selectExpr(
         "tenant_id", "buyer_key AS value", "'email' AS clue_type", "lead_key AS clue"
     )
     own = _with_clues(values, "IF(key_type = 'phone', value, NULL)", "IF(key_type = 'email', value, NULL)")
     misspelled = lookup(emails, typos, ["value", "tenant_id"], "inner")
-    clues = stack(own, misspelled).select(*BUYER_RECORD, "clue_type", "clue", "value")
-
-    summary = F.min(ascending(*LEAD)).alias("lead"), F.count("*").alias("sharers")
-    openers = reduce_groups(_with_clues(leads, "phone", "email"), clue, *summary)
-    found = materialize(lookup(clues, openers, clue, "inner"), "found-clues")
-    pairs = found.select(*BUYER_RECORD, *(f"lead.{name}" for name in LEAD)).distinct()
-    # A pair was found by one clue but may share more, for which the lead is not the earliest.
-    shared = lookup(_with_clues(pairs, "phone", "email"), found, [*BUYER_RECORD, "clue_type", "clue"], "inner")
-    return shared.groupBy(*BUYER_RECORD, *LEAD).agg(
-        *(F.expr(f"bool_or(value = {field}) AS same_{field}") for field in ("phone", "email")),
-        *(F.expr(f"bool_or(clue_type = '{kind}') AS by_{kind}") for kind in ("number", "email", "name")),
-        F.min("sharers").alias("sharers"),
-    )
-
-
-def _strangers(buyers: DataFrame, leads: DataFrame, lots: int = 64) -> DataFrame:
-    """Each buyer with one lead from a hashed lot of its tenant's leads, weighted up to all of them."""
-    dealt = leads.withColumn("ticket", F.xxhash64(*LEAD))
-    drawn = dealt.groupBy("tenant_id", F.pmod("ticket", F.lit(lots)).alias("lot")).agg(
-        F.min_by(F.struct(*LEAD), "ticket").alias("lead"), (F.count("*") * lots).alias("stands_for")
-    )
-    drawing = buyers.withColumn("lot", F.pmod(F.xxhash64(*BUYER_RECORD), F.lit(lots)))
-    return lookup(drawing, drawn, ["tenant_id", "lot"], "inner").select(*BUYER_RECORD, "lead.*", "stands_for")
+    return stack(own, misspelled).select(*BUYER_RECORD, "clue_type", "clue", "value")
 
 
 def _one_hot(seen: Sequence[str | None], levels: Sequence[str]) -> np.ndarray:

@@ -13,22 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions.money import REVENUE
+from spendtrace.operators.ledger import earner
 
 MEASURES = ("recency_days", "purchase_days", "value")
 
 
 def customer_measures(customers: DataFrame, revenue_lines: DataFrame, observed_on: date) -> DataFrame:
-    """Add the `MEASURES` to each `contact_id` that has a dated revenue line, and drop the others."""
+    """Add the `MEASURES` to each customer who earns a dated one of the `ledger.scoped_lines`, and drop the others."""
     habits = (
         revenue_lines.where("invoice_date IS NOT NULL")
-        .groupBy("contact_id")
+        .groupBy(earner(revenue_lines))
         .agg(
             F.greatest(F.datediff(F.lit(observed_on), F.max("invoice_date")), F.lit(0)).alias("recency_days"),
             F.count_distinct("invoice_date").alias("purchase_days"),
             F.coalesce(F.sum("amount"), F.lit(0)).cast(REVENUE).alias("value"),
         )
     )
-    return customers.join(habits, "contact_id").select(*customers.columns, *MEASURES)
+    return customers.join(habits, earner(revenue_lines)).select(*customers.columns, *MEASURES)
 
 
 def assign_segments(customers: DataFrame, segments: int, seed: int = 1) -> DataFrame:
@@ -36,9 +37,9 @@ def assign_segments(customers: DataFrame, segments: int, seed: int = 1) -> DataF
 
     Segments are numbered by rising value, so that a number means much the same from one run to the next.
     """
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     logs = F.array(*(F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES))
+    if len(customers.select(logs).distinct().take(2)) < 2:
+        return customers.withColumn("segment", F.lit(0))
     described = customers.withColumn("logs", array_to_vector(logs))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     model = Pipeline(stages=[scaler, KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)]).fit(described)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendtrace.models import budget, customer_value, forecast, lead_scoring, linkage, missing_touch, segments
 from spendtrace.models.media_mix import media_mix
 from spendtrace.models.quality import area_under_roc, publish_findings, rank_correlation
-from spendtrace.operators import ledger, spend, touches
+from spendtrace.operators import spend, touches
 from spendtrace.operators.joins import stack
 from spendtrace.operators.leads import IDENTITY
 from spendtrace.plans.costs import RETENTION
@@ -134,8 +134,7 @@ def customer_segments(
     flow = Flow.open(spark, data_dir, settings)
     converted = flow.with_last_touch(flow.credit(flow.ledger_buyers))
     customers = converted.selectExpr("tenant_id", "entity_id AS contact_id", "last_touch")
-    lines = ledger.revenue_invoices(flow.sources["invoices"], settings.corrections.count_null_status)
-    measured = materialize(segments.customer_measures(customers, lines, observed_on), "customers")
+    measured = materialize(segments.customer_measures(customers, flow.revenue_lines, observed_on), "customers")
     return segments.assign_segments(measured, count)
 
 
@@ -149,11 +148,13 @@ def probabilistic_lead_linkage(
 ) -> DataFrame:
     """Learn what partial agreement of phones, emails and dates is worth, and link the buyers that exact keys miss."""
     flow, folder = Flow.open(spark, data_dir, settings), folder or new_folder(spark, "linkage-model")
-    values, records = materialize_together(
-        buyer_values=linkage.buyer_values(flow.sources, flow.ledger_owners, settings), leads=flow.leads
+    values, enquiries = materialize_together(
+        buyer_values=linkage.buyer_values(flow.sources, flow.ledger_owners, settings),
+        enquiries=linkage.enquiry_days(flow.lead_records, settings),
     )
-    compared = materialize(linkage.compare(values, records, settings), "compared-pairs")
-    weights = linkage.learn_weights(compared)
+    buyers = materialize(linkage.describe_buyers(values, flow.lead_records, settings), "buyers")
+    compared = materialize(linkage.compare(values, buyers, enquiries, min_probability), "compared-pairs")
+    weights = linkage.learn_weights(compared, linkage.pair_counts(buyers, enquiries))
     publish_findings(spark, f"{folder}/weights.json", weights._asdict())
     return linkage.recovered_links(compared, weights, min_probability)
 
