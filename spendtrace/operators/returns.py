@@ -9,6 +9,7 @@ from spendtrace.functions.channels import or_unknown
 from spendtrace.functions.dates import month_number, month_of
 from spendtrace.functions.money import COST, REVENUE, ratio
 from spendtrace.operators.joins import stack
+from spendtrace.operators.ledger import earner
 from spendtrace.operators.matching import LEDGER, UPLOAD
 from spendtrace.operators.report import COHORT, attach_monthly_cost
 
@@ -90,19 +91,20 @@ def cohort_payback(conversions: DataFrame, revenue_lines: DataFrame, monthly_cos
 
     Args:
         conversions: Credited buyers with `last_touch`. An uploaded sale earns on its sale date.
-        revenue_lines: The invoice lines that ledger conversions earn, each on its own date.
+        revenue_lines: The `ledger.scoped_lines` that ledger conversions earn, each on its own date.
         monthly_costs: Cost per tenant, channel and month.
     """
     # A contact id has at most one row per month here, and one per tenant among the conversions.
     invoiced = (
         revenue_lines.dropna(subset=["amount", "invoice_date"])
-        .groupBy(F.col("contact_id").alias("entity_id"), month_of("invoice_date").alias("invoice_month"))
+        .groupBy(*earner(revenue_lines), month_of("invoice_date").alias("invoice_month"))
         .agg(F.sum("amount").alias("amount"))
         .withColumn("path", F.lit(LEDGER))
     )
     earned_on = F.expr(f"IF(path = '{UPLOAD}', sale_date, invoice_month)")
     by_age = (
-        conversions.join(invoiced, ["entity_id", "path"], "left")
+        conversions.withColumnRenamed("entity_id", "contact_id")
+        .join(invoiced, [*earner(revenue_lines), "path"], "left")
         .withColumn("amount", F.expr(f"IF(path = '{UPLOAD}', revenue, amount)"))
         .where("amount IS NOT NULL")
         .groupBy(*COHORT, F.greatest(month_number(earned_on) - month_number("month"), F.lit(0)).alias("earned_at"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.operators import feeds, matching, reconciliation
+from spendtrace.operators import feeds, lost_spend, matching, reconciliation
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import Sources, read_table
@@ -76,3 +76,8 @@ def paid_clicks_vs_sessions(spark: SparkSession, data_dir: str, settings: Settin
     """The clicks that ad platforms bill beside the sessions that the site saw, to expose broken tracking."""
     flow = Flow.open(spark, data_dir, settings)
     return feeds.clicks_against_sessions(flow.ad_costs, flow.daily_traffic)
+
+
+def dropped_ad_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The campaign-days on all three ad platforms whose clicks or spend reach no tenant's dated cost, and why."""
+    return lost_spend.dropped_spend(Sources.from_parquet(spark, data_dir), settings)

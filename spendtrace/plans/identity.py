@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.operators import identity, people, similarity
+from spendtrace.operators import exports, identity, people, similarity
 from spendtrace.operators.matching import BUYER
 from spendtrace.plans.flow import Flow
 from spendtrace.session import run_together
 from spendtrace.settings import DEFAULTS, Settings
-from spendtrace.sources.scratch import materialize
+from spendtrace.sources.scratch import materialize, new_folder
 
 
 def identity_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,3 +53,14 @@ def cross_device_last_touch(spark: SparkSession, data_dir: str, settings: Settin
 
 def _keys(flow: Flow, *key_types: str) -> DataFrame:
     return identity.record_keys(flow.sources, flow.settings.phone_plan, key_types or identity.KEY_TYPES)
+
+
+def offline_conversion_export(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, folder: str | None = None
+) -> DataFrame:
+    """Write files of hashed phones and emails that tell each tenant's ad platforms which buyers they brought."""
+    flow = Flow.open(spark, data_dir, settings)
+    conversions = materialize(exports.paid_conversions(flow.attributed), "paid-conversions")
+    keys = identity.record_keys(flow.sources, settings.phone_plan, ("phone", "email"))
+    keyed = exports.with_hashed_keys(conversions, keys)
+    return exports.write_export(conversions, keyed, folder or new_folder(spark, "conversion-export"))

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.models.bootstrap import roi_intervals
-from spendtrace.operators import durations, ledger, returns
+from spendtrace.operators import durations, launches, returns
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
+from spendtrace.sources.scratch import materialize
 
 OBSERVED_ON = date(2022, 10, 31)
 
@@ -35,8 +36,7 @@ def channel_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def cohort_payback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the revenue from each month's leads builds up, and when it covers the channel's spend."""
     flow = Flow.open(spark, data_dir, settings)
-    lines = ledger.revenue_invoices(flow.sources["invoices"], settings.corrections.count_null_status)
-    return returns.cohort_payback(flow.with_last_touch(flow.credited), lines, flow.monthly_costs)
+    return returns.cohort_payback(flow.with_last_touch(flow.credited), flow.revenue_lines, flow.monthly_costs)
 
 
 def days_to_sale_distribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,3 +61,12 @@ def roi_bootstrap_interval(spark: SparkSession, data_dir: str, settings: Setting
     """A 90% range for each channel's monthly return, since a few large sales can dominate it."""
     flow = Flow.open(spark, data_dir, settings)
     return roi_intervals(flow.attributed, flow.monthly_costs)
+
+
+def campaign_launch_lift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, days: int = 14
+) -> DataFrame:
+    """The extra leads that followed each campaign's launch, against tenants that launched nothing in those weeks."""
+    flow = Flow.open(spark, data_dir, settings)
+    launched = materialize(launches.campaign_launches(flow.ad_costs), "launches")
+    return launches.launch_lift(launched, flow.identities, days, settings)
