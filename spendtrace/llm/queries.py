@@ -116,7 +116,7 @@ def round_trip_digests() -> list[Column]:
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every web page, from its text, markup and address. The documents' `lang` trains the text model."""
+    """The language of every web page, from its text, markup and address. The documents train the text model."""
     profiles = train_profiles(read_table(spark, data_dir, "documents"))
     pages = read_table(spark, data_dir, "pages")
     return identify_languages(

@@ -29,7 +29,9 @@ WITH texts AS MATERIALIZED (
     WHERE doc_id IS NOT NULL
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM passages JOIN windows USING (passage))
+    FROM (
+        SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM passages JOIN windows USING (passage)
+    )
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

@@ -74,7 +74,8 @@ def test_evidence_is_fused(found, page, text_language, language):
 def test_empty_tables(spark, profiles):
     assert identify_languages(spark.createDataFrame([], PAGE), profiles).collect() == []
     untrained = train_profiles(spark.createDataFrame([], "text string, lang string"))
-    assert identify_languages(spark.createDataFrame([("1", "a", "en", None)], PAGE), untrained).first().language == "und"
+    page = spark.createDataFrame([("1", "a", "en", None)], PAGE)
+    assert identify_languages(page, untrained).first().language == "und"
 
 
 def test_text_and_declaration_of_untidy_pages(spark):

@@ -84,12 +84,12 @@ def test_byte_pair_round_trip(spark, sample_dir):
 def test_page_languages_and_accuracy_on_held_out_documents(spark, sample_dir):
     pages = queries.page_languages(spark, sample_dir("sf0.01")).collect()
     assert sorted((page.page_id,) for page in pages) == sorted(read_rows(sample_dir("sf0.01"), "pages", "page_id"))
-    by_text, fused = np.mean([(page.text_language == page.declared, page.language == page.declared) for page in pages], 0)
+    by_text, fused = np.mean([(row.text_language == row.declared, row.language == row.declared) for row in pages], 0)
     assert 0.9 < by_text <= fused
 
     docs, nothing = queries.read_table(spark, sample_dir("sf0.01"), "documents"), F.lit(None).cast("string")
-    profiles = train_profiles(docs.where(~queries.held_out(3)))
-    found = identify_languages(docs.where(queries.held_out(3)), profiles, id_column="lang", declared=nothing, url=nothing)
+    profiles, unseen = train_profiles(docs.where(~queries.held_out(3))), docs.where(queries.held_out(3))
+    found = identify_languages(unseen, profiles, id_column="lang", declared=nothing, url=nothing)
     assert np.mean([row.lang == row.language for row in found.collect()]) > 0.95
 
 
