@@ -44,9 +44,13 @@ class Banding:
     def slots(self) -> int:
         return self.bands * self.rows
 
+    @property
+    def sketch_words(self) -> int:
+        return math.ceil(self.slots / _SLOTS_PER_WORD)
+
     @property
     def recall(self) -> float:
-        """A lower bound on the chance that a pair right at the threshold is found. Closer pairs fare better."""
+        """The chance of finding a pair right at the threshold, given independent slots. Closer pairs fare better."""
         return 1 - (1 - self.threshold**self.rows) ** self.bands - SKETCH_MISS
 
     def summary(self, slots: Sequence[str]) -> list[Column]:
@@ -61,7 +65,7 @@ class Banding:
     def sketches_agree(self, one: str, other: str) -> Column:
         """Whether two sketches differ in so few slots that their texts are worth comparing."""
         differing = []
-        for word in range(math.ceil(self.slots / _SLOTS_PER_WORD)):
+        for word in range(self.sketch_words):
             any_bit = " | ".join(f"shiftright({one}[{word}] ^ {other}[{word}], {shift})" for shift in range(4))
             differing.append(f"bit_count(({any_bit}) & {0x1111111111111111})")
         chances = (
@@ -71,19 +75,29 @@ class Banding:
         return F.expr(" + ".join(differing)) <= sum(total < 1 - SKETCH_MISS for total in accumulate(chances))
 
 
+def find_candidates(nodes: DataFrame) -> DataFrame:
+    """From a stored table of distinct `node`s with their `Banding.summary`, those that share a bucket.
+
+    Each comes with its `sketch`, its shared `buckets` and their sizes, and the sum of these as its `centrality`.
+    """
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
+    sharing = entries.join(broadcast_if_few(shared), "bucket").groupBy("node")
+    listed = sharing.agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"), F.sum("size").alias("centrality"))
+    return store(listed.join(nodes.select("node", "sketch"), "node"), "candidates")
+
+
 def similar_groups(
-    nodes: DataFrame, texts: DataFrame, banding: Banding, similarity: Callable[[Column, Column], Column]
+    candidates: DataFrame, texts: DataFrame, banding: Banding, similarity: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """`(node, root)` for each node that verified links connect to a smaller one; `root` is the smallest of all.
 
     Args:
-        nodes: A stored table of distinct `node`s with their `Banding.summary`.
-        texts: `(node, text)`, in which a node may repeat. It is read once, and only candidates' texts are kept.
+        candidates: From `find_candidates`.
+        texts: `(node, text)` for the candidates, in which a node may repeat.
         similarity: The exact similarity of two texts.
     """
-    candidates = _candidates(nodes)
-    wanted = lookup(texts, broadcast_if_few(candidates.select("node")), ["node"], "left_semi")
-    texts = store(wanted.distinct(), "candidate-texts")
+    texts = store(texts.distinct(), "candidate-texts")
     roots = candidates.selectExpr("node", "node AS root").limit(0)
     settled_size, sample = 1, 1
     while True:
@@ -100,15 +114,6 @@ def similar_groups(
         settled_size, sample = max(sample, 2), sample * SAMPLE_GROWTH
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with those `buckets` and their sizes, whose sum is the node's `centrality`."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
-    sharing = lookup(entries, broadcast_if_few(shared), ["bucket"], "inner").groupBy("node")
-    listed = sharing.agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"), F.sum("size").alias("centrality"))
-    return store(listed.join(nodes.select("node", "sketch"), "node"), "candidates")
-
-
 def _divided_buckets(members: DataFrame) -> DataFrame:
     """The buckets with several groups: the `main` one, largest or else most central, and how many `others` remain."""
     groups = members.groupBy("bucket", "root").agg(F.count("*").alias("nodes"), F.max("centrality").alias("centrality"))

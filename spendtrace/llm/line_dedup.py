@@ -7,17 +7,38 @@ similar, checks their exact Jaccard similarity, and unites them into components,
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.banding import Banding, identity, similar_groups
+from spendtrace.llm.banding import Banding, find_candidates, identity, similar_groups
 from spendtrace.llm.frames import broadcast_if_few, packed, store, whole_text
 from spendtrace.operators.joins import lookup
 
 SHINGLE_CHARACTERS = 8
-# Finds 99.92% of the pairs right at the threshold, and 99.9988% at a similarity of 0.9.
-LINE_BANDING = Banding(bands=10, rows=3, threshold=0.8)
+BITMAP_WORDS = 4
+
+
+class LineBanding(Banding):
+    """Banding whose sketches end in a bitmap of the line's shingles.
+
+    Short lines from one template share buckets by the thousand without being similar enough. A signature is too
+    coarse to tell them apart, but their bitmaps are sparse, and so nearly as good as the shingles themselves.
+    """
+
+    def sketches_agree(self, one: str, other: str) -> Column:
+        words = range(self.sketch_words, self.sketch_words + BITMAP_WORDS)
+        differing, either = (" + ".join(f"bit_count({one}[{w}] {join} {other}[{w}])" for w in words) for join in "^|")
+        # The margin allows for shared shingles that fall on the same bit.
+        bitmaps_agree = F.expr(differing) <= (1 - self.threshold + 0.05) * F.expr(either) + 1
+        return super().sketches_agree(one, other) & bitmaps_agree
+
+
+# Finds over 99.5% of the pairs right at the threshold, and practically all from a similarity of 0.9.
+LINE_BANDING = LineBanding(bands=10, rows=3, threshold=0.8)
 
 
 def dedupe_lines(
@@ -27,7 +48,7 @@ def dedupe_lines(
     text_column: str = "text",
     count_column: str | None = "n_removed",
     shingle: int = SHINGLE_CHARACTERS,
-    banding: Banding = LINE_BANDING,
+    banding: LineBanding = LINE_BANDING,
 ) -> DataFrame:
     """Every row, its text without the lines that are like an earlier one, and their number in `count_column`.
 
@@ -40,13 +61,15 @@ def dedupe_lines(
     document = F.struct(F.isnull(id_column).alias("last"), F.col(id_column), identity(text_column).alias("content"))
     rows = packed(docs, document=document, text=F.col(text_column))
     numbered = rows.select("document", F.posexplode(F.split(whole_text("text"), "\n")).alias("number", "line"))
-    trimmed = numbered.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line <> ''")
-    lines = trimmed.withColumn("node", identity("line"))
+    filled = numbered.withColumn("line", _trimmed(F.col("line"))).where("line <> ''")
+    lines = filled.withColumn("node", identity("line"))
 
     nodes = store(_signatures(lines, shingle, banding), "line-signatures")
-    texts = lines.selectExpr("node", "line AS text")
-    roots = similar_groups(nodes, texts, banding, lambda one, other: jaccard(one, other, shingle))
-    removals = store(_removals(lines, nodes, roots), "removed-lines")
+    candidates = find_candidates(nodes)
+    uses = store(_doubtful_uses(lines, nodes, candidates), "line-uses")
+    texts = uses.select("node", "text").dropna()
+    roots = similar_groups(candidates, texts, banding, lambda one, other: jaccard(one, other, shingle))
+    removals = store(_removals(uses, roots), "removed-lines")
     removed_lines = removals.agg(F.sum(F.size("removed"))).first()[0] or 0
     marked = lookup(rows, broadcast_if_few(removals, removed_lines), ["document"])
     return _rewritten(marked, text_column, count_column)
@@ -54,43 +77,84 @@ def dedupe_lines(
 
 def jaccard(one: Column, other: Column, shingle: int = SHINGLE_CHARACTERS) -> Column:
     """The exact Jaccard similarity of two texts' sets of character shingles."""
-    # The look-ahead matches at every character, so the matches overlap.
-    pattern = F.lit(rf"(?s)(?=(.{{{shingle}}}|\A.+)).")
-    sets = F.array(*(F.array_distinct(F.regexp_extract_all(text, pattern)) for text in (one, other)))
+    sets = F.array(_shingle_set(one, shingle), _shingle_set(other, shingle))
 
     def ratio(both: Column) -> Column:
-        return (F.size(both[0]) + F.size(both[1])) / F.greatest(F.size(F.array_union(both[0], both[1])), F.lit(1)) - 1
+        return (F.size(both[0]) + F.size(both[1])) / F.size(F.array_union(both[0], both[1])) - 1
+
+    return _once(sets, ratio)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. As the argument of a lambda, the value is worked out only once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
 
-    # As the argument of a lambda, the sets are worked out only once.
-    return F.transform(F.array(sets), ratio)[0]
+def _trimmed(line: Column) -> Column:
+    """Trimming a set of characters takes time for the whole line, so it is only done where a plain trim falls short."""
+    plain, controls = F.trim(line), "\t\r"
+    untidy = reduce(or_, (plain.startswith(control) | plain.endswith(control) for control in controls))
+    return F.when(untidy, F.btrim(line, F.lit(f" {controls}"))).otherwise(plain)
 
 
-def _signatures(lines: DataFrame, shingle: int, banding: Banding) -> DataFrame:
+def _shingle_starts(line: Column, shingle: int) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.length(line) - shingle, F.lit(0)))
+
+
+def _shingle_hash(characters: Column, start: Column, shingle: int) -> Column:
+    """The characters are in UTF-32, so that a shingle can be cut out without a search for its start."""
+    return F.xxhash64(F.substring(characters, 4 * start + 1, 4 * shingle))
+
+
+def _shingle_set(line: Column, shingle: int) -> Column:
+    def hashes(characters: Column) -> Column:
+        return F.transform(_shingle_starts(line, shingle), lambda start: _shingle_hash(characters, start, shingle))
+
+    return F.array_distinct(_once(F.encode(line, "UTF-32"), hashes))
+
+
+def _signatures(lines: DataFrame, shingle: int, banding: LineBanding) -> DataFrame:
     """`(node, copies, buckets, sketch)` for each distinct line.
 
+    This is MinHash by one permutation (Li, Owen and Zhang, 2012): a shingle's hash picks the one bin in which it
+    competes. A slot whose bin is empty borrows from the others in an order of its own (Shrivastava, 2017).
+
     Shingles are exploded straight into a partial aggregation, which Spark compiles into one loop over the line;
-    array functions with lambdas would be interpreted. UTF-32 lets a shingle be cut out without a search for its
-    start. Multiplying by an odd number permutes the 32-bit hashes, once for each slot.
+    array functions with lambdas would be interpreted.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.length("line") - shingle, F.lit(0)))
-    wide = lines.select("node.*", F.encode("line", "UTF-32").alias("characters"), starts.alias("starts"))
-    shingles = wide.select("high", "low", "characters", F.explode_outer("starts").alias("start")).withColumn(
-        "shingle", F.expr(f"xxhash64(substring(characters, 4 * start + 1, {4 * shingle})) & {2**32 - 1}")
+    starts = _shingle_starts(F.col("line"), shingle).alias("starts")
+    shingles = (
+        lines.select("node.*", F.encode("line", "UTF-32").alias("characters"), starts)
+        .select("high", "low", "characters", F.explode_outer("starts").alias("start"))
+        .withColumn("hash", _shingle_hash(F.col("characters"), F.col("start"), shingle))
+        .withColumn("bin", F.expr(f"shiftright((hash & 65535) * {banding.slots}, 16)"))
+        .withColumn("word", F.expr(f"shiftright(hash, 16) & {BITMAP_WORDS - 1}"))
+        .withColumn("bit", F.expr("shiftleft(1L, int(shiftright(hash, 24) & 63))"))
     )
-    multipliers = random.Random(0).sample(range(2**30 + 1, 2**31, 2), banding.slots)
-    slots = {f"slot_{number}": f"min(shingle * {odd} & {2**32 - 1})" for number, odd in enumerate(multipliers)}
-    signed = shingles.groupBy("high", "low").agg(
-        F.expr("count_if(start = 0) AS copies"), *(F.expr(lowest).alias(name) for name, lowest in slots.items())
+    bins, words = [f"bin_{n}" for n in range(banding.slots)], [f"word_{n}" for n in range(BITMAP_WORDS)]
+    binned = shingles.groupBy("high", "low").agg(
+        F.expr("count_if(start = 0) AS copies"),
+        *(F.expr(f"min(hash) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(bins)),
+        *(F.expr(f"bit_or(bit) FILTER (WHERE word = {number}) AS {name}") for number, name in enumerate(words)),
     )
-    return signed.select(F.struct("high", "low").alias("node"), "copies", *banding.summary(list(slots)))
+    slots = {f"slot_{n}": F.coalesce(own, *random.Random(n).sample(bins, len(bins))) for n, own in enumerate(bins)}
+    node = F.struct("high", "low").alias("node")
+    summarised = binned.withColumns(slots).select(node, "copies", *banding.summary(list(slots)), *words)
+    return summarised.withColumn("sketch", F.concat("sketch", F.array(*words))).drop(*words)
+
+
+def _doubtful_uses(lines: DataFrame, nodes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """`(node, place, text)` wherever a line occurs that is repeated or a candidate. Only candidates need a text."""
+    repeated = nodes.where("copies > 1").selectExpr("node", "false AS is_candidate")
+    doubtful = repeated.union(candidates.selectExpr("node", "true")).groupBy("node")
+    listed = store(doubtful.agg(F.bool_or("is_candidate").alias("is_candidate")), "doubtful-lines")
+    uses = lookup(lines, broadcast_if_few(listed), ["node"], "inner")
+    return uses.selectExpr("node", "struct(document, number) AS place", "if(is_candidate, line, NULL) AS text")
 
 
-def _removals(lines: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def _removals(uses: DataFrame, roots: DataFrame) -> DataFrame:
     """`(document, removed)`: the numbers of the lines that are not the first of their component."""
-    own_roots = nodes.where("copies > 1").select("node").union(roots.select("root")).selectExpr("node", "node AS root")
-    repeated = store(roots.union(own_roots).groupBy("node").agg(F.min("root").alias("root")), "repeated-lines")
-    uses = lookup(lines, broadcast_if_few(repeated), ["node"], "inner")
-    places = store(uses.select("root", F.struct("document", "number").alias("place")), "line-places")
+    places = lookup(uses, broadcast_if_few(roots), ["node"]).selectExpr("coalesce(root, node) AS root", "place")
     firsts = places.groupBy("root").agg(F.min("place").alias("first"))
     later = lookup(places, firsts, ["root"], "left_semi", "place <> first").select("place.*")
     return later.groupBy("document").agg(F.collect_set("number").alias("removed"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.banding import Banding, identity, similar_groups
+from spendtrace.llm.banding import Banding, find_candidates, identity, similar_groups
 from spendtrace.llm.batches import chunk_slices, lists, per_chunk
 from spendtrace.llm.frames import broadcast_if_few, packed, store, unpacked, whole_text
 from spendtrace.llm.prob_minhash import probability_jaccard, signatures, word_shingles
@@ -86,7 +86,9 @@ def _classes(docs: DataFrame, shingle: int, banding: Banding) -> DataFrame:
     summary = banding.summary([f"signature[{slot}]" for slot in range(banding.slots)])
     rows = store(signed.select("id", F.monotonically_increasing_id().alias("serial"), "node", *summary), "signatures")
     nodes = store(rows.select("node", "buckets", "sketch").distinct(), "distinct-signatures")
-    roots = similar_groups(nodes, texts.select("node", "text"), banding, lambda *pair: similarity(*pair, shingle))
+    candidates = find_candidates(nodes)
+    wanted = lookup(texts.select("node", "text"), broadcast_if_few(candidates.select("node")), ["node"], "left_semi")
+    roots = similar_groups(candidates, wanted, banding, lambda one, other: similarity(one, other, shingle))
 
     members = lookup(rows, broadcast_if_few(roots), ["node"]).withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.isnull("id"), "id", "serial"))
