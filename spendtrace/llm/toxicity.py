@@ -98,7 +98,7 @@ def train_toxicity(
             process, on a uniform sample of the rows that has about this many nonzero features in all, or fewer.
     """
     label = F.col(label_column).cast("boolean").cast("int")
-    examples = labelled.select(whole_text(text_column), label).toDF("text", "label").dropna()
+    examples = store(labelled.select(whole_text(text_column), label).toDF("text", "label").dropna(), "labelled-texts")
     features = _telling_ngrams(count_cells(examples, _cells_by_class, 2 * _CELLS).reshape(2, _CELLS), max_features)
     sample = _sample(examples, features, max_sample_entries)
     numbers, values = (sample[name].combine_chunks() for name in ("features", "values"))
