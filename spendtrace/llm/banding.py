@@ -108,7 +108,9 @@ def similar_groups(
         if not (count := divided.count()):
             return roots
         pairs = _pairs(lookup(members, broadcast_if_few(divided, count), ["bucket"], "inner"), sample, banding)
-        links = store(_verified(pairs, texts, similarity, banding.threshold), "links")
+        # Rounding must not lose a pair that lies right at the threshold.
+        is_link = F.col("similarity") >= banding.threshold - 1e-12
+        links = store(_compared(pairs, texts, similarity), "compared-pairs").where(is_link).drop("similarity")
         if not links.isEmpty():
             roots = union_find(roots.union(links))
         settled_size, sample = max(sample, 2), sample * SAMPLE_GROWTH
@@ -150,10 +152,7 @@ def _pairs(members: DataFrame, sample: int, banding: Banding) -> DataFrame:
     return likely.selectExpr("least(node, target) AS one", "greatest(node, target) AS other").distinct()
 
 
-def _verified(
-    pairs: DataFrame, texts: DataFrame, similarity: Callable[[Column, Column], Column], threshold: float
-) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame, similarity: Callable[[Column, Column], Column]) -> DataFrame:
     for side in ("one", "other"):
         pairs = lookup(pairs, texts.toDF(side, f"{side}_text"), [side], "inner")
-    # Rounding must not lose a pair that lies right at the threshold.
-    return pairs.where(similarity(F.col("one_text"), F.col("other_text")) >= threshold - 1e-12).select("one", "other")
+    return pairs.select("one", "other", similarity(F.col("one_text"), F.col("other_text")).alias("similarity"))

@@ -7,7 +7,6 @@ similar, checks their exact Jaccard similarity, and unites them into components,
 from __future__ import annotations
 
 import random
-from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -16,24 +15,26 @@ from pyspark.sql import functions as F
 
 from spendtrace.llm.banding import Banding, find_candidates, identity, similar_groups
 from spendtrace.llm.frames import broadcast_if_few, packed, store, whole_text
-from spendtrace.operators.joins import lookup
+from spendtrace.operators.joins import lookup, stack
 
 SHINGLE_CHARACTERS = 8
-BITMAP_WORDS = 4
+BITMAP_WORDS = 32
+BORROWED_BINS = 6
 
 
 class LineBanding(Banding):
-    """Banding whose sketches end in a bitmap of the line's shingles.
+    """Banding whose sketches may end in a bitmap of the line's shingles.
 
-    Short lines from one template share buckets by the thousand without being similar enough. A signature is too
-    coarse to tell them apart, but their bitmaps are sparse, and so nearly as good as the shingles themselves.
+    Variants of one line share buckets by the hundred without being quite similar enough. A signature is too coarse
+    to tell them apart, but their bitmaps are sparse, and so nearly as good as the shingles themselves.
     """
 
     def sketches_agree(self, one: str, other: str) -> Column:
-        words = range(self.sketch_words, self.sketch_words + BITMAP_WORDS)
-        differing, either = (" + ".join(f"bit_count({one}[{w}] {join} {other}[{w}])" for w in words) for join in "^|")
-        # The margin allows for shared shingles that fall on the same bit.
-        bitmaps_agree = F.expr(differing) <= (1 - self.threshold + 0.05) * F.expr(either) + 1
+        bitmaps = [F.slice(sketch, self.sketch_words + 1, BITMAP_WORDS) for sketch in (one, other)]
+        # The margins allow for shared shingles that fall on the same bit.
+        allowed = 1.01 - self.threshold
+        excess = F.zip_with(*bitmaps, lambda a, b: F.bit_count(a.bitwiseXOR(b)) - allowed * F.bit_count(a.bitwiseOR(b)))
+        bitmaps_agree = F.coalesce(F.aggregate(excess, F.lit(0.0), lambda total, bits: total + bits) <= 2, F.lit(True))
         return super().sketches_agree(one, other) & bitmaps_agree
 
 
@@ -68,7 +69,8 @@ def dedupe_lines(
     candidates = find_candidates(nodes)
     uses = store(_doubtful_uses(lines, nodes, candidates), "line-uses")
     texts = uses.select("node", "text").dropna()
-    roots = similar_groups(candidates, texts, banding, lambda one, other: jaccard(one, other, shingle))
+    sketched = store(_with_bitmaps(candidates, uses, shingle), "line-candidates")
+    roots = similar_groups(sketched, texts, banding, lambda one, other: jaccard(one, other, shingle))
     removals = store(_removals(uses, roots), "removed-lines")
     removed_lines = removals.agg(F.sum(F.size("removed"))).first()[0] or 0
     marked = lookup(rows, broadcast_if_few(removals, removed_lines), ["document"])
@@ -77,17 +79,8 @@ def dedupe_lines(
 
 def jaccard(one: Column, other: Column, shingle: int = SHINGLE_CHARACTERS) -> Column:
     """The exact Jaccard similarity of two texts' sets of character shingles."""
-    sets = F.array(_shingle_set(one, shingle), _shingle_set(other, shingle))
-
-    def ratio(both: Column) -> Column:
-        return (F.size(both[0]) + F.size(both[1])) / F.size(F.array_union(both[0], both[1])) - 1
-
-    return _once(sets, ratio)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`. As the argument of a lambda, the value is worked out only once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    these, those = _shingle_set(one, shingle), _shingle_set(other, shingle)
+    return (F.size(these) + F.size(those)) / F.size(F.array_union(these, those)) - 1
 
 
 def _trimmed(line: Column) -> Column:
@@ -98,58 +91,75 @@ def _trimmed(line: Column) -> Column:
 
 
 def _shingle_starts(line: Column, shingle: int) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.length(line) - shingle, F.lit(0)))
+    """Where each shingle starts, from 1, in the line as UTF-32, which lets it be cut out without a search."""
+    return F.sequence(F.lit(1), 4 * F.greatest(F.length(line) - shingle, F.lit(0)) + 1, F.lit(4))
 
 
 def _shingle_hash(characters: Column, start: Column, shingle: int) -> Column:
-    """The characters are in UTF-32, so that a shingle can be cut out without a search for its start."""
-    return F.xxhash64(F.substring(characters, 4 * start + 1, 4 * shingle))
+    return F.xxhash64(F.substring(characters, start, 4 * shingle))
 
 
 def _shingle_set(line: Column, shingle: int) -> Column:
     def hashes(characters: Column) -> Column:
         return F.transform(_shingle_starts(line, shingle), lambda start: _shingle_hash(characters, start, shingle))
 
-    return F.array_distinct(_once(F.encode(line, "UTF-32"), hashes))
+    # As the argument of a lambda, the line is encoded once rather than for every shingle.
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
 
-def _signatures(lines: DataFrame, shingle: int, banding: LineBanding) -> DataFrame:
-    """`(node, copies, buckets, sketch)` for each distinct line.
-
-    This is MinHash by one permutation (Li, Owen and Zhang, 2012): a shingle's hash picks the one bin in which it
-    competes. A slot whose bin is empty borrows from the others in an order of its own (Shrivastava, 2017).
+def _shingles(lines: DataFrame, shingle: int) -> DataFrame:
+    """A row with the `start` and the `hash` of each shingle of each `line`, under the halves of its `node`.
 
-    Shingles are exploded straight into a partial aggregation, which Spark compiles into one loop over the line;
-    array functions with lambdas would be interpreted.
+    These rows go straight into a partial aggregation, and Spark compiles both into one loop over the line.
+    Array functions with lambdas would be interpreted.
     """
     starts = _shingle_starts(F.col("line"), shingle).alias("starts")
-    shingles = (
+    return (
         lines.select("node.*", F.encode("line", "UTF-32").alias("characters"), starts)
         .select("high", "low", "characters", F.explode_outer("starts").alias("start"))
         .withColumn("hash", _shingle_hash(F.col("characters"), F.col("start"), shingle))
-        .withColumn("bin", F.expr(f"shiftright((hash & 65535) * {banding.slots}, 16)"))
-        .withColumn("word", F.expr(f"shiftright(hash, 16) & {BITMAP_WORDS - 1}"))
-        .withColumn("bit", F.expr("shiftleft(1L, int(shiftright(hash, 24) & 63))"))
-    )
-    bins, words = [f"bin_{n}" for n in range(banding.slots)], [f"word_{n}" for n in range(BITMAP_WORDS)]
-    binned = shingles.groupBy("high", "low").agg(
-        F.expr("count_if(start = 0) AS copies"),
-        *(F.expr(f"min(hash) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(bins)),
-        *(F.expr(f"bit_or(bit) FILTER (WHERE word = {number}) AS {name}") for number, name in enumerate(words)),
     )
-    slots = {f"slot_{n}": F.coalesce(own, *random.Random(n).sample(bins, len(bins))) for n, own in enumerate(bins)}
-    node = F.struct("high", "low").alias("node")
-    summarised = binned.withColumns(slots).select(node, "copies", *banding.summary(list(slots)), *words)
-    return summarised.withColumn("sketch", F.concat("sketch", F.array(*words))).drop(*words)
+
+
+def _signatures(lines: DataFrame, shingle: int, banding: Banding) -> DataFrame:
+    """`(node, copies, buckets, sketch)` for each distinct line.
+
+    This is MinHash by one permutation (Li, Owen and Zhang, 2012): a shingle's hash picks the one bin in which it
+    competes. A slot whose bin is empty borrows from others in an order of its own (Shrivastava, 2017).
+    """
+    bins = [f"bin_{number}" for number in range(banding.slots)]
+    parts = {"bin": F.expr(f"shiftright((hash & 65535) * {len(bins)}, 16)"), "value": F.shiftrightunsigned("hash", 32)}
+    lowest = (F.expr(f"min(value) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(bins))
+    copies = F.expr("count_if(start = 1) AS copies")
+    binned = _shingles(lines, shingle).withColumns(parts).groupBy("high", "low").agg(copies, *lowest)
+    slots = {
+        f"slot_{number}": F.coalesce(own, *random.Random(number).sample(bins, BORROWED_BINS), "any_bin")
+        for number, own in enumerate(bins)
+    }
+    filled = binned.withColumn("any_bin", F.least(*bins)).withColumns(slots)
+    return filled.select(F.struct("high", "low").alias("node"), "copies", *banding.summary(list(slots)))
+
+
+def _with_bitmaps(candidates: DataFrame, uses: DataFrame, shingle: int) -> DataFrame:
+    """Lengthen the sketches of the `crowded` lines by their bitmaps."""
+    crowded = uses.where("crowded").selectExpr("node", "text AS line").distinct()
+    parts = {"word": F.pmod("hash", F.lit(BITMAP_WORDS)), "bit": F.expr("shiftleft(1L, int(hash >>> 58))")}
+    words = (F.expr(f"coalesce(bit_or(bit) FILTER (WHERE word = {number}), 0)") for number in range(BITMAP_WORDS))
+    bitmaps = _shingles(crowded, shingle).withColumns(parts).groupBy("high", "low").agg(F.array(*words).alias("bitmap"))
+    mapped = candidates.join(bitmaps.select(F.struct("high", "low").alias("node"), "bitmap"), "node", "left")
+    return mapped.withColumn("sketch", F.coalesce(F.concat("sketch", "bitmap"), "sketch")).drop("bitmap")
 
 
 def _doubtful_uses(lines: DataFrame, nodes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """`(node, place, text)` wherever a line occurs that is repeated or a candidate. Only candidates need a text."""
-    repeated = nodes.where("copies > 1").selectExpr("node", "false AS is_candidate")
-    doubtful = repeated.union(candidates.selectExpr("node", "true")).groupBy("node")
-    listed = store(doubtful.agg(F.bool_or("is_candidate").alias("is_candidate")), "doubtful-lines")
+    """`(node, place, text, crowded)` wherever a line occurs that is repeated or a candidate.
+
+    The last two are null but for candidates, which are `crowded` if they share a bucket with two lines or more.
+    """
+    repeated = nodes.where("copies > 1").select("node")
+    doubtful = stack(repeated, candidates.selectExpr("node", "array_max(buckets.size) > 2 AS crowded"))
+    listed = store(doubtful.groupBy("node").agg(F.bool_or("crowded").alias("crowded")), "doubtful-lines")
     uses = lookup(lines, broadcast_if_few(listed), ["node"], "inner")
-    return uses.selectExpr("node", "struct(document, number) AS place", "if(is_candidate, line, NULL) AS text")
+    return uses.selectExpr("node", "struct(document, number) AS place", "nvl2(crowded, line, NULL) AS text", "crowded")
 
 
 def _removals(uses: DataFrame, roots: DataFrame) -> DataFrame:

@@ -49,6 +49,7 @@ def test_chains_hot_lines_and_odd_texts_without_broadcasts(shuffling):
     texts = [
         *ODD_TEXTS,
         "x\n\n\ny\r\n y\n",
+        "-" * 20 + "\n" + "-" * 70 + "\nabcdefghijkl\nabcdefghijklm",
         *(edited(chain, *range(0, 9 * step, 9)) for step in reversed(range(6))),
         *(long, f"own line\n{edited(long, 39_000)}"),
         *(f"Menu\n{prose(8, copy)}\n{edited(hot, copy % 50, mark=copy)}" for copy in range(120)),
