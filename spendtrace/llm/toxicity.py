@@ -94,16 +94,13 @@ def train_toxicity(
 
     Args:
         max_features: How many of the significant n-grams to use, the most significant first.
-        max_sample_entries: The counts and ratios come from all rows. The regression is fitted in the submitting
-            process, on a uniform sample of the rows that has about this many nonzero features in all, or fewer.
+        max_sample_entries: The counts and ratios come from all rows. The regression is fitted in one task, on a
+            uniform sample of the rows that has about this many nonzero features in all, or fewer.
     """
     label = F.col(label_column).cast("boolean").cast("int")
     examples = store(labelled.select(whole_text(text_column), label).toDF("text", "label").dropna(), "labelled-texts")
     features = _telling_ngrams(count_cells(examples, _cells_by_class, 2 * _CELLS).reshape(2, _CELLS), max_features)
-    sample = _sample(examples, features, max_sample_entries)
-    numbers, values = (sample[name].combine_chunks() for name in ("features", "values"))
-    matrix = owners(offsets_of(numbers)), numbers.flatten().to_numpy(), values.flatten().to_numpy()
-    return ToxicityModel(features, *fit_logistic(*matrix, sample["label"].to_numpy(), len(features.cells), PENALTY))
+    return ToxicityModel(features, *_fit(_sample(examples, features, max_sample_entries), len(features.cells)))
 
 
 def score_toxicity(
@@ -141,20 +138,21 @@ def _telling_ngrams(counts: np.ndarray, limit: int) -> NgramFeatures:
     """From the number of clean and of toxic texts that hold each cell, the last of which is the spare one."""
     totals = counts[:, :-1].sum(axis=1) + 1
     shares = totals / totals.sum()
-    seen = np.flatnonzero(counts[:, :-1].any(axis=0))
-    holders = counts[0, seen] + counts[1, seen]
-    statistic = np.zeros(len(seen))
-    for observed, expected_share in zip(counts, shares):
-        statistic += 2 * observed[seen] * np.log(np.maximum(observed[seen], 1) / (holders * expected_share))
+    statistic = np.concatenate([_g_statistic(part, shares) for part in np.array_split(counts[:, :-1], 64, axis=1)])
     significant = np.flatnonzero(statistic >= SIGNIFICANT)
-    cells = seen[significant[np.argsort(-statistic[significant], kind="stable")[:limit]]]
+    cells = significant[np.argsort(-statistic[significant], kind="stable")[:limit]]
     # Smoothing adds four texts to every n-gram, divided like the classes, so that it favours neither.
     clean, toxic = counts[:, cells] / shares[:, None] + 4
     return NgramFeatures(cells, np.log(toxic / clean))
 
 
-def _sample(examples: DataFrame, features: NgramFeatures, max_entries: int) -> pa.Table:
-    """`(label, features, values)` of the rows that a hash of their text picks, in an order of their own."""
+def _g_statistic(observed: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    expected = np.maximum(observed.sum(axis=0), 1) * shares[:, None]
+    return 2 * np.sum(observed * np.log(np.maximum(observed, 1) / expected), axis=0).astype(np.float32)
+
+
+def _sample(examples: DataFrame, features: NgramFeatures, max_entries: int) -> DataFrame:
+    """`(lot, label, features, values)` of the rows that `lot`, a hash of their text, picks."""
     shared = share(examples.sparkSession, features)
 
     def vectors(texts: pa.Array) -> pa.StructArray:
@@ -168,4 +166,18 @@ def _sample(examples: DataFrame, features: NgramFeatures, max_entries: int) -> p
     described = examples.select(lot.alias("lot"), "label", vector.alias("vector")).select("lot", "label", "vector.*")
     stored = store(described, "examples")
     entries = stored.agg(F.sum(F.size("features") + 1)).first()[0] or 1
-    return stored.where(F.col("lot") < max_entries / entries).orderBy("lot", "label").toArrow()
+    return stored.where(F.col("lot") < max_entries / entries)
+
+
+def _fit(sample: DataFrame, width: int) -> tuple[np.ndarray, float]:
+    """Weights and intercept. The sample is put in an order of its own, so that partitioning cannot matter."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("lot", "ascending"), ("label", "ascending")])
+        numbers, values = (rows[name].combine_chunks() for name in ("features", "values"))
+        matrix = owners(offsets_of(numbers)), numbers.flatten().to_numpy(), values.flatten().to_numpy()
+        weights, intercept = fit_logistic(*matrix, rows["label"].to_numpy(), width, PENALTY)
+        return pa.table({"weights": [weights], "intercept": [intercept]})
+
+    fitted = sample.coalesce(1).groupBy().applyInArrow(fit, "weights array<double>, intercept double").first()
+    return (np.array(fitted.weights), fitted.intercept) if fitted else (np.zeros(width), 0.0)
