@@ -28,8 +28,10 @@ MAX_FEATURES = 2**15
 MAX_SAMPLE_ENTRIES = 2**23
 TOXIC_SCORE = 0.7
 PENALTY = 0.1
-# The G statistic that an n-gram without any bearing on the label reaches once in ten thousand times.
-SIGNIFICANT = 15.1
+# The G statistics that an n-gram without any bearing on the label reaches once in 10,000 times and once in 100.
+SIGNIFICANT, SUGGESTIVE = 15.1, 6.6
+# With few labels little is significant, so suggestive n-grams make up this number of features.
+MIN_FEATURES = 256
 # Characters added to every text's length, so that one word does not weigh too much in a very short one.
 LENGTH_PRIOR = 100
 _CELLS = 2**HASH_BITS + 1
@@ -139,8 +141,9 @@ def _telling_ngrams(counts: np.ndarray, limit: int) -> NgramFeatures:
     totals = counts[:, :-1].sum(axis=1) + 1
     shares = totals / totals.sum()
     statistic = np.concatenate([_g_statistic(part, shares) for part in np.array_split(counts[:, :-1], 64, axis=1)])
-    significant = np.flatnonzero(statistic >= SIGNIFICANT)
-    cells = significant[np.argsort(-statistic[significant], kind="stable")[:limit]]
+    suggestive = np.flatnonzero(statistic >= SUGGESTIVE)
+    wanted = min(max(np.count_nonzero(statistic >= SIGNIFICANT), MIN_FEATURES), limit)
+    cells = suggestive[np.argsort(-statistic[suggestive], kind="stable")[:wanted]]
     # Smoothing adds four texts to every n-gram, divided like the classes, so that it favours neither.
     clean, toxic = counts[:, cells] / shares[:, None] + 4
     return NgramFeatures(cells, np.log(toxic / clean))
