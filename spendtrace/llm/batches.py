@@ -104,3 +104,12 @@ def cut_texts(content: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> t
     is_cut[places] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return byte_strings(cuts, content).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
+def places_among(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """The place of each of some distinct values among many more known ones, or -1."""
+    # Arrow builds its hash table on the second argument, which is the smaller one this way round.
+    wanted = pc.index_in(known, distinct)
+    places = np.full(len(distinct), -1)
+    places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+    return places

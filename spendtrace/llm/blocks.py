@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -17,12 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.batches import owners, text_chunks
+from spendtrace.llm.batches import CHUNK_ROWS, owners, places_among, text_chunks
 from spendtrace.llm.frames import store
 
 BLOCK_BYTES = 2**25
 _ROW_BYTES = 64
+_ROW_BITS = (CHUNK_ROWS - 1).bit_length()
+NUMBER_BITS = 63 - _ROW_BITS
 
+# From a chunk of texts to all their keys, one after another, and the offset of each text among them.
 KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 
@@ -41,41 +45,89 @@ def in_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return store(rows.withColumns({"serial": F.monotonically_increasing_id(), "block": block}), "blocks")
 
 
+@dataclass(frozen=True)
+class TextKeys:
+    """Keys that are strings, which are told apart by hashing."""
+
+    of: KeysOf
+    sql_type = "string"
+
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct keys of a chunk, and for each use of one its number among them and the row of its text."""
+        keys, offsets = self.of(texts)
+        return *self.distinct(keys), owners(offsets)
+
+    def distinct(self, keys: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        coded = keys.dictionary_encode()
+        return coded.dictionary, coded.indices.to_numpy()
+
+    def finder(self, known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+        """A function from distinct keys to their places among the known ones."""
+        return partial(places_among, known)
+
+
+class NumberKeys(TextKeys):
+    """Keys that are numbers of up to `NUMBER_BITS` bits. Sorting these is several times faster than hashing."""
+
+    sql_type = "long"
+
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        keys, offsets = self.of(texts)
+        uses = np.sort(keys.to_numpy() << _ROW_BITS | owners(offsets))
+        return *_runs(uses >> _ROW_BITS), uses & 2**_ROW_BITS - 1
+
+    def distinct(self, keys: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        distinct, _ = _runs(np.sort(keys.to_numpy()))
+        return distinct, np.searchsorted(distinct.to_numpy(), keys.to_numpy())
+
+    def finder(self, known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+        order = np.argsort(known.to_numpy())
+        ordered = known.to_numpy()[order]
+        return lambda keys: order[np.searchsorted(ordered, keys.to_numpy())]
+
+
 @dataclass(frozen=True)
 class KeyedBlocks:
     """Blocks of texts, and `(block, key, uses)` for each key in each block, where only training texts add uses."""
 
     blocks: DataFrame
-    keys_of: KeysOf
-    keys: DataFrame
+    keys: TextKeys
+    counts: DataFrame
 
     @classmethod
-    def count(cls, blocks: DataFrame, keys_of: KeysOf, key_type: str) -> KeyedBlocks:
-        """`keys_of` gives all keys of a chunk of texts, one after another, and the offset of each text among them."""
-
+    def count(cls, blocks: DataFrame, keys: TextKeys) -> KeyedBlocks:
         def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, chunks in groupby(_block_chunks(batches), lambda chunk: chunk["block"][0]):
-                counted = pa.concat_tables(_chunk_counts(chunk, keys_of) for chunk in chunks)
-                keys, uses = _totals(counted["key"].combine_chunks(), counted["uses"].to_numpy())
-                yield pa.record_batch({"block": pa.repeat(block, len(keys)), "key": keys, "uses": uses})
+                found, amounts = zip(*(_chunk_counts(chunk, keys) for chunk in chunks))
+                distinct, codes = keys.distinct(pa.concat_arrays(found))
+                uses = np.bincount(codes, np.concatenate(amounts)).astype(np.int64)
+                yield pa.record_batch({"block": pa.repeat(block, len(uses)), "key": distinct, "uses": uses})
 
-        counts = blocks.select("block", "training", "text").mapInArrow(count_keys, f"block long, key {key_type}, uses long")
-        return cls(blocks, keys_of, store(counts, "block-keys"))
+        schema = f"block long, key {keys.sql_type}, uses long"
+        counts = blocks.select("block", "training", "text").mapInArrow(count_keys, schema)
+        return cls(blocks, keys, store(counts, "block-keys"))
 
     def uses(self) -> DataFrame:
         """`(key, uses)` over the whole corpus. A key that only occurs outside the training texts has none."""
-        return store(self.keys.groupBy("key").agg(F.sum("uses").alias("uses")), "key-uses")
+        return store(self.counts.groupBy("key").agg(F.sum("uses").alias("uses")), "key-uses")
 
     def sums(self, values: DataFrame) -> DataFrame:
         """For each text's `serial`: `n_keys`, and the sum over its keys of each column of `values` beside `key`."""
-        names, keys_of = [name for name in values.columns if name != "key"], self.keys_of
+        names, keys = [name for name in values.columns if name != "key"], self.keys
 
         def add_up(texts: pa.Table, table: pa.Table) -> pa.Table:
-            return pa.concat_tables(_chunk_sums(chunk, keys_of, table, names) for chunk in text_chunks(texts.to_batches()))
+            return pa.concat_tables(_block_sums(texts, keys, table, names))
 
-        needed = self.keys.drop("uses").join(values, "key").groupBy("block")
+        needed = self.counts.drop("uses").join(values, "key").groupBy("block")
+        texts = self.blocks.select("block", "serial", "text").groupBy("block")
         schema = ", ".join(["serial long", "n_keys long", *(f"{name} double" for name in names)])
-        return self.blocks.select("block", "serial", "text").groupBy("block").cogroup(needed).applyInArrow(add_up, schema)
+        return texts.cogroup(needed).applyInArrow(add_up, schema)
+
+
+def _runs(ordered: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ones of sorted numbers, and the place of each number among those."""
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1) != 0)
+    return pa.array(ordered[starts]), owners(np.append(starts, len(ordered)))
 
 
 def _block_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,26 +137,18 @@ def _block_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield chunk.filter(pc.equal(chunk["block"], block))
 
 
-def _chunk_counts(chunk: pa.RecordBatch, keys_of: KeysOf) -> pa.Table:
-    keys, offsets = keys_of(chunk["text"])
-    training = np.repeat(chunk["training"].to_numpy(zero_copy_only=False), np.diff(offsets))
-    return pa.table(list(_totals(keys, training)), ["key", "uses"])
-
-
-def _totals(keys: pa.Array, amounts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    coded = keys.dictionary_encode()
-    return coded.dictionary, np.bincount(coded.indices.to_numpy(), amounts).astype(np.int64)
+def _chunk_counts(chunk: pa.RecordBatch, keys: TextKeys) -> tuple[pa.Array, np.ndarray]:
+    distinct, codes, rows = keys.encode(chunk["text"])
+    return distinct, np.bincount(codes, chunk["training"].cast(pa.float64()).to_numpy().take(rows))
 
 
-def _chunk_sums(chunk: pa.RecordBatch, keys_of: KeysOf, table: pa.Table, names: list[str]) -> pa.Table:
-    keys, offsets = keys_of(chunk["text"])
-    coded = keys.dictionary_encode()
-    # Arrow builds its hash table on the second argument, which is the smaller one this way round.
-    wanted = pc.index_in(table["key"], coded.dictionary).combine_chunks()
-    entries = np.zeros(len(coded.dictionary), np.int64)
-    entries[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-    rows, codes = owners(offsets), coded.indices.to_numpy()
-    sums = {
-        name: np.bincount(rows, table[name].to_numpy()[entries].take(codes), len(chunk)).astype(float) for name in names
-    }
-    return pa.table({"serial": chunk["serial"], "n_keys": np.diff(offsets)} | sums)
+def _block_sums(texts: pa.Table, keys: TextKeys, table: pa.Table, names: list[str]) -> Iterator[pa.Table]:
+    find, columns = keys.finder(table["key"].combine_chunks()), {name: table[name].to_numpy() for name in names}
+    for chunk in text_chunks(texts.to_batches()):
+        distinct, codes, rows = keys.encode(chunk["text"])
+        entries = find(distinct)
+        sums = {
+            name: np.bincount(rows, values[entries].take(codes), len(chunk)).astype(float)
+            for name, values in columns.items()
+        }
+        yield pa.table({"serial": chunk["serial"], "n_keys": np.bincount(rows, minlength=len(chunk))} | sums)

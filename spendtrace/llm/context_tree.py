@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.llm.batches import text_bytes
-from spendtrace.llm.blocks import BLOCK_BYTES, KeyedBlocks, in_blocks
+from spendtrace.llm.blocks import BLOCK_BYTES, NUMBER_BITS, KeyedBlocks, NumberKeys, in_blocks
 from spendtrace.llm.frames import store, whole_text
 from spendtrace.llm.unigram import unigram_scores
 
 DEPTH = 5
-MAX_DEPTH = 6
+MAX_DEPTH = NUMBER_BITS // 8 - 1
 # No UTF-8 text holds this byte. It ends each text, and fills the context before its start.
 BOUNDARY = 0xFF
 
@@ -54,7 +54,7 @@ def score_texts(
         raise ValueError(f"depth must be between 0 and {MAX_DEPTH}")
     rows = docs.select(id_column, F.lit(training).eqNullSafe(True), whole_text(text_column))
     blocks = in_blocks(rows.toDF("id", "training", "text"), block_bytes)
-    grams = KeyedBlocks.count(blocks, lambda texts: byte_grams(texts, depth), "long")
+    grams = KeyedBlocks.count(blocks, NumberKeys(lambda texts: byte_grams(texts, depth)))
     scores = store(grams.sums(_gram_scores(grams.uses(), depth)), "text-scores").select(
         "serial",
         (F.col("n_keys") - 1).alias("n_bytes"),
@@ -63,7 +63,8 @@ def score_texts(
     )
     if baseline:
         scores = scores.join(unigram_scores(blocks), "serial")
-    return blocks.select("serial", "id", "training").join(scores, "serial").drop("serial").withColumnRenamed("id", id_column)
+    named = blocks.select("serial", "id", "training").join(scores, "serial").drop("serial")
+    return named.withColumnRenamed("id", id_column)
 
 
 def byte_grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
@@ -115,7 +116,8 @@ def _level_above(children: DataFrame, length: int) -> DataFrame:
     sums = children.groupBy(_ancestor(length).alias("node")).sum("zeros", "ones", "weighted")
     nodes = sums.toDF("node", "zeros", "ones", "split").withColumn("own", _log_estimate())
     nodes = nodes.withColumn("both", F.expr("greatest(own, split) + log1p(exp(-abs(own - split)))"))
-    return nodes.selectExpr("node", "zeros", "ones", "both - ln(2) AS weighted", "1 / (1 + exp(split - own)) AS own_share")
+    own_share = "1 / (1 + exp(split - own)) AS own_share"
+    return nodes.selectExpr("node", "zeros", "ones", "both - ln(2) AS weighted", own_share)
 
 
 def _mix(nodes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.llm.batches import split_words
-from spendtrace.llm.blocks import KeyedBlocks
+from spendtrace.llm.blocks import KeyedBlocks, TextKeys
 
 
 def unigram_scores(blocks: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def unigram_scores(blocks: DataFrame) -> DataFrame:
     A text's tokens are its words between ASCII white space, with A to Z lower-cased, and one for its end.
     `base_score` is their log10 probability when half a use is added to each training token and to one unknown token.
     """
-    words = KeyedBlocks.count(blocks, lambda texts: split_words(pc.ascii_lower(texts)), "string")
+    words = KeyedBlocks.count(blocks, TextKeys(lambda texts: split_words(pc.ascii_lower(texts))))
     vocabulary = words.uses()
     ends = blocks.where("training").count()
     word_uses, known_words = vocabulary.agg(F.sum("uses"), F.count_if(F.col("uses") > 0)).first()
