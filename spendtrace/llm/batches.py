@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -36,7 +37,9 @@ def per_chunk(kernel: Callable[[pa.Array], pa.Array], result_type: str, values:
     """One result per text or list, from a kernel over chunks of them. The values must not be null."""
 
     def run(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(batch[rows]) for rows in chunk_slices(batch)])
+        results = pa.concat_arrays([kernel(batch[rows]) for rows in chunk_slices(batch)])
+        release_memory()
+        return results
 
     # Spark runs a deterministic function a second time for a filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
@@ -54,6 +57,14 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunk_slices(batch["text"]):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since Spark keeps idle Python workers alive beside the busy ones."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(values: pa.Array) -> np.ndarray:

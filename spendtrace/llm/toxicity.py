@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.batches import lists, offsets_of, owners, per_chunk, share
+from spendtrace.llm.batches import lists, offsets_of, owners, per_chunk, release_memory, share
 from spendtrace.llm.counting import count_cells
 from spendtrace.llm.frames import packed, store, unpacked, whole_text
 from spendtrace.llm.logistic import fit_logistic, sigmoid
@@ -180,6 +180,7 @@ def _fit(sample: DataFrame, width: int) -> tuple[np.ndarray, float]:
         numbers, values = (rows[name].combine_chunks() for name in ("features", "values"))
         matrix = owners(offsets_of(numbers)), numbers.flatten().to_numpy(), values.flatten().to_numpy()
         weights, intercept = fit_logistic(*matrix, rows["label"].to_numpy(), width, PENALTY)
+        release_memory()
         return pa.table({"weights": [weights], "intercept": [intercept]})
 
     fitted = sample.coalesce(1).groupBy().applyInArrow(fit, "weights array<double>, intercept double").first()
