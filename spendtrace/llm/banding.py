@@ -20,11 +20,13 @@ from spendtrace.llm.frames import broadcast_if_few, store
 from spendtrace.llm.union_find import union_find
 from spendtrace.operators.joins import lookup
 
+FIRST_SAMPLE = 16
 SAMPLE_GROWTH = 256
 TILE_ROWS = 1024
 # The chance that a pair right at the threshold is turned away by its sketches.
 SKETCH_MISS = 1e-5
-_SLOTS_PER_WORD = 16
+BITMAP_WORDS = 32
+_SLOTS_PER_WORD = 15
 
 
 def identity(text: Column | str) -> Column:
@@ -34,11 +36,15 @@ def identity(text: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Banding:
-    """How a signature is cut into `bands` of `rows` slots, to find pairs with a similarity of `threshold` or more."""
+    """How a signature is cut into `bands` of `rows` slots, to find pairs with a similarity of `threshold` or more.
+
+    That is the Jaccard similarity of two sets of shingles or, if they are `weighted`, the probability Jaccard.
+    """
 
     bands: int
     rows: int
     threshold: float = 0.8
+    weighted: bool = False
 
     @property
     def slots(self) -> int:
@@ -54,10 +60,10 @@ class Banding:
         return 1 - (1 - self.threshold**self.rows) ** self.bands - SKETCH_MISS
 
     def summary(self, slots: Sequence[str]) -> list[Column]:
-        """From SQL for each slot of a signature: its `buckets`, and its `sketch` of four bits for each slot."""
+        """From SQL for the hash in each slot: its `buckets`, and its `sketch` of four bits for each slot."""
         buckets = [f"xxhash64({number}, {', '.join(band)})" for number, band in enumerate(batched(slots, self.rows))]
         words = [
-            " | ".join(f"shiftleft(xxhash64({slot}) & 15, {4 * place})" for place, slot in enumerate(word))
+            " | ".join(f"shiftleft({slot} & 15, {4 * place})" for place, slot in enumerate(word))
             for word in batched(slots, _SLOTS_PER_WORD)
         ]
         return [F.expr(f"array({', '.join(buckets)}) AS buckets"), F.expr(f"array({', '.join(words)}) AS sketch")]
@@ -66,14 +72,28 @@ class Banding:
         """Whether two sketches differ in so few slots that their texts are worth comparing."""
         differing = []
         for word in range(self.sketch_words):
-            any_bit = " | ".join(f"shiftright({one}[{word}] ^ {other}[{word}], {shift})" for shift in range(4))
-            differing.append(f"bit_count(({any_bit}) & {0x1111111111111111})")
+            # Adding seven to a slot's low three bits carries into its fourth unless they are all zero.
+            changed, sevens = f"(get({one}, {word}) ^ get({other}, {word}))", 16**_SLOTS_PER_WORD // 15 * 7
+            differing.append(f"bit_count((({changed} & {sevens}) + {sevens} | {changed}) & ~{sevens})")
         chances = (
             math.comb(self.slots, count) * (1 - self.threshold) ** count * self.threshold ** (self.slots - count)
             for count in range(self.slots)
         )
         return F.expr(" + ".join(differing)) <= sum(total < 1 - SKETCH_MISS for total in accumulate(chances))
 
+    def bitmaps_agree(self, one: str, other: str) -> Column:
+        """False only for two texts that provably fall short of the threshold.
+
+        Variants of one text share buckets by the thousand without being quite similar enough, and a signature is
+        too coarse to tell. So a sketch may go on with the total weight of the text's shingles and a bitmap in which
+        each distinct shingle flips one bit. Two texts differ in at least as many shingles as their bitmaps in bits.
+        """
+        weight, *words = range(self.sketch_words, self.sketch_words + 1 + BITMAP_WORDS)
+        differing = " + ".join(f"double(bit_count(get({one}, {word}) ^ get({other}, {word})))" for word in words)
+        weights = [f"get({sketch}, {weight})" for sketch in (one, other)]
+        both = f"2 * greatest({', '.join(weights)})" if self.weighted else " + ".join(weights)
+        return F.expr(f"({differing} > ({both} + 1) * {(1 - self.threshold) / (1 + self.threshold)}D) IS NOT TRUE")
+
 
 def find_candidates(nodes: DataFrame) -> DataFrame:
     """From a stored table of distinct `node`s with their `Banding.summary`, those that share a bucket.
@@ -113,7 +133,7 @@ def similar_groups(
         links = store(_compared(pairs, texts, similarity), "compared-pairs").where(is_link).drop("similarity")
         if not links.isEmpty():
             roots = union_find(roots.union(links))
-        settled_size, sample = max(sample, 2), sample * SAMPLE_GROWTH
+        settled_size, sample = max(sample, 2), FIRST_SAMPLE if sample == 1 else sample * SAMPLE_GROWTH
 
 
 def _divided_buckets(members: DataFrame) -> DataFrame:
@@ -130,6 +150,7 @@ def _pairs(members: DataFrame, sample: int, banding: Banding) -> DataFrame:
     Both sides are cut into tiles, so that many tasks share the comparisons of a large bucket.
     """
     seeker_tiles, target_tiles = f"ceil(others / {TILE_ROWS})", f"ceil(least(size, {sample}) / {TILE_ROWS})"
+    is_sampled = "root = main" if sample == 1 else f"pmod(xxhash64(1, node), size) < {sample}"
     seekers = members.where("root <> main").selectExpr(
         "bucket",
         f"pmod(xxhash64(node), {seeker_tiles}) AS seeker_tile",
@@ -137,8 +158,8 @@ def _pairs(members: DataFrame, sample: int, banding: Banding) -> DataFrame:
         "node",
         "root",
         "sketch",
+        f"{is_sampled} AS is_target",
     )
-    is_sampled = "root = main" if sample == 1 else f"pmod(xxhash64(1, node), size) < {sample}"
     targets = members.where(is_sampled).selectExpr(
         "bucket",
         f"explode(sequence(0, {seeker_tiles} - 1)) AS seeker_tile",
@@ -146,9 +167,13 @@ def _pairs(members: DataFrame, sample: int, banding: Banding) -> DataFrame:
         "node AS target",
         "root AS target_root",
         "sketch AS target_sketch",
+        "root <> main AS is_seeker",
     )
     met = seekers.join(targets.hint("merge"), ["bucket", "seeker_tile", "target_tile"])
-    likely = met.where(F.expr("root <> target_root") & banding.sketches_agree("sketch", "target_sketch"))
+    # Two nodes that are both seekers and both targets meet twice.
+    is_new = F.expr("if(is_target AND is_seeker, root < target_root, root <> target_root)")
+    sketches = "sketch", "target_sketch"
+    likely = met.where(is_new & banding.sketches_agree(*sketches) & banding.bitmaps_agree(*sketches))
     return likely.selectExpr("least(node, target) AS one", "greatest(node, target) AS other").distinct()
 
 

@@ -16,6 +16,10 @@ _WHILE_STORING = {
     # Once a step's result is written, nothing can need its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Hashes and texts hardly repeat, so a dictionary would be built only to be thrown away.
+    "parquet.enable.dictionary": "false",
+    # The JVM does not compile longer methods, which signatures and sketches would need. This makes Spark split them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -62,11 +66,15 @@ def literal_table(spark: SparkSession, records: Sequence[Mapping], fields: str)
 
 @contextmanager
 def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    """Change some of a session's settings for the actions that run within."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

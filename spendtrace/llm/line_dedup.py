@@ -13,33 +13,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.banding import Banding, find_candidates, identity, similar_groups
+from spendtrace.llm.banding import BITMAP_WORDS, Banding, find_candidates, identity, similar_groups
 from spendtrace.llm.frames import broadcast_if_few, packed, store, whole_text
 from spendtrace.operators.joins import lookup, stack
 
 SHINGLE_CHARACTERS = 8
-BITMAP_WORDS = 32
 BORROWED_BINS = 6
-
-
-class LineBanding(Banding):
-    """Banding whose sketches may end in a bitmap of the line's shingles.
-
-    Variants of one line share buckets by the hundred without being quite similar enough. A signature is too coarse
-    to tell them apart, but their bitmaps are sparse, and so nearly as good as the shingles themselves.
-    """
-
-    def sketches_agree(self, one: str, other: str) -> Column:
-        bitmaps = [F.slice(sketch, self.sketch_words + 1, BITMAP_WORDS) for sketch in (one, other)]
-        # The margins allow for shared shingles that fall on the same bit.
-        allowed = 1.01 - self.threshold
-        excess = F.zip_with(*bitmaps, lambda a, b: F.bit_count(a.bitwiseXOR(b)) - allowed * F.bit_count(a.bitwiseOR(b)))
-        bitmaps_agree = F.coalesce(F.aggregate(excess, F.lit(0.0), lambda total, bits: total + bits) <= 2, F.lit(True))
-        return super().sketches_agree(one, other) & bitmaps_agree
-
-
+CROWD = 4
 # Finds over 99.5% of the pairs right at the threshold, and practically all from a similarity of 0.9.
-LINE_BANDING = LineBanding(bands=10, rows=3, threshold=0.8)
+LINE_BANDING = Banding(bands=10, rows=3, threshold=0.8)
 
 
 def dedupe_lines(
@@ -49,7 +31,7 @@ def dedupe_lines(
     text_column: str = "text",
     count_column: str | None = "n_removed",
     shingle: int = SHINGLE_CHARACTERS,
-    banding: LineBanding = LINE_BANDING,
+    banding: Banding = LINE_BANDING,
 ) -> DataFrame:
     """Every row, its text without the lines that are like an earlier one, and their number in `count_column`.
 
@@ -107,31 +89,26 @@ def _shingle_set(line: Column, shingle: int) -> Column:
     return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
 
-def _shingles(lines: DataFrame, shingle: int) -> DataFrame:
-    """A row with the `start` and the `hash` of each shingle of each `line`, under the halves of its `node`.
+def _signatures(lines: DataFrame, shingle: int, banding: Banding) -> DataFrame:
+    """`(node, copies, buckets, sketch)` for each distinct line.
+
+    This is MinHash by one permutation (Li, Owen and Zhang, 2012): a shingle's hash picks the one bin in which it
+    competes. A slot whose bin is empty borrows from others in an order of its own (Shrivastava, 2017).
 
-    These rows go straight into a partial aggregation, and Spark compiles both into one loop over the line.
+    Shingles are exploded straight into a partial aggregation, and Spark compiles both into one loop over the line.
     Array functions with lambdas would be interpreted.
     """
     starts = _shingle_starts(F.col("line"), shingle).alias("starts")
-    return (
+    shingles = (
         lines.select("node.*", F.encode("line", "UTF-32").alias("characters"), starts)
         .select("high", "low", "characters", F.explode_outer("starts").alias("start"))
         .withColumn("hash", _shingle_hash(F.col("characters"), F.col("start"), shingle))
     )
-
-
-def _signatures(lines: DataFrame, shingle: int, banding: Banding) -> DataFrame:
-    """`(node, copies, buckets, sketch)` for each distinct line.
-
-    This is MinHash by one permutation (Li, Owen and Zhang, 2012): a shingle's hash picks the one bin in which it
-    competes. A slot whose bin is empty borrows from others in an order of its own (Shrivastava, 2017).
-    """
     bins = [f"bin_{number}" for number in range(banding.slots)]
     parts = {"bin": F.expr(f"shiftright((hash & 65535) * {len(bins)}, 16)"), "value": F.shiftrightunsigned("hash", 32)}
     lowest = (F.expr(f"min(value) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(bins))
     copies = F.expr("count_if(start = 1) AS copies")
-    binned = _shingles(lines, shingle).withColumns(parts).groupBy("high", "low").agg(copies, *lowest)
+    binned = shingles.withColumns(parts).groupBy("high", "low").agg(copies, *lowest)
     slots = {
         f"slot_{number}": F.coalesce(own, *random.Random(number).sample(bins, BORROWED_BINS), "any_bin")
         for number, own in enumerate(bins)
@@ -141,24 +118,27 @@ def _signatures(lines: DataFrame, shingle: int, banding: Banding) -> DataFrame:
 
 
 def _with_bitmaps(candidates: DataFrame, uses: DataFrame, shingle: int) -> DataFrame:
-    """Lengthen the sketches of the `crowded` lines by their bitmaps."""
-    crowded = uses.where("crowded").selectExpr("node", "text AS line").distinct()
+    """Add to the sketches of the `crowded` lines what `Banding.bitmaps_agree` needs."""
+    crowded = uses.where("crowded").select("node.*", "text").distinct()
+    sets = crowded.withColumn("hashes", _shingle_set(F.col("text"), shingle))
+    shingles = sets.select("high", "low", F.explode_outer("hashes").alias("hash"))
     parts = {"word": F.pmod("hash", F.lit(BITMAP_WORDS)), "bit": F.expr("shiftleft(1L, int(hash >>> 58))")}
-    words = (F.expr(f"coalesce(bit_or(bit) FILTER (WHERE word = {number}), 0)") for number in range(BITMAP_WORDS))
-    bitmaps = _shingles(crowded, shingle).withColumns(parts).groupBy("high", "low").agg(F.array(*words).alias("bitmap"))
-    mapped = candidates.join(bitmaps.select(F.struct("high", "low").alias("node"), "bitmap"), "node", "left")
+    words = (F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {number}), 0)") for number in range(BITMAP_WORDS))
+    bitmaps = shingles.withColumns(parts).groupBy("high", "low").agg(F.array(F.count("*"), *words).alias("bitmap"))
+    mapped = candidates.join(bitmaps.selectExpr("struct(high, low) AS node", "bitmap"), "node", "left")
     return mapped.withColumn("sketch", F.coalesce(F.concat("sketch", "bitmap"), "sketch")).drop("bitmap")
 
 
 def _doubtful_uses(lines: DataFrame, nodes: DataFrame, candidates: DataFrame) -> DataFrame:
     """`(node, place, text, crowded)` wherever a line occurs that is repeated or a candidate.
 
-    The last two are null but for candidates, which are `crowded` if they share a bucket with two lines or more.
+    The last two are null but for candidates, which are `crowded` if one of their buckets holds more than a `CROWD`.
     """
     repeated = nodes.where("copies > 1").select("node")
-    doubtful = stack(repeated, candidates.selectExpr("node", "array_max(buckets.size) > 2 AS crowded"))
-    listed = store(doubtful.groupBy("node").agg(F.bool_or("crowded").alias("crowded")), "doubtful-lines")
-    uses = lookup(lines, broadcast_if_few(listed), ["node"], "inner")
+    doubtful = stack(repeated, candidates.selectExpr("node", f"array_max(buckets.size) > {CROWD} AS crowded"))
+    # Half of a node's hash makes a much smaller table. A line that gets in by accident is unique, and so it stays.
+    listed = store(doubtful.groupBy("node.high").agg(F.bool_or("crowded").alias("crowded")), "doubtful-lines")
+    uses = lines.join(broadcast_if_few(listed), F.expr("node.high = high"))
     return uses.selectExpr("node", "struct(document, number) AS place", "nvl2(crowded, line, NULL) AS text", "crowded")
 
 

@@ -33,7 +33,7 @@ def test_union_find_on_chains_hubs_and_odd_links(spark):
 
 
 def test_pairs_hidden_in_a_crowded_bucket_are_found(spark, monkeypatch):
-    monkeypatch.setattr(banding, "SAMPLE_GROWTH", 12)
+    monkeypatch.setattr(banding, "SAMPLE_GROWTH", 3)
     monkeypatch.setattr(banding, "TILE_ROWS", 16)
     texts = random.Random(1).sample(range(400), 120)
     found = in_one_bucket(spark, texts, lambda one, other: (F.abs(one - other) == 1).cast("int"))
