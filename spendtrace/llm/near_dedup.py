@@ -6,15 +6,17 @@ become one node. `banding` then finds and verifies the similar ones, so that onl
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.banding import Banding, find_candidates, identity, similar_groups
+from spendtrace.llm.banding import BITMAP_WORDS, Banding, find_candidates, identity, similar_groups
 from spendtrace.llm.batches import chunk_slices, lists, per_chunk
 from spendtrace.llm.frames import broadcast_if_few, packed, store, unpacked, whole_text
-from spendtrace.llm.prob_minhash import probability_jaccard, signatures, word_shingles
+from spendtrace.llm.prob_minhash import parity_bitmaps, probability_jaccard, signatures, word_shingles
 from spendtrace.operators.joins import lookup
 
 SHINGLE_WORDS = 5
@@ -76,15 +78,21 @@ def similarity(one: Column, other: Column, shingle: int = SHINGLE_WORDS) -> Colu
 
 def _classes(docs: DataFrame, shingle: int, banding: Banding) -> DataFrame:
     """`(id, node, class_id, class_size, kept)` for each of the rows `(id, text)`."""
+    banding = replace(banding, weighted=True)
 
     def sign(texts: pa.Array) -> pa.ListArray:
-        winners = signatures(word_shingles(texts, shingle), banding.slots)
-        return lists(np.arange(len(texts) + 1) * banding.slots, winners.ravel().astype(np.int64))
+        shingles = word_shingles(texts, shingle)
+        numbers = np.hstack([signatures(shingles, banding.slots), parity_bitmaps(shingles, BITMAP_WORDS)])
+        return lists(np.arange(len(texts) + 1) * numbers.shape[1], numbers.ravel().view(np.int64))
 
     texts = docs.toDF("id", "text").withColumn("node", identity("text"))
-    signed = texts.select("id", "node", per_chunk(sign, "array<bigint>", F.col("text")).alias("signature"))
-    summary = banding.summary([f"signature[{slot}]" for slot in range(banding.slots)])
-    rows = store(signed.select("id", F.monotonically_increasing_id().alias("serial"), "node", *summary), "signatures")
+    bitmap = F.slice("numbers", banding.slots + 1, BITMAP_WORDS + 1)
+    signed = (
+        texts.select("id", "node", per_chunk(sign, "array<bigint>", F.col("text")).alias("numbers"))
+        .select("*", *banding.summary([f"numbers[{slot}]" for slot in range(banding.slots)]))
+        .withColumns({"sketch": F.concat("sketch", bitmap), "serial": F.monotonically_increasing_id()})
+    )
+    rows = store(signed.drop("numbers"), "signatures")
     nodes = store(rows.select("node", "buckets", "sketch").distinct(), "distinct-signatures")
     candidates = find_candidates(nodes)
     wanted = lookup(texts.select("node", "text"), broadcast_if_few(candidates.select("node")), ["node"], "left_semi")

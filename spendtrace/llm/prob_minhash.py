@@ -79,6 +79,15 @@ def signatures(shingles: Shingles, slots: int) -> np.ndarray:
     return winners.reshape(-1, slots)
 
 
+def parity_bitmaps(shingles: Shingles, words: int) -> np.ndarray:
+    """For each text, the total weight of its shingles and then so many words in which each of them flips one bit."""
+    bitmaps = np.zeros((len(shingles.offsets) - 1, 1 + words), np.uint64)
+    bitmaps[:, 0] = np.add.reduceat(shingles.weights, shingles.offsets[:-1])
+    places = owners(shingles.offsets) * (1 + words) + 1 + (shingles.hashes >> 6).view(np.int64) % words
+    np.bitwise_xor.at(bitmaps.ravel(), places, np.uint64(1) << (shingles.hashes & 63))
+    return bitmaps
+
+
 def probability_jaccard(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
     """The sum over shared shingles i of `1 / sum_j max(x_j / x_i, y_j / y_i)`, for two texts' `(hashes, weights)`.
 

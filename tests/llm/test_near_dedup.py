@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from spendtrace.llm.banding import BITMAP_WORDS, Banding
 from spendtrace.llm.near_dedup import drop_near_duplicates, find_near_duplicates
-from spendtrace.llm.prob_minhash import probability_jaccard, signatures, word_shingles
+from spendtrace.llm.prob_minhash import parity_bitmaps, probability_jaccard, signatures, word_shingles
 from spendtrace.llm.queries import near_duplicates
 from tests.llm.corpus import CLASHING, ODD_TEXTS, components, edited, prose, read_rows, table, with_clashes
 from tests.support import assert_rows
@@ -49,6 +50,21 @@ def test_signatures_estimate_the_exact_probability_jaccard():
         assert np.mean(signed[one] == signed[other]) == pytest.approx(exact, abs=0.035)
 
 
+def test_bitmaps_rule_out_only_pairs_below_the_threshold(spark):
+    rng = random.Random(0)
+    texts = [" ".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 30))) for _ in range(30)]
+    shingles = word_shingles(pa.array(texts), 1)
+    sketches = [[0, *bitmap] for bitmap in parity_bitmaps(shingles, BITMAP_WORDS).view(np.int64).tolist()]
+    rows = [
+        (sketches[one], sketches[other], probability_jaccard(shingles.of(one), shingles.of(other)))
+        for one, other in itertools.combinations(range(len(texts)), 2)
+    ]
+    pairs = spark.createDataFrame(rows, "one array<long>, other array<long>, similarity double")
+    for threshold in (0.3, 0.5, 0.7):
+        ruled_out = pairs.where(~Banding(1, 1, threshold, weighted=True).bitmaps_agree("one", "other")).collect()
+        assert ruled_out and max(pair.similarity for pair in ruled_out) < threshold
+
+
 def test_signature_of_a_text_does_not_depend_on_its_neighbours():
     texts = [prose(3000, 1), "", "two words", prose(9, 2)]
     alone = [signatures(word_shingles(pa.array([text]), 5), 125)[0] for text in texts]
