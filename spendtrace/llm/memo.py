@@ -6,11 +6,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from spendtrace.llm.batches import lists, offsets_of
+from spendtrace.llm.batches import lists, offsets_of, places_among
 
-MEMO_BYTES = 2**25
+MEMO_BYTES = 2**26
 
 
 class TokenMemo:
@@ -31,10 +30,7 @@ class TokenMemo:
     def _entries(self, distinct: pa.StringArray) -> np.ndarray:
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
-        # Arrow builds its hash table on the second argument, which is the smaller one this way round.
-        wanted = pc.index_in(self._words, distinct)
-        entries = np.full(len(distinct), -1)
-        entries[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        entries = places_among(self._words, distinct)
         unseen = np.flatnonzero(entries < 0)
         if len(unseen):
             entries[unseen] = len(self._words) + np.arange(len(unseen))

@@ -24,12 +24,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spendtrace.llm import varbyte
-from spendtrace.llm.batches import byte_strings, lists, offsets_from, offsets_of, share, split_words, text_chunks
+from spendtrace.llm.batches import (
+    byte_strings,
+    cut_texts,
+    lists,
+    offsets_from,
+    offsets_of,
+    share,
+    text_bytes,
+    text_chunks,
+)
 from spendtrace.llm.frames import whole_text
 from spendtrace.llm.memo import TokenMemo
 from spendtrace.sources.files import SharedPath
 
 _BLOCK = "part int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, control binary, data binary"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # A block is about a megabyte, so the writer has to look at its buffers' size after every row.
 _PARQUET_OPTIONS = {
     "compression": "none",
@@ -57,7 +67,8 @@ def write_token_files(
     Args:
         tokenizer_file: A file of the `tokenizers` library. Only the submitting process has to reach it.
         by_word: Tokenise each distinct word once, which is many times faster. This gives the same ids for a
-            tokenizer that splits at white space and drops it, and must not be used with any other.
+            tokenizer that splits at white space, drops it, and parts a letter from a following full stop or comma.
+            It must not be used with any other.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text")
@@ -99,7 +110,7 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, each followed by the end id, and how many each has."""
-        ids = self._memo.joined_ids(*split_words(texts)) if self._by_word else self._tokenize(texts)
+        ids = self._memo.joined_ids(*_words(texts)) if self._by_word else self._tokenize(texts)
         offsets = offsets_of(ids)
         return np.insert(ids.values.to_numpy(), offsets[1:], self._end_id), np.diff(offsets) + 1
 
@@ -124,6 +135,15 @@ class _Encoder:
         return pa.array(ids, pa.list_(pa.int32()))
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before spaces and line feeds, and take full stops and commas off words, which halves the distinct ones."""
+    content, offsets = text_bytes(texts)
+    content = np.where(content == ord("\n"), np.uint8(ord(" ")), content)
+    marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+    places = np.append(np.flatnonzero(content == ord(" ")), marks[_IS_LETTER[content[marks - 1]]])
+    return cut_texts(content, offsets, places)
+
+
 def _ids_by_frequency(texts: DataFrame, encoder: Broadcast[_Encoder]) -> np.ndarray:
     """The ids that occur, the commonest first and ties by id. The vocabulary bounds what is collected."""
 
