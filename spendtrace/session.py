@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED = {
     # Hot keys in look-up joins are split by adaptive execution; see `operators.joins.lookup`.
@@ -36,6 +37,21 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows, to be computed in a `session_with` some other settings."""
+    spark, view = rows.sparkSession, f"spendtrace_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session_with(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's own measure of how many tasks a large table needs."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +58,13 @@ class SharedPath:
         """Create the folder, unless it is there."""
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when this application ends."""
+    def make_temporary_folder(self) -> Callable[[], object]:
+        """Create a new folder that is removed when this application ends, or when the returned function is called."""
         if self.exists():
             raise FileExistsError(f"{self._location} is not new")
         self.make_folder()
         self._fs.deleteOnExit(self._path)
+        return lambda: self._fs.delete(self._path, True)
 
     def parquet_columns(self) -> set[str]:
         """The column names in a Parquet file's footer. Unlike schema inference, this starts no job."""

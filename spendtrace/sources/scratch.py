@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.session import run_together
+from spendtrace.session import run_together, shuffle_partitions, with_settings
 from spendtrace.sources.files import SharedPath
 
+# The most that Spark allows a table by default.
+MAX_BUCKETS = 100_000
+_REMOVERS: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a temporary one by default."""
@@ -29,17 +35,46 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/spendtrace/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to shared storage for the life of the application, and read them back.
+def materialize(rows: DataFrame, label: str, settings: Mapping[str, str] | None = None, **options: str) -> DataFrame:
+    """Write rows to shared storage until they are released or the application ends, and read them back.
 
     Use it where several branches of a plan need the same expensive rows. The copy survives the loss
     of any executor, cuts the lineage, and tells the optimiser how large the rows really are.
+
+    Args:
+        settings: Session settings for computing these rows only. The result belongs to the caller's session.
+        **options: Options of the Parquet writer.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
+    remove = SharedPath(spark, folder).make_temporary_folder()
+    (with_settings(rows, settings) if settings else rows).write.options(**options).parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _REMOVERS[table] = remove
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned and nothing needs any more. Others are left alone."""
+    for table in tables:
+        if remove := _REMOVERS.pop(table, None):
+            remove()
+
+
+def materialize_bucketed(rows: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
+    """As `materialize`, but the copy remembers that it is divided by the keys, into one bucket per shuffle partition.
+
+    However many joins and aggregations then use those keys, none shuffles the rows again. Spark keeps a table's
+    buckets in its catalog, so the copy is entered there, but only until it has been opened.
+    """
+    spark, buckets = rows.sparkSession, min(shuffle_partitions(rows.sparkSession), MAX_BUCKETS)
+    folder, name = new_folder(spark, label), f"spendtrace_{uuid.uuid4().hex}"
     SharedPath(spark, folder).make_temporary_folder()
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=f"{folder}/rows")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def materialize_together(**tables: DataFrame) -> list[DataFrame]:
