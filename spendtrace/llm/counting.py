@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from spendtrace.llm.batches import text_chunks
-from spendtrace.llm.frames import shuffle_partitions
+from spendtrace.session import shuffle_partitions
 
 
 def count_cells(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:

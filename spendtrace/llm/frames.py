@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +14,11 @@ MAX_BROADCAST_ROWS = 1_000_000
 _WHILE_STORING = {
     # Once a step's result is written, nothing can need its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-    # Hashes and texts hardly repeat, so a dictionary would be built only to be thrown away.
-    "parquet.enable.dictionary": "false",
     # The JVM does not compile longer methods, which signatures and sketches would need. This makes Spark split them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+# Hashes and texts hardly repeat, so a dictionary would be built only to be thrown away.
+_COMPACT_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 def whole_text(column: Column | str) -> Column:
@@ -42,8 +40,7 @@ def unpacked(rows: DataFrame, *results: str) -> DataFrame:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """`materialize` the rows compactly, and free the executors' disks of the shuffles that produced them."""
-    with _configured(rows.sparkSession, _WHILE_STORING):
-        return materialize(rows, label)
+    return materialize(rows, label, _WHILE_STORING, **_COMPACT_FILES)
 
 
 def broadcast_if_few(table: DataFrame, count: int | None = None) -> DataFrame:
@@ -54,27 +51,6 @@ def broadcast_if_few(table: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(table) if (table.count() if count is None else count) <= MAX_BROADCAST_ROWS else table
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's own measure of how many tasks a large table needs."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def literal_table(spark: SparkSession, records: Sequence[Mapping], fields: str) -> DataFrame:
     """A small table as a constant of the plan. Unlike `createDataFrame`, reading it starts no Python worker."""
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")))
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some of a session's settings for the actions that run within."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

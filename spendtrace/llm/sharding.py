@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrace.llm.frames import literal_table, packed, shuffle_partitions, store, unpacked
+from spendtrace.llm.frames import literal_table, packed, store, unpacked
+from spendtrace.session import shuffle_partitions
 
 MAX_MATRIX_CELLS = 2**21
 PIECES_PER_TASK = 8

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendtrace.llm.frames import broadcast_if_few, store
 from spendtrace.operators.joins import lookup
+from spendtrace.sources.scratch import release
 
 
 def union_find(links: DataFrame) -> DataFrame:
@@ -23,7 +24,8 @@ def union_find(links: DataFrame) -> DataFrame:
     pointers = pointers.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
     count = moved = pointers.count()
     while moved:
-        pointers = store(_step(pointers.select("node", "parent"), count), "pointers")
+        previous, pointers = pointers, store(_step(pointers.select("node", "parent"), count), "pointers")
+        release(previous)
         count, moved = pointers.agg(F.count("*"), F.bool_or("moved")).first()
     return pointers.selectExpr("node", "parent AS root")
 
