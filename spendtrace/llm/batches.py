@@ -10,12 +10,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_SIZE = 2**21
 CHUNK_ROWS = 2**12
+# The odd number nearest to 2**64 divided by the golden ratio.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
@@ -45,17 +48,17 @@ def per_chunk(kernel: Callable[[pa.Array], pa.Array], result_type: str, values:
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
 
 
-def chunk_slices(values: pa.Array) -> list[slice]:
-    """Runs of at most `CHUNK_ROWS` rows, which exceed `CHUNK_SIZE` bytes or elements by less than their last row."""
-    filled = np.flatnonzero(np.diff(offsets_of(values)[:-1] // CHUNK_SIZE)) + 1
+def chunk_slices(values: pa.Array, size: int = CHUNK_SIZE) -> list[slice]:
+    """Runs of at most `CHUNK_ROWS` rows, which exceed `size` bytes or elements by less than their last row."""
+    filled = np.flatnonzero(np.diff(offsets_of(values)[:-1] // size)) + 1
     cuts = sorted({*filled.tolist(), *range(0, len(values), CHUNK_ROWS), len(values)})
     return [slice(start, end) for start, end in pairwise(cuts)]
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_SIZE) -> Iterator[pa.RecordBatch]:
     """The same rows in chunks that are measured by their column `text`."""
     for batch in batches:
-        for rows in chunk_slices(batch["text"]):
+        for rows in chunk_slices(batch["text"], size):
             yield batch[rows]
     release_memory()
 
@@ -109,6 +112,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.values.filter(filled), offsets_from(filled)[offsets_of(parts)]
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """64 bits for each string, the same on every machine. It takes a Python call each, so pass distinct ones."""
+    contents = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))
+
+
+def followed_by(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The hashes of sequences, from those of their beginnings and of their last elements."""
+    mixed = ((earlier << 23 | earlier >> 41) ^ later) * _MULTIPLIER
+    return mixed ^ mixed >> 32
+
+
 def cut_texts(content: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The `text_bytes` as strings that start at each text and at the given places, and each text's offset."""
     is_cut = np.zeros(len(content) + 1, bool)
