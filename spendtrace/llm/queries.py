@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a folder of Parquet tables, each with one result row per document."""
+"""The corpus operators as jobs over a folder of Parquet tables."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.llm.byte_pairs import encode_texts, read_ranks
+from spendtrace.llm.collocations import mine_collocations
 from spendtrace.llm.context_tree import score_texts
 from spendtrace.llm.decontamination import find_contamination
 from spendtrace.llm.exact_dedup import find_exact_duplicates
@@ -16,6 +17,7 @@ from spendtrace.llm.language import identify_languages, train_profiles
 from spendtrace.llm.line_dedup import dedupe_lines
 from spendtrace.llm.markup import declared_language, visible_text
 from spendtrace.llm.near_dedup import find_near_duplicates
+from spendtrace.llm.quality import QualityModel, score_quality, train_quality
 from spendtrace.llm.sharding import shuffle_into_shards
 from spendtrace.llm.token_files import read_token_files, write_token_files
 from spendtrace.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -27,6 +29,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 TOXICITY_FOLDS = 3
 LANGUAGE_MODEL_FOLDS = 5
+QUALITY_FOLDS, QUALITY_TEST_FOLD = 4, 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,9 +42,15 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def held_out(folds: int) -> Column:
+def held_out(folds: int, fold: int = 1) -> Column:
     """Whether `doc_id` falls in the one of so many folds that no model learns from."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1).alias("held_out")
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def labelled_texts(spark: SparkSession, data_dir: str, label: str, unseen: Column) -> DataFrame:
+    """The documents that have labels and are not `unseen`, with their text and one label."""
+    labels = read_table(spark, data_dir, "labels").where(~unseen).select("doc_id", label)
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(broadcast_if_few(labels), "doc_id")
 
 
 def token_files(
@@ -126,9 +135,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier learned from the labelled documents that are not held out."""
-    labels = read_table(spark, data_dir, "labels").where(~held_out(TOXICITY_FOLDS)).select("doc_id", "toxic")
-    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return train_toxicity(texts.join(broadcast_if_few(labels), "doc_id"))
+    return train_toxicity(labelled_texts(spark, data_dir, "toxic", held_out(TOXICITY_FOLDS)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +150,21 @@ def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_texts(docs, training=~held_out(LANGUAGE_MODEL_FOLDS), baseline=True)
     measures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")
     return scores.select("doc_id", held_out(LANGUAGE_MODEL_FOLDS), *measures)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier learned from the labelled documents that are not held out."""
+    return train_quality(labelled_texts(spark, data_dir, "quality", held_out(QUALITY_FOLDS, QUALITY_TEST_FOLD)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be good, and whether its label was held out from training."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scored.select("doc_id", held_out(QUALITY_FOLDS, QUALITY_TEST_FOLD), "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest set phrases: `a` counts the phrase, `l` and `r` its two parts, and `n` all words."""
+    mined = mine_collocations(read_table(spark, data_dir, "documents"))
+    counts = "count AS a", "left_count AS l", "right_count AS r", "lang_words AS n"
+    return mined.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")

@@ -57,3 +57,44 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(uses) AS n_known,
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+        FROM documents
+    )
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, width, count(*) AS uses
+    FROM (
+        SELECT lang, width, unnest(
+            [array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]
+        ) AS phrase
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS width FROM pieces)
+    )
+    GROUP BY ALL
+), candidates AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, width, uses AS a FROM counts WHERE width > 1 AND uses >= 30
+), fragments AS (
+    SELECT lang, array_to_string(words[first : last], ' ') AS phrase, max(a) AS longer
+    FROM candidates, unnest(range(1, width)) AS firsts(first), unnest(range(first + 1, width + 1)) AS lasts(last)
+    WHERE last - first + 1 < width
+    GROUP BY ALL
+), scored AS (
+    SELECT whole.lang, whole.phrase, a, head.uses AS l, rest.uses AS r,
+           (2000000 * a::HUGEINT // (head.uses::HUGEINT + rest.uses))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, width)) AS cut FROM candidates LEFT JOIN fragments USING (lang, phrase)) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.phrase = array_to_string(words[: cut], ' ')
+    JOIN counts AS rest ON rest.lang = whole.lang AND rest.phrase = array_to_string(words[cut + 1 :], ' ')
+    WHERE 100 * coalesce(longer, 0)::HUGEINT < 80 * a::HUGEINT
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(uses)::BIGINT AS n FROM counts WHERE width = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,8 +35,8 @@ def texts_of(data_dir):
     return {doc_id: text or "" for doc_id, text in sorted(read_rows(data_dir, "documents", "doc_id", "text"))}
 
 
-def is_held_out(doc_id, folds):
-    return zlib.crc32(str(doc_id).encode()) % folds == 1
+def is_held_out(doc_id, folds, fold=1):
+    return zlib.crc32(str(doc_id).encode()) % folds == fold
 
 
 def sha256(text):
@@ -103,13 +104,26 @@ def test_toxicity_on_held_out_labels(spark, sample_dir):
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.97
 
 
-def test_held_out_labels_do_not_reach_the_toxicity_model(spark, sample_dir, tmp_path):
+def test_quality_on_held_out_labels(spark, sample_dir):
+    labels = dict(read_rows(sample_dir("sf0.1"), "labels", "doc_id", "quality"))
+    scored = queries.quality_scores(spark, sample_dir("sf0.1")).collect()
+    assert sorted(row.doc_id for row in scored) == list(texts_of(sample_dir("sf0.1")))
+    assert all(row.held_out == is_held_out(row.doc_id, 4, 2) and row.predicted == (row.score >= 0.7) for row in scored)
+    outcomes = Counter((labels.get(row.doc_id), row.predicted) for row in scored if row.held_out)
+    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.98
+    assert outcomes[0, 0] / (outcomes[0, 0] + outcomes[0, 1]) > 0.9
+
+
+@pytest.mark.parametrize(
+    "label, folds, train", [("toxic", (3, 1), queries.toxicity_model), ("quality", (4, 2), queries.quality_model)]
+)
+def test_held_out_labels_do_not_reach_a_model(spark, sample_dir, tmp_path, label, folds, train):
     data_dir = sample_dir("sf0.001")
-    labels = read_rows(data_dir, "labels", "doc_id", "toxic")
-    flipped = [{"doc_id": doc_id, "toxic": toxic ^ is_held_out(doc_id, 3)} for doc_id, toxic in labels]
+    labels = read_rows(data_dir, "labels", "doc_id", label)
+    flipped = [{"doc_id": doc_id, label: value ^ is_held_out(doc_id, *folds)} for doc_id, value in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{data_dir}/documents.parquet"), tmp_path / "documents.parquet")
-    weights = [queries.toxicity_model(spark, folder).weights for folder in (data_dir, str(tmp_path))]
+    weights = [train(spark, folder).weights for folder in (data_dir, str(tmp_path))]
     assert len(weights[0]) and np.array_equal(*weights)
 
 
@@ -120,3 +134,9 @@ def test_context_tree_scores(spark, sample_dir):
     scored = queries.context_tree_scores(spark, data_dir).toArrow()
     assert_same_table(scored.select(expected.column_names), expected)
     assert 1 < np.median(scored.filter(scored["held_out"])["bits_per_byte"]) < 3
+
+
+def test_phrase_collocations(spark, sample_dir):
+    expected = stated(sample_dir("sf0.01"), statements.PHRASE_COLLOCATIONS)
+    assert {phrase.count(" ") for phrase in expected["phrase"].to_pylist()} == {1, 2, 3}
+    assert_same_table(queries.phrase_collocations(spark, sample_dir("sf0.01")), expected)
