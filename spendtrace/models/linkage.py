@@ -28,6 +28,7 @@ from spendtrace.operators.keys import MATCH_KEY
 from spendtrace.operators.ledger import converted_contacts
 from spendtrace.operators.ranking import first_per_group
 from spendtrace.operators.similarity import mistyped_keys
+from spendtrace.operators.tenants import AccountBridge
 from spendtrace.settings import Settings
 from spendtrace.sources import Sources
 from spendtrace.sources.scratch import materialize_together
@@ -64,7 +65,7 @@ class PairCounts(NamedTuple):
     soon_after: float
 
 
-def buyer_values(sources: Sources, ledger_owners: DataFrame, settings: Settings) -> DataFrame:
+def buyer_values(sources: Sources, bridge: AccountBridge, settings: Settings) -> DataFrame:
     """`BUYER_RECORD` with `sale_date` and each phone or email, as the report's `match_key` and as a clean `value`.
 
     A ledger contact buys on its first invoice. One without an invoice, like a sale without a date, is no buyer.
@@ -85,7 +86,7 @@ def buyer_values(sources: Sources, ledger_owners: DataFrame, settings: Settings)
         typed(keys.unpivot_sale_phones(sales), "phone", sale_key),
         typed(keys.filled_fields(sales, keys.SALE, keys.SALE_EMAILS), "email", as_typed),
     )
-    customers = converted_contacts(sources["contacts"], sources["invoices"], ledger_owners).drop("email").distinct()
+    customers = converted_contacts(sources["contacts"], sources["invoices"], bridge).drop("email").distinct()
     owned = lookup(contacts, customers.withColumnRenamed("first_invoice_date", "sale_date"), keys.CONTACT, "inner")
     both = stack(
         owned.selectExpr("*", "contact_id AS buyer_id", f"'{CONTACT}' AS buyer_type"),

@@ -17,7 +17,7 @@ from spendtrace.functions.money import MICROS_PER_UNIT, gross_up
 from spendtrace.functions.text import digits_of, social_account_id
 from spendtrace.operators.joins import lookup, stack
 from spendtrace.operators.ranking import most_frequent
-from spendtrace.operators.tenants import account_owners, tenant_accounts
+from spendtrace.operators.tenants import AccountBridge
 from spendtrace.settings import Settings
 
 CAMPAIGN_DAY = ("tenant_id", "cost_date", "channel", "campaign", "campaign_id")
@@ -47,11 +47,11 @@ def ad_channel_labels(search: DataFrame) -> DataFrame:
     return search.withColumn("channel", F.when(is_search, GOOGLE_ADS).otherwise(F.initcap("campaign_type")))
 
 
-def search_readings(ad_days: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+def search_readings(ad_days: DataFrame, bridge: AccountBridge, settings: Settings) -> DataFrame:
     """`CAMPAIGN_DAY` with `clicks` and `cost_micros`, for each reading of a tenant's search account."""
     search = combine_feed(ad_days, "search", AD_DAY, settings.corrections.prefer_final_feed)
     labelled = ad_channel_labels(supported_campaigns(search, settings))
-    owned = tenant_accounts(labelled, account_owners(registry, "search_account"))
+    owned = bridge.attach(labelled, "search")
     return owned.withColumnRenamed("ad_date", "cost_date").selectExpr(
         *CAMPAIGN_DAY, "clicks * copies AS clicks", "cost_micros * copies AS cost_micros"
     )
@@ -81,10 +81,10 @@ def social_feed(ad_days: DataFrame, prefer_final: bool = False) -> DataFrame:
     return social.withColumn("account", social_account_id("account"))
 
 
-def social_readings(ad_days: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+def social_readings(ad_days: DataFrame, bridge: AccountBridge, settings: Settings) -> DataFrame:
     """`CAMPAIGN_DAY` with `clicks`, `spend` and `votes`, for each reading of a tenant's social account."""
     social = social_feed(ad_days, settings.corrections.prefer_final_feed)
-    owned = tenant_accounts(social, account_owners(registry, "social_account"))
+    owned = bridge.attach(social, "social")
     labelled = owned.withColumns({"cost_date": F.col("ad_date"), "channel": F.lit(FACEBOOK_ADS)})
     return labelled.selectExpr(*CAMPAIGN_DAY, "clicks", "spend", "copies AS votes")
 
@@ -138,18 +138,20 @@ def attach_campaigns(days: DataFrame, pro_campaigns: DataFrame) -> DataFrame:
 
 
 def pro_daily_spend(
-    pro_days: DataFrame, pro_campaigns: DataFrame, registry: DataFrame, settings: Settings
+    pro_days: DataFrame, pro_campaigns: DataFrame, bridge: AccountBridge, settings: Settings
 ) -> DataFrame:
     """`CAMPAIGN_DAY` with `clicks` and `spend` on the professional network. Unsettled days have null spend."""
     days = attach_campaigns(attach_daily_costs(pro_days, settings.corrections.prefer_final_feed), pro_campaigns)
     return (
-        tenant_accounts(days, account_owners(registry, "pro_account"))
+        bridge.attach(days, "pro")
         .withColumns({"cost_date": start_date(), "channel": F.lit(LINKEDIN)})
         .groupBy(*CAMPAIGN_DAY)
         .agg(*(F.expr(f"sum({measure} * listings * copies) AS {measure}") for measure in ("clicks", "spend")))
     )
 
 
-def pro_daily_cost(pro_days: DataFrame, pro_campaigns: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+def pro_daily_cost(
+    pro_days: DataFrame, pro_campaigns: DataFrame, bridge: AccountBridge, settings: Settings
+) -> DataFrame:
     """Clicks and cost per campaign-day, from `pro_daily_spend`."""
-    return gross_up_spend(pro_daily_spend(pro_days, pro_campaigns, registry, settings), settings).drop("spend")
+    return gross_up_spend(pro_daily_spend(pro_days, pro_campaigns, bridge, settings), settings).drop("spend")

@@ -109,10 +109,11 @@ def cross_path_duplicates(credited: DataFrame, keys: DataFrame) -> DataFrame:
             F.expr("bool_or(key_type = 'email') AS by_email"),
         )
     )
-    sales = credited.where(F.col("path") == UPLOAD).selectExpr("tenant_id", "entity_id AS sale_id", "revenue")
+    uploads = credited.where(F.col("path") == UPLOAD)
+    sales = uploads.selectExpr("tenant_id", "entity_id AS sale_id", "CAST(revenue AS DECIMAL(18,2)) AS revenue")
     return overlaps.join(sales, ["tenant_id", "sale_id"])
 
 
 def _under_tenants(rows: DataFrame, registry: DataFrame, id_column: str, listing: str) -> DataFrame:
-    owners = owners_by_entry(registry, listing).selectExpr(f"account AS {id_column}", "tenant_id").distinct()
+    owners = owners_by_entry(registry, listing).withColumnRenamed("account", id_column)
     return lookup(rows, owners, [id_column], "inner")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendtrace.functions.dates import local_time
 from spendtrace.functions.phones import form_phone
 from spendtrace.functions.text import blank_to_null, has_digit, normalized_email, visitor_id
-from spendtrace.operators.tenants import list_owners, tenant_accounts
+from spendtrace.operators.tenants import AccountBridge
 from spendtrace.settings import Settings
 
 CALL_METHOD = "Phone"
@@ -69,15 +69,14 @@ def identified_calls(calls: DataFrame) -> DataFrame:
     return calls.where(~F.col("caller").isin(*WITHHELD_CALLERS))
 
 
-def tenant_calls(calls: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+def tenant_calls(calls: DataFrame, bridge: AccountBridge) -> DataFrame:
     """Add `tenant_id` and `copies` for every registry list that holds the call's tracking account."""
-    whole_ids = settings.corrections.whole_account_ids
-    return tenant_accounts(calls, list_owners(registry, "call_accounts", calls.select("account"), whole_ids))
+    return bridge.attach(calls, "call")
 
 
-def call_records(calls: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+def call_records(calls: DataFrame, bridge: AccountBridge) -> DataFrame:
     """Identified calls under their tenants. The number and the visitor id are taken as logged."""
-    return identified_calls(tenant_calls(calls, registry, settings)).selectExpr(
+    return identified_calls(tenant_calls(calls, bridge)).selectExpr(
         "tenant_id",
         "lead_id",
         "caller AS phone",

@@ -1,4 +1,9 @@
-"""Customers and their lifetime revenue, from the tenants' accounting ledgers."""
+"""Customers and their lifetime revenue, from the tenants' accounting ledgers.
+
+The three ledger tables are reduced to one summary, which is stored in buckets by contact. A customer's keys, its repeat
+factor and its revenue all come from rows of its own bucket, so they share that one shuffle, and the keys then carry
+the revenue into the matching.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +16,9 @@ from spendtrace.functions.money import REVENUE
 from spendtrace.functions.phones import ledger_phone
 from spendtrace.operators.joins import lookup, repeat_rows, stack
 from spendtrace.operators.keys import CONTACT, CONTACT_PHONES, buyer_email
-from spendtrace.operators.tenants import LEDGER_LIST, list_owners, tenant_accounts
+from spendtrace.operators.tenants import AccountBridge
 from spendtrace.settings import Settings
+from spendtrace.sources.scratch import materialize_bucketed
 
 # The accounting system's words for the kind of a line and for its status.
 INVOICE = "Invoices"
@@ -20,6 +26,10 @@ CREDIT_NOTE = "Credit Notes"
 APPROVED_STATUSES = ("PAID", "AUTHORISED")
 BOOKED_STATUSES = (*APPROVED_STATUSES, "")
 
+ROWS_PER_SLICE = 250_000
+_BUCKETED_BY = ("contact_id", "slice")
+_CONTACT_ID = f"PARTITION BY {', '.join(_BUCKETED_BY)}"
+
 
 def is_booked(or_null: bool = False) -> Column:
     """Whether a line's status lets it count. A missing status counts only when `or_null` is set."""
@@ -43,21 +53,15 @@ def first_invoices(invoices: DataFrame) -> DataFrame:
     return customers.agg(F.min("invoice_date").alias("first_invoice_date"))
 
 
-def ledger_owners(registry: DataFrame, rows: DataFrame, settings: Settings) -> DataFrame:
-    """The registry lists that hold each `ledger_id` of the rows."""
-    whole_ids = settings.corrections.whole_account_ids
-    return list_owners(registry, LEDGER_LIST, rows.select("ledger_id"), whole_ids)
-
-
-def tenant_contacts(contacts: DataFrame, owners: DataFrame) -> DataFrame:
+def tenant_contacts(contacts: DataFrame, bridge: AccountBridge, *details: str) -> DataFrame:
     """Add `tenant_id` and `copies` for every owner of the row's ledger."""
-    return tenant_accounts(contacts, owners, "ledger_id")
+    return bridge.attach(contacts, "ledger", "ledger_id", *details)
 
 
-def converted_contacts(contacts: DataFrame, invoices: DataFrame, owners: DataFrame) -> DataFrame:
+def converted_contacts(contacts: DataFrame, invoices: DataFrame, bridge: AccountBridge) -> DataFrame:
     """Every invoiced contact row, once for each registry row that owns its ledger."""
     invoiced = lookup(contacts, first_invoices(invoices), CONTACT, "inner")
-    owned = repeat_rows(tenant_contacts(invoiced, owners))
+    owned = repeat_rows(tenant_contacts(invoiced, bridge))
     return owned.select("tenant_id", "ledger_id", "contact_id", "email", "first_invoice_date")
 
 
@@ -68,7 +72,8 @@ def ledger_summary(
 
     A `CONTACT` has a row for each `(key_type, match_key)` with its number of `key_rows`, and one row without a key
     that has its totals: `contact_rows`, `phone_rows`, `converting_lines`, `first_invoice_date`, `revenue_lines`
-    and their `amount`. A contact without an email has an email key that is null.
+    and their `amount`. A contact without an email has an email key that is null. Rows without a contact id are no
+    one's, and drop out.
     """
 
     def entries(rows: DataFrame, origin: str, fields: Sequence[str]) -> DataFrame:
@@ -84,6 +89,7 @@ def ledger_summary(
     earns = F.isnotnull("source") & is_booked(or_null=settings.corrections.count_null_status)
     return (
         stack(emails, phones, revenue_invoices(invoices, null_status=True))
+        .where("contact_id IS NOT NULL")
         .groupBy(*CONTACT, "key_type", "match_key")
         .agg(
             F.count("key_type").alias("key_rows"),
@@ -97,72 +103,96 @@ def ledger_summary(
     )
 
 
-def customer_match_keys(summary: DataFrame, owners: DataFrame) -> DataFrame:
-    """The email and phone keys of `converted_contacts`, from the `ledger_summary`, with repeats as `copies`."""
-    keys = summary.where("key_type IS NOT NULL").select(*CONTACT, "key_type", "match_key", "key_rows")
-    customers = summary.where("key_type IS NULL AND contact_rows > 0 AND converting_lines > 0")
-    keyed = lookup(keys, customers.select(*CONTACT, "contact_rows", "first_invoice_date"), CONTACT, "inner")
-    return tenant_contacts(keyed, owners).selectExpr(
+def stored_by_contact(summary: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """The `ledger_summary` in buckets by `contact_id` and `slice`, which is 0 for all but crowded ids.
+
+    Repeated rows and invoices were already added up. But a placeholder id may stand for a great many people with
+    keys of their own. Those keys are dealt into slices, each of which gets a copy of the id's totals.
+    """
+    stored = materialize_bucketed(summary.withColumn("slice", F.lit(0)), "ledger-summary", _BUCKETED_BY)
+    crowded = stored.where(f"key_type IS NULL AND (contact_rows > {rows_per_slice} OR phone_rows > {rows_per_slice})")
+    if crowded.isEmpty():
+        return stored
+    needed = F.expr(f"int(ceil(sum(contact_rows + phone_rows) / {rows_per_slice})) AS slices")
+    sized = lookup(stored, crowded.groupBy("contact_id").agg(needed), ["contact_id"]).fillna({"slices": 1})
+    own = F.expr("explode(IF(key_type IS NULL, sequence(0, slices - 1), array(pmod(hash(match_key), slices))))")
+    return materialize_bucketed(sized.withColumn("slice", own).drop("slices"), "ledger-summary", _BUCKETED_BY)
+
+
+def attach_invoices(summary: DataFrame, bridge: AccountBridge, settings: Settings) -> DataFrame:
+    """Rows of `stored_by_contact` under each of their tenants, with that tenant's lifetime `revenue` of the contact.
+
+    It is `base_revenue` times `repeat_factor`. The base is the sum of the contact id's `earning_lines` in all ledgers,
+    or only in the tenant's under `own_ledgers_only`. Every registry row of the tenant counts it once, and a row whose
+    ledgers hold the contact counts it once per combination of a contact row and a phone row instead. The combinations
+    are counted, not formed. Under `count_revenue_once` the factor is 1.
+    """
+    of_tenant = f"{_CONTACT_ID}, tenant_id"
+    weighted = summary.selectExpr("*", "IF(key_type IS NULL, contact_rows * greatest(phone_rows, 1), 0) AS weight")
+
+    def with_base(rows: DataFrame, counts: str, window: str) -> DataFrame:
+        lines, base = (f"sum(IF({counts}, {name}, NULL)) OVER ({window})" for name in ("revenue_lines", "amount"))
+        return rows.selectExpr("*", f"{lines} AS earning_lines", f"CAST({base} AS {REVENUE}) AS base_revenue")
+
+    def owned(rows: DataFrame) -> DataFrame:
+        return tenant_contacts(rows, bridge, "listing", "registry_rows").where("tenant_id IS NOT NULL")
+
+    if settings.corrections.own_ledgers_only:
+        marked = owned(weighted).selectExpr("*", f"min(listing) OVER ({of_tenant}, ledger_id) AS first_listing")
+        based = with_base(marked, "listing = first_listing", of_tenant)
+    else:
+        based = owned(with_base(weighted, "true", _CONTACT_ID))
+    # The first combination that a listing finds stands for the once that its registry rows count anyway.
+    first = f"weight > 0 AND row_number() OVER ({of_tenant}, listing ORDER BY weight DESC) = 1"
+    factor = f"registry_rows + sum(copies * further) OVER ({of_tenant})"
+    return (
+        based.selectExpr("*", f"weight - int({first}) AS further")
+        .selectExpr("*", f"{'1L' if settings.corrections.count_revenue_once else factor} AS repeat_factor")
+        .selectExpr("*", "base_revenue * repeat_factor AS revenue")
+    )
+
+
+def customer_match_keys(summary: DataFrame, bridge: AccountBridge, settings: Settings) -> DataFrame:
+    """The email and phone keys of each tenant's `converted_contacts`, with their `revenue`, and repeats as `copies`."""
+    of_contact = f"OVER ({_CONTACT_ID}, ledger_id)"
+    described = summary.selectExpr(
+        "*",
+        f"max(contact_rows) {of_contact} AS listed_rows",
+        f"max(converting_lines) {of_contact} > 0 AS is_invoiced",
+        f"min(first_invoice_date) {of_contact} AS converted_on",
+    )
+    valued = attach_invoices(described, bridge, settings)
+    return valued.where("key_type IS NOT NULL AND listed_rows > 0 AND is_invoiced").selectExpr(
         "tenant_id",
         "contact_id",
-        "first_invoice_date",
+        "converted_on AS first_invoice_date",
+        "revenue",
         "key_type",
         "match_key",
         # An email belongs to the contact rows that hold it; a phone belongs to all of the contact's rows.
-        "copies * IF(key_type = 'email', key_rows, contact_rows) AS copies",
+        "copies * IF(key_type = 'email', key_rows, listed_rows) AS copies",
     )
 
 
-def repeat_factors(summary: DataFrame, owners: DataFrame) -> DataFrame:
-    """`(tenant_id, contact_id, repeat_factor)`: how many times the report counts a contact's revenue.
-
-    Every registry row of the tenant counts it once. A row whose ledgers hold the contact counts it once
-    per combination of a contact row and a phone row instead. The combinations are counted, not formed.
-    """
-    listed = summary.where("key_type IS NULL AND contact_rows > 0")
-    weights = listed.selectExpr(*CONTACT, "contact_rows * greatest(phone_rows, 1) AS weight")
-    owned = lookup(weights, owners.withColumnRenamed("account", "ledger_id"), ["ledger_id"], "inner")
-    # A contact id now has at most one row per row of `owners`, so one shuffle can serve both sums.
-    return (
-        owned.where("tenant_id IS NOT NULL")
-        .repartition("contact_id")
-        .groupBy("contact_id", "tenant_id", "registry_rows", "listing", "copies")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("tenant_id", "contact_id")
-        .agg(F.expr("max(registry_rows) + sum(copies * (weight - 1)) AS repeat_factor"))
-    )
-
-
-def own_ledger_lines(lines: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add `tenant_id` to invoice lines, once for each tenant that owns their ledger."""
-    ledgers = owners.selectExpr("account AS ledger_id", "tenant_id").distinct()
-    return lookup(lines, ledgers, ["ledger_id"], "inner")
+def contact_values(summary: DataFrame, bridge: AccountBridge, settings: Settings) -> DataFrame:
+    """One row for each `(tenant_id, contact_id)` in the tenant's ledgers, with the measures of `attach_invoices`."""
+    valued = attach_invoices(summary.where("key_type IS NULL AND slice = 0"), bridge, settings).where("weight > 0")
+    measures = ("earning_lines", "base_revenue", "repeat_factor", "revenue")
+    return valued.select("tenant_id", *_BUCKETED_BY, *measures).distinct().drop("slice")
 
 
-def scoped_lines(lines: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+def scoped_lines(lines: DataFrame, bridge: AccountBridge, settings: Settings) -> DataFrame:
     """Revenue lines as contacts earn them. Join them to a tenant's contacts on their `earner`.
 
-    Without `own_ledgers_only`, equal contact ids in all ledgers pool their lines.
+    Under `own_ledgers_only` a line comes once for each `tenant_id` that owns its ledger. Otherwise equal contact ids
+    in all ledgers pool their lines.
     """
     if not settings.corrections.own_ledgers_only:
         return lines
-    return own_ledger_lines(lines, ledger_owners(registry, lines, settings))
+    owners = tenant_contacts(lines.select("ledger_id").distinct(), bridge).drop("copies").distinct()
+    return lookup(lines, owners, ["ledger_id"], "inner")
 
 
 def earner(lines: DataFrame) -> list[str]:
     """The columns of `scoped_lines` that say who earns a line."""
     return [name for name in ("contact_id", "tenant_id") if name in lines.columns]
-
-
-def contact_revenue(summary: DataFrame, factors: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
-    """`(tenant_id, contact_id, base_revenue, repeat_factor, revenue)` over each contact's lifetime.
-
-    The repeat factor applies unless revenue is counted once. Contacts without a revenue line have no row.
-    """
-    lines = scoped_lines(summary.where("revenue_lines > 0").select(*CONTACT, "amount"), registry, settings)
-    if settings.corrections.count_revenue_once:
-        factors = factors.withColumn("repeat_factor", F.lit(1).cast("bigint"))
-    totals = lines.groupBy(earner(lines)).agg(F.sum("amount").cast(REVENUE).alias("base_revenue"))
-    return factors.join(totals, earner(lines)).selectExpr(
-        "tenant_id", "contact_id", "base_revenue", "repeat_factor", "base_revenue * repeat_factor AS revenue"
-    )

@@ -33,13 +33,13 @@ _MATCHED_LEAD = ("phone", "client_id", "method", "lead_utc", "days_to_sale")
 
 
 def ledger_buyers(customer_keys: DataFrame) -> DataFrame:
-    """Ledger customers as buyer keys. A contact converts once, on its first invoice."""
+    """Ledger customers as buyer keys. A contact converts once, on its first invoice, with its lifetime revenue."""
     return customer_keys.selectExpr(
         f"'{LEDGER}' AS path",
         "contact_id AS entity_id",
         "first_invoice_date AS sale_date",
         "CAST(NULL AS STRING) AS client_name",
-        "CAST(NULL AS DECIMAL(18,2)) AS revenue",
+        "revenue",
         *MATCH_KEY,
         "copies",
     )

@@ -10,22 +10,13 @@ from spendtrace.functions.dates import month_of
 from spendtrace.functions.money import COST, REVENUE
 from spendtrace.functions.text import digits_of, list_entries, social_account_id
 from spendtrace.operators.feeds import feed_platform
-from spendtrace.operators.joins import stack
-from spendtrace.operators.ledger import own_ledger_lines, revenue_invoices
+from spendtrace.operators.joins import lookup, stack
+from spendtrace.operators.ledger import revenue_invoices
 from spendtrace.operators.retainers import agency_invoices
-from spendtrace.operators.tenants import LEDGER_LIST, account_owners, owners_by_substring, owners_by_entry
+from spendtrace.operators.tenants import ACCOUNTS, LISTED_ACCOUNTS, AccountBridge, owners_by_entry
 from spendtrace.settings import Settings
 from spendtrace.sources import Sources
 
-# The registry column for each kind of outside account: those that hold a list, and those that hold one id.
-LISTED_ACCOUNTS = {"ledger": LEDGER_LIST, "call": "call_accounts", "billing": "billing_contacts"}
-SINGLE_ACCOUNTS = {
-    "search": "search_account",
-    "social": "social_account",
-    "pro": "pro_account",
-    "traffic": "traffic_profile",
-}
-
 
 def revenue_audit(credited: DataFrame, factors: DataFrame, invoices: DataFrame, registry: DataFrame) -> DataFrame:
     """Take the uncorrected revenue of each credited `(tenant_id, contact_id)` apart.
@@ -34,8 +25,9 @@ def revenue_audit(credited: DataFrame, factors: DataFrame, invoices: DataFrame,
     """
     customer = ["contact_id", "tenant_id"]
     anywhere = revenue_invoices(invoices).groupBy("contact_id").agg(F.sum("amount").cast(REVENUE).alias("pooled"))
+    owners = owners_by_entry(registry, ACCOUNTS["ledger"]).withColumnRenamed("account", "ledger_id")
     own = (
-        own_ledger_lines(revenue_invoices(invoices, null_status=True), owners_by_entry(registry, LEDGER_LIST))
+        lookup(revenue_invoices(invoices, null_status=True), owners, ["ledger_id"], "inner")
         .groupBy(*customer)
         .agg(
             F.expr("sum(amount) FILTER (WHERE status IS NOT NULL)").cast(REVENUE).alias("booked"),
@@ -90,18 +82,15 @@ def outside_accounts(sources: Sources, settings: Settings) -> DataFrame:
     return named.groupBy("kind", "account").agg(F.count("*").alias("row_count"))
 
 
-def account_audit(accounts: DataFrame, registry: DataFrame) -> DataFrame:
+def account_audit(accounts: DataFrame, bridge: AccountBridge) -> DataFrame:
     """For each of the `outside_accounts`, how many tenants it reaches, how many list it, and a verdict."""
-    claims = [
-        owners_by_substring(registry, column, accounts.where(F.col("kind") == kind).select("account")).withColumns(
-            {"kind": F.lit(kind), "listed": F.array_contains(list_entries("listing"), F.col("account"))}
+    is_entry = F.array_contains(list_entries("listing"), F.col("account"))
+    claims = (
+        bridge.attach(accounts.where(F.col("kind") == kind), kind, "account", "listing").withColumn(
+            "listed", is_entry if kind in LISTED_ACCOUNTS else F.lit(True)
         )
-        for kind, column in LISTED_ACCOUNTS.items()
-    ]
-    claims += [
-        account_owners(registry, column).withColumns({"kind": F.lit(kind), "listed": F.lit(True)})
-        for kind, column in SINGLE_ACCOUNTS.items()
-    ]
+        for kind in ACCOUNTS
+    )
     tenants = stack(*claims).where("tenant_id IS NOT NULL").groupBy("kind", "account", "tenant_id")
     counted = (
         accounts.join(tenants.agg(F.bool_or("listed").alias("listed")), ["kind", "account"], "left")

@@ -9,7 +9,7 @@ from spendtrace.functions.channels import SEO
 from spendtrace.functions.dates import month_of
 from spendtrace.functions.money import COST, REVENUE
 from spendtrace.operators.ledger import APPROVED_STATUSES
-from spendtrace.operators.tenants import list_owners, tenant_accounts
+from spendtrace.operators.tenants import AccountBridge
 from spendtrace.operators.traffic import suppress_integrated_channels
 from spendtrace.settings import Settings
 
@@ -25,17 +25,14 @@ def retainer_invoices(invoices: DataFrame, settings: Settings) -> DataFrame:
     return agency_invoices(invoices, settings).where(is_retainer & F.col("status").isin(*APPROVED_STATUSES))
 
 
-def tenant_retainers(invoices: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+def tenant_retainers(invoices: DataFrame, bridge: AccountBridge, settings: Settings) -> DataFrame:
     """Retainer lines with `tenant_id` and `copies` for every registry list that holds the billed contact."""
-    lines = retainer_invoices(invoices, settings)
-    whole_ids = settings.corrections.whole_account_ids
-    owners = list_owners(registry, "billing_contacts", lines.select("contact_id"), whole_ids)
-    return tenant_accounts(lines, owners, "contact_id")
+    return bridge.attach(retainer_invoices(invoices, settings), "billing", "contact_id")
 
 
-def monthly_retainers(invoices: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+def monthly_retainers(invoices: DataFrame, bridge: AccountBridge, settings: Settings) -> DataFrame:
     """`(tenant_id, month, amount)`: what the agency billed. A retainer is not grossed up."""
-    lines = tenant_retainers(invoices, registry, settings)
+    lines = tenant_retainers(invoices, bridge, settings)
     months = lines.groupBy("tenant_id", month_of("invoice_date").alias("month"))
     return months.agg(F.expr("sum(amount * copies)").cast(REVENUE).alias("amount"))
 
@@ -56,12 +53,12 @@ def attach_monthly_retainer(daily: DataFrame, retainers: DataFrame) -> DataFrame
     )
 
 
-def amortize_retainer(daily: DataFrame, retainers: DataFrame, registry: DataFrame) -> DataFrame:
+def amortize_retainer(daily: DataFrame, retainers: DataFrame, bridge: AccountBridge) -> DataFrame:
     """Site traffic in the shape of ad costs, with each retainer spread evenly over its active days.
 
     Other channels have null cost. A month without organic traffic has no row to carry its retainer.
     """
-    return attach_monthly_retainer(suppress_integrated_channels(daily, registry), retainers).selectExpr(
+    return attach_monthly_retainer(suppress_integrated_channels(daily, bridge), retainers).selectExpr(
         "tenant_id",
         "traffic_date AS cost_date",
         "channel",

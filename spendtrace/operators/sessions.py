@@ -11,8 +11,11 @@ from spendtrace.functions.channels import ChannelRules, with_origin
 from spendtrace.functions.dates import floor_div, from_micros, to_micros
 from spendtrace.operators.joins import lookup, never_null
 from spendtrace.settings import Settings
+from spendtrace.sources.scratch import materialize
 
 TOUCH = ("client_id", "instant")
+FILTER_BITS_PER_VISITOR = 12
+MAX_FILTER_BITS = 2**29
 
 
 @dataclass(frozen=True)
@@ -70,10 +73,35 @@ def last_session(sessions: DataFrame, rules: ChannelRules) -> DataFrame:
     return best.withColumns({"start_time": recency.time("rank"), "last_touch": recency.channel("rank")}).drop("rank")
 
 
-def attach_last_touch(rows: DataFrame, last_sessions: DataFrame) -> DataFrame:
-    """Add the `last_touch` of each row's visitor. It is null, not Other, without a session.
+def last_touches_of(visitors: DataFrame, sessions: DataFrame, rules: ChannelRules) -> DataFrame:
+    """`(client_id, last_touch)` for the visitors of a stored table, to be computed under `visitor_filter`.
 
-    Most visitors never enquire. They are dropped where they were just aggregated, without a second shuffle.
+    Most visitors never enquire, and Spark drops their sessions as it scans them: by the join itself if it can broadcast
+    the wanted visitors, and otherwise by a Bloom filter of them, which it builds at run time.
     """
-    wanted = last_sessions.join(rows.select("client_id").distinct(), "client_id", "left_semi")
-    return lookup(rows, wanted.select("client_id", "last_touch"), ["client_id"])
+    # This only leaves out nulls, but Spark builds Bloom filters from no table that it reads without a comparison.
+    wanted = visitors.where("client_id >= ''").select("client_id")
+    return last_session(sessions, rules).join(wanted, "client_id", "left_semi").select("client_id", "last_touch")
+
+
+def visitor_filter(visitors: int) -> dict[str, str]:
+    """Session settings for a runtime Bloom filter of so many visitors. It never outgrows `MAX_FILTER_BITS`."""
+    items = max(visitors, 1)
+    bits = min(FILTER_BITS_PER_VISITOR * items, MAX_FILTER_BITS)
+    chosen = {
+        "enabled": "true",
+        "creationSideThreshold": 2**62,
+        "applicationSideScanSizeThreshold": 0,
+        "expectedNumItems": items,
+        "maxNumItems": items,
+        "numBits": bits,
+        "maxNumBits": bits,
+    }
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{name}": str(value) for name, value in chosen.items()}
+
+
+def attach_last_touch(rows: DataFrame, sessions: DataFrame, rules: ChannelRules) -> DataFrame:
+    """Add the `last_touch` of each row's visitor. It is null, not Other, without a session."""
+    stored = materialize(rows, "awaiting-touch")
+    touches = materialize(last_touches_of(stored, sessions, rules), "last-touches", visitor_filter(stored.count()))
+    return lookup(stored, touches, ["client_id"])

@@ -1,73 +1,100 @@
 """Which tenant owns an account in an outside system, according to the registry.
 
-A tenant can have several registry rows, and facts count once for each. Equal rows are collapsed into a
-`copies` weight here, so repeats in the registry never multiply the rows of a large table. Every table of
-owners also gives the tenant's whole number of `registry_rows`.
+One scan of the registry gives one bridge, through which the rows of every source find their tenants. A tenant can have
+several registry rows, and facts count once for each. Equal holdings are collapsed into a `copies` weight, so repeats
+in the registry never multiply the rows of a large table.
+
+The standard report finds an id anywhere inside a registry list, and testing every id against every list would be a
+cross join. So the bridge indexes each list by its pieces of a few fixed widths, its *anchors*. An id looks up its own
+last characters at the greatest width that it has, and only the lists found are searched for the whole id. The index
+depends on the registry alone and grows in proportion to it, so it serves streams as it does batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions.text import list_entries
 from spendtrace.operators.joins import lookup
-
-# A tenant's ledgers. The second accounting system counts only where the first column is null.
-LEDGER_LIST = "coalesce(ledger_ids, alt_ledger_ids)"
-
-
-def account_owners(registry: DataFrame, column: str) -> DataFrame:
-    """`(account, tenant_id, copies)` for a registry column, or SQL expression, that holds one account."""
-    return _counted(registry, f"{column} AS account")
-
-
-def owners_by_entry(registry: DataFrame, column: str) -> DataFrame:
-    """`(listing, tenant_id, copies, account)` for every whole entry of a comma-separated registry list."""
-    return _counted(registry, f"{column} AS listing").withColumn("account", F.explode(list_entries("listing")))
-
-
-def list_pieces(registry: DataFrame, column: str, accounts: DataFrame) -> DataFrame:
-    """`(listing, tenant_id, copies, account)` for every piece of a list that is as long as one of the accounts.
-
-    Testing every account against every list would be a cross join. Cutting the lists into pieces turns containment
-    into equality. The result is bounded by the size of the registry, however large the table of accounts grows.
-
-    Args:
-        registry: The registry table.
-        column: The list column, or a SQL expression.
-        accounts: One column of account ids. Repeats and nulls are fine. Those of a stream may have any length.
+from spendtrace.settings import Settings
+from spendtrace.sources.scratch import materialize
+
+# Where the registry keeps each kind of outside account: those that it lists, and those of which a row has one.
+# The second accounting system counts only where the first one's column is null.
+LISTED_ACCOUNTS = {
+    "ledger": "coalesce(ledger_ids, alt_ledger_ids)",
+    "call": "call_accounts",
+    "billing": "billing_contacts",
+}
+SINGLE_ACCOUNTS = {
+    "search": "search_account",
+    "social": "social_account",
+    "pro": "pro_account",
+    "traffic": "traffic_profile",
+}
+ACCOUNTS = LISTED_ACCOUNTS | SINGLE_ACCOUNTS
+ANCHOR_WIDTHS = (8, 4, 2, 1, 0)
+_INDEX_TASKS = 8
+
+
+@dataclass(frozen=True)
+class AccountBridge:
+    """A stored table `(kind, anchor, listing, tenant_id, copies, registry_rows)`, and the joins through it.
+
+    `copies` of the tenant's `registry_rows` hold `listing` for this kind of account. A null listing has no anchor.
     """
-    if accounts.isStreaming:
-        widths = F.expr("sequence(0, length(listing))")
-    else:
-        widths = accounts.toDF("account").agg(F.collect_set(F.length("account"))).scalar()
-    pieces = "transform(sequence(1, length(listing) - width + 1), start -> substring(listing, start, width))"
-    return (
-        _counted(registry, f"{column} AS listing")
-        .withColumn("widths", widths)
-        .withColumn("width", F.explode("widths"))
-        .where("width <= length(listing)")
-        .withColumn("account", F.expr(f"explode(array_distinct({pieces}))"))
-        .drop("widths", "width")
-    )
-
-
-def owners_by_substring(registry: DataFrame, column: str, accounts: DataFrame) -> DataFrame:
-    """The `list_pieces` that are among the accounts."""
-    return list_pieces(registry, column, accounts).join(accounts.toDF("account").distinct(), "account", "left_semi")
-
-
-def list_owners(registry: DataFrame, column: str, accounts: DataFrame, whole_ids: bool) -> DataFrame:
-    """Where to look the accounts up: among whole list entries, or among substrings as the standard report does."""
-    return owners_by_entry(registry, column) if whole_ids else list_pieces(registry, column, accounts)
-
-
-def tenant_accounts(rows: DataFrame, owners: DataFrame, id_column: str = "account") -> DataFrame:
-    """Add `tenant_id` and `copies` to the rows of every owned account. Unknown accounts drop out."""
-    return lookup(rows, owners.selectExpr(f"account AS {id_column}", "tenant_id", "copies"), [id_column], "inner")
-
 
-def _counted(registry: DataFrame, held: str) -> DataFrame:
-    counted = registry.repartition("tenant_id").groupBy(F.expr(held), "tenant_id").agg(F.expr("count(*) AS copies"))
-    return counted.withColumn("registry_rows", F.expr("sum(copies) OVER (PARTITION BY tenant_id)"))
+    table: DataFrame
+    kinds: Collection[str]
+    whole_ids: bool
+
+    @classmethod
+    def of(cls, registry: DataFrame, settings: Settings, kinds: Collection[str] = tuple(ACCOUNTS)) -> AccountBridge:
+        """Build and write the bridge. Spark then knows its size, and broadcasts it only while that allows."""
+        whole_ids = settings.corrections.whole_account_ids
+        held = ", ".join(f"'{kind}', {ACCOUNTS[kind]}" for kind in kinds)
+        holdings = (
+            registry.selectExpr("tenant_id", f"stack({len(kinds)}, {held}) AS (kind, listing)")
+            .repartition(_INDEX_TASKS, "kind", "tenant_id")
+            .groupBy("kind", "tenant_id", "listing")
+            .agg(F.expr("count(*) AS copies"))
+            .selectExpr("*", "sum(copies) OVER (PARTITION BY kind, tenant_id) AS registry_rows")
+        )
+        pieces = ", ".join(
+            f"transform(sequence(0, greatest(length(listing) - {width}, 0)), at -> substr(listing, at + 1, {width}))"
+            for width in ANCHOR_WIDTHS
+        )
+        listed = list_entries("listing") if whole_ids else F.expr(f"array_distinct(concat({pieces}))")
+        anchors = F.when(F.col("kind").isin(*LISTED_ACCOUNTS), listed).otherwise(F.array("listing"))
+        return cls(materialize(holdings.withColumn("anchor", F.explode_outer(anchors)), "bridge"), kinds, whole_ids)
+
+    def attach(self, rows: DataFrame, kind: str, id_column: str = "account", *details: str) -> DataFrame:
+        """Add `tenant_id`, `copies` and any further `details`, for each holding of a row's account.
+
+        Rows of a null or unknown account drop out.
+        """
+        owners = self._of_kind(kind).selectExpr("anchor", "listing AS holder", "tenant_id", "copies", *details)
+        anchor, holds = id_column, None
+        if kind in LISTED_ACCOUNTS and not self.whole_ids:
+            widths = " ".join(f"WHEN length({id_column}) >= {width} THEN {width}" for width in ANCHOR_WIDTHS)
+            anchor, holds = f"right({id_column}, CASE {widths} END)", f"contains(holder, {id_column})"
+        anchored = rows.selectExpr("*", f"{anchor} AS anchor")
+        return lookup(anchored, owners, ["anchor"], "inner", holds).drop("anchor", "holder")
+
+    def holdings(self, *kinds: str) -> DataFrame:
+        """`(kind, tenant_id, account)` for some of the `SINGLE_ACCOUNTS`. A registry row without one gives a null."""
+        return self._of_kind(*kinds).selectExpr("kind", "tenant_id", "listing AS account")
+
+    def _of_kind(self, *kinds: str) -> DataFrame:
+        if missing := set(kinds).difference(self.kinds):
+            raise ValueError(f"this bridge was built without {', '.join(sorted(missing))} accounts")
+        return self.table.where(F.col("kind").isin(*kinds))
+
+
+def owners_by_entry(registry: DataFrame, listing: str) -> DataFrame:
+    """The distinct `(account, tenant_id)` for the whole entries of a registry list, which is given as SQL."""
+    return registry.select(F.explode(list_entries(F.expr(listing))).alias("account"), "tenant_id").distinct()

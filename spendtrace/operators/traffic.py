@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 from spendtrace.functions.channels import DISPLAY, FACEBOOK_ADS, GOOGLE_ADS, LINKEDIN, with_origin
 from spendtrace.functions.dates import date_from_stamp, month_of
 from spendtrace.operators.joins import lookup
-from spendtrace.operators.tenants import account_owners, tenant_accounts
+from spendtrace.operators.tenants import AccountBridge
 from spendtrace.settings import Settings
 
 TRAFFIC_DAY = ("tenant_id", "traffic_date", "channel")
 
-# The registry column that holds the ad account behind each paid channel.
-AD_ACCOUNTS = {
-    GOOGLE_ADS: "search_account",
-    DISPLAY: "search_account",
-    FACEBOOK_ADS: "social_account",
-    LINKEDIN: "pro_account",
-}
+# The kind of ad account behind each paid channel.
+AD_ACCOUNTS = {GOOGLE_ADS: "search", DISPLAY: "search", FACEBOOK_ADS: "social", LINKEDIN: "pro"}
 
 
 def classify_traffic(traffic: DataFrame, settings: Settings) -> DataFrame:
@@ -33,9 +28,9 @@ def traffic_channels(traffic: DataFrame, settings: Settings) -> DataFrame:
     return classify_traffic(origins, settings).select("source", "medium", "network", "channel", "sessions")
 
 
-def daily_sessions(traffic: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+def daily_sessions(traffic: DataFrame, bridge: AccountBridge, settings: Settings) -> DataFrame:
     """`TRAFFIC_DAY` with `sessions`. Rows with an unreadable stamp stay under a null date."""
-    days = _tenant_days(classify_traffic(traffic, settings), registry, "channel")
+    days = _tenant_days(classify_traffic(traffic, settings), bridge, "channel")
     return sum_sessions(days.selectExpr(*TRAFFIC_DAY, "sessions * copies AS sessions"))
 
 
@@ -49,28 +44,27 @@ def organic_traffic(traffic: DataFrame) -> DataFrame:
     return traffic.where("medium = 'organic'")
 
 
-def active_days(traffic: DataFrame, registry: DataFrame) -> DataFrame:
+def active_days(traffic: DataFrame, bridge: AccountBridge) -> DataFrame:
     """`(tenant_id, month, active_days)`: the days with an organic row, even one of zero sessions."""
-    days = _tenant_days(organic_traffic(traffic), registry).where("traffic_date IS NOT NULL")
+    days = _tenant_days(organic_traffic(traffic), bridge).where("traffic_date IS NOT NULL")
     months = days.groupBy("tenant_id", month_of("traffic_date").alias("month"))
     return months.agg(F.expr("CAST(bit_count(bit_or(shiftleft(1L, day(traffic_date)))) AS BIGINT) AS active_days"))
 
 
-def suppress_integrated_channels(daily: DataFrame, registry: DataFrame) -> DataFrame:
+def suppress_integrated_channels(daily: DataFrame, bridge: AccountBridge) -> DataFrame:
     """Drop the traffic of paid channels that an ad feed already reports, and traffic without a tenant.
 
     A channel is covered when every registry row of the tenant has its ad account, even an empty one.
     """
-    covered = [
-        F.when(F.bool_and(F.isnotnull(account)), channel) for channel, account in AD_ACCOUNTS.items()
-    ]
-    tenants = registry.groupBy("tenant_id").agg(F.array_compact(F.array(*covered)).alias("covered"))
-    return lookup(daily, tenants, ["tenant_id"], "left_semi", "NOT array_contains(covered, channel)")
+    kinds = " ".join(f"WHEN '{channel}' THEN '{kind}'" for channel, kind in AD_ACCOUNTS.items())
+    reported_by = daily.selectExpr("*", f"CASE channel {kinds} ELSE 'traffic' END AS kind")
+    uncovered = bridge.holdings("traffic", *AD_ACCOUNTS.values()).where("kind = 'traffic' OR account IS NULL")
+    return lookup(reported_by, uncovered, ["tenant_id", "kind"], "left_semi").drop("kind")
 
 
-def _tenant_days(traffic: DataFrame, registry: DataFrame, *detail: str) -> DataFrame:
+def _tenant_days(traffic: DataFrame, bridge: AccountBridge, *detail: str) -> DataFrame:
     """Sum minutes to days first, so that dates are parsed and tenants found once per profile and day."""
     day_stamp = F.substring("minute_stamp", 1, 8).alias("day_stamp")
     days = traffic.groupBy("profile", day_stamp, *detail).agg(F.sum("sessions").alias("sessions"))
-    owned = tenant_accounts(days, account_owners(registry, "traffic_profile"), "profile")
+    owned = bridge.attach(days, "traffic", "profile")
     return owned.withColumn("traffic_date", date_from_stamp("day_stamp"))

@@ -27,7 +27,7 @@ def session_channels(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def visitor_last_touch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The time and channel of each web visitor's latest session."""
-    return Flow.open(spark, data_dir, settings).last_sessions
+    return sessions.last_session(read_table(spark, data_dir, "web_sessions"), settings.last_touch_rules)
 
 
 def last_touch_before_lead(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,9 +13,9 @@ from spendtrace.sources.scratch import materialize
 
 def ledger_revenue_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of each contact's reported revenue comes from repeats or foreign ledgers, and what is missed."""
-    flow = Flow.open(spark, data_dir, settings)
+    flow = Flow.open(spark, data_dir, settings.corrected(count_revenue_once=False))
     credited = flow.credit(flow.ledger_buyers).withColumnRenamed("entity_id", "contact_id")
-    return reconciliation.revenue_audit(credited, flow.repeat_factors, flow.sources["invoices"], flow.registry)
+    return reconciliation.revenue_audit(credited, flow.contact_values, flow.sources["invoices"], flow.registry)
 
 
 def unmatched_buyers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,9 +31,9 @@ def conflicting_sales(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def account_match_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which outside accounts reach no tenant, several tenants, or a wrong one through a substring."""
-    flow = Flow.open(spark, data_dir, settings)
+    flow = Flow.open(spark, data_dir, settings.corrected(whole_account_ids=False))
     accounts = materialize(reconciliation.outside_accounts(flow.sources, settings), "accounts")
-    return reconciliation.account_audit(accounts, flow.registry)
+    return reconciliation.account_audit(accounts, flow.bridge)
 
 
 def feed_overlap_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,7 +62,7 @@ def campaign_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def unattributed_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The monthly spend that the report never shows, because no conversion carries its channel."""
     flow = Flow.open(spark, data_dir, settings)
-    conversions = flow.with_last_touch(flow.credited)
+    conversions = flow.with_last_touch(flow.conversions)
     return reconciliation.unattributed_spend(flow.monthly_costs, conversions, settings.last_touch_rules)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.operators import keys, leads, ledger, matching, report
+from spendtrace.operators import keys, leads, ledger, matching
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import read_table
@@ -52,7 +52,7 @@ def first_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 def converted_contacts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Invoiced ledger contacts under every tenant whose registry row lists their ledger."""
     flow = Flow.open(spark, data_dir, settings)
-    return ledger.converted_contacts(flow.sources["contacts"], flow.sources["invoices"], flow.ledger_owners)
+    return ledger.converted_contacts(flow.sources["contacts"], flow.sources["invoices"], flow.bridge)
 
 
 def contact_lead_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,13 +76,12 @@ def first_lead_per_contact(spark: SparkSession, data_dir: str, settings: Setting
 def ledger_conversions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each invoiced contact's lifetime revenue, credited to its earliest call or form."""
     flow = Flow.open(spark, data_dir, settings)
-    valued = report.attach_invoices(flow.credit(flow.ledger_buyers), flow.contact_revenue)
-    return valued.selectExpr(*_CONTACT, "lead_id", *_CREDIT, "revenue")
+    return flow.credit(flow.ledger_buyers).selectExpr(*_CONTACT, "lead_id", *_CREDIT, "revenue")
 
 
 def upload_conversions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each uploaded sale, credited to the earliest call or form that matches it."""
-    flow = Flow.open(spark, data_dir, settings)
+    flow = Flow.open(spark, data_dir, settings, accounts=["call"])
     return flow.credit(flow.upload_buyers).selectExpr(*_SALE, *_CREDIT)
 
 

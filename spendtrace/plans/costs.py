@@ -49,7 +49,7 @@ def monthly_retainers(spark: SparkSession, data_dir: str, settings: Settings = D
 def organic_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many days of each month a tenant's site had organic traffic."""
     flow = Flow.open(spark, data_dir)
-    return traffic.active_days(flow.sources["site_traffic"], flow.registry)
+    return traffic.active_days(flow.sources["site_traffic"], flow.bridge)
 
 
 def amortized_retainer_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

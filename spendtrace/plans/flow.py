@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import cached_property
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.operators import ads, keys, leads, ledger, matching, report, retainers, sessions, traffic
 from spendtrace.operators.joins import stack
+from spendtrace.operators.tenants import ACCOUNTS, AccountBridge
+from spendtrace.session import run_together
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import Sources
 from spendtrace.sources.scratch import materialize
@@ -17,23 +20,36 @@ from spendtrace.sources.scratch import materialize
 class Flow:
     """The intermediate tables that jobs share, as lazy DataFrames over one set of sources.
 
-    A table's plan is built on first use, so a job opens only the sources that it needs.
+    A table's plan is built on first use, so a job opens only the sources that it needs. A job that needs only some
+    kinds of outside `accounts` can say so, which makes the bridge smaller.
     """
 
-    def __init__(self, sources: Sources, settings: Settings = DEFAULTS):
+    def __init__(self, sources: Sources, settings: Settings = DEFAULTS, accounts: Collection[str] = tuple(ACCOUNTS)):
         self.sources = sources
         self.settings = settings
+        self._accounts = accounts
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Flow:
+    def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, **options) -> Flow:
         """A flow over a folder of Parquet tables."""
-        return cls(Sources.from_parquet(spark, data_dir), settings)
+        return cls(Sources.from_parquet(spark, data_dir), settings, **options)
+
+    def over(self, sources: Sources) -> Flow:
+        """A flow over other rows, which find their tenants through this one's bridge."""
+        other = Flow(sources, self.settings)
+        other.bridge = self.bridge
+        return other
 
     @property
     def registry(self) -> DataFrame:
         """The tenants' accounts in the outside systems."""
         return self.sources["registry"]
 
+    @cached_property
+    def bridge(self) -> AccountBridge:
+        """The tenants of every outside account. All sources share it, so it is written on first use."""
+        return AccountBridge.of(self.registry, self.settings, self._accounts)
+
     @cached_property
     def form_records(self) -> DataFrame:
         """Cleaned forms, repeats included."""
@@ -42,7 +58,7 @@ class Flow:
     @cached_property
     def call_records(self) -> DataFrame:
         """Identified calls under their tenants, repeats included."""
-        return leads.call_records(self.sources["phone_calls"], self.registry, self.settings)
+        return leads.call_records(self.sources["phone_calls"], self.bridge)
 
     @cached_property
     def lead_records(self) -> DataFrame:
@@ -59,21 +75,17 @@ class Flow:
         """One row per tenant, phone, email, method and visitor."""
         return leads.lead_identities(self.leads)
 
-    @cached_property
-    def ledger_owners(self) -> DataFrame:
-        """The tenants behind the ledgers that have contacts."""
-        return ledger.ledger_owners(self.registry, self.sources["contacts"], self.settings)
-
     @cached_property
     def ledger_summary(self) -> DataFrame:
-        """Keys and totals of every ledger contact. Several steps read it, so it is written on first use."""
+        """Keys and totals of every ledger contact, written on first use in buckets that all later steps share."""
         tables = (self.sources[name] for name in ("contacts", "contact_phones", "invoices"))
-        return materialize(ledger.ledger_summary(*tables, self.settings), "ledger-summary")
+        return ledger.stored_by_contact(ledger.ledger_summary(*tables, self.settings))
 
     @cached_property
     def ledger_buyers(self) -> DataFrame:
         """Buyer keys of invoiced ledger contacts."""
-        return matching.ledger_buyers(ledger.customer_match_keys(self.ledger_summary, self.ledger_owners))
+        summary, bridge = run_together(self.registry.sparkSession, lambda: self.ledger_summary, lambda: self.bridge)
+        return matching.ledger_buyers(ledger.customer_match_keys(summary, bridge, self.settings))
 
     @cached_property
     def upload_buyers(self) -> DataFrame:
@@ -90,39 +102,24 @@ class Flow:
         return report.month_buckets(matching.first_leads(buyers, self.lead_records, self.settings), "lead_date")
 
     @cached_property
-    def credited(self) -> DataFrame:
-        """Every conversion with its lead. Ledger rows have no revenue yet."""
-        return self.credit(self.buyers)
-
-    @cached_property
-    def repeat_factors(self) -> DataFrame:
-        """How many times each contact's revenue is counted."""
-        return ledger.repeat_factors(self.ledger_summary, self.ledger_owners)
+    def contact_values(self) -> DataFrame:
+        """Lifetime revenue per tenant and contact, and how many times it is counted."""
+        return ledger.contact_values(self.ledger_summary, self.bridge, self.settings)
 
     @cached_property
     def revenue_lines(self) -> DataFrame:
         """The single invoice lines that contacts earn, as `ledger.scoped_lines`."""
         lines = ledger.revenue_invoices(self.sources["invoices"], self.settings.corrections.count_null_status)
-        return ledger.scoped_lines(lines, self.registry, self.settings)
-
-    @cached_property
-    def contact_revenue(self) -> DataFrame:
-        """Lifetime revenue per tenant and contact."""
-        return ledger.contact_revenue(self.ledger_summary, self.repeat_factors, self.registry, self.settings)
+        return ledger.scoped_lines(lines, self.bridge, self.settings)
 
     @cached_property
     def conversions(self) -> DataFrame:
         """Every conversion with its lead and its revenue."""
-        return report.attach_invoices(self.credited, self.contact_revenue)
-
-    @cached_property
-    def last_sessions(self) -> DataFrame:
-        """Each visitor's latest session over all history."""
-        return sessions.last_session(self.sources["web_sessions"], self.settings.last_touch_rules)
+        return self.credit(self.buyers)
 
     def with_last_touch(self, rows: DataFrame) -> DataFrame:
-        """Add the `last_touch` of each row's `client_id`."""
-        return sessions.attach_last_touch(rows, self.last_sessions)
+        """Add the `last_touch` of each row's `client_id`, over all history."""
+        return sessions.attach_last_touch(rows, self.sources["web_sessions"], self.settings.last_touch_rules)
 
     @cached_property
     def attributed(self) -> DataFrame:
@@ -142,20 +139,20 @@ class Flow:
     @cached_property
     def search_costs(self) -> DataFrame:
         """Daily cost on the search platform."""
-        readings = ads.search_readings(self.sources["ad_days"], self.registry, self.settings)
+        readings = ads.search_readings(self.sources["ad_days"], self.bridge, self.settings)
         return ads.search_daily_cost(readings, self.settings)
 
     @cached_property
     def social_costs(self) -> DataFrame:
         """Daily cost on the social platform."""
-        readings = ads.social_readings(self.sources["ad_days"], self.registry, self.settings)
+        readings = ads.social_readings(self.sources["ad_days"], self.bridge, self.settings)
         return ads.social_daily_cost(readings, self.settings)
 
     @cached_property
     def pro_costs(self) -> DataFrame:
         """Daily cost on the professional network."""
         days, campaigns = self.sources["pro_days"], self.sources["pro_campaigns"]
-        return ads.pro_daily_cost(days, campaigns, self.registry, self.settings)
+        return ads.pro_daily_cost(days, campaigns, self.bridge, self.settings)
 
     @cached_property
     def ad_costs(self) -> DataFrame:
@@ -165,17 +162,17 @@ class Flow:
     @cached_property
     def daily_traffic(self) -> DataFrame:
         """Sessions per tenant, day and channel."""
-        return traffic.daily_sessions(self.sources["site_traffic"], self.registry, self.settings)
+        return traffic.daily_sessions(self.sources["site_traffic"], self.bridge, self.settings)
 
     @cached_property
     def retainers(self) -> DataFrame:
         """The retainer billed per tenant and month."""
-        return retainers.monthly_retainers(self.sources["invoices"], self.registry, self.settings)
+        return retainers.monthly_retainers(self.sources["invoices"], self.bridge, self.settings)
 
     @cached_property
     def traffic_costs(self) -> DataFrame:
         """Daily site traffic that no ad feed covers, with the retainer as the cost of SEO."""
-        return retainers.amortize_retainer(self.daily_traffic, self.retainers, self.registry)
+        return retainers.amortize_retainer(self.daily_traffic, self.retainers, self.bridge)
 
     @cached_property
     def daily_costs(self) -> DataFrame:
@@ -193,7 +190,11 @@ class Flow:
         First leads, lifetime revenue and last touches always need all history. Only the cost sources
         can be narrowed to the month.
         """
-        if month is None:
-            return report.channel_roi(self.attributed, self.monthly_costs)
-        costs = Flow(self.sources.during(month.replace(day=1)), self.settings).monthly_costs
-        return report.channel_roi(self.with_last_touch(report.report_month(self.conversions, month)), costs)
+        spark = self.registry.sparkSession
+        run_together(spark, lambda: self.ledger_summary, lambda: self.bridge)
+        costed = self.over(self.sources.during(month.replace(day=1))) if month else self
+
+        def conversions() -> DataFrame:
+            return self.with_last_touch(report.report_month(self.conversions, month)) if month else self.attributed
+
+        return report.channel_roi(*run_together(spark, conversions, lambda: materialize(costed.monthly_costs, "costs")))

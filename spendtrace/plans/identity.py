@@ -25,7 +25,7 @@ def shared_match_keys(spark: SparkSession, data_dir: str, settings: Settings = D
 def cross_path_duplicates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The uploaded sales whose buyer also converted in the ledger, so that revenue may count twice."""
     flow = Flow.open(spark, data_dir, settings)
-    credited = materialize(flow.credited.select(*BUYER, "revenue"), "conversions")
+    credited = materialize(flow.conversions.select(*BUYER, "revenue"), "conversions")
     return identity.cross_path_duplicates(credited, _keys(flow, "phone", "email"))
 
 
@@ -46,7 +46,7 @@ def cross_device_last_touch(spark: SparkSession, data_dir: str, settings: Settin
     resolved, credited = run_together(
         spark,
         lambda: people.resolve(_keys(flow)),
-        lambda: materialize(flow.credited.select(*BUYER, "client_id", "lead_utc"), "conversions"),
+        lambda: materialize(flow.conversions.select(*BUYER, "client_id", "lead_utc"), "conversions"),
     )
     return people.cross_device_touch(credited, resolved, flow.sources["web_sessions"], settings.last_touch_rules)
 

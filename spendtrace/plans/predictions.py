@@ -149,7 +149,7 @@ def probabilistic_lead_linkage(
     """Learn what partial agreement of phones, emails and dates is worth, and link the buyers that exact keys miss."""
     flow, folder = Flow.open(spark, data_dir, settings), folder or new_folder(spark, "linkage-model")
     values, enquiries = materialize_together(
-        buyer_values=linkage.buyer_values(flow.sources, flow.ledger_owners, settings),
+        buyer_values=linkage.buyer_values(flow.sources, flow.bridge, settings),
         enquiries=linkage.enquiry_days(flow.lead_records, settings),
     )
     buyers = materialize(linkage.describe_buyers(values, flow.lead_records, settings), "buyers")

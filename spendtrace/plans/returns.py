@@ -36,13 +36,13 @@ def channel_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def cohort_payback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the revenue from each month's leads builds up, and when it covers the channel's spend."""
     flow = Flow.open(spark, data_dir, settings)
-    return returns.cohort_payback(flow.with_last_touch(flow.credited), flow.revenue_lines, flow.monthly_costs)
+    return returns.cohort_payback(flow.attributed, flow.revenue_lines, flow.monthly_costs)
 
 
 def days_to_sale_distribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long leads take to become sales, per tenant, last touch and method."""
     flow = Flow.open(spark, data_dir, settings)
-    return durations.days_to_sale_distribution(flow.with_last_touch(flow.credited))
+    return durations.days_to_sale_distribution(flow.attributed)
 
 
 def lead_conversion_curve(

@@ -82,9 +82,9 @@ def identified_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenant_calls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Calls under each registry row that holds their tracking account."""
-    sources = Sources.from_parquet(spark, data_dir)
-    calls = sources["phone_calls"]
-    return _per_registry_row(leads.tenant_calls(calls, sources["registry"], settings), calls)
+    flow = Flow.open(spark, data_dir, settings, accounts=["call"])
+    calls = flow.sources["phone_calls"]
+    return _per_registry_row(leads.tenant_calls(calls, flow.bridge), calls)
 
 
 def localize_leads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -116,12 +116,12 @@ def tenant_contacts(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Ledger contacts under each registry row that holds their ledger."""
     flow = Flow.open(spark, data_dir, settings)
     contacts = flow.sources["contacts"]
-    return _per_registry_row(ledger.tenant_contacts(contacts, flow.ledger_owners), contacts)
+    return _per_registry_row(ledger.tenant_contacts(contacts, flow.bridge), contacts)
 
 
 def contact_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lifetime revenue that each tenant's contact would bring to a lead, before and after repeats."""
-    return Flow.open(spark, data_dir, settings).contact_revenue
+    return Flow.open(spark, data_dir, settings).contact_values.where("earning_lines > 0").drop("earning_lines")
 
 
 def match_calls_to_contacts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -162,7 +162,7 @@ def match_form_emails_to_sales(spark: SparkSession, data_dir: str, settings: Set
 
 def days_to_sale(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each conversion's local lead date and sale date, and the calendar days between them."""
-    credited = Flow.open(spark, data_dir, settings).credited
+    credited = Flow.open(spark, data_dir, settings).conversions
     return credited.select("path", "tenant_id", "entity_id", "lead_date", "sale_date", "days_to_sale")
 
 
@@ -205,8 +205,8 @@ def ad_channel_labels(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def tenant_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ad readings and traffic rows of every source, under each registry row that has their account."""
-    sources = Sources.from_parquet(spark, data_dir)
-    ad_days, traffic_rows = sources["ad_days"], sources["site_traffic"]
+    flow = Flow.open(spark, data_dir, settings, accounts=tenants.SINGLE_ACCOUNTS)
+    ad_days, traffic_rows = flow.sources["ad_days"], flow.sources["site_traffic"]
     reading, no_campaign = ("account", "ad_date", "campaign_id", "clicks"), F.lit(None).cast("string")
     feeds = {
         "search": _platform(ad_days, "search", settings).select(*reading),
@@ -217,19 +217,18 @@ def tenant_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEF
     owned = []
     for kind, rows in feeds.items():
         named = rows.select(F.lit(kind), "*").toDF("kind", "account", "row_date", "campaign_id", "clicks")
-        owners = tenants.account_owners(sources["registry"], reconciliation.SINGLE_ACCOUNTS[kind])
-        owned.append(_per_registry_row(tenants.tenant_accounts(named, owners), named))
+        owned.append(_per_registry_row(flow.bridge.attach(named, kind), named))
     return stack(*owned)
 
 
 def gross_up_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each ad platform charged for each campaign-day, beside what the tenant pays for it."""
-    sources = Sources.from_parquet(spark, data_dir)
-    feed = sources["ad_days"], sources["registry"], settings
+    flow = Flow.open(spark, data_dir, settings, accounts=tenants.SINGLE_ACCOUNTS)
+    feed = flow.sources["ad_days"], flow.bridge, settings
     charged = stack(
         ads.sum_search_readings(ads.search_readings(*feed)),
         ads.usual_social_readings(ads.social_readings(*feed)),
-        ads.pro_daily_spend(sources["pro_days"], sources["pro_campaigns"], sources["registry"], settings),
+        ads.pro_daily_spend(flow.sources["pro_days"], flow.sources["pro_campaigns"], flow.bridge, settings),
     )
     return ads.gross_up_spend(charged, settings).drop("clicks")
 
@@ -272,7 +271,7 @@ def organic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def suppress_integrated_channels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily site traffic without the paid channels that an ad feed already reports."""
     flow = Flow.open(spark, data_dir, settings)
-    return traffic.suppress_integrated_channels(flow.daily_traffic, flow.registry)
+    return traffic.suppress_integrated_channels(flow.daily_traffic, flow.bridge)
 
 
 def retainer_invoices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -282,15 +281,15 @@ def retainer_invoices(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def tenant_retainers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Retainer lines under each registry row that holds the billed contact."""
-    sources = Sources.from_parquet(spark, data_dir)
-    invoices = sources["invoices"]
-    return _per_registry_row(retainers.tenant_retainers(invoices, sources["registry"], settings), invoices)
+    flow = Flow.open(spark, data_dir, settings, accounts=["billing"])
+    invoices = flow.sources["invoices"]
+    return _per_registry_row(retainers.tenant_retainers(invoices, flow.bridge, settings), invoices)
 
 
 def attach_monthly_retainer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily site traffic with the retainer and the number of active days that it is divided by."""
     flow = Flow.open(spark, data_dir, settings)
-    uncovered = traffic.suppress_integrated_channels(flow.daily_traffic, flow.registry)
+    uncovered = traffic.suppress_integrated_channels(flow.daily_traffic, flow.bridge)
     return retainers.attach_monthly_retainer(uncovered, flow.retainers)
 
 

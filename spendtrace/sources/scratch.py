@@ -70,7 +70,8 @@ def materialize_bucketed(rows: DataFrame, label: str, keys: Sequence[str]) -> Da
     spark, buckets = rows.sparkSession, min(shuffle_partitions(rows.sparkSession), MAX_BUCKETS)
     folder, name = new_folder(spark, label), f"spendtrace_{uuid.uuid4().hex}"
     SharedPath(spark, folder).make_temporary_folder()
-    rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=f"{folder}/rows")
+    divided = rows.hint("rebalance", buckets, *keys)
+    divided.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=f"{folder}/rows")
     try:
         return spark.table(name)
     finally:

@@ -11,6 +11,7 @@ from spendtrace.operators.keys import MATCH_KEY, lead_match_keys, sale_match_key
 from spendtrace.operators.leads import LEAD, call_records, earliest_records, form_records, localize_leads
 from spendtrace.operators.matching import days_to_sale
 from spendtrace.operators.ranking import first_per_group
+from spendtrace.operators.tenants import AccountBridge
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import Sources
 from spendtrace.streaming.live import LiveTable, RelayedTable
@@ -69,7 +70,7 @@ class LiveUploadConversions(RelayedTable):
 
 
 def _lead_records(sources: Sources, settings: Settings) -> DataFrame:
-    calls = call_records(sources["phone_calls"], sources["registry"], settings)
+    calls = call_records(sources["phone_calls"], AccountBridge.of(sources["registry"], settings, ["call"]))
     return stack(form_records(sources["web_forms"], settings), calls)
 
 

@@ -9,6 +9,7 @@ from spendtrace.functions.dates import date_from_stamp
 from spendtrace.operators import ads
 from spendtrace.operators.joins import repeat_rows, stack
 from spendtrace.operators.ledger import INVOICE, is_booked, revenue_invoices
+from spendtrace.operators.tenants import AccountBridge
 from spendtrace.operators.traffic import TRAFFIC_DAY, classify_traffic, sum_sessions
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import Sources
@@ -62,7 +63,7 @@ class LiveAdCosts(LiveTable):
     def changes(self, sources: Sources) -> DataFrame:
         if self.settings.corrections.prefer_final_feed:
             raise ValueError("prefer_final_feed takes readings back, which this stream cannot; use the batch jobs")
-        feed = sources["ad_days"], sources["registry"], self.settings
+        feed = sources["ad_days"], AccountBridge.of(sources["registry"], self.settings), self.settings
         votes = repeat_rows(ads.social_readings(*feed), "votes").withColumnRenamed("clicks", "social_clicks")
         days = stack(ads.search_readings(*feed), votes).groupBy(*self.key)
         charged = days.agg(

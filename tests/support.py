@@ -13,7 +13,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendtrace import Corrections
@@ -91,8 +91,18 @@ def final_plan(result: DataFrame) -> str:
 
 def executed_nodes(result: DataFrame) -> str:
     """One line for each operator that ran, subqueries included. What Spark reused is there only once."""
-    result.collect()
-    lines, waiting = {}, [result._jdf.queryExecution().executedPlan()]
+    return "\n".join(node.simpleString(100) for node in _executed(result))
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows the result's shuffles wrote in all."""
+    shuffles = (node for node in _executed(result) if node.nodeName() == "Exchange")
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
+
+
+def _executed(result: DataFrame) -> Iterable:
+    result.toArrow()
+    nodes, waiting = {}, [result._jdf.queryExecution().executedPlan()]
     while waiting:
         node = waiting.pop()
         name = node.nodeName()
@@ -102,11 +112,20 @@ def executed_nodes(result: DataFrame) -> str:
             waiting.append(node.plan())
         elif name.startswith("Reused"):
             waiting.append(node.child())
-        elif node.id() not in lines:
-            lines[node.id()] = node.simpleString(100)
+        elif node.id() not in nodes:
+            nodes[node.id()] = node
             for below in (node.children(), node.subqueries()):
                 waiting += [below.apply(place) for place in range(below.size())]
-    return "\n".join(lines.values())
+    return nodes.values()
+
+
+@contextmanager
+def written_tables() -> Iterator[list[DataFrame]]:
+    """Gathers the rows of every table that is written within, in the sessions that compute them."""
+    with mock.patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as opened:
+        written: list[DataFrame] = []
+        yield written
+        written += [call.args[1] for call in opened.call_args_list]
 
 
 class Stopped(Exception):

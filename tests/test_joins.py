@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spendtrace.operators.joins import lookup, repeat_rows, spread_join
 from spendtrace.operators.ranking import first_per_group, most_frequent
-from spendtrace.operators.tenants import owners_by_substring
 from tests.support import assert_rows, final_plan
 
 
@@ -56,28 +51,6 @@ def test_repeat_rows_across_blocks(spark):
     assert_rows(repeat_rows(rows, block=4), [("a",)] + [("b",)] * 4 + [("c",)] * 9)
 
 
-IDS = st.none() | st.text("12,é😀", max_size=3)
-
-
-@given(
-    st.lists(st.tuples(st.sampled_from(["T1", "T2", None]), st.none() | st.text("12,é😀", max_size=8)), min_size=8),
-    st.lists(IDS, min_size=15),
-)
-def test_owners_by_substring_is_the_substring_join(spark, registry, accounts):
-    owners = owners_by_substring(
-        spark.createDataFrame(registry, "tenant_id string, held string"),
-        "held",
-        spark.createDataFrame([(account,) for account in accounts], "id string"),
-    )
-    expected = [
-        (account, listing, tenant, copies)
-        for (tenant, listing), copies in Counter(registry).items()
-        for account in set(accounts) - {None}
-        if listing is not None and account in listing
-    ]
-    assert_rows(owners.select("account", "listing", "tenant_id", "copies"), expected)
-
-
 def test_first_per_group_puts_nulls_last_and_keeps_the_row_whole(spark):
     rows = [("g", None, "a"), ("g", 2, None), ("g", 2, "z"), ("g", 3, "b"), (None, None, None)]
     first = first_per_group(spark.createDataFrame(rows, "key string, rank int, name string"), ["key"], ["rank", "name"])

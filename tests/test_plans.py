@@ -5,16 +5,26 @@ from __future__ import annotations
 import re
 import subprocess
 import sys
-from unittest import mock
+from datetime import datetime
 
 import pytest
 from pyspark import cloudpickle
 
 from spendtrace.functions.dates import micros
 from spendtrace.jobs import all_jobs
-from spendtrace.plans import flow
+from spendtrace.plans.flow import Flow
 from spendtrace.session import session_with
-from tests.support import executed_nodes, final_plan, initial_plan
+from spendtrace.settings import DEFAULTS
+from spendtrace.sources.schemas import SCHEMAS
+from tests.support import (
+    assert_rows,
+    executed_nodes,
+    final_plan,
+    initial_plan,
+    shuffled_rows,
+    write_tables,
+    written_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -24,9 +34,16 @@ def verbose(spark):
     return session
 
 
+def whole_plan(session, data_dir, job="channel_roi_report"):
+    """All operators that the job runs, those of its intermediate tables included."""
+    with written_tables() as written:
+        result = all_jobs()[job](session, data_dir)
+    return "\n".join(map(executed_nodes, (*written, result)))
+
+
 @pytest.fixture(scope="module")
 def report_plan(verbose, messy_dir):
-    return initial_plan(all_jobs()["channel_roi_report"](verbose, messy_dir))
+    return whole_plan(verbose, messy_dir)
 
 
 def scans(plan, table):
@@ -44,32 +61,42 @@ def test_report_month_reaches_the_cost_scans(report_plan):
 
 
 @pytest.fixture(scope="module")
-def shuffled_report(spark, messy_dir):
-    """The plans that the report and its ledger summary end with when nothing can be broadcast."""
-    settings = {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with mock.patch.object(flow, "materialize", wraps=flow.materialize) as materialize:
-        report = all_jobs()["channel_roi_report"](session_with(spark, settings), messy_dir)
-    return "\n".join(executed_nodes(rows) for rows in (report, *(call.args[0] for call in materialize.call_args_list)))
-
-
-def test_report_scans_each_large_table_once_or_twice(shuffled_report):
-    for table in ("web_sessions", "web_forms", "uploaded_sales", "contact_phones"):
-        assert len(scans(shuffled_report, table)) == 1
-    for table in ("contacts", "phone_calls"):
-        assert len(scans(shuffled_report, table)) == 2
+def shuffled_report(verbose, messy_dir):
+    """The report's plan when nothing can be broadcast."""
+    return whole_plan(session_with(verbose, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), messy_dir)
+
+
+def test_report_scans_each_table_once_but_for_its_two_uses_of_invoices_and_ad_days(shuffled_report):
+    counted = {table: len(scans(shuffled_report, table)) for table in SCHEMAS}
+    assert counted == dict.fromkeys(SCHEMAS, 1) | {"invoices": 2, "ad_days": 2}
     assert sum("EqualTo(ledger_id,AGENCY)" not in scan for scan in scans(shuffled_report, "invoices")) == 1
 
 
-def test_report_keeps_to_its_shuffle_budget(shuffled_report):
-    """Half of these are only there for the joins to the registry, which in practice is broadcast."""
-    assert len(re.findall(r"^Exchange", shuffled_report, re.MULTILINE)) <= 62
+def test_report_keeps_to_its_shuffle_budget(report_plan, shuffled_report):
+    shuffles = [len(re.findall(r"^Exchange", plan, re.MULTILINE)) for plan in (report_plan, shuffled_report)]
+    assert shuffles[0] <= 21 and shuffles[1] <= 48, shuffles
+
+
+@pytest.mark.parametrize("own_ledgers_only", [False, True])
+def test_keys_factors_and_revenue_need_no_shuffle_beyond_their_buckets(spark, messy_dir, own_ledgers_only):
+    tables = Flow.open(spark, messy_dir, DEFAULTS.corrected(own_ledgers_only=own_ledgers_only))
+    for rows in (tables.ledger_buyers, tables.contact_values):
+        plan = executed_nodes(rows)
+        assert "revenue" in rows.columns and plan.count("Bucketed: true") == 1
+        assert not re.search("^Exchange", plan, re.MULTILINE)
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("spendtrace")]
 
 
-def test_visitors_are_narrowed_before_their_second_shuffle(spark, messy_dir):
-    shuffling = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    tables = flow.Flow.open(shuffling, messy_dir)
-    plan = initial_plan(tables.with_last_touch(tables.sources["web_forms"]))
-    assert plan[plan.index("LeftSemi") : plan.index("partial_min")].count("Exchange") == 1
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_visitors_who_never_convert_are_not_shuffled(spark, tmp_path, broadcast_limit):
+    visits = [(str(visitor), datetime(2022, 6, 1), "google", "organic", None) for visitor in range(30_000)]
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    tables = Flow.open(session, write_tables(tmp_path, {"web_sessions": visits}))
+    with written_tables() as written:
+        touched = tables.with_last_touch(session.range(-1, 100).selectExpr("string(id) AS client_id"))
+    assert_rows(touched, [("-1", None), *((str(visitor), "SEO") for visitor in range(100))])
+    assert sum(map(shuffled_rows, (*written, touched))) < 1000
+    assert ("might_contain" in executed_nodes(written[-1])) == (broadcast_limit == "-1")
 
 
 def test_last_touch_neither_sorts_nor_windows_the_sessions(spark, messy_dir):
