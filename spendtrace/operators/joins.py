@@ -8,9 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 256
-MAX_SLICES = 4096
-MAX_SLICED_KEYS = 50_000
+ROWS_PER_BLOCK = 256
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -53,51 +51,17 @@ def lookup(
     return rows.join(renamed, F.expr(" AND ".join(tests)), how).drop(*theirs)
 
 
-def spread_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame:
-    """Inner join for keys that repeat on both sides, where a small input can have a huge output.
-
-    Each side of a frequent key is salted into slices, and every slice meets every slice of the other side
-    in a tile of its own, so the pairs of one key are produced by many tasks. A row of `right` stands for
-    `copies` equal rows, which are only written out after they have found a partner.
-
-    The list of sliced keys is broadcast: it has at most `MAX_SLICED_KEYS` rows of three numbers, and every
-    other key joins exactly as one tile. Both sides are read twice, once to be counted.
-    """
-    key_hash = F.xxhash64(*on).alias("_key")
-    sides = ("_left", "_right")
-    weights = left.select(key_hash, F.lit(1), F.lit(0)).union(right.select(key_hash, F.lit(0), "copies"))
-    grids = (
-        weights.toDF("_key", *sides)
-        .groupBy("_key")
-        .agg(*(F.least(F.ceil(F.sum(side) / rows_per_slice), F.lit(MAX_SLICES)).alias(side) for side in sides))
-        .where("_left * _right > 1")
-        .orderBy(F.expr("_left * _right").desc(), "_key")
-        .limit(MAX_SLICED_KEYS)
-    )
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = rows.select("*", key_hash).join(F.broadcast(grids), "_key", "left").fillna(1, list(sides))
-        salted = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
-        return salted.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).drop("_key")
-
-    blocks = _in_blocks(right, "copies", rows_per_slice)
-    # Spark's size estimate does not see the tiles' copies, and a broadcast would undo the spreading anyway.
-    pairs = tiled(left, *sides).join(tiled(blocks, *reversed(sides)).hint("merge"), [*on, *sides])
-    return _written_out(pairs.drop(*sides), "copies")
-
-
-def repeat_rows(rows: DataFrame, times: str = "copies", block: int = ROWS_PER_SLICE) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str = "copies", block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Each row as often as its `times` column says, in blocks so that a large count needs no large array."""
-    return _written_out(_in_blocks(rows, times, block), times)
+    return written_out(in_blocks(rows, times, block), times)
 
 
-def _in_blocks(rows: DataFrame, times: str, block: int) -> DataFrame:
+def in_blocks(rows: DataFrame, times: str, block: int) -> DataFrame:
     """The same counted rows, split so that none counts for more than a `block`."""
     starts = rows.withColumn("_start", F.expr(f"explode(sequence(0, {times} - 1, {block}))"))
     return starts.withColumn(times, F.expr(f"CAST(least({times} - _start, {block}) AS INT)"))
 
 
-def _written_out(blocks: DataFrame, times: str) -> DataFrame:
+def written_out(blocks: DataFrame, times: str) -> DataFrame:
+    """Each of the rows `in_blocks` as often as it counts for."""
     return blocks.withColumn("_start", F.expr(f"explode(array_repeat(0, {times}))")).drop(times, "_start")

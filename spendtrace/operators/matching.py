@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import local_date, to_micros
 from spendtrace.functions.money import ratio
-from spendtrace.operators.joins import lookup, spread_join, stack
+from spendtrace.operators.joins import lookup, stack
 from spendtrace.operators.keys import MATCH_KEY, lead_match_keys
 from spendtrace.operators.leads import CALL_METHOD
+from spendtrace.operators.range_join import ordered_pairs
 from spendtrace.operators.ranking import ascending, first_per_group, reduce_groups
 from spendtrace.settings import Settings
-from spendtrace.sources.scratch import materialize_together
 
 LEDGER = "ledger"
 UPLOAD = "upload"
@@ -66,14 +66,14 @@ def days_to_sale(matches: DataFrame) -> DataFrame:
 def all_matches(buyers: DataFrame, leads: DataFrame, settings: Settings) -> DataFrame:
     """Every pair of a buyer key and a matching lead, with `match_kind` and `days_to_sale`."""
     keyed = _dated(lead_match_keys(leads), settings).withColumn("match_kind", _match_kind())
-    sides = materialize_together(lead_keys=keyed, buyer_keys=buyers.dropna(subset=list(MATCH_KEY)))
-    return days_to_sale(spread_join(*sides, MATCH_KEY).where(_LEAD_BEFORE_SALE))
+    return days_to_sale(ordered_pairs(keyed, buyers, MATCH_KEY, ("lead_date", "sale_date")))
 
 
 def contact_matches(buyers: DataFrame, leads: DataFrame, settings: Settings) -> DataFrame:
     """`all_matches` between ledger buyers and single leads, in the ledger's own terms."""
     contact = ("tenant_id", "entity_id AS contact_id", "sale_date AS first_invoice_date")
-    return all_matches(buyers, leads, settings).selectExpr(*contact, "match_kind", "lead_id", *_MATCHED_LEAD)
+    matches = all_matches(buyers.drop("revenue"), leads, settings)
+    return matches.selectExpr(*contact, "match_kind", "lead_id", *_MATCHED_LEAD)
 
 
 def sale_matches(buyers: DataFrame, identities: DataFrame, settings: Settings) -> DataFrame:
@@ -87,7 +87,7 @@ def timely_matches(buyers: DataFrame, openers: DataFrame, settings: Settings) ->
     return days_to_sale(lookup(buyers, _dated(openers, settings), MATCH_KEY, "inner", _LEAD_BEFORE_SALE))
 
 
-def first_leads(buyers: DataFrame, leads: DataFrame, settings: Settings) -> DataFrame:
+def first_leads(buyers: DataFrame, leads: DataFrame, settings: Settings, few_buyers: bool = False) -> DataFrame:
     """One row per matched buyer, with its earliest matching lead.
 
     If any lead with a key came before a sale, then the key's earliest lead did. So each key is reduced
@@ -95,9 +95,12 @@ def first_leads(buyers: DataFrame, leads: DataFrame, settings: Settings) -> Data
 
     Ties go to the smallest method, lead id and visitor id, then to the sale's own values. Uploaded
     sales are credited to an identity rather than to a lead, so they have no lead id to break ties.
+
+    With `few_buyers`, which should then be a stored table, leads without any of their keys are dropped first.
     """
+    keyed = lead_match_keys(leads)
     openers = reduce_groups(
-        lead_match_keys(leads),
+        lookup(keyed, buyers.select(*MATCH_KEY), MATCH_KEY, "left_semi") if few_buyers else keyed,
         MATCH_KEY,
         F.min(ascending("lead_utc", "method", "lead_id", "client_id")).alias("lead"),
         F.min(ascending("lead_utc", "method", "client_id"))["client_id"].alias("identity_client_id"),
@@ -171,6 +174,7 @@ def buyer_sightings(buyers: DataFrame, sales: DataFrame, leads: DataFrame, setti
             *(F.expr(f"count_if({kind} <= sale_date) > 0 AS {kind}") for kind in MATCH_KINDS),
             F.expr("count(match_key) > 0 AS has_key"),
             F.max("sale_date").alias("sale_date"),
+            F.min("sale_date").alias("first_sale_date"),
             F.min(F.least(*MATCH_KINDS)).alias("lead_date"),
         )
         .withColumn("matched", F.expr(" OR ".join(MATCH_KINDS)))

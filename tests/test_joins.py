@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from spendtrace.operators.joins import lookup, repeat_rows, spread_join
+from spendtrace.operators.joins import lookup, repeat_rows
+from spendtrace.operators.range_join import TILE, ordered_pairs, tiled_sides
 from spendtrace.operators.ranking import first_per_group, most_frequent
 from tests.support import assert_rows, final_plan
 
@@ -36,16 +37,44 @@ def test_lookup_never_matches_null_keys(spark):
     assert_rows(lookup(rows, table, ["key"], where="level < ceiling"), [("a", 1, 3), ("a", 5, None), (None, 1, None)])
 
 
-@pytest.mark.parametrize("leads, buyers, copies", [(200, 50, 1), (1, 200, 1), (1, 1, 203)])
-def test_spread_join_gives_every_pair_from_many_tasks(cluster_like, leads, buyers, copies):
-    left = cluster_like.range(300).selectExpr(f"IF(id < {leads}, 0, id) AS key", "id AS lead")
-    right = cluster_like.range(250).selectExpr(f"IF(id < {buyers}, 0, id) AS key", "id AS buyer")
-    right = right.selectExpr("*", f"IF(key = 0, {copies}L, 1L) AS copies")
-    pairs = spread_join(left, right, ["key"], rows_per_slice=8)
-    assert_rows(pairs, [row[:-1] for row in left.join(right, "key").collect() for _ in range(row.copies)])
+def dated_sides(session, leads, buyers, copies, lead_day, sale_day):
+    """Key 0 has so many rows on either side, and each other key has one. The days are SQL for day numbers."""
+    left = session.range(300).selectExpr(f"IF(id < {leads}, 0, nullif(id, 222)) AS key", "id AS lead")
+    right = session.range(250).selectExpr(f"IF(id < {buyers}, 0, nullif(id, 222)) AS key", "id AS buyer")
+    return (
+        left.selectExpr("*", f"date_from_unix_date({lead_day}) AS sent"),
+        right.selectExpr("*", f"date_from_unix_date({sale_day}) AS sold", f"IF(key = 0, {copies}L, 1L) AS copies"),
+        ["key"],
+        ("sent", "sold"),
+    )
+
+
+@pytest.mark.parametrize(
+    "shape",
+    [
+        (200, 50, 1, "0", "0"),
+        (1, 200, 1, "0", "buyer % 3"),
+        (1, 1, 203, "0", "1"),
+        (200, 100, 3, "nullif(lead * 7 % 31, 4)", "nullif(buyer * 5 % 23, 9) + 3"),
+    ],
+)
+def test_ordered_pairs_gives_every_pair_from_many_tasks(cluster_like, shape):
+    left, right, *_ = sides = dated_sides(cluster_like, *shape)
+    pairs = ordered_pairs(*sides, rows_per_slice=8)
+    expected = left.join(right, "key").where("sent <= sold").collect()
+    assert_rows(pairs, [row[:-1] for row in expected for _ in range(row.copies)])
     assert pairs.where("key = 0").select(F.spark_partition_id()).distinct().count() > 8
 
 
+def test_no_tile_is_formed_whose_leads_all_follow_its_sales(spark):
+    lefts, rights = tiled_sides(*dated_sides(spark, 200, 200, 1, "lead + 100", "buyer"), rows_per_slice=10)
+    firsts = lefts.where("key = 0").groupBy(*TILE).agg(F.min("sent").alias("sent"), F.max("lead").alias("lead"))
+    lasts = rights.where("key = 0").groupBy(*TILE).agg(F.max("sold").alias("sold"), F.min("buyer").alias("buyer"))
+    tiles = firsts.join(lasts, list(TILE), "full").collect()
+    assert len(tiles) == 55, "of the 400 that all slices would make"
+    assert all(tile.sent <= tile.sold and tile.lead < 100 <= tile.buyer for tile in tiles)
+
+
 def test_repeat_rows_across_blocks(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 4), ("c", 9)], "name string, copies bigint")
     assert_rows(repeat_rows(rows, block=4), [("a",)] + [("b",)] * 4 + [("c",)] * 9)
