@@ -19,22 +19,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import local_date
-from spendtrace.functions.phones import form_phone, ledger_phone, sale_phone
+from spendtrace.functions.phones import form_phone
 from spendtrace.functions.text import identity_email
-from spendtrace.operators import keys
-from spendtrace.operators.identity import CONTACT, FORM, SALE
+from spendtrace.operators import identity, keys
 from spendtrace.operators.joins import lookup, stack
-from spendtrace.operators.keys import MATCH_KEY
-from spendtrace.operators.ledger import converted_contacts
+from spendtrace.operators.matching import BUYER, LEDGER, UPLOAD
 from spendtrace.operators.ranking import first_per_group
 from spendtrace.operators.similarity import mistyped_keys
-from spendtrace.operators.tenants import AccountBridge
 from spendtrace.settings import Settings
 from spendtrace.sources import Sources
 from spendtrace.sources.scratch import materialize_together
 
-BUYER_RECORD = ("buyer_id", "tenant_id", "buyer_type")
-LEAD = ("lead_utc", "method", "lead_id")
+LEAD = ("lead_utc", "lead_type", "lead_id")
 SENDER = ("sender", "tenant_id")
 CLUE = ("clue", "tenant_id", "clue_type")
 LOCAL_DIGITS = 8
@@ -65,35 +61,36 @@ class PairCounts(NamedTuple):
     soon_after: float
 
 
-def buyer_values(sources: Sources, bridge: AccountBridge, settings: Settings) -> DataFrame:
-    """`BUYER_RECORD` with `sale_date` and each phone or email, as the report's `match_key` and as a clean `value`.
+def buyer_values(sources: Sources, sightings: DataFrame, settings: Settings) -> DataFrame:
+    """Each clean phone or email `value` of the `matching.buyer_sightings` that have an id and a sale date."""
 
-    A ledger contact buys on its first invoice. One without an invoice, like a sale without a date, is no buyer.
-    """
-    plan, sales = settings.phone_plan, sources["uploaded_sales"]
-
-    def typed(fields: DataFrame, key_type: str, match_key: Column) -> DataFrame:
-        clean = form_phone("value", plan) if key_type == "phone" else identity_email("value")
-        return fields.withColumns({"key_type": F.lit(key_type), "match_key": match_key, "value": clean})
+    def values(table: str, path: str, id_column: str, key_type: str, fields: Sequence[str]) -> DataFrame:
+        filled = keys.filled_fields(identity.tenant_rows(sources, table), [id_column, "tenant_id"], fields)
+        clean = form_phone("value", settings.phone_plan) if key_type == "phone" else identity_email("value")
+        described = filled.select(id_column, "tenant_id", F.lit(path), F.lit(key_type), clean)
+        return described.toDF(*BUYER, "key_type", "value")
 
-    as_typed = keys.buyer_email("value", settings)
-    contacts = stack(
-        typed(keys.unpivot_contact_phones(sources["contact_phones"]), "phone", ledger_phone("value", plan)),
-        typed(sources["contacts"].withColumnRenamed("email", "value"), "email", as_typed),
+    known = stack(
+        values("contact_phones", LEDGER, "contact_id", "phone", keys.CONTACT_PHONES),
+        values("contacts", LEDGER, "contact_id", "email", ["email"]),
+        values("uploaded_sales", UPLOAD, "sale_id", "phone", keys.SALE_PHONES),
+        values("uploaded_sales", UPLOAD, "sale_id", "email", keys.SALE_EMAILS),
     )
-    sale_key = sale_phone("value", plan, settings.corrections.strict_sale_phones)
-    uploads = stack(
-        typed(keys.unpivot_sale_phones(sales), "phone", sale_key),
-        typed(keys.filled_fields(sales, keys.SALE, keys.SALE_EMAILS), "email", as_typed),
-    )
-    customers = converted_contacts(sources["contacts"], sources["invoices"], bridge).drop("email").distinct()
-    owned = lookup(contacts, customers.withColumnRenamed("first_invoice_date", "sale_date"), keys.CONTACT, "inner")
-    both = stack(
-        owned.selectExpr("*", "contact_id AS buyer_id", f"'{CONTACT}' AS buyer_type"),
-        uploads.selectExpr("*", "sale_id AS buyer_id", f"'{SALE}' AS buyer_type"),
+    dated = sightings.where("first_sale_date IS NOT NULL").select(*BUYER)
+    return lookup(known.where("value <> ''").distinct(), dated, BUYER, "left_semi")
+
+
+def lead_records(sources: Sources, settings: Settings) -> DataFrame:
+    """The rows of every form and call that has an id and any trustworthy key, each dated by its earliest row."""
+    record = ("lead_id", "tenant_id", "lead_type")
+    rows = stack(
+        identity.tenant_rows(sources, "web_forms").withColumn("lead_type", F.lit(identity.FORM)),
+        identity.tenant_rows(sources, "phone_calls").withColumn("lead_type", F.lit(identity.CALL)),
     )
-    usable = both.where("tenant_id IS NOT NULL AND buyer_id IS NOT NULL AND sale_date IS NOT NULL AND match_key <> ''")
-    return usable.groupBy(*BUYER_RECORD, "key_type", "match_key", "value").agg(F.max("sale_date").alias("sale_date"))
+    clean = identity.key_cleaners(settings.phone_plan)
+    any_key = F.concat_ws("", clean["phone"]("caller"), clean["email"]("email"), clean["visitor"]("client_id"))
+    dated = rows.groupBy(*record).agg(F.min("lead_utc").alias("lead_utc"), F.bool_or(any_key != "").alias("has_key"))
+    return lookup(rows.selectExpr(*record, "caller AS phone", "email"), dated.where("has_key"), record, "inner")
 
 
 def enquiry_days(records: DataFrame, settings: Settings) -> DataFrame:
@@ -106,20 +103,13 @@ def enquiry_days(records: DataFrame, settings: Settings) -> DataFrame:
     return days.withColumn("previous_day", F.lag("day").over(Window.partitionBy(*SENDER).orderBy("day")))
 
 
-def describe_buyers(values: DataFrame, records: DataFrame, settings: Settings) -> DataFrame:
-    """One row per buyer of the `buyer_values`. It is `exact` if a lead had one of its very keys before the sale."""
-    first_day = local_date(F.min("lead_utc"), settings.time_zone).alias("first_day")
-    openings = keys.lead_match_keys(records).groupBy(*MATCH_KEY).agg(first_day)
-    return (
-        lookup(values, openings, MATCH_KEY)
-        .groupBy(*BUYER_RECORD)
-        .agg(
-            F.expr("count_if(first_day <= sale_date) > 0 AS exact"),
-            F.max("sale_date").alias("sale_date"),
-            F.expr(f"bool_or(key_type = 'phone' AND {_is_number('value')}) AS has_phone"),
-            F.expr("bool_or(key_type = 'email' AND value IS NOT NULL) AS has_email"),
-        )
+def describe_buyers(values: DataFrame, sightings: DataFrame) -> DataFrame:
+    """One row per buyer of the `buyer_values`, with its earliest `sale_date`. One with a match is `exact`."""
+    reachable = values.groupBy(*BUYER).agg(
+        F.expr(f"bool_or(key_type = 'phone' AND {_is_number('value')}) AS has_phone"),
+        F.expr("bool_or(key_type = 'email') AS has_email"),
     )
+    return reachable.join(sightings.selectExpr(*BUYER, "matched AS exact", "first_sale_date AS sale_date"), list(BUYER))
 
 
 def compare(values: DataFrame, buyers: DataFrame, enquiries: DataFrame, min_probability: float) -> DataFrame:
@@ -128,7 +118,7 @@ def compare(values: DataFrame, buyers: DataFrame, enquiries: DataFrame, min_prob
     A pair's `LEAD` is the sender's first in the `SOON_DAYS` up to the sale, or else their first of all.
     The three tables should be materialised.
     """
-    pairs = lookup(_candidates(values, enquiries, min_probability), buyers, BUYER_RECORD, "inner")
+    pairs = lookup(_candidates(values, enquiries, min_probability), buyers, BUYER, "inner")
     delay, opens_window = F.datediff("sale_date", "day"), f"date_sub(sale_date, {SOON_DAYS})"
     is_first = f"previous_day IS NULL OR previous_day < {opens_window} AND day BETWEEN {opens_window} AND sale_date"
     dated = lookup(pairs, enquiries, SENDER, "inner", is_first).groupBy(pairs.columns)
@@ -140,7 +130,7 @@ def compare(values: DataFrame, buyers: DataFrame, enquiries: DataFrame, min_prob
         _first_level("email_agreement", F.col("same_email"), F.col("by_email"), F.col("by_name"), both_emails),
         _first_level("date_agreement", delay.between(0, SOON_DAYS), delay > SOON_DAYS, delay < 0),
     )
-    return chosen.select(*BUYER_RECORD, *LEAD, "exact", "people", *levels)
+    return chosen.select(*BUYER, *LEAD, "exact", "people", *levels)
 
 
 def pair_counts(buyers: DataFrame, enquiries: DataFrame) -> PairCounts:
@@ -189,8 +179,13 @@ def learn_weights(compared: DataFrame, counts: PairCounts, iterations: int = 200
     return MatchWeights(float(prior), {field: dict(zip(LEVELS[field], gains[field].tolist())) for field in LEVELS})
 
 
-def recovered_links(compared: DataFrame, weights: MatchWeights, min_probability: float) -> DataFrame:
-    """The most probable lead up to the sale, and the earliest on ties, of each buyer that exact keys miss."""
+def recovered_links(
+    sightings: DataFrame, compared: DataFrame, weights: MatchWeights, min_probability: float
+) -> DataFrame:
+    """Each buyer with an id that exact keys miss, and its most probable lead up to the sale, the earliest on ties.
+
+    The lead and its `probability` are null if none reaches `min_probability`.
+    """
     gains = (
         F.try_element_at(F.map_from_arrays(F.lit(list(worth)), F.lit(list(worth.values()))), F.col(field))
         for field, worth in weights.levels.items()
@@ -201,12 +196,14 @@ def recovered_links(compared: DataFrame, weights: MatchWeights, min_probability:
     probability = 1 / (1 + F.pow(0.5, weights.prior + weight))
     links = (
         compared.where("NOT exact AND date_agreement <> 'before'")
-        .withColumns({"match_weight": weight, "probability": probability, "doubt": -weight})
+        .withColumns({"probability": probability, "doubt": -weight})
         .where(F.col("probability") >= min_probability)
     )
-    evidence = (*LEVELS, "match_weight", "probability")
-    best = first_per_group(links, BUYER_RECORD, ["doubt", *LEAD, *evidence])
-    return best.select("tenant_id", "buyer_type", "buyer_id", "lead_id", "method", "lead_utc", *evidence)
+    best = first_per_group(links, BUYER, ["doubt", *LEAD, "probability"])
+    missed = sightings.where("NOT matched AND entity_id IS NOT NULL")
+    return missed.join(best, list(BUYER), "left").selectExpr(
+        "tenant_id", "path", "entity_id", "first_sale_date AS sale_date", "lead_type", "lead_id", "probability"
+    )
 
 
 def _is_number(phone: str) -> str:
@@ -229,7 +226,7 @@ def _with_clues(rows: DataFrame, phone: str, email: str) -> DataFrame:
 
 
 def _candidates(values: DataFrame, enquiries: DataFrame, min_probability: float) -> DataFrame:
-    """`BUYER_RECORD` and `sender` with what they share, for every pair that could reach `min_probability`.
+    """`BUYER` and `sender` with what they share, for every pair that could reach `min_probability`.
 
     A pair that rests on one clue of n people has a probability below 1 / n, so the buyers and senders of a crowded
     clue need not meet. Those that agree on both the phone and the email meet on whichever is the sender's rarer.
@@ -242,9 +239,9 @@ def _candidates(values: DataFrame, enquiries: DataFrame, min_probability: float)
     offered, wanted = materialize_together(sender_clues=counted, buyer_clues=_buyer_clues(values, senders))
 
     telling = offered.where(f"people * {min_probability} <= 1 OR (clue_type = 'number') <> (common = 'number')")
-    pairs = lookup(wanted, telling, CLUE, "inner").select(*BUYER_RECORD, "sender").distinct()
-    shared = lookup(lookup(pairs, offered, SENDER, "inner"), wanted, [*BUYER_RECORD, "clue_type", "clue"], "inner")
-    agreed = shared.groupBy(*BUYER_RECORD, "sender").agg(
+    pairs = lookup(wanted, telling, CLUE, "inner").select(*BUYER, "sender").distinct()
+    shared = lookup(lookup(pairs, offered, SENDER, "inner"), wanted, [*BUYER, "clue_type", "clue"], "inner")
+    agreed = shared.groupBy(*BUYER, "sender").agg(
         *(F.expr(f"bool_or(value = sender.{field}) AS same_{field}") for field in ("phone", "email")),
         *(F.expr(f"bool_or(clue_type = '{kind}') AS by_{kind}") for kind in ("number", "email", "name")),
         F.min("people").alias("people"),
@@ -256,15 +253,15 @@ def _buyer_clues(values: DataFrame, senders: DataFrame) -> DataFrame:
     """The clues of each buyer's values, and the senders' emails that are one typing error away from one."""
     emails = values.where("key_type = 'email'")
     spellings = stack(
-        emails.selectExpr("tenant_id", "key_type", "value AS match_key", "buyer_type AS record_type"),
-        senders.selectExpr("tenant_id", "'email' AS key_type", "sender.email AS match_key", f"'{FORM}' AS record_type"),
+        emails.selectExpr("tenant_id", "value AS match_key", f"'{identity.SALE}' AS record_type"),
+        senders.selectExpr("tenant_id", "sender.email AS match_key", f"'{identity.FORM}' AS record_type"),
     )
-    typos = mistyped_keys(spellings.dropna()).selectExpr(
+    typos = mistyped_keys(spellings.dropna().withColumn("key_type", F.lit("email"))).selectExpr(
         "tenant_id", "buyer_key AS value", "'email' AS clue_type", "lead_key AS clue"
     )
     own = _with_clues(values, "IF(key_type = 'phone', value, NULL)", "IF(key_type = 'email', value, NULL)")
     misspelled = lookup(emails, typos, ["value", "tenant_id"], "inner")
-    return stack(own, misspelled).select(*BUYER_RECORD, "clue_type", "clue", "value")
+    return stack(own, misspelled).select(*BUYER, "clue_type", "clue", "value")
 
 
 def _one_hot(seen: Sequence[str | None], levels: Sequence[str]) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,16 +47,21 @@ _LAYOUTS = {
 }
 
 
+def key_cleaners(plan: PhonePlan) -> dict[str, Callable[[str], Column]]:
+    """For each of the `KEY_TYPES`, what turns a column into a key. That is null or empty if it cannot be trusted."""
+    return {
+        "phone": lambda column: complete_phone(column, plan),
+        "email": identity_email,
+        "visitor": lambda column: F.nullif(visitor_id(column), F.lit(MISSING_VISITOR)),
+    }
+
+
 def record_keys(sources: Sources, plan: PhonePlan, key_types: Sequence[str] = KEY_TYPES) -> DataFrame:
     """`(tenant_id, record_type, record_id, key_type, match_key)` for every trustworthy key, with repeats.
 
     Unlike the report, this finds accounts only as whole list entries, and in both ledger columns.
     """
-    cleaners = {
-        "phone": lambda column: complete_phone(column, plan),
-        "email": identity_email,
-        "visitor": lambda column: F.nullif(visitor_id(column), F.lit(MISSING_VISITOR)),
-    }
+    cleaners = key_cleaners(plan)
     parts = []
     for table, layout in _LAYOUTS.items():
         keys = [
@@ -66,9 +71,7 @@ def record_keys(sources: Sources, plan: PhonePlan, key_types: Sequence[str] = KE
         ]
         if not keys:
             continue
-        rows = sources[table]
-        if layout.owned_by:
-            rows = _under_tenants(rows, sources["registry"], *layout.owned_by)
+        rows = tenant_rows(sources, table)
         record = F.lit(layout.record_type).alias("record_type"), F.col(layout.id_column).alias("record_id")
         parts.append(rows.select("tenant_id", *record, F.inline(F.array(*keys))))
     return stack(*parts).where("tenant_id IS NOT NULL AND record_id IS NOT NULL AND match_key <> ''")
@@ -114,6 +117,10 @@ def cross_path_duplicates(credited: DataFrame, keys: DataFrame) -> DataFrame:
     return overlaps.join(sales, ["tenant_id", "sale_id"])
 
 
-def _under_tenants(rows: DataFrame, registry: DataFrame, id_column: str, listing: str) -> DataFrame:
-    owners = owners_by_entry(registry, listing).withColumnRenamed("account", id_column)
-    return lookup(rows, owners, [id_column], "inner")
+def tenant_rows(sources: Sources, table: str) -> DataFrame:
+    """A table of people with a `tenant_id`: its own, or that of each tenant who lists its account as a whole entry."""
+    if not _LAYOUTS[table].owned_by:
+        return sources[table]
+    id_column, listing = _LAYOUTS[table].owned_by
+    owners = owners_by_entry(sources["registry"], listing).withColumnRenamed("account", id_column)
+    return lookup(sources[table], owners, [id_column], "inner")

@@ -148,15 +148,16 @@ def probabilistic_lead_linkage(
 ) -> DataFrame:
     """Learn what partial agreement of phones, emails and dates is worth, and link the buyers that exact keys miss."""
     flow, folder = Flow.open(spark, data_dir, settings), folder or new_folder(spark, "linkage-model")
-    values, enquiries = materialize_together(
-        buyer_values=linkage.buyer_values(flow.sources, flow.bridge, settings),
-        enquiries=linkage.enquiry_days(flow.lead_records, settings),
+    sightings, enquiries = materialize_together(
+        sightings=flow.buyer_sightings,
+        enquiries=linkage.enquiry_days(linkage.lead_records(flow.sources, settings), settings),
     )
-    buyers = materialize(linkage.describe_buyers(values, flow.lead_records, settings), "buyers")
+    values = materialize(linkage.buyer_values(flow.sources, sightings, settings), "buyer-values")
+    buyers = materialize(linkage.describe_buyers(values, sightings), "buyers")
     compared = materialize(linkage.compare(values, buyers, enquiries, min_probability), "compared-pairs")
     weights = linkage.learn_weights(compared, linkage.pair_counts(buyers, enquiries))
     publish_findings(spark, f"{folder}/weights.json", weights._asdict())
-    return linkage.recovered_links(compared, weights, min_probability)
+    return linkage.recovered_links(sightings, compared, weights, min_probability)
 
 
 def budget_allocation(

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from spendtrace.plans.predictions import probabilistic_lead_linkage
-from tests.support import write_tables
+from tests.support import stated, tuples, write_tables
 
 SOLD = date(2022, 6, 20)
 
@@ -61,7 +61,7 @@ def links(spark, tmp_path_factory):
         "uploaded_sales": sales,
     }
     found = probabilistic_lead_linkage(spark, write_tables(tmp_path_factory.mktemp("linkage"), tables))
-    return {link.buyer_id: link for link in found.collect()}
+    return {link.entity_id: link for link in found.collect()}
 
 
 def test_many_enquiries_do_not_weaken_a_link(links):
@@ -73,12 +73,32 @@ def test_a_later_lead_wins_if_it_agrees_better(links):
 
 
 def test_a_lead_after_the_sale_is_neither_linked_nor_an_exact_match(links):
-    assert "late" not in links and links["twice"].lead_id == "loose but early"
+    assert links["late"].lead_id is None and links["twice"].lead_id == "loose but early"
 
 
 def test_a_contact_buys_on_its_first_invoice_or_not_at_all(links):
-    assert links["customer"].date_agreement == "soon_after" and "prospect" not in links
+    assert links["customer"][3:6] == (SOLD, "form", "customer") and "prospect" not in links
 
 
 def test_a_shared_number_links_nobody_unless_the_email_agrees_too(links):
-    assert "switchboard" not in links and links["both shared"].lead_id == "desk 0"
+    assert links["switchboard"][4:] == (None, None, None) and links["both shared"].lead_id == "desk 0"
+
+
+@pytest.mark.parametrize("dataset", ["messy", "sf0.1"])
+def test_links_against_all_equal_and_near_candidates(spark, messy_dir, sample_dir, dataset):
+    data_dir = messy_dir if dataset == "messy" else sample_dir(dataset)
+    found = tuples(probabilistic_lead_linkage(spark, data_dir))
+    candidates = tuples(stated(data_dir, "linkage_candidates"))
+    assert sorted(row[:3] for row in found) == sorted({row[:3] for row in candidates})
+    assert {row[:4] for row in found} == {row[:4] for row in candidates}
+    assert all(row[4:] == (None, None, None) or None not in row and 0.5 <= row[6] <= 1 for row in found)
+    if dataset == "messy":
+        return
+
+    links = {row[:6] for row in found if row[4]}
+    right = {row[:4] for row in candidates if (*row[:4], *row[5:7]) in links}
+    equal = {row[:4] for row in candidates if row[7] and not row[4]}
+    near = {row[:4] for row in candidates if row[5] and not row[4]} - equal
+    assert min(len(equal), len(near)) >= 100
+    measured = len(right) / len(links), len(equal & right) / len(equal), len(near & right) / len(near)
+    assert measured[0] > 0.9 and measured[1] > 0.95 and measured[2] > 0.8, (measured, len(equal), len(near))
