@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.operators import publishing
-from spendtrace.operators.report import REPORT_SCHEMA, ordered_report
+from spendtrace.operators.report import ordered_report
 from spendtrace.plans.flow import Flow
-from spendtrace.session import run_together
+from spendtrace.plans.maintenance import MaintainedReport, published_report
 from spendtrace.settings import DEFAULTS, Corrections, Settings
-from spendtrace.sources.scratch import materialize, new_folder
-from spendtrace.sources.tables import StoredTable
+from spendtrace.sources import Sources
+from spendtrace.sources.scratch import new_folder
 
 REPORT_MONTH = date(2022, 6, 1)
 FIRST_LOAD_END = date(2022, 8, 1)
@@ -56,11 +56,6 @@ def channel_roi_corrected(
     return channel_roi_report(spark, data_dir, replace(settings, corrections=Corrections.all()), month=month)
 
 
-def published_report(spark: SparkSession, folder: str) -> StoredTable:
-    """The stored report in a folder, divided by lead month."""
-    return StoredTable(spark, folder, REPORT_SCHEMA, dated_by="month")
-
-
 def channel_roi_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -84,17 +79,19 @@ def channel_roi_refresh(
     settings: Settings = DEFAULTS,
     *,
     folder: str | None = None,
+    load_dir: str | None = None,
     first_load_end: date = FIRST_LOAD_END,
 ) -> DataFrame:
     """Bring the published report up to date, and show how the later rows restate it.
 
-    A late invoice, sale or session can change any earlier month, so the new report covers all history.
-    If `folder` holds no report yet, the one over the rows dated before `first_load_end` is published first.
+    A late invoice, sale or session can change any earlier month, so `data_dir` must hold all history. If `load_dir`
+    holds a copy of the rows that are new in it, only what depends on those is recomputed, and otherwise everything.
+    If `folder` holds no report yet, the rows dated before `first_load_end` are published first, and the rest
+    are the load.
     """
-    flow = Flow.open(spark, data_dir, settings)
-    table = published_report(spark, folder or new_folder(spark, "channel-roi"))
-    steps = [lambda: materialize(flow.report(), "report")]
-    if table.version().number == 0:
-        steps.append(lambda: table.replace(Flow(flow.sources.before(first_load_end), settings).report()))
-    current, *_ = run_together(spark, *steps)
-    return publishing.refresh(table, current)
+    sources = Sources.from_parquet(spark, data_dir)
+    maintained = MaintainedReport(spark, folder or new_folder(spark, "channel-roi"), settings)
+    if maintained.report.version().number:
+        return maintained.refresh(sources, Sources.from_load(spark, load_dir) if load_dir else None)
+    maintained.refresh(sources.before(first_load_end))
+    return maintained.refresh(sources, sources.since(first_load_end))

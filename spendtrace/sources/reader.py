@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date
-from functools import cache, partial
+from functools import cache, partial, reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,19 @@ class Sources:
         """Tables stored as `<data_dir>/<table>.parquet`, each a file or a folder of files."""
         return cls(partial(read_table, spark, data_dir))
 
+    @classmethod
+    def from_load(cls, spark: SparkSession, load_dir: str) -> Sources:
+        """As `from_parquet`, but a table that the folder lacks is empty, since a load need not bring all of them."""
+        if not SharedPath(spark, load_dir).exists():
+            raise SourceError(f"there is no load at {load_dir}")
+
+        def open_table(table: str) -> DataFrame:
+            if SharedPath(spark, f"{load_dir}/{table}.parquet").exists():
+                return read_table(spark, load_dir, table)
+            return _ids_as_text(table, spark.read.schema(SCHEMAS[table]).parquet().limit(0))
+
+        return cls(open_table)
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, prefix: str = "") -> Sources:
         """Tables or views named `<prefix><table>` in Spark's catalog, in any storage format."""
@@ -47,9 +61,22 @@ class Sources:
         """The load as it stood before a day. Rows without a readable date have not arrived yet."""
         return self._keeping(lambda table: ROW_DATES[table]() < day)
 
-    def during(self, month: date) -> Sources:
-        """One month of every dated table. That is enough for costs, but never for conversions."""
-        return self._keeping(lambda table: claims_month(table, month))
+    def since(self, day: date) -> Sources:
+        """The rows that `before` leaves out."""
+
+        def later(table: str) -> DataFrame:
+            is_earlier = ROW_DATES[table]() < day if table in ROW_DATES else F.lit(True)
+            return self[table].where(~is_earlier.eqNullSafe(True))
+
+        return Sources(later)
+
+    def during(self, *months: date) -> Sources:
+        """Some months of every dated table. That is enough for costs, but never for conversions."""
+        return self._keeping(lambda table: reduce(or_, (claims_month(table, month) for month in months), F.lit(False)))
+
+    def but(self, **tables: DataFrame) -> Sources:
+        """The same sources with other rows for some of the tables."""
+        return Sources(lambda table: tables[table] if table in tables else self[table])
 
     def _keeping(self, test: Callable) -> Sources:
         return Sources(lambda table: self[table].where(test(table)) if table in ROW_DATES else self[table])
