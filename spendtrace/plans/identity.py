@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, time
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.operators import exports, identity, people, similarity
+from spendtrace.operators import exports, identity, people, retention, similarity
+from spendtrace.operators.joins import stack
 from spendtrace.operators.matching import BUYER
 from spendtrace.plans.flow import Flow
 from spendtrace.session import run_together
 from spendtrace.settings import DEFAULTS, Settings
+from spendtrace.sources import Sources
 from spendtrace.sources.scratch import materialize, new_folder
 
+RETAINED_FROM = date(2022, 5, 1)
+
 
 def identity_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Phone, email and visitor keys, cleaned by the same rules across forms, calls, contacts and sales."""
@@ -64,3 +71,33 @@ def offline_conversion_export(
     keys = identity.record_keys(flow.sources, settings.phone_plan, ("phone", "email"))
     keyed = exports.with_hashed_keys(conversions, keys)
     return exports.write_export(conversions, keyed, folder or new_folder(spark, "conversion-export"))
+
+
+def lead_retention_purge(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    cut_off: date = RETAINED_FROM,
+    folder: str | None = None,
+) -> DataFrame:
+    """Copy the forms and calls without the phones, emails and visitor ids of old enquiries that led to no sale.
+
+    A row is old if it is undated or from before `cut_off` in UTC. The copies are the tables `web_forms` and
+    `phone_calls` in `folder`, which must not hold such tables yet. In place of the originals they give the same
+    conversions, and purging them again changes nothing.
+    """
+    flow, folder = Flow.open(spark, data_dir, settings), folder or new_folder(spark, "purged-leads")
+    expiry = cut_off if isinstance(cut_off, datetime) else datetime.combine(cut_off, time())
+    buying = materialize(retention.buying_enquirers(flow.buyers, flow.lead_records, settings), "buying-enquirers")
+    purged = {
+        "web_forms": retention.purge_forms(flow.sources["web_forms"], buying, expiry, settings),
+        "phone_calls": retention.purge_calls(flow.sources["phone_calls"], buying, expiry, flow.bridge),
+    }
+    run_together(spark, *(partial(rows.write.parquet, f"{folder}/{table}.parquet") for table, rows in purged.items()))
+
+    copies, enquiry = Sources.from_parquet(spark, folder), ("lead_id", "lead_utc", "caller")
+    return stack(
+        copies["web_forms"].selectExpr("'form' AS lead_type", "tenant_id AS owner", *enquiry, "email", "client_id"),
+        copies["phone_calls"].selectExpr("'call' AS lead_type", "account AS owner", *enquiry, "client_id"),
+    ).withColumn("erased", retention.is_erased(expiry))
