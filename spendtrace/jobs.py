@@ -20,7 +20,7 @@ from spendtrace.plans import (
     returns,
     stages,
 )
-from spendtrace.streaming import leads, totals, visitors
+from spendtrace.streaming import ad_costs, leads, totals, visitors
 
 _MODULES = (
     report,
@@ -35,6 +35,7 @@ _MODULES = (
     predictions,
     leads,
     totals,
+    ad_costs,
     visitors,
     stages,
 )

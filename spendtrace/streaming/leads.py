@@ -16,6 +16,7 @@ from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import Sources
 from spendtrace.streaming.live import LiveTable, RelayedTable
 
+_SHELF = (*MATCH_KEY, "sale_date", "salt")
 _LEAD_ORDER = ("lead_utc", "method", "client_id")
 _MATCH_ORDER = (*_LEAD_ORDER, "sale_date", "client_name", "revenue", "days_to_sale")
 
@@ -37,8 +38,10 @@ class LiveLeads(LiveTable):
 class LiveUploadConversions(RelayedTable):
     """Every matched uploaded sale with its earliest lead so far.
 
-    The first step keeps the earliest lead of every key. The second joins sales to just those, so a sale meets
-    another lead only when an earlier one turns up. Each key's sales are spread over `salts` parts of the state.
+    The first step keeps the earliest lead of every key, its *opener*. The second files each key's sales on *shelves*,
+    one for each sale date and up to `salts` if the date is crowded, and keeps a directory of the shelves in use. A new
+    opener goes through the directory and opens only the shelves from its own date on, which hold the sales that it
+    wins. A new sale touches one shelf. So a placeholder with millions of sales is neither in one task nor read whole.
     """
 
     inputs = ("uploaded_sales", "web_forms", "phone_calls")
@@ -48,7 +51,7 @@ class LiveUploadConversions(RelayedTable):
         "lead_utc timestamp_ntz, client_id string, method string, days_to_sale int"
     )
     second_mode = "append"
-    salts = 8
+    salts = 64
 
     def changes(self, sources: Sources) -> DataFrame:
         return first_per_group(lead_match_keys(_lead_records(sources, self.settings)), MATCH_KEY, _LEAD_ORDER)
@@ -56,17 +59,17 @@ class LiveUploadConversions(RelayedTable):
     def second_step(self, changes: DataFrame, sources: Sources) -> DataFrame:
         openers = changes.distinct().withColumn("lead_date", local_date("lead_utc", self.settings.time_zone))
         sales = sale_match_keys(sources["uploaded_sales"], self.settings).drop("field")
-        matches = sales.withColumn("salt", F.pmod(F.hash(*sales.columns), F.lit(self.salts))).join(
-            openers.withColumn("salt", F.explode(F.lit(list(range(self.salts))))), [*MATCH_KEY, "salt"]
-        )
-        return days_to_sale(matches.where("lead_date <= sale_date"))
+        salt = F.pmod(F.hash(*sales.columns), F.lit(self.salts))
+        shelved = sales.dropna(subset=[*MATCH_KEY, "sale_date"]).withColumn("salt", salt)
+        opened = shelved.select(*_SHELF).distinct().join(openers, list(MATCH_KEY)).where("lead_date <= sale_date")
+        return days_to_sale(shelved.join(opened, list(_SHELF)))
 
     def rows_of(self, changes: DataFrame) -> DataFrame:
         return first_per_group(changes, self.key, _MATCH_ORDER)
 
     def current(self, rows: DataFrame) -> DataFrame:
         """The best match of each sale holds, whichever batch found it."""
-        return first_per_group(rows, self.key, [*_MATCH_ORDER, "batch_id"]).select(rows.columns)
+        return first_per_group(rows, self.key, [*_MATCH_ORDER, "batch_id", "retracted"]).select(rows.columns)
 
 
 def _lead_records(sources: Sources, settings: Settings) -> DataFrame:

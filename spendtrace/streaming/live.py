@@ -29,7 +29,10 @@ STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps its state in one store for each partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_STANDING = "retracted IS NOT TRUE"
 
 
 class LiveTable(ABC):
@@ -51,7 +54,7 @@ class LiveTable(ABC):
         self.data_dir = data_dir
         self.settings = settings
         self.folder = folder or new_folder(spark, type(self).__name__)
-        self.table = StoredTable(spark, f"{self.folder}/result", f"{self.schema}, batch_id bigint")
+        self.table = StoredTable(spark, f"{self.folder}/result", f"{self.schema}, batch_id bigint, retracted boolean")
         self.queries: list[StreamingQuery] = []
 
     @abstractmethod
@@ -59,7 +62,7 @@ class LiveTable(ABC):
         """A streaming aggregation of the `inputs`. The other sources stand still."""
 
     def rows_of(self, changes: DataFrame) -> DataFrame:
-        """The result's rows from what one micro-batch put out."""
+        """The result's rows from what one micro-batch put out. One that is `retracted` deletes its key."""
         return changes
 
     def current(self, rows: DataFrame) -> DataFrame:
@@ -70,11 +73,12 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
         rows = self.table.read()
-        return (self.current(rows) if len(self.table.version().layers) > 1 else rows).drop("batch_id")
+        latest = self.current(rows) if len(self.table.version().layers) > 1 else rows
+        return latest.where(_STANDING).drop("batch_id", "retracted")
 
     def compact(self) -> None:
         """Rewrite the table without its outdated rows, which speeds up reading. The stream must be stopped."""
-        self.table.replace(self.current(self.table.read()))
+        self.table.replace(self.current(self.table.read()).where(_STANDING))
 
     def start(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Run at an interval such as `"5 minutes"` or, without one, until the present files are consumed."""

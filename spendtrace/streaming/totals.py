@@ -1,4 +1,4 @@
-"""Running totals of traffic, ad cost and revenue."""
+"""Running totals of traffic and revenue."""
 
 from __future__ import annotations
 
@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import date_from_stamp
-from spendtrace.operators import ads
-from spendtrace.operators.joins import repeat_rows, stack
 from spendtrace.operators.ledger import INVOICE, is_booked, revenue_invoices
-from spendtrace.operators.tenants import AccountBridge
 from spendtrace.operators.traffic import TRAFFIC_DAY, classify_traffic, sum_sessions
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import Sources
@@ -46,34 +43,6 @@ class LiveContactRevenue(LiveTable):
         )
 
 
-class LiveAdCosts(LiveTable):
-    """Clicks and cost per search and social campaign-day.
-
-    A rounded cost or a most frequent reading cannot be added to. So a campaign-day's state is its exact search
-    sums and the votes for each of its social readings, and it is priced anew whenever those change.
-    """
-
-    inputs = ("ad_days",)
-    key = ads.CAMPAIGN_DAY
-    schema = (
-        "tenant_id string, cost_date date, channel string, campaign string, campaign_id string, "
-        "clicks bigint, cost decimal(38,6)"
-    )
-
-    def changes(self, sources: Sources) -> DataFrame:
-        if self.settings.corrections.prefer_final_feed:
-            raise ValueError("prefer_final_feed takes readings back, which this stream cannot; use the batch jobs")
-        feed = sources["ad_days"], AccountBridge.of(sources["registry"], self.settings), self.settings
-        votes = repeat_rows(ads.social_readings(*feed), "votes").withColumnRenamed("clicks", "social_clicks")
-        days = stack(ads.search_readings(*feed), votes).groupBy(*self.key)
-        charged = days.agg(
-            F.coalesce(F.sum("clicks"), F.mode("social_clicks", deterministic=True)).alias("clicks"),
-            F.sum("cost_micros").alias("cost_micros"),
-            F.mode("spend", deterministic=True).alias("spend"),
-        )
-        return ads.gross_up_spend(charged, self.settings)
-
-
 def stream_daily_traffic(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, folder: str | None = None
 ) -> DataFrame:
@@ -86,10 +55,3 @@ def stream_contact_revenue(
 ) -> DataFrame:
     """Stream invoices and credit notes into each contact's first invoice date and lifetime revenue."""
     return LiveContactRevenue(spark, data_dir, settings, folder).catch_up()
-
-
-def stream_ad_costs(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, folder: str | None = None
-) -> DataFrame:
-    """Stream ad readings into daily campaign cost, revising a day when its most frequent reading changes."""
-    return LiveAdCosts(spark, data_dir, settings, folder).catch_up()

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import io
+import re
+from contextlib import redirect_stdout
+from datetime import datetime, timedelta
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spendtrace import Corrections, Settings
+from spendtrace.settings import DEFAULTS
 from spendtrace.sources.tables import StoredTable
+from spendtrace.streaming.ad_costs import LiveAdCosts
 from spendtrace.streaming.leads import LiveLeads, LiveUploadConversions
-from spendtrace.streaming.totals import LiveAdCosts, LiveContactRevenue, LiveTraffic
+from spendtrace.streaming.totals import LiveContactRevenue, LiveTraffic
 from spendtrace.streaming.visitors import LiveFormSessions, LiveJourneys, LiveLastTouch
 from tests.messy import messy_tables
-from tests.support import assert_same_table, stated, stopping_at_commit, write_part, write_tables
+from tests.support import assert_same_table, stated, stopping_at_commit, tuples, write_part, write_tables
 
 # Each job's statement.
 STREAMS = {
@@ -87,6 +91,37 @@ def test_a_small_batch_after_a_long_history_touches_only_its_own_keys(spark, tmp
     assert_same_table(live.read(), stated(data_dir, STREAMS[job]))
 
 
-def test_ad_cost_stream_refuses_a_correction_that_it_cannot_apply(spark, messy_dir):
-    with pytest.raises(ValueError, match="prefer_final_feed"):
-        LiveAdCosts(spark, messy_dir, replace(Settings(), corrections=Corrections.all())).catch_up()
+def test_an_earlier_lead_on_a_hot_key_revisits_only_the_sales_that_it_wins(spark, tmp_path):
+    # A placeholder number, made up for the test, with thirty sales on each of a hundred days.
+    phone, opening, raw = "0400000000", datetime(2022, 1, 1), tmp_path / "raw"
+    days = [opening.date() + timedelta(number // 30) for number in range(3000)]
+    sales = [(f"S{number}", "T", None, day, None, phone, *[None] * 4) for number, day in enumerate(days)]
+    data_dir = write_tables(raw, {"uploaded_sales": sales})
+    for part, day in enumerate((98, 95), 1):
+        write_part(raw, "web_forms", [("T", "F", phone, None, None, None, opening + timedelta(day))], part)
+        live = LiveUploadConversions(spark, data_dir, folder=str(tmp_path / "live"))
+        result = live.catch_up()
+    assert_same_table(result, stated(data_dir, "stream_upload_conversions"))
+    assert result.count() == 5 * 30
+
+    with redirect_stdout(io.StringIO()) as printed:
+        live.queries[-1].explain()
+    shelves, directory = re.findall(r"StreamingSymmetricHashJoin \[(.*?)\]", printed.getvalue())
+    assert "sale_date" in shelves and "sale_date" not in directory
+    batches = live.queries[-1].recentProgress
+    assert sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators) <= 5 * 30
+
+
+@pytest.mark.parametrize("arrivals", [("recent", "final"), ("final", "recent")])
+def test_final_readings_take_back_recent_ones_in_either_order(spark, tmp_path, arrivals):
+    tables, settings = messy_tables(seed=1), DEFAULTS.corrected(prefer_final_feed=True)
+    data_dir, seen = write_tables(tmp_path / "raw", {**tables, "ad_days": []}), []
+    live = LiveAdCosts(spark, data_dir, settings, str(tmp_path / "live"))
+    for part, feed in enumerate(arrivals, 1):
+        write_part(tmp_path / "raw", "ad_days", [row for row in tables["ad_days"] if row[0].endswith(feed)], part)
+        expected = stated(data_dir, "stream_ad_costs", settings.corrections)
+        assert_same_table(live.catch_up(), expected)
+        seen.append(set(tuples(expected.select(live.key))))
+    assert bool(seen[0] - seen[1]) == (arrivals[0] == "recent"), "only stored rows of recent readings can vanish"
+    live.compact()
+    assert live.table.read().count() == expected.num_rows
