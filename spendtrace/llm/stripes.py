@@ -11,7 +11,7 @@ very common prefix is cut into segments by the next word. Hashes only filter and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,6 +26,7 @@ from spendtrace.llm.batches import (
     followed_by,
     lists,
     offsets_from,
+    offsets_of,
     owners,
     release_memory,
     share,
@@ -38,7 +39,8 @@ from spendtrace.llm.frames import store
 from spendtrace.operators.joins import stack
 from spendtrace.session import shuffle_partitions
 
-COMBINED_BYTES = 2**22
+# A task adds up its own stripes until they hold this many prefixes and words, before it sends them.
+COMBINED_ENTRIES = 2**20
 FILTER_BYTES = 2**27
 # The characters that no phrase reaches across.
 PHRASE_BREAKS = b".,;:!?\n\v\f\r"
@@ -49,7 +51,10 @@ _NORMAL_BYTES = np.where(_IS_BREAK, ord(" "), list(bytes(range(256)).lower())).a
 _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
 _PHRASES_PER_WORD = 4
 _SEGMENTS_PER_TASK = 4
-_STRIPE = "route long, key long, lang string, prefix string, total long, extensions map<string, long>"
+# In the shuffle, a stripe's words are one string, which takes half the room of a map.
+_SENT = "lang string, prefix string, segment long, total long, words string, counts array<int>"
+_MERGED = "lang string, prefix string, total long, extensions map<string, long>, extended_keys array<long>"
+_NAME = ["lang", "prefix", "segment"]
 
 
 def count_stripes(texts: DataFrame, longest: int, min_count: int, filter_bytes: int = FILTER_BYTES) -> DataFrame:
@@ -125,23 +130,25 @@ def _counted(texts: DataFrame, prefixes: _Prefixes, min_count: int) -> DataFrame
     shared = share(texts.sparkSession, prefixes)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, COMBINED_BYTES):
-            yield _stripes_of(chunk, shared.value)
+        for stripes in _combined(_stripes_of(chunk, shared.value) for chunk in text_chunks(batches)):
+            words, counts = pc.binary_join(stripes["words"], " "), stripes["counts"].cast(pa.list_(pa.int32()))
+            yield _with_columns(stripes, words=words, counts=counts)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stripes in _merged_in_order(batches):
+        received = (_with_columns(batch, words=lists(*reversed(split_words(batch["words"])))) for batch in batches)
+        for stripes in _merged_in_order(received):
             yield _frequent_part(stripes, shared.value, min_count)
         release_memory()
 
-    routed = texts.mapInArrow(build, _STRIPE).repartition("route").sortWithinPartitions("route")
-    merged = routed.mapInArrow(merge, f"{_STRIPE}, extended_keys array<long>")
-    stored = store(merged.drop("route", "key"), "stripes")
+    routed = texts.mapInArrow(build, _SENT).repartition(*_NAME).withColumn("route", F.xxhash64(*_NAME))
+    in_order = routed.sortWithinPartitions("route").withColumn("counts", F.col("counts").cast("array<long>"))
+    stored = store(in_order.mapInArrow(merge, _MERGED), "stripes")
     shared.destroy()
     return stored
 
 
 def _stripes_of(chunk: pa.RecordBatch, prefixes: _Prefixes) -> pa.RecordBatch:
-    """The stripes of some texts. `key` is the hash of a language and a prefix, and `route` adds the segment to it."""
+    """The stripes of some texts. A prefix's key is a hash of its language and its words."""
     vocabulary, words, pieces, rows = _words_of(chunk["text"])
     word_hashes, langs = string_hashes(vocabulary), chunk["lang"].dictionary_encode()
     word_langs, width = langs.indices.to_numpy()[rows], prefixes.width
@@ -166,15 +173,13 @@ def _stripes_of(chunk: pa.RecordBatch, prefixes: _Prefixes) -> pa.RecordBatch:
     samples = _samples(stripes)
     entries, counts = np.unique(stripes[is_open] << 32 | following, return_counts=True)
     prefix_words = vocabulary.take(words[(places[samples, None] + np.arange(width)).ravel()])
-    columns = {
-        "route": (keys[samples] + segments[samples]).view(np.int64),
-        "key": keys[samples].view(np.int64),
+    heads = {
         "lang": langs.dictionary.take(word_langs[places[samples]]),
         "prefix": pc.binary_join(lists(np.arange(len(samples) + 1) * width, prefix_words), " "),
+        "segment": segments[samples].view(np.int64),
         "total": np.bincount(stripes),
-        "extensions": _counters(entries, counts, len(samples), vocabulary),
     }
-    return pa.record_batch(columns)
+    return pa.record_batch(heads | _counters(entries, counts, len(samples), vocabulary))
 
 
 def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -186,11 +191,22 @@ def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nda
     return coded.dictionary, coded.indices.to_numpy(), word_pieces, owners(piece_offsets)[word_pieces]
 
 
-def _merged_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _combined(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for stripes in parts:
+        held.append(stripes)
+        if sum(len(part) + len(part["words"].values) for part in held) >= COMBINED_ENTRIES:
+            yield _added(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _added(pa.concat_batches(held))
+
+
+def _merged_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sums of stripes that arrive in order of route. Only the last route's is held from batch to batch."""
     unfinished = []
     for batch in batches:
-        stripes = pa.concat_batches([*unfinished, batch])
+        stripes = pa.concat_batches([*(part.cast(batch.schema) for part in unfinished), batch])
         routes = stripes["route"].to_numpy()
         last = np.searchsorted(routes, routes[-1])
         yield _added(stripes[:last])
@@ -200,26 +216,32 @@ def _merged_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _added(parts: pa.RecordBatch) -> pa.RecordBatch:
     """The elementwise sum of the stripes of each language, prefix and segment."""
-    names = (parts[name].dictionary_encode().indices.to_numpy() for name in ("lang", "prefix", "route"))
-    stripes = reduce(_numbered, names)
-    offsets, words, counts = _entries_of(parts["extensions"])
-    coded, samples = words.dictionary_encode(), _samples(stripes)
-    entries, groups = np.unique(stripes[owners(offsets)] << 32 | coded.indices.to_numpy(), return_inverse=True)
-    extensions = _counters(entries, _sums(groups, counts), len(samples), coded.dictionary)
-    heads, totals = parts.drop_columns(["total", "extensions"]).take(samples), _sums(stripes, parts["total"].to_numpy())
-    return heads.append_column("total", totals).append_column("extensions", extensions)
+    stripes = reduce(_numbered, (parts[name].dictionary_encode().indices.to_numpy() for name in _NAME))
+    coded, samples = parts["words"].flatten().dictionary_encode(), _samples(stripes)
+    cells = stripes[owners(offsets_of(parts["words"]))] << 32 | coded.indices.to_numpy()
+    entries, groups = np.unique(cells, return_inverse=True)
+    counters = _counters(entries, _sums(groups, parts["counts"].flatten()), len(samples), coded.dictionary)
+    heads = parts.drop_columns(list(counters)).take(samples)
+    return _with_columns(heads, total=_sums(stripes, parts["total"]), **counters).select(parts.column_names)
 
 
 def _frequent_part(stripes: pa.RecordBatch, prefixes: _Prefixes, min_count: int) -> pa.RecordBatch:
     """Merged stripes less their rare extensions, and less the rare prefixes that slipped through the filter."""
-    offsets, words, counts = _entries_of(stripes["extensions"])
-    frequent, keys = counts >= min_count, stripes["key"].to_numpy().view(np.uint64)
-    offsets, words = offsets_from(frequent)[offsets], words.filter(frequent)
-    extensions = pa.MapArray.from_arrays(offsets.astype(np.int32), words, counts[frequent])
-    extended_keys = lists(offsets, followed_by(keys[owners(offsets)], string_hashes(words)).view(np.int64))
-    pruned = stripes.drop_columns("extensions").append_column("extensions", extensions)
-    stays = (stripes["total"].to_numpy() >= min_count) | (prefixes.segments(keys) > 1)
-    return pruned.append_column("extended_keys", extended_keys).filter(stays)
+    prefix_hashes = string_hashes(split_words(stripes["prefix"])[0]).reshape(len(stripes), prefixes.width)
+    keys = reduce(followed_by, prefix_hashes.T, string_hashes(stripes["lang"]))
+    counts = stripes["counts"].flatten().to_numpy()
+    frequent = counts >= min_count
+    offsets, words = offsets_from(frequent)[offsets_of(stripes["words"])], stripes["words"].flatten().filter(frequent)
+    pruned = _with_columns(
+        stripes.select(["lang", "prefix", "total"]),
+        extensions=pa.MapArray.from_arrays(offsets.astype(np.int32), words, counts[frequent]),
+        extended_keys=lists(offsets, followed_by(keys[owners(offsets)], string_hashes(words)).view(np.int64)),
+    )
+    return pruned.filter((stripes["total"].to_numpy() >= min_count) | (prefixes.segments(keys) > 1))
+
+
+def _with_columns(batch: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | columns)
 
 
 def _numbered(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -234,20 +256,13 @@ def _samples(groups: np.ndarray) -> np.ndarray:
     return samples
 
 
-def _sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _sums(groups: np.ndarray, values: pa.Array) -> np.ndarray:
     sums = np.zeros(groups.max(initial=-1) + 1, np.int64)
-    np.add.at(sums, groups, values)
+    np.add.at(sums, groups, values.to_numpy())
     return sums
 
 
-def _counters(entries: np.ndarray, counts: np.ndarray, stripes: int, vocabulary: pa.Array) -> pa.MapArray:
-    """Maps from sorted entries, each of which has a stripe's number in its high half and a word's in its low."""
-    offsets = np.searchsorted(entries, np.arange(stripes + 1) << 32).astype(np.int32)
-    return pa.MapArray.from_arrays(offsets, vocabulary.take(entries & 0xFFFFFFFF), counts)
-
-
-def _entries_of(counters: pa.MapArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Each map's offset among the words and counts of them all."""
-    offsets = counters.offsets.to_numpy()
-    own = slice(offsets[0], offsets[-1])
-    return offsets - offsets[0], counters.keys[own], counters.items[own].to_numpy()
+def _counters(entries: np.ndarray, counts: np.ndarray, stripes: int, vocabulary: pa.Array) -> dict[str, pa.ListArray]:
+    """`words` and `counts` from sorted entries, which have a stripe's number in one half and a word's in the other."""
+    offsets = np.searchsorted(entries, np.arange(stripes + 1) << 32)
+    return {"words": lists(offsets, vocabulary.take(entries & 0xFFFFFFFF)), "counts": lists(offsets, counts)}
