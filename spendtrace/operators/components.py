@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.operators.joins import lookup
+from spendtrace.operators.joins import lookup, stack
 from spendtrace.operators.ranking import reduce_groups
-from spendtrace.sources.scratch import materialize
+from spendtrace.sources.scratch import materialize, release
 
 EDGES_PER_TASK = 500_000
 NODE = ("node", "tenant_id")
@@ -27,29 +27,34 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """`(tenant_id, node, component)` for every node of the edges `(tenant_id, node, neighbour)`.
 
     A component is named after its node with the lowest hash, however the work was divided. No value may be null.
-    A task holds about `edges_per_task` edges at a time. The result is materialised.
+    A task holds about `edges_per_task` edges at a time. The result only joins stored tables, so it is cheap to reread.
     """
+    stored = materialize(edges, "edges")
+    components = _contracted(stored, edges_per_task)
+    release(stored)
+    return components
 
+
+def _contracted(edges: DataFrame, edges_per_task: int) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_union_find, _portions(batches, edges_per_task))
 
     # Edges that share a neighbour lie side by side, but a hub's edges can still fill many ranges.
     order = ("tenant_id", "neighbour_lot", "node_lot")
-    drawn = materialize(edges, "edges").withColumns({f"{end}_lot": F.xxhash64(end) for end in ("node", "neighbour")})
+    drawn = edges.withColumns({f"{end}_lot": F.xxhash64(end) for end in ("node", "neighbour")})
     ranges = drawn.repartitionByRange(*order).sortWithinPartitions(*order)
     labels = materialize(ranges.mapInArrow(label, "tenant_id string, node string, component string"), "components")
 
-    lowest = F.expr("min(struct(xxhash64(component), component)).component AS leader")
-    disputed = reduce_groups(labels, NODE, lowest, F.count("*").alias("labels")).where("labels > 1").drop("labels")
-    leaders = materialize(disputed, "leaders")
-    if leaders.isEmpty():
+    # A node has one root for each portion of edges that it is in.
+    roots = F.expr("sort_array(collect_list(struct(xxhash64(component), component))).component AS roots")
+    disputed = materialize(reduce_groups(labels, NODE, roots).where("size(roots) > 1"), "disputed-nodes")
+    if disputed.isEmpty():
         return labels
-    led = lookup(labels, leaders, NODE)
-    links = led.where("component <> leader").selectExpr("tenant_id", "component AS node", "leader AS neighbour")
-    merged = connected_components(links.distinct(), edges_per_task).toDF("tenant_id", "component", "merged")
-    once = led.where("leader IS NULL").drop("leader").unionByName(leaders.withColumnRenamed("leader", "component"))
-    renamed = lookup(once, merged, ["component", "tenant_id"])
-    return materialize(renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged"), "components")
+    links = disputed.selectExpr("tenant_id", "explode(roots) AS node", "roots[0] AS neighbour")
+    merged = _contracted(links.where("node <> neighbour").distinct(), edges_per_task)
+    once = stack(lookup(labels, disputed, NODE, "left_anti"), disputed.selectExpr(*NODE, "roots[0] AS component"))
+    renamed = lookup(once, merged.toDF("tenant_id", "component", "merged"), ["component", "tenant_id"])
+    return renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
