@@ -48,6 +48,7 @@ class LiveTable(ABC):
     inputs: tuple[str, ...]
     key: tuple[str, ...]
     schema: str
+    mode = "update"
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None):
         self.spark = session_with(spark, STATE_STORE)
@@ -59,7 +60,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def changes(self, sources: Sources) -> DataFrame:
-        """A streaming aggregation of the `inputs`. The other sources stand still."""
+        """A stateful stream over the `inputs`, whose output is in `mode`. The other sources stand still."""
 
     def rows_of(self, changes: DataFrame) -> DataFrame:
         """The result's rows from what one micro-batch put out. One that is `retracted` deletes its key."""
@@ -82,7 +83,7 @@ class LiveTable(ABC):
 
     def start(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Run at an interval such as `"5 minutes"` or, without one, until the present files are consumed."""
-        return self._run(self.changes(self._sources(batch_bytes)), "update", self._commit, "state", every)
+        return self._run(self.changes(self._sources(batch_bytes)), self.mode, self._commit, "state", every)
 
     def stop(self) -> None:
         """Stop all of this job's queries."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.functions.channels import first_position
@@ -12,6 +12,7 @@ from spendtrace.functions.dates import floor_div, micros, to_micros
 from spendtrace.operators import journeys
 from spendtrace.operators.joins import stack
 from spendtrace.operators.leads import clean_client_ids
+from spendtrace.operators.ranking import first_per_group
 from spendtrace.operators.sessions import Recency, last_session, session_touches
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import Sources
@@ -32,8 +33,9 @@ class LiveLastTouch(LiveTable):
 class LiveFormSessions(LiveTable):
     """Every form with its visitor's latest session in the `lookback` before it, whichever arrives first.
 
-    The state has one entry for each visitor and period of that length, with the forms of the period and the
-    touches that can reach into it. An entry that changes links its forms anew.
+    Forms and sessions are joined by visitor and `period`. A session is stored once, by being appended to its period,
+    so a robot's sessions are spread over the whole state and none is ever rewritten. A form waits in each period that
+    it can reach, and is put out by itself and again with every session that it meets.
     """
 
     inputs = ("web_forms", "web_sessions")
@@ -42,33 +44,31 @@ class LiveFormSessions(LiveTable):
         "tenant_id string, lead_id string, client_id string, lead_utc timestamp_ntz, "
         "start_time timestamp_ntz, session_channel string"
     )
+    mode = "append"
     lookback = timedelta(minutes=30)
+    period = timedelta(minutes=10)
 
     def changes(self, sources: Sources) -> DataFrame:
-        form, length = F.struct(*self.key), micros(self.lookback)
-        # A form without a visitor waits for no session, so each can have an entry of its own.
-        period = F.when(F.isnull("client_id"), F.xxhash64(form)).otherwise(floor_div(to_micros("lead_utc"), length))
-        forms = clean_client_ids(sources["web_forms"]).where("lead_utc IS NOT NULL")
-        touches = session_touches(sources["web_sessions"], self.settings.session_rules)
-        reached = F.explode(F.array(*(floor_div(F.col("instant"), length) + step for step in (0, 1))))
-        entries = stack(
-            forms.select("client_id", period.alias("period"), form.alias("form")),
-            touches.select("client_id", reached.alias("period"), F.struct("instant", "channels").alias("touch")),
-        )
-        held = F.collect_set("form").alias("forms"), F.collect_set("touch").alias("touches")
-        return entries.groupBy("client_id", "period").agg(*held)
+        rules, length, sent = self.settings.session_rules, micros(self.period), to_micros("lead_utc")
+        reach = sent - micros(self.lookback), sent
+        forms = clean_client_ids(sources["web_forms"]).where("lead_utc IS NOT NULL").select(*self.key).distinct()
+        waiting = forms.withColumn("period", F.explode(F.sequence(*(floor_div(end, length) for end in reach))))
+        instant = F.col("instant")
+        touches = session_touches(sources["web_sessions"], rules).withColumn("period", floor_div(instant, length))
+        met = waiting.join(touches, ["client_id", "period"]).where(instant.between(*reach))
+        return stack(forms, met.withColumn("rank", Recency(rules).rank(instant, first_position(F.col("channels")))))
 
     def rows_of(self, changes: DataFrame) -> DataFrame:
-        recency, sent = Recency(self.settings.session_rules), to_micros("lead_utc")
-
-        def rank_if_in_reach(touch: Column) -> Column:
-            in_reach = touch.instant.between(sent - micros(self.lookback), sent)
-            return F.when(in_reach, recency.rank(touch.instant, first_position(touch.channels)))
-
-        forms = changes.select(F.inline("forms"), "touches")
-        ranked = forms.withColumn("rank", F.array_min(F.transform("touches", rank_if_in_reach)))
+        recency = Recency(self.settings.session_rules)
+        ranked = changes.groupBy(*self.key).agg(F.min("rank").alias("rank"))
         return ranked.withColumns({"start_time": recency.time("rank"), "session_channel": recency.channel("rank")})
 
+    def current(self, rows: DataFrame) -> DataFrame:
+        """The latest session of each form holds, whichever batch found it."""
+        order = ("latest_first", "session_channel", "start_time", "batch_id", "retracted")
+        timed = rows.withColumn("latest_first", -to_micros("start_time"))
+        return first_per_group(timed, self.key, order).select(rows.columns)
+
 
 class LiveJourneys(RelayedTable):
     """Every visitor's touches grouped into journeys, which end after a `silence`.
