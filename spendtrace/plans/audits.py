@@ -39,7 +39,7 @@ def account_match_audit(spark: SparkSession, data_dir: str, settings: Settings =
 def feed_overlap_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much monthly ad cost changes because days appear in both the final and the recent feed."""
     reported = Flow.open(spark, data_dir, settings.corrected(prefer_final_feed=False))
-    settled = Flow(reported.sources, settings.corrected(prefer_final_feed=True))
+    settled = reported.over(reported.sources, prefer_final_feed=True)
     return feeds.overlap_audit(reported.ad_costs, settled.ad_costs)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.operators import feeds, publishing, spend, traffic
 from spendtrace.operators.joins import stack
+from spendtrace.operators.tenants import COST_ACCOUNTS
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import Sources, read_table
@@ -18,17 +19,17 @@ RETENTION = 0.7
 
 def search_daily_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily clicks and grossed-up cost of each tenant's search, display and shopping campaigns."""
-    return Flow.open(spark, data_dir, settings).search_costs
+    return _cost_flow(spark, data_dir, settings).search_costs
 
 
 def social_daily_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily clicks and grossed-up cost of social campaigns, by each day's most frequent reading."""
-    return Flow.open(spark, data_dir, settings).social_costs
+    return _cost_flow(spark, data_dir, settings).social_costs
 
 
 def pro_daily_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily clicks and grossed-up cost of professional-network campaigns."""
-    return Flow.open(spark, data_dir, settings).pro_costs
+    return _cost_flow(spark, data_dir, settings).pro_costs
 
 
 def traffic_channels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,33 +39,33 @@ def traffic_channels(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def daily_traffic_by_channel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Minute-level site traffic rolled up to sessions per tenant, day and channel."""
-    return Flow.open(spark, data_dir, settings).daily_traffic
+    return _cost_flow(spark, data_dir, settings).daily_traffic
 
 
 def monthly_retainers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What the agency billed each tenant per month for search optimisation."""
-    return Flow.open(spark, data_dir, settings).retainers
+    return _cost_flow(spark, data_dir, settings).retainers
 
 
 def organic_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many days of each month a tenant's site had organic traffic."""
-    flow = Flow.open(spark, data_dir)
+    flow = Flow.open(spark, data_dir, accounts=["traffic"])
     return traffic.active_days(flow.sources["site_traffic"], flow.bridge)
 
 
 def amortized_retainer_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily site traffic that no ad feed covers, with each retainer spread over the days of organic traffic."""
-    return Flow.open(spark, data_dir, settings).traffic_costs
+    return _cost_flow(spark, data_dir, settings).traffic_costs
 
 
 def daily_channel_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One daily table of clicks and cost from the three ad platforms, site traffic and the retainer."""
-    return Flow.open(spark, data_dir, settings).daily_costs
+    return _cost_flow(spark, data_dir, settings).daily_costs
 
 
 def monthly_channel_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each tenant paid per channel and month."""
-    return Flow.open(spark, data_dir, settings).monthly_costs
+    return _cost_flow(spark, data_dir, settings).monthly_costs
 
 
 def campaign_day_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -85,14 +86,18 @@ def spend_carryover(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, retention: float = RETENTION
 ) -> DataFrame:
     """Daily ad cost per tenant and channel with its fading effect on later days, without calendar gaps."""
-    return spend.spend_carryover(spend.carried_series(Flow.open(spark, data_dir, settings).ad_costs, retention))
+    return spend.spend_carryover(spend.carried_series(_cost_flow(spark, data_dir, settings).ad_costs, retention))
 
 
 def top_campaigns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, places: int = 5) -> DataFrame:
     """The costliest campaigns of each tenant and month, with cost per click and share of spend."""
-    return spend.top_campaigns(Flow.open(spark, data_dir, settings).ad_costs, places)
+    return spend.top_campaigns(_cost_flow(spark, data_dir, settings).ad_costs, places)
 
 
 def daily_spend_spikes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which a tenant's cost in a channel is over three times its median of the last four weeks."""
-    return spend.spend_spikes(Flow.open(spark, data_dir, settings).ad_costs)
+    return spend.spend_spikes(_cost_flow(spark, data_dir, settings).ad_costs)
+
+
+def _cost_flow(spark: SparkSession, data_dir: str, settings: Settings) -> Flow:
+    return Flow.open(spark, data_dir, settings, accounts=COST_ACCOUNTS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,16 +29,18 @@ class Flow:
         self.sources = sources
         self.settings = settings
         self._accounts = accounts
+        self._bridge: AccountBridge | None = None
+        self._bridging = Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, **options) -> Flow:
         """A flow over a folder of Parquet tables."""
         return cls(Sources.from_parquet(spark, data_dir), settings, **options)
 
-    def over(self, sources: Sources) -> Flow:
-        """A flow over other rows, which find their tenants through this one's bridge."""
-        other = Flow(sources, self.settings)
-        other.bridge = self.bridge
+    def over(self, sources: Sources, **corrections: bool) -> Flow:
+        """A flow over other rows, which find their tenants through this one's bridge, whatever the corrections."""
+        other = Flow(sources, self.settings.corrected(**corrections))
+        other._bridge = self.bridge
         return other
 
     @property
@@ -45,10 +48,12 @@ class Flow:
         """The tenants' accounts in the outside systems."""
         return self.sources["registry"]
 
-    @cached_property
+    @property
     def bridge(self) -> AccountBridge:
         """The tenants of every outside account. All sources share it, so it is written on first use."""
-        return AccountBridge.of(self.registry, self.settings, self._accounts)
+        with self._bridging:
+            self._bridge = self._bridge or AccountBridge.of(self.registry, self.settings, self._accounts)
+        return self._bridge
 
     @cached_property
     def form_records(self) -> DataFrame:
@@ -83,9 +88,9 @@ class Flow:
 
     @cached_property
     def ledger_buyers(self) -> DataFrame:
-        """Buyer keys of invoiced ledger contacts."""
-        summary, bridge = run_together(self.registry.sparkSession, lambda: self.ledger_summary, lambda: self.bridge)
-        return matching.ledger_buyers(ledger.customer_match_keys(summary, bridge, self.settings))
+        """Buyer keys of invoiced ledger contacts. The leads that they will meet are prepared meanwhile."""
+        summary, _ = run_together(self.registry.sparkSession, lambda: self.ledger_summary, lambda: self.lead_records)
+        return matching.ledger_buyers(ledger.customer_match_keys(summary, self.bridge, self.settings))
 
     @cached_property
     def upload_buyers(self) -> DataFrame:
@@ -190,11 +195,12 @@ class Flow:
         First leads, lifetime revenue and last touches always need all history. Only the cost sources
         can be narrowed to the month.
         """
-        spark = self.registry.sparkSession
-        run_together(spark, lambda: self.ledger_summary, lambda: self.bridge)
-        costed = self.over(self.sources.during(month.replace(day=1))) if month else self
 
         def conversions() -> DataFrame:
             return self.with_last_touch(report.report_month(self.conversions, month)) if month else self.attributed
 
-        return report.channel_roi(*run_together(spark, conversions, lambda: materialize(costed.monthly_costs, "costs")))
+        def costs() -> DataFrame:
+            costed = self.over(self.sources.during(month.replace(day=1))) if month else self
+            return materialize(costed.monthly_costs, "monthly-costs")
+
+        return report.channel_roi(*run_together(self.registry.sparkSession, conversions, costs))

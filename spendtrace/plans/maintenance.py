@@ -77,10 +77,9 @@ class MaintainedReport:
             arrived = flow.over(load)
             steps = partial(self._restated_conversions, flow, arrived), partial(self._restated_costs, flow, load)
         else:
-            costed = flow.over(sources)
             steps = (
                 lambda: publishing.Restatement(self.conversions, self.conversions.read(), flow.attributed),
-                lambda: publishing.Restatement(self.costs, self.costs.read(), _reportable(costed.monthly_costs)),
+                lambda: publishing.Restatement(self.costs, self.costs.read(), _reportable(flow.monthly_costs)),
             )
         restatements = run_together(self._spark, *steps)
         was_sealed = self._seal().exists()
