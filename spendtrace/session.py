@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED = {
@@ -31,8 +33,11 @@ def session_builder(name: str = "spendtrace") -> SparkSession.Builder:
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like the given one but for some settings, so that the caller's own stay as they are."""
     session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for name, value in {**inherited, **settings}.items():
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A second builder can leave application settings in a session, where they have no effect and cannot be set.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 

@@ -9,8 +9,9 @@ import pytest
 from spendtrace.operators.validation import ROW_CHECKS
 from spendtrace.plans.intake import load_sources, source_row_validation
 from spendtrace.sources import SourceError, Sources
+from spendtrace.sources.files import first_file
 from spendtrace.sources.reader import read_parquet
-from spendtrace.sources.scratch import materialize, shared_folder
+from spendtrace.sources.scratch import materialize, release, shared_folder
 from spendtrace.streaming.totals import stream_contact_revenue
 from tests.support import assert_rows, assert_same_table, stated, tuples, write_tables
 
@@ -73,3 +74,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_settings_of_one_write_leave_the_session_alone(spark):
+    # As when a second builder finds the session running.
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+    rows = session.range(100).repartition("id").selectExpr("spark_partition_id() AS task")
+    stored = materialize(rows, "tasks", {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
+    assert {row.task for row in stored.collect()} == {0, 1, 2}
+    assert stored.sparkSession is session and session.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_only_scratch_tables_can_be_released(spark, messy_dir):
+    raw = spark.read.parquet(f"{messy_dir}/registry.parquet")
+    scratch = materialize(raw, "registry")
+    files = [first_file(table) for table in (raw, scratch)]
+    release(raw, scratch)
+    assert [file.exists() for file in files] == [True, False]
