@@ -39,19 +39,18 @@ class _ByValue:
 def per_chunk(kernel: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
     """One result per text or list, from a kernel over chunks of them. The values must not be null."""
 
-    def run(batch: pa.Array) -> pa.Array:
-        results = pa.concat_arrays([kernel(batch[rows]) for rows in chunk_slices(batch)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (kernel(batch[rows]) for batch in batches for rows in chunk_slices(batch))
         release_memory()
-        return results
 
     # Spark runs a deterministic function a second time for a filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
 
 
-def chunk_slices(values: pa.Array, size: int = CHUNK_SIZE) -> list[slice]:
-    """Runs of at most `CHUNK_ROWS` rows, which exceed `size` bytes or elements by less than their last row."""
+def chunk_slices(values: pa.Array, size: int = CHUNK_SIZE, rows: int = CHUNK_ROWS) -> list[slice]:
+    """Runs of at most so many `rows`, which exceed `size` bytes or elements by less than their last row."""
     filled = np.flatnonzero(np.diff(offsets_of(values)[:-1] // size)) + 1
-    cuts = sorted({*filled.tolist(), *range(0, len(values), CHUNK_ROWS), len(values)})
+    cuts = sorted({*filled.tolist(), *range(0, len(values), rows), len(values)})
     return [slice(start, end) for start, end in pairwise(cuts)]
 
 

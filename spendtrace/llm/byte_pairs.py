@@ -1,16 +1,21 @@
 """Byte-level BPE encoding and decoding, as DuckDB queries inside each Spark task.
 
-A split pattern cuts texts into words. Each word starts as one row per byte. A recursive query joins neighbouring
-rows to the merge table and contracts every word's leftmost pair of lowest rank, until no pair can merge. Decoding
-joins ids to the vocabulary and concatenates them in order. Nothing is shuffled, and a worker encodes each distinct
-word only once. The ids are those that the `tiktoken` library gives without special tokens.
+A split pattern cuts texts into words. Each word starts as one row per byte. A recursive query joins each token and its
+neighbour to the merge table and contracts every word's leftmost pair of lowest rank, until no pair can merge. Decoding
+joins ids to the vocabulary and concatenates them in order. Nothing is shuffled, and a worker remembers the ids of
+recent words. The ids are those that the `tiktoken` library gives without special tokens.
+
+The query takes a step for every merge, so its work grows with the square of a word's length. Words therefore go through
+it in pieces. That is exact, because a sequence of tokens is the encoding of its bytes if and only if every two
+neighbours are the encoding of theirs: the query contracts the tokens around each seam again until that holds.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -21,31 +26,44 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.batches import cut_texts, lists, offsets_of, owners, per_chunk, share, text_bytes
+from spendtrace.llm.batches import (
+    byte_strings,
+    chunk_slices,
+    cut_texts,
+    lists,
+    offsets_from,
+    offsets_of,
+    owners,
+    per_chunk,
+    share,
+    text_bytes,
+)
 from spendtrace.llm.frames import packed, unpacked, whole_text
 from spendtrace.llm.memo import TokenMemo
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The query takes a step for every merge, so its work grows with the square of a word's length.
-MAX_QUERY_WORD_BYTES = 512
+PIECE_BYTES = 64
+SEAM_TOKENS = 4
+# These three bound a Python worker's memory, however long its texts are.
+QUERY_ROWS = 2**17
+MEMO_BYTES = 2**25
+DATABASE_MEMORY = "128MB"
 
 CONTRACT_WORDS = """
-WITH RECURSIVE tokens(word, place, token, settled) AS (
-    SELECT word, place, token, false FROM word_bytes
+WITH RECURSIVE tokens(word, place, token, following, settled) AS (
+    SELECT word, place, token, following, false FROM word_bytes
     UNION ALL (
-        WITH pairs AS MATERIALIZED (
-            SELECT this.word, this.place, this.token, merges.merged
-            FROM tokens AS this
-            LEFT JOIN tokens AS following ON following.word = this.word AND following.place = this.place + 1
-            LEFT JOIN merges ON merges.head = this.token AND merges.tail = following.token
-            WHERE NOT this.settled
-        ), chosen AS (
-            SELECT word, (min((merged::BIGINT << 32) + place) & 4294967295)::INTEGER AS joint
-            FROM pairs GROUP BY word
+        WITH chosen AS (
+            SELECT word, min((merged::BIGINT << 32) + place) AS pair
+            FROM tokens JOIN merges ON head = token AND tail = following
+            WHERE NOT settled
+            GROUP BY word
         )
-        SELECT word, if(place > joint, place - 1, place), if(place = joint, merged, token), joint IS NULL
-        FROM pairs JOIN chosen USING (word)
-        WHERE place IS DISTINCT FROM joint + 1
+        SELECT word, if(place > joint, place - 1, place), if(place = joint + 1, merged, token),
+               if(place = joint - 1, merged, following), joint IS NULL
+        FROM tokens
+        LEFT JOIN (SELECT word, (pair & 4294967295)::INT AS joint, (pair >> 32)::INT AS merged FROM chosen) USING (word)
+        WHERE NOT settled AND place IS DISTINCT FROM joint
     )
 )
 SELECT word, list(token ORDER BY place) AS ids FROM tokens WHERE settled GROUP BY word
@@ -59,6 +77,8 @@ GROUP BY text
 _IDS = pa.list_(pa.int32())
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_OTHER_ASCII = (np.arange(256) < 128) & ~_IS_ASCII_LETTER
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -70,8 +90,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode_texts(
     docs: DataFrame, ranks: dict[bytes, int], *, text_column: str = "text", round_trip: bool = False
 ) -> DataFrame:
-    """Every row with the `ids` of its text, none for a null or empty one. Rows do not affect each other.
+    """Every row with the `ids` of its whole text, however long, and none for a null or empty one.
 
+    Rows do not affect each other, an empty table gives an empty result, and results replace their namesakes.
     With `round_trip`, the same task also decodes the ids into the bytes `decoded`, so that a caller can verify them.
     """
     codec = share(docs.sparkSession, BytePairCodec(ranks))
@@ -105,55 +126,87 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text.
 
-        The split pattern always starts a word at a space that comes before anything but white space, whatever
-        is around. Cutting there first lets the pattern run on distinct stretches only.
+        Whatever is around, the split pattern starts a word at a space that comes before anything but white space,
+        and ends one where a letter meets anything else. Cutting there first lets it run on distinct stretches only.
         """
         content, offsets = text_bytes(texts)
         spaces = np.flatnonzero(content[:-1] == ord(" "))
-        return self._stretches.joined_ids(*cut_texts(content, offsets, spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]]]))
+        letter_ends = np.flatnonzero(_IS_ASCII_LETTER[content[:-1]] & _IS_OTHER_ASCII[content[1:]]) + 1
+        cuts = np.concatenate([spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]]], letter_ends])
+        return self._stretches.joined_ids(*cut_texts(content, offsets, cuts))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids."""
         tokens = ids.flatten()
         if pc.is_in(tokens, self._vocabulary["token"]).false_count:
             raise ValueError("an id is not in the vocabulary")
-        texts, places = owners(offsets_of(ids)).astype(np.int32), np.arange(len(tokens), dtype=np.int32)
-        found = self._query(CONCATENATE_TOKENS, "text_tokens", text=texts, place=places, token=tokens)
-        rows = pc.index_in(np.arange(len(ids), dtype=np.int32), found["text"])
-        return found["content"].cast(pa.binary()).take(rows).fill_null(b"").combine_chunks()
+        texts, sizes, contents = owners(offsets_of(ids)).astype(np.int32), np.zeros(len(ids), np.int64), []
+        for start in range(0, len(tokens) or 1, QUERY_ROWS):
+            places = np.arange(start, min(start + QUERY_ROWS, len(tokens)), dtype=np.int32)
+            rows = {"text": texts[places], "place": places, "token": tokens.take(places)}
+            found = self._query(CONCATENATE_TOKENS, "text_tokens", **rows).sort_by("text")
+            content, offsets = text_bytes(found["content"].combine_chunks())
+            sizes[found["text"].to_numpy()] += np.diff(offsets)
+            contents.append(content)
+        return byte_strings(offsets_from(sizes), np.concatenate(contents))
 
     @cached_property
     def _stretches(self) -> TokenMemo:
-        return TokenMemo(self._encode_stretches)
-
-    @cached_property
-    def _words(self) -> TokenMemo:
-        return TokenMemo(self._encode_words)
+        return TokenMemo(self._encode_stretches, MEMO_BYTES)
 
     def _encode_stretches(self, stretches: pa.StringArray) -> pa.ListArray:
         words = pa.array(map(regex.compile(SPLIT_PATTERN).findall, stretches.to_pylist()), pa.list_(pa.string()))
-        return self._words.joined_ids(words.values, offsets_of(words))
+        return TokenMemo(self._encode_words).joined_ids(words.values, offsets_of(words))
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """A word that is itself a token stays one, whether or not merges would lead there."""
         content = words.cast(pa.binary())
         whole = self._vocabulary["token"].take(pc.index_in(content, self._vocabulary["content"])).combine_chunks()
-        is_token = whole.is_valid().to_numpy(zero_copy_only=False)
-        is_long = np.diff(offsets_of(content)) > MAX_QUERY_WORD_BYTES
-        groups = [np.flatnonzero(chosen) for chosen in (is_token, ~is_token & ~is_long, ~is_token & is_long)]
-        ids = [
-            lists(np.arange(len(groups[0]) + 1), whole.drop_null()),
-            self._contract(content.take(groups[1])),
-            pa.array([_contract_by_heap(word, self._ranks) for word in content.take(groups[2]).to_pylist()], _IDS),
-        ]
-        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(groups)))
+        others = pc.indices_nonzero(whole.is_null()).to_numpy().astype(np.int64)
+        contracted = self._contract_in_pieces(content.take(others))
+        return _replaced(lists(np.arange(len(words) + 1), whole), others, contracted)
 
-    def _contract(self, words: pa.BinaryArray) -> pa.ListArray:
+    def _contract_in_pieces(self, words: pa.BinaryArray) -> pa.ListArray:
         content, offsets = text_bytes(words)
-        word = owners(offsets).astype(np.int32)
-        place = (np.arange(len(content)) - offsets[word]).astype(np.int32)
-        found = self._query(CONTRACT_WORDS, "word_bytes", word=word, place=place, token=self._byte_ids[content])
-        return found.sort_by("word")["ids"].cast(_IDS).combine_chunks()
+        firsts = offsets_from(-(-np.diff(offsets) // PIECE_BYTES))
+        word = owners(firsts)
+        cuts = offsets[word] + (np.arange(len(word)) - firsts[word]) * PIECE_BYTES
+        pieces = self._contract(byte_strings(np.append(cuts, len(content)), content))
+        seamed = np.flatnonzero(np.diff(firsts) > 1)
+        sewn = pa.array(self._sewn(lists(firsts, pieces).take(seamed).to_pylist()), _IDS)
+        return _replaced(lists(offsets_of(pieces)[firsts], pieces.flatten()), seamed, sewn)
+
+    def _sewn(self, words: list[list[list[int]]]) -> Iterator[list[int]]:
+        """Each word's ids from those of its pieces. A window on a seam widens until it keeps its outermost tokens."""
+        seams = [(*one[-SEAM_TOKENS:], *other[:SEAM_TOKENS]) for pieces in words for one, other in pairwise(pieces)]
+        foreseen = dict(zip(seams, self._contract_again(seams)))
+        contracted = lru_cache(lambda window: foreseen.get(window) or self._contract_again([window])[0])
+        for ids, *pieces in words:
+            for piece in pieces:
+                reach = SEAM_TOKENS
+                while True:
+                    window = (*ids[-reach:], *piece[:reach])
+                    anew = contracted(window)
+                    if (reach >= len(ids) or anew[0] == window[0]) and (reach >= len(piece) or anew[-1] == window[-1]):
+                        break
+                    reach *= 2
+                ids[-reach:] = anew + piece[reach:]
+            yield ids
+
+    def _contract_again(self, windows: list[tuple[int, ...]]) -> list[list[int]]:
+        return self._contract(self.decode(pa.array(windows, _IDS))).to_pylist() if windows else []
+
+    def _contract(self, words: pa.BinaryArray) -> pa.ListArray:
+        found = []
+        for rows in chunk_slices(words, QUERY_ROWS, QUERY_ROWS):
+            content, offsets = text_bytes(words[rows])
+            word = owners(offsets).astype(np.int32)
+            place = (np.arange(len(content)) - offsets[word]).astype(np.int32)
+            token = self._byte_ids[content]
+            following = pa.array(np.roll(token, -1), mask=np.roll(place, -1) == 0)
+            tokens = self._query(CONTRACT_WORDS, "word_bytes", word=word, place=place, token=token, following=following)
+            found += tokens.sort_by("word")["ids"].cast(_IDS).chunks
+        return pa.chunked_array(found, _IDS).combine_chunks()
 
     def _query(self, statement: str, table: str, **columns: np.ndarray | pa.Array) -> pa.Table:
         self._database.register(table, pa.table(columns))
@@ -170,37 +223,20 @@ class BytePairCodec:
     def _database(self) -> duckdb.DuckDBPyConnection:
         """Two tokens merge whenever their bytes together are a token, and the rank of that token is its id."""
         ranks = self._ranks
-        merges = [
-            {"head": ranks[token[:cut]], "tail": ranks[token[cut:]], "merged": rank}
+        merges = (
+            (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        schema = pa.schema(dict.fromkeys(("head", "tail", "merged"), pa.int32()))
-        database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        database.from_arrow(pa.Table.from_pylist(merges, schema)).create("merges")
+        )
+        database = duckdb.connect(config={"threads": 1, "temp_directory": "", "memory_limit": DATABASE_MEMORY})
+        columns = list(np.fromiter(merges, np.dtype((np.int32, 3))).T)
+        database.from_arrow(pa.table(columns, ["head", "tail", "merged"])).create("merges")
         database.from_arrow(self._vocabulary).select("token, hex(content) AS digits").create("vocabulary")
         return database
 
 
-def _contract_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same contractions in the same order as the query makes, for a word that is too long for it."""
-    ends = {start: start + 1 for start in range(len(word))}
-    starts = {end: start for start, end in ends.items()}
-    pairs: list[tuple[int, int, int]] = []
-
-    def offer(joint: int) -> None:
-        if joint in starts and joint in ends and (merged := word[starts[joint] : ends[joint]]) in ranks:
-            heapq.heappush(pairs, (ranks[merged], starts[joint], ends[joint]))
-
-    for joint in range(1, len(word)):
-        offer(joint)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        if start in ends and ends[start] == starts.get(end):
-            joint = ends[start]
-            del starts[joint], ends[joint]
-            ends[start], starts[end] = end, start
-            offer(start)
-            offer(end)
-    return [ranks[word[start:end]] for start, end in ends.items()]
+def _replaced(values: pa.Array, places: np.ndarray, others: pa.Array) -> pa.Array:
+    chosen = np.arange(len(values))
+    chosen[places] = len(values) + np.arange(len(places))
+    return pa.concat_arrays([values, others]).take(chosen)

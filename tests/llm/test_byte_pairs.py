@@ -45,9 +45,10 @@ def test_any_mix_of_white_space_splits_as_in_the_library(codec, expected_ids, te
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-@pytest.mark.parametrize("longest_for_query", [0, 512])
-def test_ties_go_left_and_a_merge_may_open_one_of_lower_rank(monkeypatch, longest_for_query):
-    monkeypatch.setattr(byte_pairs, "MAX_QUERY_WORD_BYTES", longest_for_query)
+@pytest.mark.parametrize("piece_bytes", [13, 64])
+def test_ties_go_left_and_a_merge_may_open_one_of_lower_rank(monkeypatch, piece_bytes):
+    monkeypatch.setattr(byte_pairs, "PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(byte_pairs, "SEAM_TOKENS", 2)
     rng = random.Random(1)
     tokens = [bytes(token) for size in (2, 3, 4, 5) for token in itertools.product(b"ab", repeat=size)]
     ranks = {token: rank for rank, token in enumerate([bytes([byte]) for byte in range(256)] + rng.sample(tokens, 40))}
@@ -55,6 +56,15 @@ def test_ties_go_left_and_a_merge_may_open_one_of_lower_rank(monkeypatch, longes
     assert BytePairCodec(ranks).encode(pa.array(words)).to_pylist() == list(map(library(ranks), words))
 
 
+def test_long_words_go_through_the_query_in_pieces(codec, expected_ids):
+    rng = random.Random(2)
+    words = ["".join(rng.choices(letters, k=20_000)) for letters in ("acgt", "theinrsa", "の日本語文章", "0123456789")]
+    words += ["b" + "a" * 30_000, "abc" * 10_000, "=" * 9999, " " * 10_001, "😀" * 5000]
+    ids = codec.encode(pa.array(words))
+    assert ids.to_pylist() == list(map(expected_ids, words))
+    assert codec.decode(ids).to_pylist() == [word.encode() for word in words]
+
+
 def test_odd_rows_in_spark(spark, ranks, expected_ids):
     texts = [*ODD_TEXTS, prose(300, 1) * 1200, "a" * 50_001, " " * 5000 + "x", "twice", "twice"]
     rows = [(None if text == "twice" else row, text) for row, text in enumerate(texts)]
