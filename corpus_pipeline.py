@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: without toxic texts, repeats and benchmark passages.
 
 Each stage takes all that the one before it kept, as a table with the columns of `documents`, and its result is
-written as Parquet before the next one starts.
+written as Parquet before the next one starts. Every stage reads whole texts of any length and turns an empty table into
+an empty one, and all but the last pass any further columns through, whatever their names.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -15,39 +16,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.llm import queries
+from spendtrace.llm.batches import CHUNK_SIZE
 from spendtrace.llm.byte_pairs import encode_texts, read_ranks
 from spendtrace.llm.decontamination import drop_contaminated
 from spendtrace.llm.frames import store, whole_text
 from spendtrace.llm.line_dedup import dedupe_lines
 from spendtrace.llm.near_dedup import drop_near_duplicates
 from spendtrace.llm.toxicity import drop_toxic
-from spendtrace.session import session_builder
+from spendtrace.session import session_builder, with_settings
 from spendtrace.sources.files import SharedPath
 
+# The stages share their executors, and each Python worker and the JVM keep the memory of their largest batch.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_SIZE)}
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labelled ones, calls toxic."""
-    return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
+    """Drop the documents that a classifier, trained on the folder's labelled ones, calls toxic.
+
+    A null text is judged as an empty one, a score right at the threshold is toxic, and repeated rows fare alike.
+    """
+    docs = with_settings(docs, SMALL_BATCHES)
+    return drop_toxic(docs, queries.toxicity_model(docs.sparkSession, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines. Every document stays, even if empty, and `n_chars` is counted anew."""
+    """Keep one of each group of similar lines. Every document stays, even if empty, and `n_chars` is counted anew.
+
+    The line in the document with the smallest id stays, and a null id comes last. A null text stays null. Rows with the
+    same id and text are one document and are rewritten alike.
+    """
     return dedupe_lines(docs, count_column=None).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar documents. Those without any word are one group."""
-    return drop_near_duplicates(docs)
+    """Keep one of each group of similar documents. Those without any word, null texts included, are one group.
+
+    The row with the smallest id stays, a null id comes last, and of repeated rows only one stays. A copy whose lines
+    all matched has been emptied by now and goes with the blank ones; one that was wrapped differently is found here.
+    """
+    return drop_near_duplicates(with_settings(docs, SMALL_BATCHES))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth of the words or more repeat the folder's benchmark."""
-    return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents in which a twentieth of the words or more repeat the folder's benchmark.
+
+    A null or empty text has no words and stays, and repeated rows fare alike.
+    """
+    return drop_contaminated(with_settings(docs, SMALL_BATCHES), queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`(doc_id, ids, n_tokens, ids_sha256, decoded_sha256, lossless)`: whether the ids decode to the text."""
-    encoded = encode_texts(docs, read_ranks(queries.tokenizer_file(queries.BYTE_PAIR_RANKS)), round_trip=True)
+    """`(doc_id, ids, n_tokens, ids_sha256, decoded_sha256, lossless)`: whether the ids decode to the text.
+
+    A null text is encoded as an empty one, with no ids, and each of repeated rows gets its own result.
+    """
+    ranks = read_ranks(queries.tokenizer_file(queries.BYTE_PAIR_RANKS))
+    encoded = encode_texts(with_settings(docs, SMALL_BATCHES), ranks, round_trip=True)
     lossless = F.col("decoded") == whole_text("text").cast("binary")
     return encoded.select("doc_id", "ids", *queries.round_trip_digests(), lossless.alias("lossless"))
 
@@ -65,9 +89,11 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Apply all stages to the documents in `sf_dir`, and return the last one's result.
 
     With a `folder`, each stage's result stays there under its name, and a later run goes on after the last stage
-    that finished. Without one, they are kept for the life of the application.
+    that finished, unless its input files are not the same. Without one, they last as long as the application.
     """
     docs = queries.read_table(spark, sf_dir, "documents")
+    if folder is not None:
+        _claim(spark, folder, sf_dir)
     for name, stage in STAGES:
         if folder is None:
             docs = store(stage(spark, docs, sf_dir), name)
@@ -81,6 +107,19 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     return docs
 
 
+def _claim(spark: SparkSession, folder: str, sf_dir: str) -> None:
+    """Note in the folder which files its results come from, and refuse any others."""
+    file = F.xxhash64(*(f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time")))
+    tables = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    files = (table.select(file.alias("file")).distinct() for table in tables)
+    inputs = " ".join(str(listed.agg(F.bit_xor("file")).first()[0]) for listed in files)
+    note = SharedPath(spark, f"{folder}/inputs")
+    if not note.exists():
+        note.publish_text(inputs)
+    if note.read_text() != inputs:
+        raise ValueError(f"{folder} holds results of other input than {sf_dir} has now; name a new folder")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
