@@ -101,7 +101,8 @@ def identify_languages(
     `confidence` is the posterior probability of `language`, and `text_language` what the text alone suggests.
     Evidence that is null, empty or unknown is left out: a row without text casts no vote and has a null
     `text_language`, and a row without anything gets the corpus's commonest language. Ties go to the first language
-    by name. Repeated rows each vote, and no row's vote counts towards its own host prior.
+    by name. Repeated rows each vote, and no row's vote counts towards its own host prior. A text of any length is
+    read whole, and an empty table gives an empty result.
     """
     languages = profiles.languages
     pages = store(_observations(rows.select(id_column, text, declared, url), profiles), "language-votes")

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments, elements that hold code or a site's furniture, any other tag, and character references.
-_NOT_CONTENT = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)|[^<>]*+>)|&#?\w{1,32}+;"
-)
+# An element that holds code or a site's furniture, if it is closed before the next of its name opens.
+_FURNITURE = r"<(script|style|nav|aside|footer)(?=[\s>])[^<>]*+(?<!/)>(?:[^<]++|<(?!/?\1[\s>]))*+</\1\s*>"
+# Comments, such elements, any other tag, and character references.
+_NOT_CONTENT = rf"(?is)<!--.*?(?:-->|\z)|{_FURNITURE}|<[^<>]*+>|&#?\w{{1,32}}+;"
 _ROOT_LANGUAGE = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z][\w-]*)"""
 _HEADER_LANGUAGE = r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z][\w-]*)"""
 
 
 def visible_text(html: Column | str) -> Column:
-    """The words that a reader sees, without menus and footers. Null stays null."""
+    """The words that a reader sees, without menus and footers, unless those are never closed. Null stays null."""
     return F.regexp_replace(html, _NOT_CONTENT, " ")
 
 

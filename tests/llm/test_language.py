@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendtrace.llm.language import identify_languages, train_profiles
 from spendtrace.llm.markup import declared_language, visible_text
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
-from tests.support import tuples
+from tests.support import assert_rows, tuples
 
 # Made-up languages that differ only in their letters. The addresses below are made up as well.
 LETTERS = {"en": "aeinrsthwy", "de": "aeinrstzüß", "fr": "aeinrstéçq"}
@@ -78,17 +82,52 @@ def test_empty_tables(spark, profiles):
     assert identify_languages(page, untrained).first().language == "und"
 
 
+def test_confidence_is_the_posterior_over_suffix_domain_host_and_declaration(spark, profiles):
+    rng, languages = random.Random(1), profiles.languages
+    sites = [(rng.choice(["de", "test"]), rng.choice("ab"), rng.choice("xy"), page) for page in range(60)]
+    texts = [prose(1, page, LETTERS[rng.choice(languages)])[:2] for page in range(60)]
+    declared = [rng.choice([None, *languages]) for _ in sites]
+    likelihoods = np.exp(profiles.evidence(pa.array(texts)).to_pylist())
+    votes = likelihoods / likelihoods.sum(axis=1, keepdims=True)
+
+    def smoothed(voters, prior):
+        weights = votes[voters].sum(axis=0) + 10 * prior
+        return weights / weights.sum()
+
+    def leaning(language, trust):
+        return trust * (np.array(languages) == language) + (1 - trust) * overall
+
+    overall, expected = smoothed([True] * len(sites), 1 / len(languages)), []
+    for site, likelihood, tag in zip(sites, likelihoods, declared):
+        prior = leaning("de", 0.7) if site[0] == "de" else overall
+        for level in (1, 2, 3):
+            prior = smoothed([other[:level] == site[:level] and other[level] != site[level] for other in sites], prior)
+        lift = smoothed([other == tag for other in declared], leaning(tag, 0.9)) / overall if tag else 1
+        posterior = likelihood * prior * lift
+        expected.append((str(site[3]), languages[posterior.argmax()], posterior.max() / posterior.sum()))
+
+    urls = (f"https://{host}.{domain}.{suffix}/" for suffix, domain, host, _ in sites)
+    pages = spark.createDataFrame(zip(map(str, range(60)), texts, declared, urls), PAGE).coalesce(2)
+    assert_rows(identify_languages(pages, profiles).select("doc_id", "language", "confidence"), expected)
+
+
 def test_text_and_declaration_of_untidy_pages(spark):
     pages = [
         """<HTML class=a LANG='de-AT'><script>x="</p>"</script><!-- <p>no --><nav>Menu</nav><p>one&nbsp;two<br>3""",
         '<html lang=""><meta content="fr" http-equiv="Content-Language">a < b<style>never closed',
         "<" * 100_000,
         None,
+        "<nav-bar>Home</nav-bar><style/>one<div><aside>two</div>three<aside id=a>Advert</ASIDE >four",
+        "<nav>x" * 50_000,
+        f"<footer>{'<a>link</a>' * 50_000}</footer>end",
     ]
     parts = spark.createDataFrame(zip(pages), "html string").select(visible_text("html"), declared_language("html"))
     assert [(text and text.split(), tag) for text, tag in tuples(parts)] == [
         (["one", "two", "3"], "de-AT"),
-        (["a", "<", "b"], "fr"),
+        (["a", "<", "b", "never", "closed"], "fr"),
         ([pages[2]], None),
         (None, None),
+        (["Home", "one", "two", "three", "four"], None),
+        (["x"] * 50_000, None),
+        (["end"], None),
     ]
