@@ -2,21 +2,23 @@
 
 Texts are normalised to lower-case words between single spaces. A passage counts when it repeats a *window* of
 consecutive words from a test item. The automaton holds each item once, cut into anchors of half a window: every
-window contains a whole anchor, and the few words around a match show which windows occur. That takes a tenth
-of the memory of holding the overlapping windows themselves, and finds exactly the same.
+window contains a whole anchor, and the few windows around a match are looked up by their fingerprints, however many
+items share the anchor. That takes a tenth of the memory of holding the overlapping windows themselves.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import compress
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from spendtrace.llm.frames import packed, store, unpacked, whole_text
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-AUTOMATON_BYTES = 2**22
+AUTOMATON_BYTES = 2**25
 
 # Digits, letters and everything beyond ASCII make words. Any other byte becomes a space.
 _WORD_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(128, 256)}
@@ -51,19 +53,22 @@ def find_contamination(
     none, or a null text, matches nothing. `spans` are the runs of hit words, as word numbers and as character
     offsets into the original text, from 0 and without their ends. `item_ids` are the distinct items found, as
     sorted strings; an item with a null id hits words but is not listed. A null or empty document has no words and
-    is clean. Repeated documents are each judged alike, and repeated items count once.
+    is clean. Repeated documents are each judged alike, and repeated items count once. A text of any length is scanned
+    whole, the results replace their namesakes, and an empty table of documents gives an empty result.
 
     Args:
         item_texts: The benchmark's text columns, such as question and answer. Windows do not span two of them.
         percent: A document is contaminated when it has hits, in at least this share of its words.
-        automaton_bytes: About the most benchmark text that is broadcast at once. An automaton takes some 80 times
+        automaton_bytes: About the most benchmark text that is broadcast at once. An automaton takes some 50 times
             as much memory in each Python worker. A larger benchmark is split, and costs one scan for each part.
     """
-    scanned = packed(docs)
-    for number, items in enumerate(_parts(benchmark, item_column, item_texts, automaton_bytes)):
-        found = _scan(docs, _Scanner(items, window), whole_text(F.col("row")[text_column]))
-        if number:
+    scanned, scanner = packed(docs), None
+    for items in _parts(benchmark, item_column, item_texts, automaton_bytes):
+        finished, scanner = scanner, share(docs.sparkSession, _Scanner(items, window))
+        found = _scan(scanner, whole_text(F.col("row")[text_column]))
+        if finished:
             scanned = store(scanned, "scanned").withColumn("more", found).select("row", _merged_findings())
+            finished.destroy()
         else:
             scanned = scanned.withColumn("found", found)
     n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda hit, span: hit + span.end_word - span.first_word)
@@ -91,10 +96,9 @@ def _parts(
         yield [tuple(item) for item in items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").collect()]
 
 
-def _scan(docs: DataFrame, scanner: _Scanner, text: Column) -> Column:
-    shared = share(docs.sparkSession, scanner)
+def _scan(scanner: Broadcast[_Scanner], text: Column) -> Column:
     findings = f"struct<n_words: bigint, spans: {_SPANS}, item_ids: array<string>>"
-    return per_chunk(lambda texts: shared.value.scan(texts), findings, text)
+    return per_chunk(lambda texts: scanner.value.scan(texts), findings, text)
 
 
 def _merged_findings() -> Column:
@@ -120,46 +124,55 @@ class _Scanner:
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         self._items = items
         self._window = window
+        self._anchor = window - window // 2
 
     def scan(self, texts: pa.Array) -> pa.StructArray:
         span = pa.struct([(name, pa.int32()) for name in _SPAN_FIELDS])
         findings = pa.struct({"n_words": pa.int64(), "spans": pa.list_(span), "item_ids": pa.list_(pa.string())})
         return pa.array([self._findings(text) for text in texts.cast(pa.binary()).to_pylist()], findings)
 
+    def _item_words(self) -> Iterator[list[bytes]]:
+        return (text.encode().translate(_NORMAL_BYTES).split() for _, text in self._items)
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Maps an anchor to its length, and to its items by `(words before, words after, how many must match)`."""
-        anchors = defaultdict(lambda: defaultdict(set))
-        for item_id, text in self._items:
-            words = tuple(text.encode().translate(_NORMAL_BYTES).split())
-            if len(words) >= self._window:
-                length, missing = self._window - self._window // 2, self._window // 2
-            else:
-                length, missing = max(len(words), 1), 0
+        """Maps each anchor to its number of words. An item that is shorter than a window is its own anchor."""
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for words in filter(None, self._item_words()):
+            length = self._anchor if len(words) >= self._window else len(words)
             for start in range(0, len(words) - length + 1, length):
-                end = start + length
-                before, after = words[max(start - missing, 0) : start], words[end : end + missing]
-                anchors[words[start:end]][before[::-1], after, missing].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for anchor, settings in anchors.items():
-            automaton.add_word(_spaced(anchor), (len(anchor), settings))
+                automaton.add_word(_spaced(words[start : start + length]), length)
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted fingerprints of all windows, and the number of the item that each is from."""
+        prints = []
+        for words in self._item_words():
+            starts = range(max(len(words) - self._window, 0) + 1)
+            prints.append(_fingerprints(words, [(start, start + self._window) for start in starts]))
+        order = np.argsort(flat := np.concatenate(prints))
+        return flat[order], np.repeat(np.arange(len(prints), dtype=np.int32), list(map(len, prints)))[order]
+
     def _findings(self, text: bytes) -> tuple[int, list[tuple], list[str]]:
         words = text.translate(_NORMAL_BYTES).split()
-        spaced = _spaced(words)
-        runs, items, end, read = [], set(), 0, 0
-        for last_space, (length, settings) in self._automaton.iter(spaced) if len(self._automaton) else ():
+        if not (suspects := list(self._around_anchors(words))):
+            return len(words), [], []
+        (known, numbers), prints = self._windows, _fingerprints(words, suspects)
+        firsts, ends = np.searchsorted(known, prints), np.searchsorted(known, prints, "right")
+        items = {self._items[number][0] for first, end in set(zip(firsts, ends)) for number in numbers[first:end]}
+        return len(words), _spans(text, list(compress(suspects, firsts < ends))), sorted(items - {None})
+
+    def _around_anchors(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The first word and the end of each anchor in the text, and of each window that holds one."""
+        spaced, end, read = _spaced(words), 0, 0
+        for last_space, length in self._automaton.iter(spaced) if len(self._automaton) else ():
             end, read = end + spaced.count(" ", read, last_space), last_space
-            start = end - length
-            for (before, after, missing), item_ids in settings.items():
-                left = _common_start(before, words[max(start - missing, 0) : start][::-1])
-                right = _common_start(after, words[end : end + missing])
-                if left + right >= missing:
-                    runs.append((start - left, end + right))
-                    items |= item_ids
-        return len(words), _spans(text, runs) if runs else [], sorted(items - {None})
+            yield end - length, end
+            if length == self._anchor:
+                starts = range(max(end - self._window, 0), min(end - length, len(words) - self._window) + 1)
+                yield from ((start, start + self._window) for start in starts)
 
 
 def _spaced(words: Sequence[bytes]) -> str:
@@ -167,9 +180,8 @@ def _spaced(words: Sequence[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _common_start(these: Sequence[bytes], those: Sequence[bytes]) -> int:
-    differing = (place for place, (this, that) in enumerate(zip(these, those)) if this != that)
-    return next(differing, min(len(these), len(those)))
+def _fingerprints(words: Sequence[bytes], runs: list[tuple[int, int]]) -> np.ndarray:
+    return np.array([xxhash.xxh3_128_digest(b" ".join(words[first:end])) for first, end in runs], "S16")
 
 
 def _spans(text: bytes, runs: list[tuple[int, int]]) -> list[tuple]:

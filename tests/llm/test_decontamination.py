@@ -68,6 +68,14 @@ def test_overlapping_windows_of_a_tiny_vocabulary(spark, window, automaton_bytes
     assert_as_brute_force(spark, texts, items, window, automaton_bytes=automaton_bytes)
 
 
+def test_many_items_with_one_opening(spark):
+    opening = "which of the following statements is true"
+    items = [(number, f"{opening} {prose(10, number)}") for number in range(10_000)]
+    page = " ".join(f"{opening} {prose(10, number)}" for number in range(9999, 12_000))
+    [found] = find_contamination(table(spark, [(1, page)]), benchmark(spark, items)).collect()
+    assert (found.n_hit, found.item_ids) == (17, ["9999"])
+
+
 def test_questions_and_answers_are_both_dropped_and_clean_rows_stay_whole(spark):
     answer, clean = prose(15, "answer"), prose(50, "clean")
     items = spark.createDataFrame([("q1", QUESTION, answer)], "item_id string, question string, answer string")
