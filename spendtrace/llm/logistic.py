@@ -18,23 +18,30 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    rows: np.ndarray, features: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int, penalty: float
+    rows: np.ndarray,
+    features: np.ndarray,
+    values: np.ndarray,
+    labels: np.ndarray,
+    width: int,
+    penalty: float,
+    copies: np.ndarray | int = 1,
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept for a matrix given as `(row, feature, value)` entries, and labels of 0 and 1.
 
     The penalty draws the weights to their mean rather than to zero, so a feature that the sample says little
-    about acts like the others. One imagined empty row with label one half keeps the intercept finite.
+    about acts like the others. One imagined empty row with label one half keeps the intercept finite. Each row counts
+    as its number of `copies`.
     """
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         own, shared, intercept = point[:-2], point[-2], point[-1]
         margins = intercept + np.bincount(rows, values * (own + shared_scale * shared)[features], len(targets))
-        errors = sigmoid(margins) - targets
+        errors = counts * (sigmoid(margins) - targets)
         pull = np.bincount(features, values * errors[rows], width)
-        loss = np.sum(np.logaddexp(0, margins) - targets * margins) + penalty / 2 * point[:-1] @ point[:-1]
+        loss = np.sum(counts * (np.logaddexp(0, margins) - targets * margins)) + penalty / 2 * point[:-1] @ point[:-1]
         return loss, np.append(np.append(pull, shared_scale * pull.sum()) + penalty * point[:-1], errors.sum())
 
-    targets = np.append(labels, 0.5)
+    targets, counts = np.append(labels, 0.5), np.append(np.broadcast_to(copies, len(labels)), 1)
     # The shared weight multiplies a whole row. Scaled like this, it takes steps of about the size of the others'.
     shared_scale = np.sqrt(len(targets) / (len(values) + len(targets)))
     best = _minimize(loss_and_gradient, np.zeros(width + 2))

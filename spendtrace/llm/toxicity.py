@@ -1,12 +1,13 @@
 """A toxicity classifier: linear in character n-grams that are scaled by their naive Bayes log-count ratios.
 
-The method is Wang and Manning's ("Baselines and bigrams", 2012). Spark counts, over all labelled texts, how many
+The method is Wang and Manning's ("Baselines and bigrams", 2012). Spark counts, over all distinct texts, how many
 of each class hold each hashed n-gram. The n-grams that differ significantly between the classes become features,
 each multiplied by the log ratio of its two counts, and a logistic regression weighs them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,14 +25,9 @@ from spendtrace.llm.ngrams import characters, hashed_ngrams
 
 NGRAM_LENGTHS = (4, 5, 6, 7, 8)
 HASH_BITS = 22
-MAX_FEATURES = 2**15
 MAX_SAMPLE_ENTRIES = 2**23
 TOXIC_SCORE = 0.7
 PENALTY = 0.1
-# The G statistics that an n-gram without any bearing on the label reaches once in 10,000 times and once in 100.
-SIGNIFICANT, SUGGESTIVE = 15.1, 6.6
-# With few labels little is significant, so suggestive n-grams make up this number of features.
-MIN_FEATURES = 256
 # Characters added to every text's length, so that one word does not weigh too much in a very short one.
 LENGTH_PRIOR = 100
 _CELLS = 2**HASH_BITS + 1
@@ -70,7 +66,7 @@ class NgramFeatures:
 
 @dataclass
 class ToxicityModel:
-    """A trained classifier. Its size is bounded by its number of features."""
+    """A trained classifier. Its size is bounded by the number of hash cells."""
 
     features: NgramFeatures
     weights: np.ndarray
@@ -87,21 +83,21 @@ def train_toxicity(
     *,
     text_column: str = "text",
     label_column: str = "toxic",
-    max_features: int = MAX_FEATURES,
     max_sample_entries: int = MAX_SAMPLE_ENTRIES,
 ) -> ToxicityModel:
-    """Learn from texts labelled 1 (toxic) or 0. Rows with a null label are skipped, and repeated rows count again.
+    """Learn from texts labelled 1 (toxic) or 0. Rows with a null label are skipped.
 
+    The copies of a text are no further evidence for its n-grams, but weigh in the regression as one heavier row.
     Without any row, every text scores one half. With one class only, every text gets a score near that class.
 
     Args:
-        max_features: How many of the significant n-grams to use, the most significant first.
-        max_sample_entries: The counts and ratios come from all rows. The regression is fitted in one task, on a
-            uniform sample of the rows that has about this many nonzero features in all, or fewer.
+        max_sample_entries: The counts and ratios come from all texts. The regression is fitted in one task, on a
+            uniform sample of the distinct ones that has about this many nonzero features in all, or fewer.
     """
     label = F.col(label_column).cast("boolean").cast("int")
-    examples = store(labelled.select(whole_text(text_column), label).toDF("text", "label").dropna(), "labelled-texts")
-    features = _telling_ngrams(count_cells(examples, _cells_by_class, 2 * _CELLS).reshape(2, _CELLS), max_features)
+    rows = labelled.select(whole_text(text_column), label).toDF("text", "label").dropna()
+    examples = store(rows.groupBy("text", "label").agg(F.count("*").alias("copies")), "labelled-texts")
+    features = _telling_ngrams(count_cells(examples, _cells_by_class, 2 * _CELLS).reshape(2, _CELLS), examples.count())
     return ToxicityModel(features, *_fit(_sample(examples, features, max_sample_entries), len(features.cells)))
 
 
@@ -110,7 +106,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Every row with its `score` from 0 to 1, and `predicted`, which is 1 from the threshold upwards and else 0.
 
-    Only the text is looked at, so equal texts score alike. A null or empty one scores as any without a feature.
+    Only the text is looked at, so equal texts score alike. A null or empty one scores as any without a feature, and one
+    of any length is read whole. The results replace their namesakes, and an empty table gives an empty result.
     """
     shared = share(docs.sparkSession, model)
     score = per_chunk(lambda texts: pa.array(shared.value.scores(texts)), "double", whole_text(text_column))
@@ -136,14 +133,15 @@ def _cells_by_class(examples: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield halves[distinct >> 32] + (distinct & 0xFFFFFFFF)
 
 
-def _telling_ngrams(counts: np.ndarray, limit: int) -> NgramFeatures:
-    """From the number of clean and of toxic texts that hold each cell, the last of which is the spare one."""
+def _telling_ngrams(counts: np.ndarray, texts: int) -> NgramFeatures:
+    """From the number of clean and of toxic texts that hold each cell, the last of which is the spare one.
+
+    A cell is a feature if giving each class its own rate makes the counts more likely by a factor of `texts` + 1.
+    """
     totals = counts[:, :-1].sum(axis=1) + 1
     shares = totals / totals.sum()
     statistic = np.concatenate([_g_statistic(part, shares) for part in np.array_split(counts[:, :-1], 64, axis=1)])
-    suggestive = np.flatnonzero(statistic >= SUGGESTIVE)
-    wanted = min(max(np.count_nonzero(statistic >= SIGNIFICANT), MIN_FEATURES), limit)
-    cells = suggestive[np.argsort(-statistic[suggestive], kind="stable")[:wanted]]
+    cells = np.flatnonzero(statistic > 2 * math.log(texts + 1))
     # Smoothing adds four texts to every n-gram, divided like the classes, so that it favours neither.
     clean, toxic = counts[:, cells] / shares[:, None] + 4
     return NgramFeatures(cells, np.log(toxic / clean))
@@ -155,7 +153,7 @@ def _g_statistic(observed: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, features: NgramFeatures, max_entries: int) -> DataFrame:
-    """`(lot, label, features, values)` of the rows that `lot`, a hash of their text, picks."""
+    """`(lot, label, copies, features, values)` of the rows that `lot`, a hash of their text, picks."""
     shared = share(examples.sparkSession, features)
 
     def vectors(texts: pa.Array) -> pa.StructArray:
@@ -164,12 +162,14 @@ def _sample(examples: DataFrame, features: NgramFeatures, max_entries: int) -> D
         fields = [lists(offsets, numbers.astype(np.int32)), lists(offsets, values.astype(np.float32))]
         return pa.StructArray.from_arrays(fields, ["features", "values"])
 
-    vector = per_chunk(vectors, "struct<features: array<int>, values: array<float>>", F.col("text"))
+    def sizes(texts: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(shared.value.of(texts)[0], minlength=len(texts)) + 1)
+
+    entries = examples.select(per_chunk(sizes, "long", F.col("text"))).groupBy().sum().first()[0] or 1
     lot = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
-    described = examples.select(lot.alias("lot"), "label", vector.alias("vector")).select("lot", "label", "vector.*")
-    stored = store(described, "examples")
-    entries = stored.agg(F.sum(F.size("features") + 1)).first()[0] or 1
-    return stored.where(F.col("lot") < max_entries / entries)
+    picked = examples.withColumn("lot", lot).where(F.col("lot") < max_entries / entries)
+    vector = per_chunk(vectors, "struct<features: array<int>, values: array<float>>", F.col("text"))
+    return store(picked.withColumn("vector", vector).select("lot", "label", "copies", "vector.*"), "examples")
 
 
 def _fit(sample: DataFrame, width: int) -> tuple[np.ndarray, float]:
@@ -179,7 +179,7 @@ def _fit(sample: DataFrame, width: int) -> tuple[np.ndarray, float]:
         rows = rows.sort_by([("lot", "ascending"), ("label", "ascending")])
         numbers, values = (rows[name].combine_chunks() for name in ("features", "values"))
         matrix = owners(offsets_of(numbers)), numbers.flatten().to_numpy(), values.flatten().to_numpy()
-        weights, intercept = fit_logistic(*matrix, rows["label"].to_numpy(), width, PENALTY)
+        weights, intercept = fit_logistic(*matrix, rows["label"].to_numpy(), width, PENALTY, rows["copies"].to_numpy())
         release_memory()
         return pa.table({"weights": [weights], "intercept": [intercept]})
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from spendtrace.llm import toxicity
 from spendtrace.llm.logistic import fit_logistic, sigmoid
 from spendtrace.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, table, with_clashes
@@ -52,6 +57,45 @@ def test_a_small_sample_for_the_regression_still_does(unseen, examples):
     assert score_toxicity(unseen, sampled).where("predicted <> doc_id").count() <= 10
 
 
+def cell_counts(text):
+    """How often each hashed n-gram occurs, one n-gram at a time."""
+    points, cells = [max(ord(character), 32) for character in f" {text.lower()} "], Counter()
+    for length in toxicity.NGRAM_LENGTHS:
+        for start in range(len(points) - length + 1):
+            hashed = 0
+            for point in points[start : start + length]:
+                hashed = (hashed ^ point) * 0x9E3779B9 % 2**32
+            cells[length, hashed >> 32 - toxicity.HASH_BITS] += 1
+    return cells
+
+
+def test_ratios_and_scores_equal_their_definitions(examples, model):
+    texts = {(row.text or "", row.toxic) for row in examples.collect() if row.toxic is not None}
+    holding = Counter((label, cell) for text, label in texts for _, cell in cell_counts(text))
+    totals = [1 + sum(count for (own, _), count in holding.items() if own == label) for label in (0, 1)]
+    ratios = {}
+    for cell in {cell for _, cell in holding}:
+        counts = holding[0, cell], holding[1, cell]
+        scaled = [count * sum(totals) / total for count, total in zip(counts, totals)]
+        log_gain = sum(count * math.log(rate / sum(counts)) for count, rate in zip(counts, scaled) if count)
+        if log_gain > math.log(len(texts) + 1):
+            ratios[cell] = math.log((scaled[1] + 4) / (scaled[0] + 4))
+    assert dict(zip(model.features.cells, model.features.ratios)) == pytest.approx(ratios)
+
+    text, weights = comment(5000, True), dict(zip(model.features.cells, model.weights))
+    counts = Counter(cell for _, cell in cell_counts(text).elements() if cell in ratios)
+    evidence = sum(weights[cell] * ratios[cell] * math.log1p(count) for cell, count in counts.items())
+    margin = model.intercept + evidence * 4 / math.sqrt(len(text) + 2 + toxicity.LENGTH_PRIOR)
+    assert model.scores(pa.array([text])) == pytest.approx([1 / (1 + math.exp(-margin))])
+
+
+def test_copies_of_a_text_are_one_row_of_the_sample(spark):
+    rows = [(comment(1, True), 1)] * 3000 + [(comment(seed, False), 0) for seed in range(9)]
+    with mock.patch.object(toxicity, "_fit", wraps=toxicity._fit) as fit:
+        train_toxicity(labelled(spark, rows))
+    assert sorted(row.copies for row in fit.call_args.args[0].collect()) == [1] * 9 + [3000]
+
+
 def test_odd_texts_are_clean_and_long_ones_are_read_to_the_end(spark, model):
     long = comment(1, False, 100_000)
     texts = [*ODD_TEXTS, long, f"{long} {comment(2, True, 20_000)}"]
