@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from spendtrace.llm.batches import offsets_from, owners, split_words
+from spendtrace.llm.batches import offsets_from, owners, split_words, string_hashes
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]"
 # A shingle's hash takes this many bits, which leaves room for the number of its text beside it.
 _SHINGLE_BITS = 48
 # The increment and the multipliers of the SplitMix64 generator.
@@ -37,11 +37,13 @@ class Shingles:
 
 
 def word_shingles(texts: pa.Array, size: int) -> Shingles:
-    """Runs of `size` lower-cased words between white space. A text with fewer, even none, is one shingle."""
-    words, offsets = split_words(texts)
+    """Runs of `size` lower-cased words. A text with fewer, even none, is one shingle.
+
+    Words lie between white space, and each character of a script that is written without spaces is a word.
+    """
+    words, offsets = split_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
     coded = words.dictionary_encode()
-    distinct = pc.utf8_lower(coded.dictionary).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    word_hashes = string_hashes(pc.utf8_lower(coded.dictionary))
     lacking = np.maximum(size - np.diff(offsets), 0)
     padded = np.insert(word_hashes[coded.indices.to_numpy()], np.repeat(offsets[1:], lacking), 0)
 

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from spendtrace.llm.banding import BITMAP_WORDS, Banding
 from spendtrace.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -19,7 +20,7 @@ from tests.support import assert_rows
 
 
 def shingle_counts(text, size=5):
-    words = (text or "").lower().encode().split()
+    words = regex.sub(r"[\p{Han}\p{Hiragana}\p{Thai}]", r" \g<0> ", text or "").lower().encode().split()
     return Counter(tuple(words[start : start + size]) for start in range(max(len(words) - size, 0) + 1))
 
 
@@ -50,6 +51,12 @@ def test_signatures_estimate_the_exact_probability_jaccard():
         assert np.mean(signed[one] == signed[other]) == pytest.approx(exact, abs=0.035)
 
 
+def test_one_changed_character_leaves_an_unspaced_text_similar():
+    text = "".join(chr(random.Random(place).randrange(0x4E00, 0x5000)) for place in range(2000))
+    shingles = word_shingles(pa.array([text, f"{text[:999]}の{text[1000:]}"]), 5)
+    assert probability_jaccard(shingles.of(0), shingles.of(1)) == pytest.approx(1991 / 2001)
+
+
 def test_bitmaps_rule_out_only_pairs_below_the_threshold(spark):
     rng = random.Random(0)
     texts = [" ".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 30))) for _ in range(30)]
