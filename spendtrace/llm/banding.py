@@ -4,6 +4,9 @@ Texts whose signatures agree in a whole band share a bucket. The groups are thos
 every bucket would give, but those pairs are not formed. First each text is compared with the most central text of
 its buckets, which settles nearly all of them. In a bucket that still holds several groups, only the texts outside
 its largest group go on: they meet a sample of the bucket that widens with each pass, until it is the whole bucket.
+
+Texts that fill in one template share buckets without being similar, and would all have to meet. Such a crowd is dealt
+anew by each text's rarest shingles, which is the prefix filter of exact similarity joins and loses no similar pair.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ from pyspark.sql import functions as F
 
 from spendtrace.llm.frames import broadcast_if_few, store
 from spendtrace.llm.union_find import union_find
-from spendtrace.operators.joins import lookup
+from spendtrace.operators.joins import lookup, stack
 
 FIRST_SAMPLE = 16
 SAMPLE_GROWTH = 256
 TILE_ROWS = 1024
+# From about this many texts outside a bucket's largest group, ranking their shingles costs less than their meetings.
+CROWD_SIZE = 2048
 # The chance that a pair right at the threshold is turned away by its sketches.
 SKETCH_MISS = 1e-5
 BITMAP_WORDS = 32
@@ -102,13 +107,15 @@ def find_candidates(nodes: DataFrame) -> DataFrame:
     """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
-    sharing = entries.join(broadcast_if_few(shared), "bucket").groupBy("node")
-    listed = sharing.agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"), F.sum("size").alias("centrality"))
-    return store(listed.join(nodes.select("node", "sketch"), "node"), "candidates")
+    return _listed(entries.join(broadcast_if_few(shared), "bucket"), nodes)
 
 
 def similar_groups(
-    candidates: DataFrame, texts: DataFrame, banding: Banding, similarity: Callable[[Column, Column], Column]
+    candidates: DataFrame,
+    texts: DataFrame,
+    banding: Banding,
+    similarity: Callable[[Column, Column], Column],
+    shingles: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """`(node, root)` for each node that verified links connect to a smaller one; `root` is the smallest of all.
 
@@ -116,6 +123,7 @@ def similar_groups(
         candidates: From `find_candidates`.
         texts: `(node, text)` for the candidates, in which a node may repeat.
         similarity: The exact similarity of two texts.
+        shingles: The array of distinct `(shingle, weight)` that it compares, by which crowds can be dealt anew.
     """
     texts = store(texts.distinct(), "candidate-texts")
     roots = candidates.selectExpr("node", "node AS root").limit(0)
@@ -125,9 +133,19 @@ def similar_groups(
         members = grouped.selectExpr("node", "sketch", "centrality", "coalesce(root, node) AS root", "inline(buckets)")
         members = members.where(F.col("size") > settled_size)
         divided = store(_divided_buckets(members), "divided-buckets")
-        if not (count := divided.count()):
+        is_crowd = F.expr(f"others > greatest({CROWD_SIZE}, main_size)")
+        meetings = F.sum(F.when(is_crowd, F.expr("double(others) * (others + main_size)")))
+        count, crowd_meetings = divided.agg(F.count("*"), meetings).first()
+        if not count:
             return roots
-        pairs = _pairs(lookup(members, broadcast_if_few(divided, count), ["bucket"], "inner"), sample, banding)
+        members = lookup(members, broadcast_if_few(divided, count), ["bucket"], "inner")
+        if shingles and crowd_meetings and sample > FIRST_SAMPLE:
+            crowd = lookup(texts, members.where(is_crowd).select("node"), ["node"], "left_semi")
+            dealt, shingles = _by_rare_shingles(crowd.withColumn("shingles", shingles(F.col("text"))), banding), None
+            if (dealt.agg(F.sum(F.col("size").cast("double"))).first()[0] or 0) < crowd_meetings:
+                candidates, settled_size = _listed(stack(dealt, members.where(~is_crowd)), candidates), 1
+                continue
+        pairs = _pairs(members, sample, banding)
         # Rounding must not lose a pair that lies right at the threshold.
         is_link = F.col("similarity") >= banding.threshold - 1e-12
         links = store(_compared(pairs, texts, similarity), "compared-pairs").where(is_link).drop("similarity")
@@ -136,12 +154,37 @@ def similar_groups(
         settled_size, sample = max(sample, 2), FIRST_SAMPLE if sample == 1 else sample * SAMPLE_GROWTH
 
 
+def _listed(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Candidates from rows of `(node, bucket, size)`."""
+    sharing = entries.groupBy("node")
+    listed = sharing.agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"), F.sum("size").alias("centrality"))
+    return store(listed.join(nodes.select("node", "sketch"), "node"), "candidates")
+
+
+def _by_rare_shingles(crowd: DataFrame, banding: Banding) -> DataFrame:
+    """`(node, bucket, size)` for nodes with their `shingles`, such that any two similar nodes share a bucket.
+
+    Two texts that have the shares a and b of their weight on common shingles have a similarity of at most
+    1 / (1/a + 1/b - 1). To reach t, both shares must be t or more, and one must be 2t / (1 + t). So with all shingles
+    in one order, rarest first, the first one that they have in common comes early in both and very early in one.
+    """
+    threshold = banding.threshold - 1e-9
+    uses = store(crowd.selectExpr("node", "inline(shingles) AS (bucket, weight)"), "crowd-shingles")
+    counted = lookup(uses, uses.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"), ["bucket"])
+    from_here = "sum(weight) OVER (PARTITION BY node ORDER BY texts DESC NULLS LAST, bucket)"
+    ranked = counted.selectExpr("*", f"{from_here} / sum(weight) OVER (PARTITION BY node) AS remaining")
+    early = store(ranked.where(f"texts > 1 AND remaining >= {threshold}"), "early-shingles")
+    shared = early.groupBy("bucket").agg(F.count("*").alias("size"), F.max("remaining").alias("earliest"))
+    needed = shared.where(f"size > 1 AND earliest >= {2 * threshold / (1 + threshold)}")
+    return store(lookup(early, needed, ["bucket"], "inner").select("node", "bucket", "size"), "rare-buckets")
+
+
 def _divided_buckets(members: DataFrame) -> DataFrame:
     """The buckets with several groups: the `main` one, largest or else most central, and how many `others` remain."""
     groups = members.groupBy("bucket", "root").agg(F.count("*").alias("nodes"), F.max("centrality").alias("centrality"))
     main = F.max(F.struct("nodes", "centrality", "root"))
-    buckets = groups.groupBy("bucket").agg(main["root"].alias("main"), (F.sum("nodes") - main["nodes"]).alias("others"))
-    return buckets.where("others > 0")
+    sizes = main["nodes"].alias("main_size"), (F.sum("nodes") - main["nodes"]).alias("others")
+    return groups.groupBy("bucket").agg(main["root"].alias("main"), *sizes).where("others > 0")
 
 
 def _pairs(members: DataFrame, sample: int, banding: Banding) -> DataFrame:

@@ -7,7 +7,7 @@ similar, checks their exact Jaccard similarity, and unites them into components,
 from __future__ import annotations
 
 import random
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from spendtrace.operators.joins import lookup, stack
 SHINGLE_CHARACTERS = 8
 BORROWED_BINS = 6
 CROWD = 4
-# Finds over 99.5% of the pairs right at the threshold, and practically all from a similarity of 0.9.
+# Finds 98% to 99.9% of the pairs right at the threshold, the fewest among very short lines.
 LINE_BANDING = Banding(bands=10, rows=3, threshold=0.8)
 
 
@@ -39,7 +39,8 @@ def dedupe_lines(
     shorter than a shingle matches only its exact copies. Of each component, the line that stays is the first in
     the document with the smallest id, where a null id comes last and a hash of the text breaks ties. Blank lines
     always stay, a null text stays null, and a document that loses every line stays with an empty text. Rows with
-    the same id and text are one document, and are rewritten alike.
+    the same id and text are one document, and are rewritten alike. Lines of any length are compared whole,
+    `count_column` replaces its namesake, and an empty table gives an empty result.
     """
     document = F.struct(F.isnull(id_column).alias("last"), F.col(id_column), identity(text_column).alias("content"))
     rows = packed(docs, document=document, text=F.col(text_column))
@@ -52,7 +53,8 @@ def dedupe_lines(
     uses = store(_doubtful_uses(lines, nodes, candidates), "line-uses")
     texts = uses.select("node", "text").dropna()
     sketched = store(_with_bitmaps(candidates, uses, shingle), "line-candidates")
-    roots = similar_groups(sketched, texts, banding, lambda one, other: jaccard(one, other, shingle))
+    measures = partial(jaccard, shingle=shingle), partial(_weighted_shingles, shingle=shingle)
+    roots = similar_groups(sketched, texts, banding, *measures)
     removals = store(_removals(uses, roots), "removed-lines")
     removed_lines = removals.agg(F.sum(F.size("removed"))).first()[0] or 0
     marked = lookup(rows, broadcast_if_few(removals, removed_lines), ["document"])
@@ -89,6 +91,10 @@ def _shingle_set(line: Column, shingle: int) -> Column:
     return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
 
+def _weighted_shingles(line: Column, shingle: int) -> Column:
+    return F.transform(_shingle_set(line, shingle), lambda hashed: F.struct(hashed, F.lit(1)))
+
+
 def _signatures(lines: DataFrame, shingle: int, banding: Banding) -> DataFrame:
     """`(node, copies, buckets, sketch)` for each distinct line.
 

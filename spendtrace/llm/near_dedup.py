@@ -7,6 +7,7 @@ become one node. `banding` then finds and verifies the similar ones, so that onl
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ def find_near_duplicates(
 
     A class holds the texts that a chain of similar pairs connects, and is named after its smallest id, where a
     null id comes last. Exactly one row of each class is `kept`, even if rows are repeated. A text with fewer words
-    than a shingle matches only texts with the same words, so null, empty and blank texts form one class.
+    than a shingle matches only texts with the same words, so null, empty and blank texts form one class. Texts of any
+    length are compared whole, and an empty table gives an empty result.
     """
     classes = _classes(docs.select(id_column, whole_text(text_column)), shingle, banding)
     return classes.select(F.col("id").alias(id_column), "class_id", "class_size", "kept")
@@ -76,6 +78,15 @@ def similarity(one: Column, other: Column, shingle: int = SHINGLE_WORDS) -> Colu
     return F.arrow_udf(compare, "double")(whole_text(one), whole_text(other))
 
 
+def _weighted_shingles(text: Column, shingle: int) -> Column:
+    def listed(texts: pa.Array) -> pa.ListArray:
+        found = word_shingles(texts, shingle)
+        fields = [found.hashes.view(np.int64), found.weights]
+        return lists(found.offsets, pa.StructArray.from_arrays(fields, ["shingle", "weight"]))
+
+    return per_chunk(listed, "array<struct<shingle: bigint, weight: bigint>>", text)
+
+
 def _classes(docs: DataFrame, shingle: int, banding: Banding) -> DataFrame:
     """`(id, node, class_id, class_size, kept)` for each of the rows `(id, text)`."""
     banding = replace(banding, weighted=True)
@@ -96,7 +107,8 @@ def _classes(docs: DataFrame, shingle: int, banding: Banding) -> DataFrame:
     nodes = store(rows.select("node", "buckets", "sketch").distinct(), "distinct-signatures")
     candidates = find_candidates(nodes)
     wanted = lookup(texts.select("node", "text"), broadcast_if_few(candidates.select("node")), ["node"], "left_semi")
-    roots = similar_groups(candidates, wanted, banding, lambda one, other: similarity(one, other, shingle))
+    measures = partial(similarity, shingle=shingle), partial(_weighted_shingles, shingle=shingle)
+    roots = similar_groups(candidates, wanted, banding, *measures)
 
     members = lookup(rows, broadcast_if_few(roots), ["node"]).withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.isnull("id"), "id", "serial"))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendtrace.llm import banding
 from spendtrace.llm.banding import Banding, find_candidates, similar_groups
-from spendtrace.llm.line_dedup import LINE_BANDING
-from spendtrace.llm.near_dedup import DOCUMENT_BANDING
+from spendtrace.llm.line_dedup import LINE_BANDING, dedupe_lines
+from spendtrace.llm.near_dedup import DOCUMENT_BANDING, find_near_duplicates
 from spendtrace.llm.union_find import union_find
-from tests.llm.corpus import components
+from tests.llm.corpus import components, prose, table
 from tests.support import assert_rows
 
 
@@ -51,5 +53,21 @@ def test_a_huge_group_costs_one_comparison_for_each_member(spark):
     assert comparisons.value == 4999
 
 
+@pytest.mark.parametrize(
+    "surplus",
+    [lambda docs: dedupe_lines(docs).where("n_removed > 0"), lambda docs: find_near_duplicates(docs).where("NOT kept")],
+    ids=["lines", "documents"],
+)
+def test_texts_of_one_template_do_not_all_meet_and_their_near_copies_are_found(spark, monkeypatch, surplus):
+    monkeypatch.setattr(banding, "CROWD_SIZE", 50)
+    texts = [f"{prose(28, 'template')} {prose(7, number)}" for number in range(1500)]
+    texts += [f"{text} {prose(5, text)}" for text in texts[:100]]
+    with mock.patch.object(banding, "_pairs", wraps=banding._pairs) as paired:
+        found = surplus(table(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id"), zip(range(1500, 1600)))
+    passes = (call.args for call in paired.call_args_list if call.args[1] > banding.FIRST_SAMPLE)
+    assert sum(members.agg(F.sum("size")).first()[0] for members, *_ in passes) < 10 * len(texts)
+
+
 def test_default_bandings_have_high_recall():
     assert LINE_BANDING.recall > 0.999 and DOCUMENT_BANDING.recall > 0.9999

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +74,13 @@ def test_null_ids_repeated_rows_and_other_columns(spark):
 
 def test_empty_table(spark):
     assert dedupe_lines(table(spark, [])).collect() == []
+
+
+def test_recall_right_at_the_threshold_by_length(spark):
+    lengths, rng, rows = (12, 27, 107), random.Random(0), []
+    for length in lengths:
+        for _ in range(1000):
+            line = "".join(rng.choices(string.ascii_letters, k=length))
+            rows.append((length, f"{line}\n{line[: length - (length - 7) // 5]}"))
+    found = dict(dedupe_lines(table(spark, rows)).groupBy("doc_id").avg("n_removed").collect())
+    assert all(found[length] >= least for length, least in zip(lengths, (0.975, 0.985, 0.995))), found
