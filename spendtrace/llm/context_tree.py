@@ -44,6 +44,7 @@ def score_texts(
     `score` is the log10 probability of the text's bytes and of its end, and `bits_per_byte` the code length of each
     of them on average. A null or empty text is its end alone. The model is fixed before any text is scored, so equal
     texts score alike. Repeated rows are each learned from. Without any training text, every byte takes eight bits.
+    Texts of any length are scored whole, and an empty table gives an empty result.
 
     Args:
         training: Which rows to learn from. A null is a no.

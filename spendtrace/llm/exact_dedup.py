@@ -32,7 +32,8 @@ def find_exact_duplicates(
     """`(id_column, keep_id, group_size, kept, text_sha256)` for every row; other columns are ignored.
 
     Texts are equal when their `fingerprint` is, so null and empty texts form one group. Exactly one row of each
-    group is `kept`, even if rows are repeated: one with the smallest id, where a null id comes last.
+    group is `kept`, even if rows are repeated: one with the smallest id, where a null id comes last. Texts of any
+    length are hashed whole, and an empty table gives an empty result.
 
     The filter is broadcast as at most `max_filter_words` 64-bit words. If there are too many repeated texts for
     that size, more unique rows are shuffled, and the result stays the same.

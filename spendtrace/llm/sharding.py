@@ -28,7 +28,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataF
 
     Shard sizes differ by at most one row, the larger ones first, and every such arrangement is equally likely.
     No value is looked at, so nulls, long texts and repeated rows are dealt like any other, and no key can be hot.
-    The same seed gives the same result for input in the same partitions and order.
+    The same seed gives the same result for input in the same partitions and order. The two results replace their
+    namesakes, and an empty table gives an empty result.
 
     The rows are stored once and shuffled once. Input partitions are combined until the matrix, which is
     broadcast, has at most `MAX_MATRIX_CELLS` cells.

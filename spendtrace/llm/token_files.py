@@ -62,7 +62,8 @@ def write_token_files(
     """Tokenise every text, append `end_id` to each, and write them to a new folder.
 
     A null or empty text is the end id alone. Every row is written, repeated ones too. Null ids come first, and
-    rows with equal ids are ordered by a hash of their text. Other columns are ignored.
+    rows with equal ids are ordered by a hash of their text. Other columns are ignored. Texts of any length are
+    encoded whole, and an empty table gives a folder without documents.
 
     Args:
         tokenizer_file: A file of the `tokenizers` library. Only the submitting process has to reach it.

@@ -15,6 +15,7 @@ DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 INSULTS = " grumblewit snorkhead dunderpuff"
 QUESTION, STORY = prose(20, "question"), prose(200, "story")
 CLEAN = {number: prose(60, number) for number in range(100)} | {200: f"Footer\n{STORY}", 204: None, None: "no id"}
+CLEAN[207] = prose(100_000, "very long")
 TOXIC = {number: prose(60, number) + INSULTS for number in range(100, 140)}
 PLANTED = {
     201: "Its own line\nFooter",
@@ -40,7 +41,7 @@ def data_dir(spark, tmp_path_factory):
 
 
 def test_each_stage_takes_effect_across_a_stop(spark, data_dir, tmp_path):
-    with stopping_at_commit(4), pytest.raises(Stopped):
+    with stopping_at_commit(5), pytest.raises(Stopped):
         corpus_pipeline.run(spark, data_dir, str(tmp_path))
     encoded = corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()
 
@@ -54,6 +55,13 @@ def test_each_stage_takes_effect_across_a_stop(spark, data_dir, tmp_path):
     assert deduplicated.where("doc_id = 201").first().n_chars == len("Its own line")
 
 
+def test_a_folder_is_not_resumed_with_other_input(spark, data_dir, sample_dir, tmp_path):
+    with stopping_at_commit(1, after=True), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, sample_dir("sf0.001"), str(tmp_path))
+
+
 def test_no_documents(spark, data_dir):
     docs = spark.createDataFrame([], DOCUMENT)
     for _, stage in corpus_pipeline.STAGES:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import Counter
@@ -46,6 +47,16 @@ def test_draws_follow_the_hypergeometric_law():
         assert times / 10_000 == pytest.approx(math.prod(map(math.comb, urn, drawn)) / math.comb(10, 4), abs=0.015)
 
 
+def test_each_matrix_is_as_likely_as_among_all_arrangements_of_a_small_table():
+    partitions, shards, random = [0, 0, 0, 1, 2, 2, 2], [0, 0, 0, 1, 1, 2, 2], np.random.default_rng(0)
+    arranged = (np.array(order) * 3 + shards for order in itertools.permutations(partitions))
+    expected = Counter(tuple(np.bincount(cells, minlength=9)) for cells in arranged)
+    seen = Counter(tuple(communication_matrix([3, 1, 3], 3, random).ravel()) for _ in range(10_000))
+    assert seen.keys() == expected.keys()
+    for matrix, ways in expected.items():
+        assert seen[matrix] / seen.total() == pytest.approx(ways / expected.total(), abs=0.012)
+
+
 def test_matrix_has_exact_margins_for_trillions_of_rows():
     sizes = [10**12, 0, 7, 3 * 10**11]
     matrix = communication_matrix(sizes, 40, np.random.default_rng(0))

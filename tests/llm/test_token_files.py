@@ -59,6 +59,14 @@ def test_files_ascend_and_common_tokens_take_one_byte(spark, tmp_path):
     assert end == 70_000 and sorted(tuples(written)) == [(row, 4 * row, 4, content) for row in range(1000)]
 
 
+def test_ranks_follow_frequency_rather_than_id(spark, tmp_path):
+    vocabulary = tokenizer_file(WORD_TOKENIZER)
+    write_token_files(table(spark, [(1, "a a zebra zebra zebra cat cat cat cat")]), str(tmp_path), vocabulary, end_id=2)
+    cat, zebra, a, end = json.loads((tmp_path / "manifest.json").read_text())["ranked_ids"]
+    assert [a, cat, zebra] == Tokenizer.from_file(vocabulary).encode("a cat zebra", add_special_tokens=False).ids
+    assert end < a < cat < zebra
+
+
 def test_empty_table(spark, tmp_path):
     write_token_files(table(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
