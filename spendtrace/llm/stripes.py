@@ -28,7 +28,6 @@ from spendtrace.llm.batches import (
     offsets_from,
     offsets_of,
     owners,
-    release_memory,
     share,
     split_words,
     string_hashes,
@@ -50,11 +49,11 @@ _NORMAL_BYTES = np.where(_IS_BREAK, ord(" "), list(bytes(range(256)).lower())).a
 # A phrase sets three bits of one word of the filter. These parts of its hash choose the bits and the word.
 _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
 _PHRASES_PER_WORD = 4
-_SEGMENTS_PER_TASK = 4
-# In the shuffle, a stripe's words are one string, which takes half the room of a map.
-_SENT = "lang string, prefix string, segment long, total long, words string, counts array<int>"
+# Stripes travel in bundles, each of which one call merges. A bundle counts about this many occurrences, or fewer.
+_BUNDLE_USES = 2**19
+_BUNDLES_PER_TASK = 4
+_BUNDLED = "bundle long, lang string, words string, totals array<int>, sizes array<int>, counts array<int>"
 _MERGED = "lang string, prefix string, total long, extensions map<string, long>, extended_keys array<long>"
-_NAME = ["lang", "prefix", "segment"]
 
 
 def count_stripes(texts: DataFrame, longest: int, min_count: int, filter_bytes: int = FILTER_BYTES) -> DataFrame:
@@ -70,7 +69,7 @@ def count_stripes(texts: DataFrame, longest: int, min_count: int, filter_bytes:
             than this, it lets further rare phrases into the shuffle, and the result stays the same.
     """
     tasks = shuffle_partitions(texts.sparkSession)
-    passes = [_counted(texts, _EmptyPrefix(tasks), min_count)]
+    passes = [_counted(texts, _EmptyPrefix(tasks * _BUNDLES_PER_TASK), min_count)]
     while len(passes) < longest:
         prefixes = _FrequentPrefixes.after(passes[-1], len(passes), tasks, filter_bytes)
         passes.append(_counted(texts, prefixes, min_count))
@@ -81,20 +80,21 @@ def count_stripes(texts: DataFrame, longest: int, min_count: int, filter_bytes:
 class _EmptyPrefix:
     """The first pass, in which a language's only stripe is its whole vocabulary."""
 
-    tasks: int
+    bundles: int
     width = 0
 
     def admit(self, keys: np.ndarray) -> np.ndarray:
         return np.ones(len(keys), bool)
 
     def segments(self, keys: np.ndarray) -> np.ndarray:
-        return np.full(len(keys), self.tasks * _SEGMENTS_PER_TASK, np.uint64)
+        return np.full(len(keys), self.bundles, np.uint64)
 
 
 @dataclass(frozen=True)
 class _FrequentPrefixes:
     """The frequent phrases of `width` words as a Bloom filter, and the most common with their numbers of segments."""
 
+    bundles: int
     width: int
     bloom: np.ndarray
     hot_keys: np.ndarray
@@ -103,16 +103,18 @@ class _FrequentPrefixes:
     @classmethod
     def after(cls, stripes: DataFrame, width: int, tasks: int, filter_bytes: int) -> _FrequentPrefixes:
         phrases = stripes.selectExpr("inline(arrays_zip(extended_keys, map_values(extensions))) AS (key, uses)")
-        count, uses = phrases.agg(F.count("*"), F.sum("uses")).first()
+        count, uses = phrases.agg(F.count("*"), F.expr("coalesce(sum(uses), 0)")).first()
         bloom = np.zeros(min(count // _PHRASES_PER_WORD, filter_bytes // 8) + 1, np.int64)
         mask = " | ".join(f"shiftleft(1L, int(key >>> {shift} & 63))" for shift in _BIT_SHIFTS)
         filled = phrases.groupBy(F.expr(f"(key >>> {_WORD_SHIFT}) % {len(bloom)}")).agg(F.expr(f"bit_or({mask})"))
         places, bits = (column.to_numpy() for column in filled.toArrow())
         bloom[places] = bits
-        # Fewer prefixes than there are segments in all can each have more than one segment's share of the uses.
-        segment_uses = (uses or 0) // (tasks * _SEGMENTS_PER_TASK) + 1
+        # Only so many prefixes can each have more than one share of the uses, which bounds what is collected.
+        shares = tasks * _BUNDLES_PER_TASK
+        segment_uses = uses // shares + 1
         hot = phrases.where(F.col("uses") > segment_uses).select("key", F.ceil(F.col("uses") / segment_uses))
-        return cls(width, bloom.view(np.uint64), *(column.to_numpy().view(np.uint64) for column in hot.toArrow()))
+        segmented = (column.to_numpy().view(np.uint64) for column in hot.toArrow())
+        return cls(max(shares, uses // _BUNDLE_USES), width, bloom.view(np.uint64), *segmented)
 
     def admit(self, keys: np.ndarray) -> np.ndarray:
         words = self.bloom[((keys >> _WORD_SHIFT) % len(self.bloom)).view(np.int64)]
@@ -130,19 +132,13 @@ def _counted(texts: DataFrame, prefixes: _Prefixes, min_count: int) -> DataFrame
     shared = share(texts.sparkSession, prefixes)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stripes in _combined(_stripes_of(chunk, shared.value) for chunk in text_chunks(batches)):
-            words, counts = pc.binary_join(stripes["words"], " "), stripes["counts"].cast(pa.list_(pa.int32()))
-            yield _with_columns(stripes, words=words, counts=counts)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = (_with_columns(batch, words=lists(*reversed(split_words(batch["words"])))) for batch in batches)
-        for stripes in _merged_in_order(received):
-            yield _frequent_part(stripes, shared.value, min_count)
-        release_memory()
-
-    routed = texts.mapInArrow(build, _SENT).repartition(*_NAME).withColumn("route", F.xxhash64(*_NAME))
-    in_order = routed.sortWithinPartitions("route").withColumn("counts", F.col("counts").cast("array<long>"))
-    stored = store(in_order.mapInArrow(merge, _MERGED), "stripes")
+        return map(_bundled, _combined(_stripes_of(chunk, shared.value) for chunk in text_chunks(batches)))
+
+    def merge(bundle: pa.Table) -> pa.Table:
+        stripes = _added(_unbundled(pa.concat_batches(bundle.to_batches()), shared.value.width))
+        return pa.table(_frequent_part(stripes, shared.value, min_count))
+
+    stored = store(texts.mapInArrow(build, _BUNDLED).groupBy("bundle").applyInArrow(merge, _MERGED), "stripes")
     shared.destroy()
     return stored
 
@@ -176,7 +172,7 @@ def _stripes_of(chunk: pa.RecordBatch, prefixes: _Prefixes) -> pa.RecordBatch:
     heads = {
         "lang": langs.dictionary.take(word_langs[places[samples]]),
         "prefix": pc.binary_join(lists(np.arange(len(samples) + 1) * width, prefix_words), " "),
-        "segment": segments[samples].view(np.int64),
+        "bundle": ((keys[samples] % prefixes.bundles + segments[samples]) % prefixes.bundles).view(np.int64),
         "total": np.bincount(stripes),
     }
     return pa.record_batch(heads | _counters(entries, counts, len(samples), vocabulary))
@@ -202,21 +198,39 @@ def _combined(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _added(pa.concat_batches(held))
 
 
-def _merged_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums of stripes that arrive in order of route. Only the last route's is held from batch to batch."""
-    unfinished = []
-    for batch in batches:
-        stripes = pa.concat_batches([*(part.cast(batch.schema) for part in unfinished), batch])
-        routes = stripes["route"].to_numpy()
-        last = np.searchsorted(routes, routes[-1])
-        yield _added(stripes[:last])
-        unfinished = [_added(stripes[last:])]
-    yield from unfinished
+def _bundled(stripes: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for each bundle and language, since a row for each stripe would be mostly overhead.
+
+    `words` is one string, in which each stripe has its prefix and then as many next words as `sizes` says.
+    """
+    rows = _numbered(_codes(stripes["lang"]), stripes["bundle"].to_numpy())
+    stripes, bounds = stripes.take(np.argsort(rows, kind="stable")), offsets_from(np.bincount(rows))
+    spelled = pc.binary_join_element_wise(stripes["prefix"], pc.binary_join(stripes["words"], " "), " ")
+    entry_offsets = offsets_of(stripes["words"])
+    return _with_columns(
+        stripes.select(["bundle", "lang"]).take(bounds[:-1]),
+        words=pc.binary_join(lists(bounds, spelled), " "),
+        totals=lists(bounds, stripes["total"].cast(pa.int32())),
+        sizes=lists(bounds, np.diff(entry_offsets).astype(np.int32)),
+        counts=lists(entry_offsets[bounds], stripes["counts"].flatten().cast(pa.int32())),
+    )
+
+
+def _unbundled(bundles: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    words, entry_offsets = split_words(bundles["words"])[0], offsets_from(bundles["sizes"].flatten().to_numpy())
+    in_prefix = np.insert(np.zeros(entry_offsets[-1], bool), np.repeat(entry_offsets[:-1], width), True)
+    return _with_columns(
+        bundles.select(["bundle", "lang"]).take(owners(offsets_of(bundles["sizes"]))),
+        prefix=pc.binary_join(lists(np.arange(len(entry_offsets)) * width, words.filter(in_prefix)), " "),
+        total=bundles["totals"].flatten(),
+        words=lists(entry_offsets, words.filter(~in_prefix)),
+        counts=lists(entry_offsets, bundles["counts"].flatten()),
+    )
 
 
 def _added(parts: pa.RecordBatch) -> pa.RecordBatch:
-    """The elementwise sum of the stripes of each language, prefix and segment."""
-    stripes = reduce(_numbered, (parts[name].dictionary_encode().indices.to_numpy() for name in _NAME))
+    """The elementwise sum of the stripes of each language, prefix and bundle."""
+    stripes = reduce(_numbered, (_codes(parts[name]) for name in ("lang", "prefix", "bundle")))
     coded, samples = parts["words"].flatten().dictionary_encode(), _samples(stripes)
     cells = stripes[owners(offsets_of(parts["words"]))] << 32 | coded.indices.to_numpy()
     entries, groups = np.unique(cells, return_inverse=True)
@@ -244,9 +258,13 @@ def _with_columns(batch: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa
     return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | columns)
 
 
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def _numbered(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Numbers from 0 without gaps, which are equal where both of two small numbers are."""
-    return pa.array(first.astype(np.int64) << 32 | second).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return _codes(pa.array(first.astype(np.int64) << 32 | second))
 
 
 def _samples(groups: np.ndarray) -> np.ndarray:
@@ -258,7 +276,7 @@ def _samples(groups: np.ndarray) -> np.ndarray:
 
 def _sums(groups: np.ndarray, values: pa.Array) -> np.ndarray:
     sums = np.zeros(groups.max(initial=-1) + 1, np.int64)
-    np.add.at(sums, groups, values.to_numpy())
+    np.add.at(sums, groups, values.to_numpy().astype(np.int64))
     return sums
 
 
