@@ -40,6 +40,8 @@ from spendtrace.session import shuffle_partitions
 
 # A task adds up its own stripes until they hold this many prefixes and words, before it sends them.
 COMBINED_ENTRIES = 2**20
+# Stripes travel in bundles, each of which one call merges. There is one for every so many bytes of text.
+BUNDLE_BYTES = 2**22
 FILTER_BYTES = 2**27
 # The characters that no phrase reaches across.
 PHRASE_BREAKS = b".,;:!?\n\v\f\r"
@@ -49,10 +51,11 @@ _NORMAL_BYTES = np.where(_IS_BREAK, ord(" "), list(bytes(range(256)).lower())).a
 # A phrase sets three bits of one word of the filter. These parts of its hash choose the bits and the word.
 _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
 _PHRASES_PER_WORD = 4
-# Stripes travel in bundles, each of which one call merges. A bundle counts about this many occurrences, or fewer.
-_BUNDLE_USES = 2**19
-_BUNDLES_PER_TASK = 4
-_BUNDLED = "bundle long, lang string, words string, totals array<int>, sizes array<int>, counts array<int>"
+_SEGMENTS_PER_TASK = 4
+_BUNDLED = (
+    "bundle long, langs array<string>, lang_stripes array<int>, "
+    "words string, totals array<long>, sizes array<int>, counts array<long>"
+)
 _MERGED = "lang string, prefix string, total long, extensions map<string, long>, extended_keys array<long>"
 
 
@@ -68,10 +71,10 @@ def count_stripes(texts: DataFrame, longest: int, min_count: int, filter_bytes:
         filter_bytes: The most that is broadcast. The filter takes two bytes for each frequent phrase; if that is more
             than this, it lets further rare phrases into the shuffle, and the result stays the same.
     """
-    tasks = shuffle_partitions(texts.sparkSession)
-    passes = [_counted(texts, _EmptyPrefix(tasks * _BUNDLES_PER_TASK), min_count)]
+    bundles = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUNDLE_BYTES + 1
+    passes = [_counted(texts, _EmptyPrefix(bundles), min_count)]
     while len(passes) < longest:
-        prefixes = _FrequentPrefixes.after(passes[-1], len(passes), tasks, filter_bytes)
+        prefixes = _FrequentPrefixes.after(passes[-1], len(passes), bundles, filter_bytes)
         passes.append(_counted(texts, prefixes, min_count))
     return stack(*passes).drop("extended_keys")
 
@@ -101,7 +104,7 @@ class _FrequentPrefixes:
     hot_segments: np.ndarray
 
     @classmethod
-    def after(cls, stripes: DataFrame, width: int, tasks: int, filter_bytes: int) -> _FrequentPrefixes:
+    def after(cls, stripes: DataFrame, width: int, bundles: int, filter_bytes: int) -> _FrequentPrefixes:
         phrases = stripes.selectExpr("inline(arrays_zip(extended_keys, map_values(extensions))) AS (key, uses)")
         count, uses = phrases.agg(F.count("*"), F.expr("coalesce(sum(uses), 0)")).first()
         bloom = np.zeros(min(count // _PHRASES_PER_WORD, filter_bytes // 8) + 1, np.int64)
@@ -110,11 +113,11 @@ class _FrequentPrefixes:
         places, bits = (column.to_numpy() for column in filled.toArrow())
         bloom[places] = bits
         # Only so many prefixes can each have more than one share of the uses, which bounds what is collected.
-        shares = tasks * _BUNDLES_PER_TASK
+        shares = min(bundles, shuffle_partitions(stripes.sparkSession) * _SEGMENTS_PER_TASK)
         segment_uses = uses // shares + 1
         hot = phrases.where(F.col("uses") > segment_uses).select("key", F.ceil(F.col("uses") / segment_uses))
         segmented = (column.to_numpy().view(np.uint64) for column in hot.toArrow())
-        return cls(max(shares, uses // _BUNDLE_USES), width, bloom.view(np.uint64), *segmented)
+        return cls(bundles, width, bloom.view(np.uint64), *segmented)
 
     def admit(self, keys: np.ndarray) -> np.ndarray:
         words = self.bloom[((keys >> _WORD_SHIFT) % len(self.bloom)).view(np.int64)]
@@ -199,33 +202,41 @@ def _combined(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bundled(stripes: pa.RecordBatch) -> pa.RecordBatch:
-    """A row for each bundle and language, since a row for each stripe would be mostly overhead.
+    """A row for each bundle, since a row for each stripe would be mostly overhead.
 
-    `words` is one string, in which each stripe has its prefix and then as many next words as `sizes` says.
+    Each of its `langs` has the next so many `lang_stripes`. `words` is one string, in which each stripe has its prefix
+    and then as many next words as `sizes` says.
     """
-    rows = _numbered(_codes(stripes["lang"]), stripes["bundle"].to_numpy())
-    stripes, bounds = stripes.take(np.argsort(rows, kind="stable")), offsets_from(np.bincount(rows))
+    groups = stripes["bundle"].to_numpy() << 32 | _codes(stripes["lang"])
+    stripes, (groups, group_sizes) = stripes.take(np.argsort(groups)), np.unique(groups, return_counts=True)
+    bundles, group_counts = np.unique(groups >> 32, return_counts=True)
+    group_offsets, bundle_groups = offsets_from(group_sizes), offsets_from(group_counts)
+    bounds, entry_offsets = group_offsets[bundle_groups], offsets_of(stripes["words"])
     spelled = pc.binary_join_element_wise(stripes["prefix"], pc.binary_join(stripes["words"], " "), " ")
-    entry_offsets = offsets_of(stripes["words"])
-    return _with_columns(
-        stripes.select(["bundle", "lang"]).take(bounds[:-1]),
-        words=pc.binary_join(lists(bounds, spelled), " "),
-        totals=lists(bounds, stripes["total"].cast(pa.int32())),
-        sizes=lists(bounds, np.diff(entry_offsets).astype(np.int32)),
-        counts=lists(entry_offsets[bounds], stripes["counts"].flatten().cast(pa.int32())),
-    )
+    columns = {
+        "bundle": bundles,
+        "langs": lists(bundle_groups, stripes["lang"].take(group_offsets[:-1])),
+        "lang_stripes": lists(bundle_groups, group_sizes.astype(np.int32)),
+        "words": pc.binary_join(lists(bounds, spelled), " "),
+        "totals": lists(bounds, stripes["total"]),
+        "sizes": lists(bounds, np.diff(entry_offsets).astype(np.int32)),
+        "counts": lists(entry_offsets[bounds], stripes["counts"].flatten()),
+    }
+    return pa.record_batch(columns)
 
 
 def _unbundled(bundles: pa.RecordBatch, width: int) -> pa.RecordBatch:
     words, entry_offsets = split_words(bundles["words"])[0], offsets_from(bundles["sizes"].flatten().to_numpy())
     in_prefix = np.insert(np.zeros(entry_offsets[-1], bool), np.repeat(entry_offsets[:-1], width), True)
-    return _with_columns(
-        bundles.select(["bundle", "lang"]).take(owners(offsets_of(bundles["sizes"]))),
-        prefix=pc.binary_join(lists(np.arange(len(entry_offsets)) * width, words.filter(in_prefix)), " "),
-        total=bundles["totals"].flatten(),
-        words=lists(entry_offsets, words.filter(~in_prefix)),
-        counts=lists(entry_offsets, bundles["counts"].flatten()),
-    )
+    columns = {
+        "bundle": bundles["bundle"].take(owners(offsets_of(bundles["sizes"]))),
+        "lang": bundles["langs"].flatten().take(owners(offsets_from(bundles["lang_stripes"].flatten().to_numpy()))),
+        "prefix": pc.binary_join(lists(np.arange(len(entry_offsets)) * width, words.filter(in_prefix)), " "),
+        "total": bundles["totals"].flatten(),
+        "words": lists(entry_offsets, words.filter(~in_prefix)),
+        "counts": lists(entry_offsets, bundles["counts"].flatten()),
+    }
+    return pa.record_batch(columns)
 
 
 def _added(parts: pa.RecordBatch) -> pa.RecordBatch:
@@ -276,7 +287,7 @@ def _samples(groups: np.ndarray) -> np.ndarray:
 
 def _sums(groups: np.ndarray, values: pa.Array) -> np.ndarray:
     sums = np.zeros(groups.max(initial=-1) + 1, np.int64)
-    np.add.at(sums, groups, values.to_numpy().astype(np.int64))
+    np.add.at(sums, groups, values.to_numpy())
     return sums
 
 

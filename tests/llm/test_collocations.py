@@ -61,15 +61,18 @@ def documents(spark, rows):
 
 
 @pytest.mark.parametrize("seed, top, options", [(1, 2000, {}), (2, 25, {"filter_bytes": 0})])
-def test_collocations_equal_brute_force(spark, seed, top, options):
-    # Tiny batches make the stripes of one prefix straddle several of them.
+def test_collocations_equal_brute_force(spark, monkeypatch, seed, top, options):
+    # Tiny batches and bundles split the stripes of one prefix in every possible way.
+    monkeypatch.setattr("spendtrace.llm.stripes.BUNDLE_BYTES", 1000)
+    monkeypatch.setattr("spendtrace.llm.stripes.COMBINED_ENTRIES", 200)
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = made_up_rows(seed)
     docs = with_clashes(documents(session, rows), "phrase", "total")
     assert_rows(mine_collocations(docs, min_count=3, top=top, **options), ranked_by_brute_force(rows, 3, top))
 
 
-def test_a_very_long_text_with_a_hot_word_is_counted_whole_and_in_segments(spark):
+def test_a_very_long_text_with_a_hot_word_is_counted_whole_and_in_segments(spark, monkeypatch):
+    monkeypatch.setattr("spendtrace.llm.stripes.BUNDLE_BYTES", 100_000)
     rows = [("en", " the ".join(prose(500, 1).split() * 1000))]
     stripes = count_stripes(documents(spark, rows), 2, 30).collect()
     totals, extensions = Counter(), {}
