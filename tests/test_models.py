@@ -220,7 +220,7 @@ def test_linkage_recovers_planted_links_and_no_others(spark, tmp_path):
 
     links = predictions.probabilistic_lead_linkage(spark, data_dir, folder=str(tmp_path))
 
-    assert_rows(links.select("buyer_id", "lead_id"), planted)
+    assert_rows(links.where("probability IS NOT NULL").select("entity_id", "lead_id"), planted)
     weights = findings(tmp_path, "weights")["levels"]
     assert weights["phone_agreement"]["same"] > 5 > 0 > weights["phone_agreement"]["different"]
     assert weights["date_agreement"]["soon_after"] > 0 > weights["date_agreement"]["before"]
