@@ -107,15 +107,17 @@ def stored_by_contact(summary: DataFrame, rows_per_slice: int = ROWS_PER_SLICE)
     """The `ledger_summary` in buckets by `contact_id` and `slice`, which is 0 for all but crowded ids.
 
     Repeated rows and invoices were already added up. But a placeholder id may stand for a great many people with
-    keys of their own. Those keys are dealt into slices, each of which gets a copy of the id's totals.
+    keys of their own, in one ledger or spread over many. Those keys are dealt into slices, each of which gets a copy
+    of the id's totals in every ledger.
     """
     stored = materialize_bucketed(summary.withColumn("slice", F.lit(0)), "ledger-summary", _BUCKETED_BY)
-    crowded = stored.where(f"key_type IS NULL AND (contact_rows > {rows_per_slice} OR phone_rows > {rows_per_slice})")
-    if crowded.isEmpty():
+    needed = f"int(ceil(count(key_type) / {rows_per_slice})) AS slices"
+    crowded = stored.groupBy(*_BUCKETED_BY).agg(F.expr(needed)).where("slices > 1").drop("slice")
+    if not crowded.count():
         return stored
-    needed = F.expr(f"int(ceil(sum(contact_rows + phone_rows) / {rows_per_slice})) AS slices")
-    sized = lookup(stored, crowded.groupBy("contact_id").agg(needed), ["contact_id"]).fillna({"slices": 1})
-    own = F.expr("explode(IF(key_type IS NULL, sequence(0, slices - 1), array(pmod(hash(match_key), slices))))")
+    sized = lookup(stored, crowded, ["contact_id"]).fillna({"slices": 1})
+    dealt = "pmod(hash(ledger_id, match_key), slices)"
+    own = F.expr(f"explode(IF(key_type IS NULL, sequence(0, slices - 1), array({dealt})))")
     return materialize_bucketed(sized.withColumn("slice", own).drop("slices"), "ledger-summary", _BUCKETED_BY)
 
 

@@ -13,7 +13,7 @@ from spendtrace.operators import ledger
 from spendtrace.operators.tenants import ANCHOR_WIDTHS, AccountBridge
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, tuples, write_tables
 
 TENANTS = st.sampled_from(["T1", "T2", None])
 LISTINGS = st.none() | st.text("112,é😀", max_size=3) | st.text("112, é😀", min_size=7, max_size=14)
@@ -65,3 +65,14 @@ def test_slices_of_crowded_contact_ids_change_no_result(spark, messy_dir, own_le
     for step in (ledger.customer_match_keys, ledger.contact_values):
         whole = step(flow.ledger_summary, flow.bridge, flow.settings)
         assert_rows(step(sliced, flow.bridge, flow.settings), tuples(whole))
+
+
+def test_a_contact_id_that_is_crowded_only_across_ledgers_is_sliced(spark, tmp_path):
+    # Made-up addresses: 20 ledgers each book 100 people under one id, and another row is merely repeated.
+    people = [(f"L{number % 20}", "walk-in", f"{number}@example.com") for number in range(2000)]
+    repeated = [("L0", "regular", "regular@example.com")] * 2000
+    flow = Flow.open(spark, write_tables(tmp_path, {"contacts": people + repeated}))
+    sliced = ledger.stored_by_contact(flow.ledger_summary.drop("slice"), rows_per_slice=200)
+    sizes = tuples(sliced.groupBy("contact_id", "slice").count())
+    assert Counter(contact_id for contact_id, _, _ in sizes) == {"walk-in": 10, "regular": 1}
+    assert max(rows for _, _, rows in sizes) < 300
