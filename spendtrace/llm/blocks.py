@@ -2,7 +2,8 @@
 
 The texts are cut into blocks of bounded size. Each block lists its distinct keys, such as words or byte n-grams,
 with their counts. Those lists train the model, and also tell which of the model's values each block needs, so a
-join can send it just these. No key appears more than once in a block, so none is hot.
+join can send it just these. No key appears more than once in a block, so none is hot. Scoring takes one task for
+every block, so a task's work does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spendtrace.llm.batches import CHUNK_ROWS, owners, places_among, text_chunks
@@ -23,6 +24,8 @@ from spendtrace.llm.frames import store
 
 BLOCK_BYTES = 2**25
 _ROW_BYTES = 64
+# A block is numbered within its task in this many bits, below the number of the task.
+_BLOCK_BITS = 32
 _ROW_BITS = (CHUNK_ROWS - 1).bit_length()
 NUMBER_BITS = 63 - _ROW_BITS
 
@@ -41,7 +44,7 @@ def in_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             filled += sizes.sum()
 
     task = F.spark_partition_id().cast("long")
-    block = F.shiftleft(task, 32) + F.arrow_udf(number_within_task, "long")(F.octet_length("text"))
+    block = F.shiftleft(task, _BLOCK_BITS) + F.arrow_udf(number_within_task, "long")(F.octet_length("text"))
     return store(rows.withColumns({"serial": F.monotonically_increasing_id(), "block": block}), "blocks")
 
 
@@ -118,11 +121,20 @@ class KeyedBlocks:
         def add_up(texts: pa.Table, table: pa.Table) -> pa.Table:
             return pa.concat_tables(_block_sums(texts, keys, table, names))
 
-        needed = self.counts.drop("uses").join(values, "key").groupBy("block")
-        texts = self.blocks.select("block", "serial", "text").groupBy("block")
+        texts, needed = self._by_block(
+            self.blocks.select("block", "serial", "text"), self.counts.drop("uses").join(values, "key")
+        )
         schema = ", ".join(["serial long", "n_keys long", *(f"{name} double" for name in names)])
         return texts.cogroup(needed).applyInArrow(add_up, schema)
 
+    def _by_block(self, *tables: DataFrame) -> list[GroupedData]:
+        """The tables in as many partitions as there are blocks. These are dealt in turn, since hashes would collide."""
+        task, within = F.shiftright("block", _BLOCK_BITS), F.col("block").bitwiseAND(2**_BLOCK_BITS - 1)
+        count, last_task = self.blocks.agg(F.count_distinct("block"), F.coalesce(F.max(task), F.lit(0))).first()
+        turn = (within * (last_task + 1) + task).cast("int")
+        dealt = (table.withColumn("block", turn).repartitionById(max(count, 1), "block") for table in tables)
+        return [table.groupBy("block") for table in dealt]
+
 
 def _runs(ordered: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct ones of sorted numbers, and the place of each number among those."""

@@ -22,6 +22,7 @@ from spendtrace.llm.batches import text_bytes
 from spendtrace.llm.blocks import BLOCK_BYTES, NUMBER_BITS, KeyedBlocks, NumberKeys, in_blocks
 from spendtrace.llm.frames import store, whole_text
 from spendtrace.llm.unigram import unigram_scores
+from spendtrace.sources.scratch import release
 
 DEPTH = 5
 MAX_DEPTH = NUMBER_BITS // 8 - 1
@@ -56,7 +57,10 @@ def score_texts(
     rows = docs.select(id_column, F.lit(training).eqNullSafe(True), whole_text(text_column))
     blocks = in_blocks(rows.toDF("id", "training", "text"), block_bytes)
     grams = KeyedBlocks.count(blocks, NumberKeys(lambda texts: byte_grams(texts, depth)))
-    scores = store(grams.sums(_gram_scores(grams.uses(), depth)), "text-scores").select(
+    model = _gram_scores(grams, depth)
+    sums = store(grams.sums(model), "text-scores")
+    release(grams.counts, model)
+    scores = sums.select(
         "serial",
         (F.col("n_keys") - 1).alias("n_bytes"),
         "score",
@@ -80,12 +84,13 @@ def byte_grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
     return pa.array(grams), offsets + np.arange(len(offsets))
 
 
-def _gram_scores(grams: DataFrame, depth: int) -> DataFrame:
+def _gram_scores(blocks: KeyedBlocks, depth: int) -> DataFrame:
     """`(key, score)`: the log10 probability of each gram's last byte after the others.
 
     A node is numbered like a gram whose last byte is replaced by a one and the bits decided so far. Contexts that
     no training text has are nodes without counts, which say one half, as the method prescribes.
     """
+    grams = blocks.uses()
     decisions = grams.selectExpr("key", "uses", "explode(sequence(0, 7)) AS place").selectExpr(
         "key",
         "uses",
@@ -93,18 +98,24 @@ def _gram_scores(grams: DataFrame, depth: int) -> DataFrame:
         "getbit(key, place) AS bit",
     )
     counts = decisions.groupBy("node").agg(F.expr("sum(uses * (1 - bit)) AS zeros"), F.expr("sum(uses * bit) AS ones"))
-    levels = [store(counts, "contexts").withColumns({"weighted": _log_estimate(), "own_share": F.lit(1.0)})]
+    leaves = store(counts, "contexts")
+    levels = [leaves.withColumns({"weighted": _log_estimate(), "own_share": F.lit(1.0)})]
     for length in reversed(range(depth)):
         levels.append(store(_level_above(levels[-1], length), "contexts"))
 
     # `lean` is the chance of a one, less a half, that the depths so far add up to, and `rest` the weight they leave.
-    mixed = _mix(levels.pop().withColumns({"lean": F.lit(0.0), "rest": F.lit(1.0)}))
-    for length in range(depth):
-        children = levels.pop().withColumn("parent", _ancestor(length))
+    root, *deeper = reversed(levels)
+    mixed = _mix(root.withColumns({"lean": F.lit(0.0), "rest": F.lit(1.0)}))
+    for length, level in enumerate(deeper):
+        children = level.withColumn("parent", _ancestor(length))
         mixed = _mix(children.join(mixed.withColumnRenamed("node", "parent"), "parent"))
-    chances = decisions.join(store(mixed.drop("rest"), "decisions"), "node")
+    chances = store(mixed.drop("rest"), "decisions")
+    release(leaves, *levels)
     score = F.sum(F.log10(0.5 + F.col("lean") * (2 * F.col("bit") - 1)))
-    return store(chances.groupBy("key").agg(score.cast("float").alias("score")), "gram-scores")
+    scores = decisions.join(chances, "node").groupBy("key").agg(score.cast("float").alias("score"))
+    stored = store(scores, "gram-scores")
+    release(grams, chances)
+    return stored
 
 
 def _ancestor(length: int) -> Column:

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spendtrace.llm.batches import split_words
+from spendtrace.llm.blocks import KeyedBlocks, TextKeys, in_blocks
 from spendtrace.llm.context_tree import score_texts
+from spendtrace.sources.scratch import shared_folder
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 
 def decisions(text, depth):
@@ -69,6 +74,21 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     assert score_texts(table(spark, []), depth=1, baseline=True).collect() == []
 
 
+def test_every_block_is_scored_by_a_task_of_its_own(spark):
+    rows = spark.range(120, numPartitions=3).selectExpr("repeat('a b ', 9) AS text", "true AS training")
+    words = KeyedBlocks.count(in_blocks(rows, block_bytes=1000), TextKeys(split_words))
+    tasks = words.sums(words.uses()).select(F.spark_partition_id().alias("task"))
+    assert sorted(tuples(tasks.groupBy("task").count())) == [(task, 10) for task in range(12)]
+
+
+def test_only_the_tables_that_the_result_reads_stay(spark):
+    folder = Path(urlparse(shared_folder(spark)).path, "spendtrace")
+    before = set(folder.glob("*"))
+    scored = score_texts(table(spark, [(1, "abab")]), depth=1)
+    assert sorted(path.name.rpartition("-")[0] for path in set(folder.glob("*")) - before) == ["blocks", "text-scores"]
+    assert scored.first().n_bytes == 4
+
+
 def test_a_block_without_any_word(spark):
     scored = score_texts(table(spark, [(1, None), (2, " ")]), depth=0, baseline=True)
     expected = (1, 1, 2, math.log10(2.5 / 3))
