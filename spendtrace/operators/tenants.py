@@ -37,6 +37,7 @@ SINGLE_ACCOUNTS = {
     "traffic": "traffic_profile",
 }
 ACCOUNTS = LISTED_ACCOUNTS | SINGLE_ACCOUNTS
+CONVERSION_ACCOUNTS = ("ledger", "call")
 COST_ACCOUNTS = ("billing", *SINGLE_ACCOUNTS)
 ANCHOR_WIDTHS = (8, 4, 2, 1, 0)
 _INDEX_TASKS = 8

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.operators import keys, leads, ledger, matching
+from spendtrace.operators.tenants import CONVERSION_ACCOUNTS
 from spendtrace.plans.flow import Flow
 from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import read_table
@@ -28,20 +29,20 @@ def sale_match_keys(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def form_leads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Web form submissions as clean leads with their local time, keeping the earliest of repeats."""
-    records = Flow.open(spark, data_dir, settings).form_records
+    records = _flow(spark, data_dir, settings).form_records
     return leads.localize_leads(leads.earliest_records(records), settings)
 
 
 def call_leads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Identified calls under their tenants with their local time, keeping the earliest of repeats."""
-    records = Flow.open(spark, data_dir, settings).call_records
+    records = _flow(spark, data_dir, settings).call_records
     calls = leads.localize_leads(leads.earliest_records(records), settings)
     return calls.selectExpr("tenant_id", "lead_id", "phone", "client_id", "method", "lead_utc", "lead_local")
 
 
 def lead_identities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """When each combination of phone, email, method and visitor first contacted a tenant."""
-    return leads.localize_leads(Flow.open(spark, data_dir, settings).identities, settings)
+    return leads.localize_leads(_flow(spark, data_dir, settings).identities, settings)
 
 
 def first_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,31 +52,31 @@ def first_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converted_contacts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Invoiced ledger contacts under every tenant whose registry row lists their ledger."""
-    flow = Flow.open(spark, data_dir, settings)
+    flow = _flow(spark, data_dir, settings)
     return ledger.converted_contacts(flow.sources["contacts"], flow.sources["invoices"], flow.bridge)
 
 
 def contact_lead_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every call or form that shares a key with a ledger contact and came no later than its first invoice."""
-    flow = Flow.open(spark, data_dir, settings)
+    flow = _flow(spark, data_dir, settings)
     return matching.contact_matches(flow.ledger_buyers, flow.leads, settings)
 
 
 def sale_lead_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every caller or form identity that shares a key with an uploaded sale and came no later than it."""
-    flow = Flow.open(spark, data_dir, settings)
+    flow = _flow(spark, data_dir, settings)
     return matching.sale_matches(flow.upload_buyers, flow.identities, settings)
 
 
 def first_lead_per_contact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The earliest matching lead of each tenant's ledger contact, and the days that it took to buy."""
-    flow = Flow.open(spark, data_dir, settings)
+    flow = _flow(spark, data_dir, settings)
     return flow.credit(flow.ledger_buyers).selectExpr(*_CONTACT, "lead_id", *_CREDIT)
 
 
 def ledger_conversions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each invoiced contact's lifetime revenue, credited to its earliest call or form."""
-    flow = Flow.open(spark, data_dir, settings)
+    flow = _flow(spark, data_dir, settings)
     return flow.credit(flow.ledger_buyers).selectExpr(*_CONTACT, "lead_id", *_CREDIT, "revenue")
 
 
@@ -87,21 +88,21 @@ def upload_conversions(spark: SparkSession, data_dir: str, settings: Settings =
 
 def attributed_conversions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every conversion of both paths, booked to its lead's month and labelled with its last touch."""
-    return Flow.open(spark, data_dir, settings).attributed.selectExpr(*CONVERSION, "last_touch")
+    return _flow(spark, data_dir, settings).attributed.selectExpr(*CONVERSION, "last_touch")
 
 
 def nearest_lead_conversions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, lookback_days: int = 90
 ) -> DataFrame:
     """Each conversion credited to its latest lead within a lookback period, instead of its earliest ever."""
-    flow = Flow.open(spark, data_dir, settings)
+    flow = _flow(spark, data_dir, settings)
     nearest = matching.nearest_leads(flow.buyers, flow.leads, lookback_days, settings)
     return nearest.selectExpr("path", "tenant_id", "entity_id", "lead_id", *_CREDIT)
 
 
 def enquirer_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Everyone who enquired, buyer or not, with their first lead, last touch and first matched sale."""
-    flow = Flow.open(spark, data_dir, settings)
+    flow = _flow(spark, data_dir, settings)
     lead = ("method", "client_id", "lead_utc", "lead_date")
     outcomes = flow.with_last_touch(flow.enquirers)
     return outcomes.selectExpr("tenant_id", "phone", *lead, "last_touch", "sale_date", "days_to_sale")
@@ -109,4 +110,9 @@ def enquirer_outcomes(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def lead_match_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of each tenant's buyers that can be traced to a lead, and through which kind of key."""
-    return matching.match_coverage(Flow.open(spark, data_dir, settings).buyer_sightings)
+    return matching.match_coverage(_flow(spark, data_dir, settings).buyer_sightings)
+
+
+def _flow(spark: SparkSession, data_dir: str, settings: Settings) -> Flow:
+    """No job here reads a cost, so the bridge leaves out the billing lists and the ad and traffic accounts."""
+    return Flow.open(spark, data_dir, settings, accounts=CONVERSION_ACCOUNTS)
