@@ -33,7 +33,7 @@ from spendtrace.settings import DEFAULTS, Settings
 from spendtrace.sources import Sources
 from spendtrace.sources.dating import ROW_DATES
 from spendtrace.sources.files import SharedPath
-from spendtrace.sources.scratch import materialize, materialize_together
+from spendtrace.sources.scratch import keep, materialize, materialize_together, release, scratch_scope
 from spendtrace.sources.tables import UNDATED, StoredTable, month_label, months_in
 
 _CONVERSIONS = (
@@ -67,13 +67,26 @@ class MaintainedReport:
     def refresh(self, sources: Sources, load: Sources | None = None) -> DataFrame:
         """Make the report that of `sources`, and return the `publishing.refresh` of it.
 
+        That small result is the only scratch table left behind, so one application can take load after load.
+
         Args:
             sources: All history, the load included.
             load: At least the rows that were added or removed since the last refresh. Without it, or if it holds
                 a registry row, any account may have moved, and everything is recomputed.
         """
-        flow = Flow(sources, self._settings)
-        if load is not None and self._seal().exists() and load["registry"].isEmpty():
+        was_sealed = self._seal().exists()
+        with scratch_scope():
+            moved = self._restate(Flow(sources, self._settings), load if was_sealed else None)
+            stale = keep(materialize(moved.distinct(), "stale-months"))
+        changes = publishing.refresh(self.report, self._patched_report(stale) if was_sealed else self._whole_report())
+        release(stale)
+        if not (seal := self._seal()).exists():
+            seal.publish_text(repr(self._settings))
+        return changes
+
+    def _restate(self, flow: Flow, load: Sources | None) -> DataFrame:
+        """Commit the changed conversions and costs, and return the tenant and month of each."""
+        if load is not None and load["registry"].isEmpty():
             arrived = flow.over(load)
             steps = partial(self._restated_conversions, flow, arrived), partial(self._restated_costs, flow, load)
         else:
@@ -82,13 +95,8 @@ class MaintainedReport:
                 lambda: publishing.Restatement(self.costs, self.costs.read(), _reportable(flow.monthly_costs)),
             )
         restatements = run_together(self._spark, *steps)
-        was_sealed = self._seal().exists()
         run_together(self._spark, *(restatement.commit for restatement in restatements))
-        moved = stack(*(restatement.changes.select(*_TENANT_MONTH) for restatement in restatements))
-        changes = publishing.refresh(self.report, self._patched_report(moved) if was_sealed else self._whole_report())
-        if not (seal := self._seal()).exists():
-            seal.publish_text(repr(self._settings))
-        return changes
+        return stack(*(restatement.changes.select(*_TENANT_MONTH) for restatement in restatements))
 
     def _restated_conversions(self, flow: Flow, arrived: Flow) -> publishing.Restatement:
         buyers, visitors = materialize_together(
@@ -111,9 +119,8 @@ class MaintainedReport:
     def _whole_report(self) -> DataFrame:
         return report.channel_roi(self.conversions.read(), self.costs.read())
 
-    def _patched_report(self, moved: DataFrame) -> DataFrame:
+    def _patched_report(self, stale: DataFrame) -> DataFrame:
         """The published rows, but summed up anew for each tenant and month in which something moved."""
-        stale = materialize(moved.distinct(), "stale-months")
         months, tables = months_in(stale, "month"), (self.conversions, self.costs)
         parts = (lookup(table.read(months), stale, _TENANT_MONTH, "left_semi") for table in tables)
         return stack(lookup(self.report.read(), stale, _TENANT_MONTH, "left_anti"), report.channel_roi(*parts))

@@ -14,7 +14,7 @@ from spendtrace.plans.flow import Flow
 from spendtrace.plans.maintenance import MaintainedReport, published_report
 from spendtrace.settings import DEFAULTS, Corrections, Settings
 from spendtrace.sources import Sources
-from spendtrace.sources.scratch import new_folder
+from spendtrace.sources.scratch import new_folder, scratch_scope
 
 REPORT_MONTH = date(2022, 6, 1)
 FIRST_LOAD_END = date(2022, 8, 1)
@@ -69,7 +69,8 @@ def channel_roi_backfill(
     Pass the same `folder` to resume a stopped run. Published months stay unless they are in `redo`.
     """
     table = published_report(spark, folder or new_folder(spark, "channel-roi"))
-    publishing.backfill(table, Flow.open(spark, data_dir, settings).report(), redo)
+    with scratch_scope():
+        publishing.backfill(table, Flow.open(spark, data_dir, settings).report(), redo)
     return table.read()
 
 
@@ -93,5 +94,6 @@ def channel_roi_refresh(
     maintained = MaintainedReport(spark, folder or new_folder(spark, "channel-roi"), settings)
     if maintained.report.version().number:
         return maintained.refresh(sources, Sources.from_load(spark, load_dir) if load_dir else None)
-    maintained.refresh(sources.before(first_load_end))
+    with scratch_scope():
+        maintained.refresh(sources.before(first_load_end))
     return maintained.refresh(sources, sources.since(first_load_end))

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -60,8 +61,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster.
 
-    The steps inherit the caller's job group and tags. All have ended when this returns or raises.
+    The steps inherit the caller's job group, tags and context variables. All have ended when this returns or raises.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

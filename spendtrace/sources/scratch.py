@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from weakref import WeakKeyDictionary
 
@@ -16,6 +18,7 @@ from spendtrace.sources.files import SharedPath
 # The most that Spark allows a table by default.
 MAX_BUCKETS = 100_000
 _REMOVERS: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
+_SCOPE: ContextVar[set[Callable[[], object]]] = ContextVar("scratch scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,8 +49,7 @@ def materialize(rows: DataFrame, label: str, settings: Mapping[str, str] | None
         **options: Options of the Parquet writer.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    remove = SharedPath(spark, folder).make_temporary_folder()
+    folder, remove = _temporary_folder(spark, label)
     (with_settings(rows, settings) if settings else rows).write.options(**options).parquet(f"{folder}/rows")
     table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _REMOVERS[table] = remove
@@ -61,6 +63,29 @@ def release(*tables: DataFrame) -> None:
             remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, even by an error, remove the scratch tables that were made within, but for those to `keep`.
+
+    An application that publishes load after load would otherwise fill the shared folder. The scope takes in the steps
+    of `run_together`, but no other thread.
+    """
+    removers: set[Callable[[], object]] = set()
+    outer = _SCOPE.set(removers)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for remove in removers:
+            remove()
+
+
+def keep(table: DataFrame) -> DataFrame:
+    """Let a table that `materialize` returned outlast its `scratch_scope`. It can still be released."""
+    _SCOPE.get(set()).discard(_REMOVERS[table])
+    return table
+
+
 def materialize_bucketed(rows: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
     """As `materialize`, but the copy remembers that it is divided by the keys, into one bucket per shuffle partition.
 
@@ -68,8 +93,8 @@ def materialize_bucketed(rows: DataFrame, label: str, keys: Sequence[str]) -> Da
     buckets in its catalog, so the copy is entered there, but only until it has been opened.
     """
     spark, buckets = rows.sparkSession, min(shuffle_partitions(rows.sparkSession), MAX_BUCKETS)
-    folder, name = new_folder(spark, label), f"spendtrace_{uuid.uuid4().hex}"
-    SharedPath(spark, folder).make_temporary_folder()
+    folder, _ = _temporary_folder(spark, label)
+    name = f"spendtrace_{uuid.uuid4().hex}"
     divided = rows.hint("rebalance", buckets, *keys)
     divided.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=f"{folder}/rows")
     try:
@@ -82,3 +107,11 @@ def materialize_together(**tables: DataFrame) -> list[DataFrame]:
     """`materialize` independent tables side by side, each under its keyword as the label."""
     spark = next(iter(tables.values())).sparkSession
     return run_together(spark, *(partial(materialize, rows, label) for label, rows in tables.items()))
+
+
+def _temporary_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], object]]:
+    """A new folder that belongs to the current `scratch_scope`, if any, and the function that removes it."""
+    folder = new_folder(spark, label)
+    remove = SharedPath(spark, folder).make_temporary_folder()
+    _SCOPE.get(set()).add(remove)
+    return folder, remove

@@ -9,17 +9,19 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendtrace import Corrections
 from spendtrace.plain_sql import plain_sql
 from spendtrace.sources.files import SharedPath
 from spendtrace.sources.schemas import SCHEMAS
+from spendtrace.sources.scratch import shared_folder
 
 Tables = Mapping[str, Sequence[tuple]]
 
@@ -128,6 +130,15 @@ def written_tables() -> Iterator[list[DataFrame]]:
         written += [call.args[1] for call in opened.call_args_list]
 
 
+@contextmanager
+def scratch_left(spark: SparkSession) -> Iterator[list[str]]:
+    """Gathers the sorted labels of the scratch tables that are made within and are still there afterwards."""
+    folder = Path(urlparse(shared_folder(spark)).path, "spendtrace")
+    before, labels = set(folder.glob("*")), []
+    yield labels
+    labels += sorted(path.name.rpartition("-")[0] for path in set(folder.glob("*")) - before)
+
+
 class Stopped(Exception):
     """Stands for the loss of the application."""
 

@@ -15,6 +15,7 @@ from tests.messy import messy_tables
 from tests.support import (
     Stopped,
     assert_same_table,
+    scratch_left,
     stated,
     stopping_at_commit,
     write_part,
@@ -43,11 +44,18 @@ class Agency:
 
     def refresh(self, load_dir=None):
         """The kinds of change in the report, and how many conversions and monthly costs were computed."""
-        with mock.patch.object(publishing, "Restatement", wraps=publishing.Restatement) as restated:
+        restatement, computed = publishing.Restatement, []
+
+        def counting(table, old, new):
+            computed.append(new.count())
+            return restatement(table, old, new)
+
+        with mock.patch.object(publishing, "Restatement", counting), scratch_left(self.spark) as left:
             options = {"folder": str(self.folder / "report"), "load_dir": load_dir}
             changes = channel_roi_refresh(self.spark, self.data_dir, self.settings, **options)
         assert_same_table(self.report.read(), self.expected())
-        return {row.change for row in changes.collect()}, sum(call.args[2].count() for call in restated.call_args_list)
+        assert left == ["report-changes"]
+        return {row.change for row in changes.collect()}, sum(computed)
 
     def expected(self):
         return stated(self.data_dir, "channel_roi_backfill", self.settings.corrections)
