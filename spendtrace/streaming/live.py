@@ -38,6 +38,9 @@ _STANDING = "retracted IS NOT TRUE"
 class LiveTable(ABC):
     """A result table with the columns of `schema`, and the stream that upserts it by `key`.
 
+    Every batch adds a layer to the table. Beyond `max_layers` the stream compacts it, so that neither reading nor
+    committing gets slower with the number of batches.
+
     Args:
         spark: The session.
         data_dir: The folder of raw tables. New files of the `inputs` are picked up as they appear.
@@ -49,6 +52,7 @@ class LiveTable(ABC):
     key: tuple[str, ...]
     schema: str
     mode = "update"
+    max_layers = 128
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None):
         self.spark = session_with(spark, STATE_STORE)
@@ -78,7 +82,7 @@ class LiveTable(ABC):
         return latest.where(_STANDING).drop("batch_id", "retracted")
 
     def compact(self) -> None:
-        """Rewrite the table without its outdated rows, which speeds up reading. The stream must be stopped."""
+        """Rewrite the table without its outdated rows, which speeds up reading. Call it only while stopped."""
         self.table.replace(self.current(self.table.read()).where(_STANDING))
 
     def start(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
@@ -113,6 +117,9 @@ class LiveTable(ABC):
 
     def _commit(self, changes: DataFrame, batch_id: int) -> None:
         self.table.append(self.rows_of(changes).withColumn("batch_id", F.lit(batch_id)), batch_id)
+        # Between two batches, the stream itself is the table's only writer.
+        if len(self.table.version().layers) > self.max_layers:
+            self.compact()
 
 
 class RelayedTable(LiveTable):
