@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,9 +12,8 @@ from pyspark.sql import functions as F
 from spendtrace.llm.batches import split_words
 from spendtrace.llm.blocks import KeyedBlocks, TextKeys, in_blocks
 from spendtrace.llm.context_tree import score_texts
-from spendtrace.sources.scratch import shared_folder
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, scratch_left, tuples
 
 
 def decisions(text, depth):
@@ -82,10 +79,9 @@ def test_every_block_is_scored_by_a_task_of_its_own(spark):
 
 
 def test_only_the_tables_that_the_result_reads_stay(spark):
-    folder = Path(urlparse(shared_folder(spark)).path, "spendtrace")
-    before = set(folder.glob("*"))
-    scored = score_texts(table(spark, [(1, "abab")]), depth=1)
-    assert sorted(path.name.rpartition("-")[0] for path in set(folder.glob("*")) - before) == ["blocks", "text-scores"]
+    with scratch_left(spark) as left:
+        scored = score_texts(table(spark, [(1, "abab")]), depth=1)
+    assert left == ["blocks", "text-scores"]
     assert scored.first().n_bytes == 4
 
 
