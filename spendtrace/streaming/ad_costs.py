@@ -86,3 +86,13 @@ def stream_ad_costs(
 ) -> DataFrame:
     """Stream ad readings into daily campaign cost, revising a day when its most frequent reading changes."""
     return LiveAdCosts(spark, data_dir, settings, folder).catch_up()
+
+
+def stream_settled_ad_costs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, folder: str | None = None
+) -> DataFrame:
+    """Stream ad readings into daily campaign cost, taking back a day's recent readings once it has a final one.
+
+    No day then costs twice, whichever feed reports it first. The `folder` must not be one of `stream_ad_costs`.
+    """
+    return LiveAdCosts(spark, data_dir, settings.corrected(prefer_final_feed=True), folder).catch_up()

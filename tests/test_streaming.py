@@ -123,5 +123,6 @@ def test_final_readings_take_back_recent_ones_in_either_order(spark, tmp_path, a
         assert_same_table(live.catch_up(), expected)
         seen.append(set(tuples(expected.select(live.key))))
     assert bool(seen[0] - seen[1]) == (arrivals[0] == "recent"), "only stored rows of recent readings can vanish"
+    assert_same_table(expected, stated(data_dir, "stream_settled_ad_costs"))
     live.compact()
     assert live.table.read().count() == expected.num_rows
