@@ -2,8 +2,9 @@
 
 This is the as-of join behind the attribution models. Joining leads to their visitor's sessions would
 form every pair, and a window per visitor would hand all of a robot's sessions to one task. Here each
-timeline is cut into slices of an hour. One window runs inside each slice. A second runs over the slice
-totals, of which a visitor has at most one per hour of history, and carries them into the other slices.
+timeline is cut into slices of a minute. One window runs inside each slice. A second runs over the slice
+totals, of which a visitor has at most one per minute of history, and carries them into the other slices.
+A robot with 300 billion touches, spread over a year, thus puts about half a million rows into either.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from spendtrace.functions.dates import floor_div, micros
 from spendtrace.operators.joins import never_null, stack
 
-SLICE = timedelta(hours=1)
+SLICE = timedelta(minutes=1)
 
 
 class Running(NamedTuple):
@@ -69,13 +70,10 @@ def read_marks(points: DataFrame, line: Sequence[str], measures: Mapping[str, Ru
     """The marked points of a `timeline` with one column for each running measure."""
     part = [*line, "slice"]
     # Both branches below read this one narrow shuffle; the measures are computed after it.
-    sliced = (
-        points.withColumn("slice", never_null(floor_div(F.col("instant"), micros(SLICE))))
-        .repartition(*part)
-        .withColumns({name: measure.value for name, measure in measures.items()})
-    )
-    near = sliced.withColumns(_running(measures, part, "instant", inclusive=True)).where("marks IS NOT NULL")
-    totals = sliced.groupBy(*part).agg(
+    sliced = points.withColumn("slice", never_null(floor_div(F.col("instant"), micros(SLICE)))).repartition(*part)
+    near = _within_slices(sliced, part, measures).where("marks IS NOT NULL")
+    slices = sliced.withColumns(_values(measures)).groupBy(*part)
+    totals = slices.agg(
         F.max(F.when(F.isnotnull("marks"), F.col("instant"))).alias("last_mark"),
         *(measure.aggregate(name).alias(name) for name, measure in measures.items()),
     )
@@ -88,6 +86,19 @@ def read_marks(points: DataFrame, line: Sequence[str], measures: Mapping[str, Ru
     return near.join(far, part).select(*line, "instant", "marks", *merged)
 
 
+def _within_slices(points: DataFrame, part: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
+    """The measures of each direction are worked out after the sort that they need, so that it moves narrow rows."""
+    for ahead, order in ((True, F.desc("instant")), (False, F.asc("instant"))):
+        if chosen := {name: measure for name, measure in measures.items() if measure.ahead == ahead}:
+            valued = points.sortWithinPartitions(*part, order).withColumns(_values(chosen))
+            points = valued.withColumns(_running(chosen, part, "instant", inclusive=True))
+    return points
+
+
+def _values(measures: Mapping[str, Running]) -> dict[str, Column]:
+    return {name: measure.value for name, measure in measures.items()}
+
+
 def _running(measures: Mapping[str, Running], part: Sequence[str], order: str, inclusive: bool) -> dict[str, Column]:
     rows = Window.partitionBy(*part)
     so_far = rows.orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)

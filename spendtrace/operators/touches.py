@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendtrace.functions.channels import ChannelRules, first_position, last_position
 from spendtrace.functions.dates import floor_div, micros, to_micros
 from spendtrace.operators.joins import lookup, never_null, stack
-from spendtrace.operators.sessions import TOUCH, Recency, session_touches
+from spendtrace.operators.sessions import TOUCH, Recency, session_touches, visitor_filter
 from spendtrace.operators.timeline import greatest_so_far, least_ahead, least_so_far, read_marks, timeline, total_so_far
 from spendtrace.sources.scratch import materialize
 
@@ -93,7 +93,7 @@ def decayed_shares(leads: DataFrame, sessions: DataFrame, rules: ChannelRules, h
     That sum restarts in each era, lest it overflow, and whole earlier eras are scaled back in afterwards.
     """
     timed, era_length = _timed(leads), _ERA_HALF_LIVES * micros(half_life)
-    points = materialize(_points_until_leads(timed, session_touches(sessions, rules)), "touch-points")
+    points = _points_until_leads(timed, session_touches(sessions, rules))
     points = points.withColumn("era", never_null(floor_div(F.col("instant"), era_length)))
     growth = F.pow(2.0, F.pmod("instant", F.lit(era_length)) / micros(half_life))
     weights = {f"weight_{p}": F.when(_touched(p), growth) for p in range(len(rules.channels))}
@@ -130,9 +130,10 @@ def _touched(position: int) -> Column:
 def _points_until_leads(
     timed: DataFrame, touches: DataFrame, line: str = "client_id", span: int | None = None
 ) -> DataFrame:
-    """A timeline that is marked at every lead and, given a `span`, that long before it as well.
+    """A stored timeline that is marked at every lead and, given a `span`, that long before it as well.
 
-    Most visitors never enquire, so touches that no mark can see are dropped first.
+    Touches that no mark can see are left out. Most visitors never enquire, and theirs are dropped at the scan: by the
+    join itself if Spark can broadcast the enquirers, and otherwise by a runtime Bloom filter of them.
     """
     marks = timed.selectExpr(line, "instant", f"{_AT_LEAD} AS marks").dropna()
     visible = "instant <= last_mark"
@@ -140,4 +141,7 @@ def _points_until_leads(
         both = f"stack(2, instant, {_AT_LEAD}, instant - {span}, {_BEFORE_WINDOW}) AS (instant, marks)"
         marks, visible = marks.selectExpr(line, both), "instant BETWEEN first_mark AND last_mark"
     extents = marks.groupBy(line).agg(F.min("instant").alias("first_mark"), F.max("instant").alias("last_mark"))
-    return timeline(lookup(touches, extents, [line], "left_semi", visible), marks, [line])
+    stored = materialize(extents, "mark-extents")
+    # This leaves out no row, but Spark builds Bloom filters from no table that it reads without a comparison.
+    seen = lookup(touches, stored.where("first_mark <= last_mark"), [line], "left_semi", visible)
+    return materialize(timeline(seen, marks, [line]), "touch-points", visitor_filter(stored.count()))

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 
 from spendtrace.functions.dates import micros
 from spendtrace.jobs import all_jobs
+from spendtrace.operators.touches import prior_touch
 from spendtrace.plans.flow import Flow
 from spendtrace.session import session_with
 from spendtrace.settings import DEFAULTS
@@ -19,7 +20,6 @@ from spendtrace.sources.schemas import SCHEMAS
 from tests.support import (
     assert_rows,
     executed_nodes,
-    final_plan,
     initial_plan,
     shuffled_rows,
     write_tables,
@@ -105,8 +105,23 @@ def test_last_touch_neither_sorts_nor_windows_the_sessions(spark, messy_dir):
 
 
 def test_timeline_branches_share_one_pass_over_the_sessions(verbose, messy_dir):
-    plan = final_plan(all_jobs()["multi_touch_attribution"](verbose, messy_dir))
+    plan = whole_plan(verbose, messy_dir, "multi_touch_attribution")
     assert len(scans(plan, "web_sessions")) == 1
+    assert len(re.findall(r"^FileScan .*/touch-points-", plan, re.MULTILINE)) == 1
+    assert len(re.findall(r"^Sort \[client_id.*, slice.*, instant", plan, re.MULTILINE)) == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_visitors_who_never_enquire_are_not_shuffled_into_timelines(spark, tmp_path, broadcast_limit):
+    visits = [(str(visitor), datetime(2022, 6, 1), "google", "organic", None) for visitor in range(30_000)]
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    sessions = Flow.open(session, write_tables(tmp_path, {"web_sessions": visits})).sources["web_sessions"]
+    leads = session.range(-1, 100).selectExpr("string(id) AS client_id", "TIMESTAMP_NTZ '2022-06-02' AS lead_utc")
+    with written_tables() as written:
+        touched = prior_touch(leads, sessions, DEFAULTS.last_touch_rules).select("client_id", "prior_touch")
+    assert_rows(touched, [("-1", None), *((str(visitor), "SEO") for visitor in range(100))])
+    assert sum(map(shuffled_rows, (*written, touched))) < 2000
+    assert ("might_contain" in executed_nodes(written[-1])) == (broadcast_limit == "-1")
 
 
 def test_helpers_reach_a_worker_that_lacks_the_package():
