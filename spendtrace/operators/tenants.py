@@ -13,7 +13,7 @@ depends on the registry alone and grows in proportion to it, so it serves stream
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +91,14 @@ class AccountBridge:
         """`(kind, tenant_id, account)` for some of the `SINGLE_ACCOUNTS`. A registry row without one gives a null."""
         return self._of_kind(*kinds).selectExpr("kind", "tenant_id", "listing AS account")
 
+    def listings(self) -> DataFrame:
+        """The distinct `(tenant_id, kind, listing, copies)`: all that the joins depend on, without the index."""
+        return self.table.select("tenant_id", "kind", "listing", "copies").distinct()
+
+    def of_tenants(self, tenants: DataFrame) -> AccountBridge:
+        """The part of the bridge that leads to the tenants in a table of `tenant_id`."""
+        return replace(self, table=materialize(lookup(self.table, tenants, ["tenant_id"], "left_semi"), "bridge"))
+
     def _of_kind(self, *kinds: str) -> DataFrame:
         if missing := set(kinds).difference(self.kinds):
             raise ValueError(f"this bridge was built without {', '.join(sorted(missing))} accounts")

@@ -43,6 +43,12 @@ class Flow:
         other._bridge = self.bridge
         return other
 
+    def with_accounts_of(self, tenants: DataFrame) -> Flow:
+        """A flow in which only the tenants in a table of `tenant_id` have outside accounts, and hence costs."""
+        other = Flow(self.sources, self.settings)
+        other._bridge = self.bridge.of_tenants(tenants)
+        return other
+
     @property
     def registry(self) -> DataFrame:
         """The tenants' accounts in the outside systems."""

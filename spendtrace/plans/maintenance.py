@@ -11,6 +11,9 @@ keys that it touches, and from there to the rows that depend on them:
 
 Those rows are computed anew from their whole history, which the raw tables are narrowed to before anything is
 aggregated. Nothing is added to a stored value, so naming the same load twice, or too large a load, does no harm.
+
+The registry is edited rather than added to, so no load is trusted to tell of it. The accounts that the report was made
+with are stored too, and a tenant whose accounts now differ has its buyers and all its costs computed anew.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.functions.text import digits_of
-from spendtrace.operators import keys, matching, publishing, report, retainers
+from spendtrace.operators import keys, ledger, matching, publishing, report, retainers
 from spendtrace.operators.joins import lookup, stack
 from spendtrace.operators.keys import MATCH_KEY
 from spendtrace.operators.matching import LEDGER, UPLOAD
@@ -41,6 +44,7 @@ _CONVERSIONS = (
     "revenue decimal(38,2), last_touch string"
 )
 _COSTS = "tenant_id string, channel string, month date, cost decimal(38,6)"
+_LISTINGS = "tenant_id string, kind string, listing string, copies bigint"
 _TENANT_MONTH = ("tenant_id", "month")
 
 
@@ -53,13 +57,14 @@ class MaintainedReport:
     """A `published_report` with the stored tables behind it.
 
     The report changes in one commit, so a stop leaves the old one or the new one. A seal, written last, names the
-    versions of all three tables and the settings. Without a seal that fits, the next refresh recomputes everything.
+    versions of all four tables and the settings. Without a seal that fits, the next refresh recomputes everything.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         self.report = published_report(spark, folder)
         self.conversions = StoredTable(spark, f"{folder}/conversions", _CONVERSIONS, dated_by="month")
         self.costs = StoredTable(spark, f"{folder}/costs", _COSTS, dated_by="month")
+        self.listings = StoredTable(spark, f"{folder}/listings", _LISTINGS)
         self._spark = spark
         self._folder = folder
         self._settings = settings
@@ -71,8 +76,8 @@ class MaintainedReport:
 
         Args:
             sources: All history, the load included.
-            load: At least the rows that were added or removed since the last refresh. Without it, or if it holds
-                a registry row, any account may have moved, and everything is recomputed.
+            load: At least the rows that were added or removed since the last refresh, those of the registry aside.
+                Without it, everything is recomputed.
         """
         was_sealed = self._seal().exists()
         with scratch_scope():
@@ -86,9 +91,9 @@ class MaintainedReport:
 
     def _restate(self, flow: Flow, load: Sources | None) -> DataFrame:
         """Commit the changed conversions and costs, and return the tenant and month of each."""
-        if load is not None and load["registry"].isEmpty():
-            arrived = flow.over(load)
-            steps = partial(self._restated_conversions, flow, arrived), partial(self._restated_costs, flow, load)
+        tenants = self._changed_tenants(flow)
+        if load is not None:
+            steps = (partial(step, flow, load, tenants) for step in (self._restated_conversions, self._restated_costs))
         else:
             steps = (
                 lambda: publishing.Restatement(self.conversions, self.conversions.read(), flow.attributed),
@@ -96,25 +101,41 @@ class MaintainedReport:
             )
         restatements = run_together(self._spark, *steps)
         run_together(self._spark, *(restatement.commit for restatement in restatements))
+        if tenants is not None:
+            self.listings.replace(flow.bridge.listings())
         return stack(*(restatement.changes.select(*_TENANT_MONTH) for restatement in restatements))
 
-    def _restated_conversions(self, flow: Flow, arrived: Flow) -> publishing.Restatement:
-        buyers, visitors = materialize_together(
-            changed_buyers=_changed_buyers(flow, arrived),
-            changed_visitors=arrived.sources["web_sessions"].select("client_id").distinct(),
-        )
+    def _changed_tenants(self, flow: Flow) -> DataFrame | None:
+        """The tenants that have gained, lost or repeated an account since the last refresh, if there are any."""
+        both = stack(self.listings.read(), flow.bridge.listings())
+        one_sided = both.groupBy(*both.columns).count().where("count = 1 AND tenant_id IS NOT NULL")
+        tenants = materialize(one_sided.select("tenant_id").distinct(), "changed-tenants")
+        return None if tenants.isEmpty() else tenants
+
+    def _restated_conversions(self, flow: Flow, load: Sources, tenants: DataFrame | None) -> publishing.Restatement:
         stored = self.conversions.read()
         buyer = F.when(F.col("path") == LEDGER, _contact("entity_id")).otherwise(_sale("entity_id"))
+        changed = _changed_buyers(flow, flow.over(load))
+        if tenants is not None:
+            # Only the stored rows still know the buyers of a ledger that a tenant has lost.
+            changed = changed.union(_of_tenants(stored, tenants).select(buyer)).union(_present_buyers(flow, tenants))
+        buyers, visitors = materialize_together(
+            changed_buyers=changed.distinct(), changed_visitors=load["web_sessions"].select("client_id").distinct()
+        )
         rematched = _among(stored, buyer, buyers)
         revisited = lookup(_among(stored, buyer, buyers, "left_anti"), visitors, ["client_id"], "left_semi")
         anew = flow.with_last_touch(stack(revisited.drop("last_touch"), _conversions_of(buyers, flow)))
         return publishing.Restatement(self.conversions, rematched.union(revisited), anew)
 
-    def _restated_costs(self, flow: Flow, load: Sources) -> publishing.Restatement:
+    def _restated_costs(self, flow: Flow, load: Sources, tenants: DataFrame | None) -> publishing.Restatement:
         months = _cost_months(flow, load)
+        is_loaded = month_label("month").isin(*months)
         costed = flow.over(flow.sources.during(*map(date.fromisoformat, months)))
-        anew = _reportable(costed.monthly_costs).where(month_label("month").isin(*months))
-        return publishing.Restatement(self.costs, self.costs.read(months), anew)
+        old, anew = self.costs.read(months), costed.monthly_costs.where(is_loaded)
+        if tenants is not None:
+            old = stack(old, _of_tenants(self.costs.read(), tenants).where(~is_loaded))
+            anew = stack(anew, flow.with_accounts_of(tenants).monthly_costs.where(~is_loaded))
+        return publishing.Restatement(self.costs, old, _reportable(anew))
 
     def _whole_report(self) -> DataFrame:
         return report.channel_roi(self.conversions.read(), self.costs.read())
@@ -145,6 +166,20 @@ def _among(rows: DataFrame, buyer: Column, buyers: DataFrame, how: str = "left_s
     return lookup(rows.withColumn("buyer", buyer), buyers, ["buyer"], how).drop("buyer")
 
 
+def _of_tenants(rows: DataFrame, tenants: DataFrame) -> DataFrame:
+    return lookup(rows, tenants, ["tenant_id"], "left_semi")
+
+
+def _present_buyers(flow: Flow, tenants: DataFrame) -> DataFrame:
+    """The contacts in the tenants' ledgers, and their uploaded sales, which other calls may now match."""
+    contacts = _of_tenants(ledger.tenant_contacts(flow.sources["contacts"], flow.bridge), tenants)
+    return _buyers(contacts, _of_tenants(flow.sources["uploaded_sales"], tenants))
+
+
+def _buyers(contacts: DataFrame, sales: DataFrame) -> DataFrame:
+    return contacts.select(_contact("contact_id").alias("buyer")).union(sales.select(_sale("sale_id")))
+
+
 def _changed_buyers(flow: Flow, arrived: Flow) -> DataFrame:
     """The buyers that have a row in the load, or a key that a lead in the load has."""
     sources, settings = flow.sources, flow.settings
@@ -161,7 +196,7 @@ def _changed_buyers(flow: Flow, arrived: Flow) -> DataFrame:
         lookup(keys.sale_match_keys(sources["uploaded_sales"], settings), lead_keys, MATCH_KEY, "left_semi"),
         arrived.sources["uploaded_sales"],
     )
-    return contacts.select(_contact("contact_id").alias("buyer")).union(sales.select(_sale("sale_id"))).distinct()
+    return _buyers(contacts, sales)
 
 
 def _conversions_of(buyers: DataFrame, flow: Flow) -> DataFrame:

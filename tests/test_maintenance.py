@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from unittest import mock
 
 import pytest
 
 from spendtrace.operators import publishing
+from spendtrace.plans import maintenance
 from spendtrace.plans.maintenance import published_report
 from spendtrace.plans.report import channel_roi_refresh
 from spendtrace.settings import DEFAULTS, Corrections, Settings
@@ -103,13 +105,34 @@ def test_after_a_stop_the_old_report_stands_and_any_later_refresh_mends_it(agenc
     assert "update" in agency.refresh(agency.receive(web_sessions=[]))[0]
 
 
+def test_a_registry_that_is_edited_in_place_restates_only_the_tenants_concerned(agency):
+    registry = TABLES["registry"][HELD_BACK["registry"] :]
+    costs = stated(agency.data_dir, "monthly_channel_costs").drop_null()
+    leaving = next(tenant for tenant, *_ in registry if tenant in costs["tenant_id"].to_pylist())
+    handed_over = [("successor" if tenant == leaving else tenant, *accounts) for tenant, *accounts in registry]
+    write_part(agency.folder / "raw", "registry", handed_over)
+
+    with mock.patch.object(publishing, "Restatement", side_effect=publishing.Restatement) as restated:
+        with mock.patch.object(maintenance, "scratch_scope", nullcontext):
+            load = Sources.from_load(agency.spark, agency.receive(web_sessions=[]))
+            report = maintenance.MaintainedReport(agency.spark, str(agency.folder / "report"))
+            changes = report.refresh(Sources.from_parquet(agency.spark, agency.data_dir), load)
+    assert_same_table(agency.report.read(), agency.expected())
+    assert leaving in {row.tenant_id for row in changes.collect() if row.change != "same"} <= {leaving, "successor"}
+    [recosted] = (call.args[2] for call in restated.call_args_list if call.args[0] is report.costs)
+    assert "successor" in {row.tenant_id for row in recosted.collect()} <= {leaving, "successor"}
+
+    version = report.listings.version()
+    assert agency.refresh(agency.receive(web_sessions=[])) == ({"same"}, 0) and report.listings.version() == version
+
+
 def test_other_settings_do_not_build_on_the_stored_tables(spark, tmp_path):
     agency = Agency(spark, tmp_path, DEFAULTS)
     agency.report.replace(agency.report.read())
     agency.refresh()
     agency.settings = Settings(corrections=Corrections.all())
     assert "update" in agency.refresh(agency.receive(web_sessions=[]))[0]
-    assert "update" in agency.refresh(agency.receive(*TABLES.keys() - {"registry"}))[0]
+    assert "update" in agency.refresh(agency.receive(*TABLES))[0]
 
 
 def test_a_missing_load_is_an_error_rather_than_an_empty_one(spark, tmp_path):
