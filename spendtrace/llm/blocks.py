@@ -122,7 +122,7 @@ class KeyedBlocks:
             return pa.concat_tables(_block_sums(texts, keys, table, names))
 
         texts, needed = self._by_block(
-            self.blocks.select("block", "serial", "text"), self.counts.drop("uses").join(values, "key")
+            self.blocks.select("block", "serial", "text"), self.counts.drop("uses").join(values.hint("merge"), "key")
         )
         schema = ", ".join(["serial long", "n_keys long", *(f"{name} double" for name in names)])
         return texts.cogroup(needed).applyInArrow(add_up, schema)

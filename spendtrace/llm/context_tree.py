@@ -7,6 +7,7 @@ by how well each side explains the training texts. That averages over every way
 
 The tree is one table per depth. Counts are summed from the leaves up, and the mixture is joined from the root down.
 A node has at most 256 children, so nothing is skewed, and no part of the model is collected or broadcast.
+Every join asks for a merge: counts compress so well that Spark would take a table of millions of nodes for a small one.
 """
 
 from __future__ import annotations
@@ -67,8 +68,8 @@ def score_texts(
         (-F.col("score") * math.log2(10) / F.col("n_keys")).alias("bits_per_byte"),
     )
     if baseline:
-        scores = scores.join(unigram_scores(blocks), "serial")
-    named = blocks.select("serial", "id", "training").join(scores, "serial").drop("serial")
+        scores = scores.join(unigram_scores(blocks).hint("merge"), "serial")
+    named = blocks.select("serial", "id", "training").join(scores.hint("merge"), "serial").drop("serial")
     return named.withColumnRenamed("id", id_column)
 
 
@@ -108,11 +109,11 @@ def _gram_scores(blocks: KeyedBlocks, depth: int) -> DataFrame:
     mixed = _mix(root.withColumns({"lean": F.lit(0.0), "rest": F.lit(1.0)}))
     for length, level in enumerate(deeper):
         children = level.withColumn("parent", _ancestor(length))
-        mixed = _mix(children.join(mixed.withColumnRenamed("node", "parent"), "parent"))
+        mixed = _mix(children.join(mixed.withColumnRenamed("node", "parent").hint("merge"), "parent"))
     chances = store(mixed.drop("rest"), "decisions")
     release(leaves, *levels)
     score = F.sum(F.log10(0.5 + F.col("lean") * (2 * F.col("bit") - 1)))
-    scores = decisions.join(chances, "node").groupBy("key").agg(score.cast("float").alias("score"))
+    scores = decisions.join(chances.hint("merge"), "node").groupBy("key").agg(score.cast("float").alias("score"))
     stored = store(scores, "gram-scores")
     release(grams, chances)
     return stored

@@ -13,7 +13,7 @@ from spendtrace.llm.batches import split_words
 from spendtrace.llm.blocks import KeyedBlocks, TextKeys, in_blocks
 from spendtrace.llm.context_tree import score_texts
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
-from tests.support import assert_rows, scratch_left, tuples
+from tests.support import assert_rows, executed_nodes, initial_plan, scratch_left, tuples, written_tables
 
 
 def decisions(text, depth):
@@ -89,3 +89,9 @@ def test_a_block_without_any_word(spark):
     scored = score_texts(table(spark, [(1, None), (2, " ")]), depth=0, baseline=True)
     expected = (1, 1, 2, math.log10(2.5 / 3))
     assert_rows(scored.select("n_tokens", "n_known", "train_tokens", "base_score"), [expected] * 2)
+
+
+def test_neither_model_nor_scores_are_broadcast_however_small_their_files(spark):
+    with written_tables() as written:
+        scored = score_texts(table(spark, [(1, "abab ab")]), depth=2, baseline=True)
+    assert not [plan for plan in (*map(initial_plan, written), executed_nodes(scored)) if "Broadcast" in plan]
