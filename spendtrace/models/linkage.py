@@ -28,13 +28,16 @@ from spendtrace.operators.ranking import first_per_group
 from spendtrace.operators.similarity import mistyped_keys
 from spendtrace.settings import Settings
 from spendtrace.sources import Sources
-from spendtrace.sources.scratch import materialize_together
+from spendtrace.sources.scratch import materialize
 
 LEAD = ("lead_utc", "lead_type", "lead_id")
 SENDER = ("sender", "tenant_id")
 CLUE = ("clue", "tenant_id", "clue_type")
+_HOLDING = ("entity_id", "path", "value")
 LOCAL_DIGITS = 8
 SOON_DAYS = 45
+# The most senders and buyers of a clue that are gathered in one row. Those of a busier clue meet in joins.
+GATHERED_HOLDERS = 1024
 
 # The levels at which a pair can agree on each field, best first. A field that either side lacks is null.
 LEVELS = {
@@ -62,7 +65,7 @@ class PairCounts(NamedTuple):
 
 
 def buyer_values(sources: Sources, sightings: DataFrame, settings: Settings) -> DataFrame:
-    """Each clean phone or email `value` of the `matching.buyer_sightings` that have an id and a sale date."""
+    """Each clean phone or email `value` of the `matching.buyer_sightings` with an id and a sale date, with repeats."""
 
     def values(table: str, path: str, id_column: str, key_type: str, fields: Sequence[str]) -> DataFrame:
         filled = keys.filled_fields(identity.tenant_rows(sources, table), [id_column, "tenant_id"], fields)
@@ -77,7 +80,7 @@ def buyer_values(sources: Sources, sightings: DataFrame, settings: Settings) ->
         values("uploaded_sales", UPLOAD, "sale_id", "email", keys.SALE_EMAILS),
     )
     dated = sightings.where("first_sale_date IS NOT NULL").select(*BUYER)
-    return lookup(known.where("value <> ''").distinct(), dated, BUYER, "left_semi")
+    return lookup(known.where("value <> ''"), dated, BUYER, "left_semi")
 
 
 def lead_records(sources: Sources, settings: Settings) -> DataFrame:
@@ -232,23 +235,75 @@ def _candidates(values: DataFrame, enquiries: DataFrame, min_probability: float)
     clue need not meet. Those that agree on both the phone and the email meet on whichever is the sender's rarer.
     """
     senders = enquiries.where("previous_day IS NULL").select(*SENDER)
-    given = _with_clues(senders, "sender.phone", "sender.email")
-    people = F.expr("greatest(count(DISTINCT sender.phone), count(DISTINCT sender.email)) AS people")
+    holders = stack(_with_clues(senders, "sender.phone", "sender.email"), _buyer_clues(values, senders))
+    found = materialize(_meetings(holders, min_probability), "clue-meetings", compression="zstd")
+    wanted = found.where("sender IS NULL").select(*CLUE, *_HOLDING).distinct()
     most_crowded = "first(clue_type) OVER (PARTITION BY sender, tenant_id ORDER BY people DESC, clue_type)"
-    counted = lookup(given, given.groupBy(*CLUE).agg(people), CLUE, "inner").withColumn("common", F.expr(most_crowded))
-    offered, wanted = materialize_together(sender_clues=counted, buyer_clues=_buyer_clues(values, senders))
-
-    telling = offered.where(f"people * {min_probability} <= 1 OR (clue_type = 'number') <> (common = 'number')")
-    pairs = lookup(wanted, telling, CLUE, "inner").select(*BUYER, "sender").distinct()
-    shared = lookup(lookup(pairs, offered, SENDER, "inner"), wanted, [*BUYER, "clue_type", "clue"], "inner")
-    agreed = shared.groupBy(*BUYER, "sender").agg(
-        *(F.expr(f"bool_or(value = sender.{field}) AS same_{field}") for field in ("phone", "email")),
-        *(F.expr(f"bool_or(clue_type = '{kind}') AS by_{kind}") for kind in ("number", "email", "name")),
-        F.min("people").alias("people"),
-    )
+    is_rarer = f"(clue_type = 'number') <> ({most_crowded} = 'number') AS is_rarer"
+    crowded = materialize(found.where("path IS NULL").selectExpr(*CLUE, "sender", "people", is_rarer), "crowded-clues")
+
+    met = stack(found.where("clue IS NULL"), lookup(wanted, crowded.where("is_rarer"), CLUE, "inner"))
+    pairs = materialize(_per_pair(_agreements(met)), "met-pairs")
+    unasked = lookup(pairs.select(*BUYER, "sender"), crowded.where("NOT is_rarer"), SENDER, "inner")
+    agreed = _per_pair(stack(pairs, _agreements(lookup(unasked, wanted, [*BUYER, "clue_type", "clue"], "inner"))))
     return agreed.withColumn("people", F.expr("IF(by_number AND by_email, 1, people)"))
 
 
+def _meetings(holders: DataFrame, min_probability: float) -> DataFrame:
+    """From rows of a `CLUE` with a sender or with a buyer's `_HOLDING`, each clue's pairs and its number of `people`.
+
+    The holders of a crowded clue are not paired. They keep their own rows, which alone have the `clue`.
+    All clues but the busiest are counted and paired in one shuffle.
+    """
+    marked = holders.withColumn("mark", F.xxhash64(*CLUE))
+    busiest = marked.groupBy("mark").count().where(F.col("count") > GATHERED_HOLDERS).select("mark")
+    busiest = materialize(busiest, "busy-clues")
+    is_telling = f"people * {min_probability} <= 1"
+    found = _gathered(lookup(marked, busiest, ["mark"], "left_anti").drop("mark"), is_telling)
+    if busiest.isEmpty():
+        return found
+    busy = materialize(lookup(marked, busiest, ["mark"], "left_semi").drop("mark"), "busy-holders")
+    return stack(found, _joined(busy, is_telling))
+
+
+def _gathered(holders: DataFrame, is_telling: str) -> DataFrame:
+    """The `_meetings` of clues that have so few holders that these fit in a row."""
+    clues = holders.repartition(*CLUE).groupBy(*CLUE).agg(
+        F.collect_list("sender").alias("senders"),
+        F.collect_list(F.when(F.isnull("sender"), F.struct(*_HOLDING))).alias("buyers"),
+    )
+    people = F.greatest(*(F.size(F.array_compact(F.array_distinct(f"senders.{name}"))) for name in ("phone", "email")))
+    given = clues.where("size(senders) > 0").withColumn("people", people.cast("long"))
+    senders = f"explode(IF({is_telling}, senders, array_append(senders, NULL))) AS sender"
+    buyers = f"explode(IF({is_telling} OR sender IS NULL, buyers, array(NULL))) AS buyer"
+    rows = given.selectExpr(*CLUE, "people", "buyers", senders).selectExpr(*CLUE, "people", "sender", buyers)
+    return rows.selectExpr(f"IF({is_telling}, NULL, clue) AS clue", "clue_type", *SENDER, "people", "buyer.*")
+
+
+def _joined(holders: DataFrame, is_telling: str) -> DataFrame:
+    """The `_meetings` of clues with any number of holders, which many tasks can share."""
+    given = holders.where("sender IS NOT NULL").select(*CLUE, "sender")
+    wanted = holders.where("sender IS NULL").select(*CLUE, *_HOLDING).distinct()
+    people = F.expr("greatest(count(DISTINCT sender.phone), count(DISTINCT sender.email)) AS people")
+    counts = materialize(given.groupBy(*CLUE).agg(people), "busy-people")
+    given, wanted = (lookup(rows, counts, CLUE, "inner") for rows in (given, wanted))
+    pairs = lookup(wanted.where(is_telling).drop("people"), given.where(is_telling), CLUE, "inner")
+    return stack(pairs.drop("clue"), stack(given, wanted).where(f"NOT ({is_telling})"))
+
+
+def _agreements(shared: DataFrame) -> DataFrame:
+    """What each clue that a buyer and a sender share says of them."""
+    same = (f"value = sender.{field} AS same_{field}" for field in ("phone", "email"))
+    kinds = (f"clue_type = '{kind}' AS by_{kind}" for kind in ("number", "email", "name"))
+    return shared.selectExpr(*BUYER, "sender", "people", *same, *kinds)
+
+
+def _per_pair(agreements: DataFrame) -> DataFrame:
+    flags = agreements.drop(*BUYER, "sender", "people").columns
+    pairs = agreements.groupBy(*BUYER, "sender")
+    return pairs.agg(*(F.bool_or(flag).alias(flag) for flag in flags), F.min("people").alias("people"))
+
+
 def _buyer_clues(values: DataFrame, senders: DataFrame) -> DataFrame:
     """The clues of each buyer's values, and the senders' emails that are one typing error away from one."""
     emails = values.where("key_type = 'email'")
@@ -260,7 +315,7 @@ def _buyer_clues(values: DataFrame, senders: DataFrame) -> DataFrame:
         "tenant_id", "buyer_key AS value", "'email' AS clue_type", "lead_key AS clue"
     )
     own = _with_clues(values, "IF(key_type = 'phone', value, NULL)", "IF(key_type = 'email', value, NULL)")
-    misspelled = lookup(emails, typos, ["value", "tenant_id"], "inner")
+    misspelled = materialize(lookup(emails, typos, ["value", "tenant_id"], "inner"), "misspelled-emails")
     return stack(own, misspelled).select(*BUYER, "clue_type", "clue", "value")
 
 

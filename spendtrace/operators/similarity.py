@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.operators.identity import BUYER_RECORDS
+from spendtrace.operators.joins import lookup, stack
 from spendtrace.operators.keys import MATCH_KEY
 from spendtrace.sources.scratch import materialize
 
+HEAD_CHARACTERS = 8
+# Up to this many keys on a block's smaller side, comparing all its pairs costs less than shuffling their variants.
+CROWD = 64
+_PAIR = ("tenant_id", "key_type", "lead_key", "buyer_key")
+
 
 def mistyped_keys(keys: DataFrame) -> DataFrame:
     """Every lead key that no buyer has, with every buyer key of its tenant and type that is one edit away.
 
-    Two texts are one edit apart exactly when they become equal by dropping one character from either, or
-    the same position from both. Joining on those variants finds all pairs without comparing any others.
-    The variants are shuffled as hashes, a few numbers each, and the texts are checked afterwards.
+    One edit leaves either the head of a text or the rest of it as it was, so only keys in a block that shares one of
+    these are compared. The keys of a crowded block meet on their variants instead, which loses no pair either.
 
     Args:
         keys: Rows of `identity.record_keys`.
@@ -25,31 +30,58 @@ def mistyped_keys(keys: DataFrame) -> DataFrame:
         `replace` that turns the lead's key into the buyer's.
     """
     sides = keys.groupBy(*MATCH_KEY).agg(F.bool_or(F.col("record_type").isin(*BUYER_RECORDS)).alias("of_buyer"))
-    sides = materialize(sides, "distinct-keys").withColumn("id", F.xxhash64(*MATCH_KEY))
-    leads, buyers = sides.where("NOT of_buyer"), sides.where("of_buyer")
+    blocks = _in_blocks(materialize(sides, "distinct-keys"))
+    sizes = blocks.groupBy("block").agg(F.expr("least(count_if(of_buyer), count_if(NOT of_buyer)) AS fewer"))
+    crowded = materialize(sizes.where(F.col("fewer") > CROWD).select("block"), "crowded-blocks")
+    leads = _side(lookup(blocks, crowded, ["block"], "left_anti"), "lead", "block")
+    pairs = leads.join(_side(blocks, "buyer", "block").hint("merge"), ["block", "tenant_id", "key_type"])
+    if not crowded.isEmpty():
+        crowd = materialize(lookup(blocks, crowded, ["block"], "left_semi").drop("block"), "crowded-keys")
+        pairs = stack(pairs, _sharing_a_variant(crowd))
+    growth = F.length("buyer_key") - F.length("lead_key")
+    edit = F.when(growth > 0, "insert").when(growth < 0, "delete").otherwise("replace")
+    near = pairs.where(F.levenshtein("lead_key", "buyer_key", 1) == 1)
+    return near.select(*_PAIR).distinct().withColumn("edit", edit)
+
+
+def _in_blocks(keys: DataFrame) -> DataFrame:
+    """Each key in the `block` of each `part`: its head, its rest, and what the rest is if the head lost a character."""
+    head = HEAD_CHARACTERS
+    parts = f"array(left(match_key, {head}), substring(match_key, {head + 1}), substring(match_key, {head}))"
+    cut = keys.selectExpr("*", f"posexplode({parts}) AS (part, block)")
+    return cut.withColumn("block", F.expr("xxhash64(tenant_id, key_type, part = 0, block)"))
+
+
+def _side(keys: DataFrame, side: str, *others: str) -> DataFrame:
+    own = keys.where(F.col("of_buyer") == (side == "buyer"))
+    return own.selectExpr("tenant_id", "key_type", f"match_key AS {side}_key", *others)
+
+
+def _sharing_a_variant(crowd: DataFrame) -> DataFrame:
+    """Pairs of keys `_in_blocks` that become equal by dropping a character from either, or the same position from both.
+
+    That is what being one edit apart means. The variants are shuffled as hashes, so the texts must still be checked.
+    """
+    crowd = crowd.withColumn("id", F.xxhash64(*MATCH_KEY))
     candidates = (
-        _variants(leads, "lead")
-        .join(_variants(buyers, "buyer").hint("merge"), "variant")
+        _variants(crowd.where("NOT of_buyer"), "lead")
+        .join(_variants(crowd.where("of_buyer"), "buyer").hint("merge"), "variant")
         .where("lead_gap = buyer_gap OR lead_gap = 0 OR buyer_gap = 0")
         .select("lead_id", "buyer_id")
         .distinct()
     )
-    lead_keys = leads.selectExpr("id AS lead_id", "tenant_id", "key_type", "match_key AS lead_key")
-    buyer_keys = buyers.selectExpr("id AS buyer_id", "tenant_id", "key_type", "match_key AS buyer_key")
-    pairs = candidates.join(lead_keys, "lead_id").join(buyer_keys, ["buyer_id", "tenant_id", "key_type"])
-    growth = F.length("buyer_key") - F.length("lead_key")
-    edit = F.when(growth > 0, "insert").when(growth < 0, "delete").otherwise("replace")
-    return pairs.where(F.levenshtein("lead_key", "buyer_key", 1) == 1).select(
-        "tenant_id", "key_type", "lead_key", "buyer_key", edit.alias("edit")
-    )
+    leads, buyers = (_side(crowd, side, f"id AS {side}_id") for side in ("lead", "buyer"))
+    return candidates.join(leads, "lead_id").join(buyers, ["buyer_id", "tenant_id", "key_type"]).select(*_PAIR)
 
 
 def _variants(keys: DataFrame, side: str) -> DataFrame:
-    """Each key whole, with a gap of 0, and once without each of its characters, counted from 1.
+    """Each key whole, with a gap of 0, and once without each character outside its `part`, counted from 1.
 
     There are many more variants than the size of the keys suggests, so they must not be broadcast.
     """
+    in_head = f"gap BETWEEN 1 AND {HEAD_CHARACTERS}"
+    gaps = keys.withColumn("gap", F.expr("explode(sequence(0, length(match_key)))"))
     shortened = "concat(left(match_key, gap - 1), substring(match_key, gap + 1))"
-    return keys.withColumn("gap", F.expr("explode(sequence(0, length(match_key)))")).selectExpr(
+    return gaps.where(f"CASE part WHEN 0 THEN NOT ({in_head}) WHEN 1 THEN {in_head} ELSE gap = 0 END").selectExpr(
         f"xxhash64(tenant_id, key_type, {shortened}) AS variant", f"id AS {side}_id", f"gap AS {side}_gap"
     )

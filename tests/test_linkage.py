@@ -8,8 +8,10 @@ from decimal import Decimal
 
 import pytest
 
+from spendtrace.models import linkage
+from spendtrace.operators import similarity
 from spendtrace.plans.predictions import probabilistic_lead_linkage
-from tests.support import stated, tuples, write_tables
+from tests.support import assert_rows, shuffled_rows, stated, tuples, write_tables, written_tables
 
 SOLD = date(2022, 6, 20)
 
@@ -102,3 +104,53 @@ def test_links_against_all_equal_and_near_candidates(spark, messy_dir, sample_di
     assert min(len(equal), len(near)) >= 100
     measured = len(right) / len(links), len(equal & right) / len(equal), len(near & right) / len(near)
     assert measured[0] > 0.9 and measured[1] > 0.95 and measured[2] > 0.8, (measured, len(equal), len(near))
+
+
+def email_keys(spark, leads, buyers):
+    rows = [("T", "email", key, kind) for kind, keys in (("form", leads), ("sale", buyers)) for key in keys]
+    return spark.createDataFrame(rows, "tenant_id string, key_type string, match_key string, record_type string")
+
+
+def test_typing_errors_are_found_without_shuffling_a_row_for_every_character(spark):
+    rng = random.Random(2)
+    emails = ["".join(rng.choices("abcdefgh", k=18)) + "@example.com" for _ in range(300)]
+    typed = [email[: n % 30] + "x" + email[n % 30 + 1 :] for n, email in enumerate(emails)]
+    with written_tables() as written:
+        found = similarity.mistyped_keys(email_keys(spark, typed, emails)).select("lead_key", "buyer_key")
+    assert_rows(found, zip(typed, emails))
+    assert sum(map(shuffled_rows, (*written, found))) < 10 * (len(emails) + len(typed))
+
+
+@pytest.mark.parametrize("crowd", [0, 3, 1000])
+def test_no_typing_error_is_lost_in_crowded_or_in_small_blocks(spark, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
+    buyers = {"abcdefghijkl"[:length] for length in (0, 2, 7, 8, 9, 12)} | {"a" * 9, "abcdefghzz", "abcdefghéé"}
+    cuts = [(key[:at], key[at + gone :]) for key in buyers for at in range(len(key) + 1) for gone in (0, 1, 2)]
+    keys = email_keys(spark, {head + new + rest for head, rest in cuts for new in ("", "x")} - buyers, buyers)
+    leads, sales = (keys.where(keys.record_type == kind).select("match_key").toDF(kind) for kind in ("form", "sale"))
+    expected = tuples(leads.crossJoin(sales.coalesce(1)).where("levenshtein(form, sale) = 1"))
+    assert_rows(similarity.mistyped_keys(keys).select("lead_key", "buyer_key"), expected)
+
+
+def test_busy_clues_give_the_same_pairs_as_gathered_ones(spark, monkeypatch):
+    rng = random.Random(4)
+    phones = [f"04{rng.randrange(10**8):08}" for _ in range(25)]
+    emails = [f"{name * 6}@{host}.example" for name in "abcdefghijkl" for host in ("north", "south")]
+    senders = {(rng.choice([*phones, None]), rng.choice([*emails, None])) for _ in range(70)}
+    enquiries = spark.createDataFrame(
+        [(sender, "T", None) for sender in senders],
+        "sender struct<phone: string, email: string>, tenant_id string, previous_day date",
+    )
+    known = {"phone": phones, "email": emails}
+    values = spark.createDataFrame(
+        [(str(buyer), "T", "upload", kind, rng.choice(known[kind])) for buyer in range(90) for kind in known],
+        "entity_id string, tenant_id string, path string, key_type string, value string",
+    )
+
+    def pairs():
+        return linkage._candidates(values, enquiries, 0.5).select("*", "sender.*").drop("sender")
+
+    gathered = tuples(pairs())
+    monkeypatch.setattr(linkage, "GATHERED_HOLDERS", 5)
+    assert len(gathered) > 90
+    assert_rows(pairs(), gathered)
