@@ -3,7 +3,8 @@
 Edges are sorted into even ranges, whatever the size of their tenant, and each task runs a union-find over a bounded
 number of them at a time. A node that gets different roots in different places links those roots, which gives a
 smaller graph to treat in the same way, until no edge is left. Roots are chosen by hash, so every step removes a
-constant share of the nodes however long the chains are.
+constant share of the nodes however long the chains are. A tenant that lies within one portion of edges is finished
+there, and its nodes are not shuffled again.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """`(tenant_id, node, component)` for every node of the edges `(tenant_id, node, neighbour)`.
 
     A component is named after its node with the lowest hash, however the work was divided. No value may be null.
-    A task holds about `edges_per_task` edges at a time. The result only joins stored tables, so it is cheap to reread.
+    A task holds about `edges_per_task` edges at a time. The result only reads stored tables, so it is cheap to reread.
     """
-    stored = materialize(edges, "edges")
+    stored = materialize(edges, "edges", compression="zstd")
     components = _contracted(stored, edges_per_task)
     release(stored)
     return components
@@ -37,36 +39,51 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _contracted(edges: DataFrame, edges_per_task: int) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_union_find, _portions(batches, edges_per_task))
+        for portion, cut_tenants in _portions(batches, edges_per_task):
+            nodes = _union_find(portion)
+            yield nodes.append_column("is_cut", pc.is_in(nodes["tenant_id"], pa.array(cut_tenants, pa.string())))
 
     # Edges that share a neighbour lie side by side, but a hub's edges can still fill many ranges.
-    order = ("tenant_id", "neighbour_lot", "node_lot")
-    drawn = edges.withColumns({f"{end}_lot": F.xxhash64(end) for end in ("node", "neighbour")})
-    ranges = drawn.repartitionByRange(*order).sortWithinPartitions(*order)
-    labels = materialize(ranges.mapInArrow(label, "tenant_id string, node string, component string"), "components")
+    lots = {f"{end}_lot": F.xxhash64(end) for end in ("neighbour", "node")}
+    order = ("tenant_id", *lots.values())
+    ranges = edges.repartitionByRange(*order).withColumns(lots).sortWithinPartitions("tenant_id", *lots)
+    labelled = ranges.mapInArrow(label, "tenant_id string, node string, component string, is_cut boolean")
+    stored = materialize(labelled, "components", compression="zstd")
+    finished, labels = (stored.where(test).drop("is_cut") for test in ("NOT is_cut", "is_cut"))
 
     # A node has one root for each portion of edges that it is in.
     roots = F.expr("sort_array(collect_list(struct(xxhash64(component), component))).component AS roots")
     disputed = materialize(reduce_groups(labels, NODE, roots).where("size(roots) > 1"), "disputed-nodes")
     if disputed.isEmpty():
-        return labels
+        return stored.drop("is_cut")
     links = disputed.selectExpr("tenant_id", "explode(roots) AS node", "roots[0] AS neighbour")
     merged = _contracted(links.where("node <> neighbour").distinct(), edges_per_task)
     once = stack(lookup(labels, disputed, NODE, "left_anti"), disputed.selectExpr(*NODE, "roots[0] AS component"))
     renamed = lookup(once, merged.toDF("tenant_id", "component", "merged"), ["component", "tenant_id"])
-    return renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    united = renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    return stack(finished, materialize(united, "united-components", compression="zstd"))
 
 
-def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    held, count = [], 0
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Sorted edges, fewer than twice `size` at a time, with those of their tenants that may have edges elsewhere.
+
+    A portion ends with a tenant if it can. The first and the last tenant of all may go on in other tasks.
+    """
+    held, count, begun = [], 0, None
     for piece in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
+        begun = [piece["tenant_id"][0].as_py()] if begun is None else begun
         held.append(piece)
         count += len(piece)
-        if count >= size:
-            yield pa.concat_batches(held)
-            held, count = [], 0
-    if held:
-        yield pa.concat_batches(held)
+        while count >= size:
+            edges = pa.concat_batches(held)
+            last = edges["tenant_id"][-1].as_py()
+            end = pc.index(edges["tenant_id"], last).as_py() or count
+            going_on = [last] if end == count else []
+            yield edges[:end], begun + going_on
+            held, count, begun = [edges[end:]], count - end, going_on
+    if count:
+        edges = pa.concat_batches(held)
+        yield edges, [*begun, edges["tenant_id"][-1].as_py()]
 
 
 def _union_find(edges: pa.RecordBatch) -> pa.RecordBatch:

@@ -21,9 +21,10 @@ def resolve(keys: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """`(tenant_id, kind, name, cluster_id)` for every record and every key of `identity.record_keys`.
 
     Keys are nodes of the graph too, so a key that many records share adds one edge for each of them.
+    Most records have several keys and few keys have several records, so it is a record's edges that stay together.
     """
     edges = keys.selectExpr(
-        "tenant_id", "concat(record_type, ':', record_id) AS node", "concat(key_type, ':', match_key) AS neighbour"
+        "tenant_id", "concat(record_type, ':', record_id) AS neighbour", "concat(key_type, ':', match_key) AS node"
     )
     return connected_components(edges, edges_per_task).selectExpr(
         "tenant_id",
@@ -49,15 +50,17 @@ def cross_device_touch(credited: DataFrame, resolved: DataFrame, sessions: DataF
 
     A conversion's visitors are those of its buyer's cluster, and its own.
     """
-    devices = resolved.where("kind = 'visitor'").selectExpr(*CLUSTER, "name AS client_id")
+    visitors = resolved.where("kind = 'visitor'").selectExpr(*CLUSTER, "name AS client_id")
     buyers = resolved.where(F.col("kind").isin(*BUYER_RECORDS)).selectExpr(
         *CLUSTER, "name AS entity_id", f"IF(kind = '{CONTACT}', '{LEDGER}', '{UPLOAD}') AS path"
     )
     conversions = materialize(
         credited.select(*BUYER, "client_id", "lead_utc").join(buyers, list(BUYER), "left"), "clustered-conversions"
     )
+    asking = conversions.groupBy(*CLUSTER).agg(F.count("*").alias("conversions"))
+    devices = materialize(lookup(visitors, asking, CLUSTER, "inner"), "converting-devices")
     touches, recency = session_touches(sessions, rules), Recency(rules)
-    routes = materialize(_routes(devices, conversions, touches), "device-routes")
+    routes = materialize(_routes(devices, touches), "device-routes")
 
     own = conversions.withColumn("line", _own_line())
     lines = stack(routes, own).select("client_id", "line").distinct()
@@ -81,16 +84,16 @@ def _own_line() -> Column:
     return F.concat(F.lit("visitor:"), "client_id")
 
 
-def _routes(devices: DataFrame, conversions: DataFrame, touches: DataFrame) -> DataFrame:
+def _routes(devices: DataFrame, touches: DataFrame) -> DataFrame:
     """The timeline on which each visitor of a cluster meets that cluster's conversions.
 
     Either the visitor's touches are copied to a timeline of the cluster, or the conversions are copied to
     the visitor's own, whichever is fewer rows. So a robot that is in a cluster of every tenant is never
     copied, and neither are the conversions of a giant cluster to each of its many visitors.
     """
-    asking = conversions.groupBy(*CLUSTER).agg(F.count("*").alias("conversions"))
-    active = touches.groupBy("client_id").agg(F.count("*").alias("touches"))
-    sized = lookup(lookup(devices, asking, CLUSTER, "inner"), active, ["client_id"], "inner")
+    # Either route gives the same answer, so a hash may stand for the visitor, who has at most one row per tenant.
+    active = touches.groupBy(F.xxhash64("client_id").alias("mark")).agg(F.count("*").alias("touches"))
+    sized = devices.withColumn("mark", F.xxhash64("client_id")).join(active, "mark")
     line = F.when(F.expr("touches <= conversions"), F.to_json(F.array(*CLUSTER))).otherwise(_own_line())
     return sized.select(*CLUSTER, "client_id", line.alias("line"))
 

@@ -6,6 +6,7 @@ from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendtrace.operators import exports, identity, people, retention, similarity
 from spendtrace.operators.joins import stack
@@ -50,11 +51,13 @@ def identity_clusters(spark: SparkSession, data_dir: str, settings: Settings = D
 def cross_device_last_touch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each conversion's last touch before the lead, across all devices of the same resolved person."""
     flow = Flow.open(spark, data_dir, settings)
-    resolved, credited = run_together(
-        spark,
-        lambda: people.resolve(_keys(flow)),
-        lambda: materialize(flow.conversions.select(*BUYER, "client_id", "lead_utc"), "conversions"),
-    )
+
+    def conversions() -> DataFrame:
+        # A sale's name and revenue have no say in which lead is first, so they need not travel with its keys.
+        buyers = flow.buyers.withColumns({"client_name": F.lit(""), "revenue": F.lit(0)})
+        return materialize(flow.credit(buyers).select(*BUYER, "client_id", "lead_utc"), "conversions")
+
+    resolved, credited = run_together(spark, lambda: people.resolve(_keys(flow)), conversions)
     return people.cross_device_touch(credited, resolved, flow.sources["web_sessions"], settings.last_touch_rules)
 
 

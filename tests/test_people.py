@@ -12,8 +12,9 @@ from spendtrace.operators.components import connected_components
 from spendtrace.operators.identity import record_keys
 from spendtrace.operators.people import resolve
 from spendtrace.plans.identity import cross_device_last_touch, identity_clusters
+from spendtrace.session import session_with
 from spendtrace.sources import Sources
-from tests.support import assert_rows, stated, tuples
+from tests.support import assert_rows, shuffled_rows, stated, tuples, written_tables
 
 
 @pytest.fixture(params=["messy", "sample"])
@@ -62,6 +63,22 @@ def test_contraction_handles_long_chains_and_hubs(spark):
     assert groups({(tenant, node): (tenant, label) for tenant, node, label in labelled}) == groups(expected)
 
 
+def test_only_tenants_that_are_cut_apart_are_shuffled_again(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges = [(f"T{tenant}", f"n{step}", f"n{step + 1}") for tenant in range(300) for step in range(7)]
+    edges += [("T150", f"leaf{leaf}", "n0") for leaf in range(250)]
+    graph = session.createDataFrame(edges, "tenant_id string, node string, neighbour string")
+
+    with written_tables() as written:
+        labelled = connected_components(graph, edges_per_task=100)
+
+    expected = roots(((tenant, node), (tenant, neighbour)) for tenant, node, neighbour in edges)
+    assert labelled.count() == len(expected)
+    assert groups({(tenant, node): (tenant, label) for tenant, node, label in tuples(labelled)}) == groups(expected)
+    disputed = next(rows for rows in written if "roots" in rows.columns)
+    assert shuffled_rows(disputed) < len(expected) / 4 and shuffled_rows(labelled) == 0
+
+
 def test_a_tenant_that_fills_many_tasks_gets_the_same_clusters_and_names(spark, messy_dir):
     keys = record_keys(Sources.from_parquet(spark, messy_dir), PhonePlan())
     assert_rows(resolve(keys, edges_per_task=150), tuples(resolve(keys)))
