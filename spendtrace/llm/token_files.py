@@ -26,17 +26,19 @@ from tokenizers import Tokenizer
 from spendtrace.llm import varbyte
 from spendtrace.llm.batches import (
     byte_strings,
+    chunk_slices,
     cut_texts,
     lists,
     offsets_from,
     offsets_of,
+    per_chunk,
     share,
     text_bytes,
-    text_chunks,
 )
 from spendtrace.llm.frames import whole_text
 from spendtrace.llm.memo import TokenMemo
 from spendtrace.sources.files import SharedPath
+from spendtrace.sources.scratch import materialize, scratch_scope
 
 _BLOCK = "part int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, control binary, data binary"
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -47,6 +49,8 @@ _PARQUET_OPTIONS = {
     "parquet.block.size": 2**24,
     "parquet.page.size.row.check.min": 1,
 }
+_SCRATCH_OPTIONS = _PARQUET_OPTIONS | {"compression": "zstd"}
+_BLOCK_TOKENS = 2**19
 
 
 def write_token_files(
@@ -74,8 +78,12 @@ def write_token_files(
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text")
     encoder = share(spark, _Encoder(Path(tokenizer_file).read_text("utf-8"), end_id, by_word))
-    ranked_ids = _ids_by_frequency(texts, encoder)
-    _blocks(texts, encoder, ranked_ids).write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/blocks")
+    id_type = np.min_scalar_type(encoder.value.id_limit - 1).newbyteorder("<")
+    with scratch_scope():
+        # Tokenising is most of the work, so the ids are kept for counting them and for ranking them.
+        tokens = materialize(_tokenised(texts, encoder, id_type), "token-ids", **_SCRATCH_OPTIONS)
+        ranked_ids = _ids_by_frequency(tokens, id_type)
+        _blocks(tokens, id_type, ranked_ids).write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/blocks")
     manifest = {"ranked_ids": ranked_ids.tolist(), "part_starts": _part_starts(spark, folder).tolist()}
     SharedPath(spark, f"{folder}/manifest.json").publish_text(json.dumps(manifest))
 
@@ -145,35 +153,55 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_texts(content, offsets, places)
 
 
-def _ids_by_frequency(texts: DataFrame, encoder: Broadcast[_Encoder]) -> np.ndarray:
+def _tokenised(texts: DataFrame, encoder: Broadcast[_Encoder], id_type: np.dtype) -> DataFrame:
+    """`(id, text_hash, ids)` for each text, where `ids` holds the bytes of its token ids as `id_type`."""
+
+    def encode(chunk: pa.Array) -> pa.Array:
+        ids, lengths = encoder.value.encode(chunk)
+        return byte_strings(id_type.itemsize * offsets_from(lengths), ids.astype(id_type))
+
+    ids = per_chunk(encode, "binary", F.col("text"))
+    return texts.select("id", F.xxhash64("text").alias("text_hash"), ids.alias("ids"))
+
+
+def _id_chunks(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple]:
+    """`_tokenised` rows a block at a time, with all their token ids and how many each row has."""
+    for batch in batches:
+        for rows in chunk_slices(batch["ids"], _BLOCK_TOKENS * id_type.itemsize):
+            content, offsets = text_bytes(batch["ids"][rows])
+            yield batch[rows], content.view(id_type), np.diff(offsets) // id_type.itemsize
+
+
+def _ids_by_frequency(tokens: DataFrame, id_type: np.dtype) -> np.ndarray:
     """The ids that occur, the commonest first and ties by id. The vocabulary bounds what is collected."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(encoder.value.id_limit, np.int64)
-        for chunk in text_chunks(batches):
-            counts += np.bincount(encoder.value.encode(chunk["text"])[0], minlength=len(counts))
+        counts = np.zeros(0, np.int64)
+        for _, ids, _ in _id_chunks(batches, id_type):
+            earlier, counts = counts, np.bincount(ids, minlength=len(counts))
+            counts[: len(earlier)] += earlier
         yield pa.record_batch({"token": np.flatnonzero(counts), "uses": counts[counts > 0]})
 
-    uses = dict(texts.mapInArrow(count, "token long, uses long").groupBy("token").sum("uses").collect())
+    counted = tokens.select("ids").mapInArrow(count, "token long, uses long")
+    uses = dict(counted.groupBy("token").sum("uses").collect())
     return np.array(sorted(uses, key=lambda token: (-uses[token], token)), np.int64)
 
 
-def _blocks(texts: DataFrame, encoder: Broadcast[_Encoder], ranked_ids: np.ndarray) -> DataFrame:
+def _blocks(tokens: DataFrame, id_type: np.dtype, ranked_ids: np.ndarray) -> DataFrame:
     ranks = np.zeros(ranked_ids.max(initial=0) + 1, np.uint32)
     ranks[ranked_ids] = np.arange(len(ranked_ids))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for chunk in text_chunks(batches):
-            ids, lengths = encoder.value.encode(chunk["text"])
+        for chunk, ids, lengths in _id_chunks(batches, id_type):
             control, data = varbyte.encode(ranks.take(ids))
             place = {"part": chunk["part"][:1], "offset": [offset]}
             documents = {"doc_ids": lists(np.array([0, len(chunk)]), chunk["id"]), "lengths": [lengths]}
             yield pa.record_batch(place | documents | {"control": [control], "data": [data]})
             offset += len(ids)
 
-    order = ("id", F.xxhash64("text"))
-    parts = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    order = ("id", "text_hash")
+    parts = tokens.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     return parts.mapInArrow(encode, _BLOCK)
 
 

@@ -10,13 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spendtrace.llm import varbyte
 from spendtrace.llm.queries import WORD_TOKENIZER, tokenizer_file
 from spendtrace.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
-from tests.support import tuples
+from tests.support import scratch_left, tuples
 
 
 @settings(max_examples=100)
@@ -67,6 +68,21 @@ def test_ranks_follow_frequency_rather_than_id(spark, tmp_path):
     assert end < a < cat < zebra
 
 
+def test_each_text_is_read_once_and_no_scratch_table_stays(spark, tmp_path):
+    readings = spark.sparkContext.accumulator(0)
+
+    def text_of(doc_id):
+        readings.add(1)
+        return f"zebra {doc_id}"
+
+    docs = spark.range(10, numPartitions=2).select(F.col("id").alias("doc_id"), F.udf(text_of)("id").alias("text"))
+    with scratch_left(spark) as left:
+        write_token_files(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), end_id=2, by_word=True)
+    assert readings.value == 10 and left == []
+    written = read_token_files(spark, str(tmp_path)).drop("ids")
+    assert sorted(tuples(written)) == [(row, 3 * row, 3) for row in range(10)]
+
+
 def test_empty_table(spark, tmp_path):
     write_token_files(table(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
