@@ -19,7 +19,7 @@ from itertools import accumulate, batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.frames import broadcast_if_few, store
+from spendtrace.llm.frames import broadcast_if_few, narrowed_if_few, store
 from spendtrace.llm.union_find import union_find
 from spendtrace.operators.joins import lookup, stack
 
@@ -127,12 +127,12 @@ def similar_groups(
     """
     texts = store(texts.distinct(), "candidate-texts")
     roots = candidates.selectExpr("node", "node AS root").limit(0)
-    settled_size, sample = 1, 1
+    settled_size, sample, any_links = 1, 1, False
     while True:
         grouped = lookup(candidates, broadcast_if_few(roots), ["node"])
         members = grouped.selectExpr("node", "sketch", "centrality", "coalesce(root, node) AS root", "inline(buckets)")
         members = members.where(F.col("size") > settled_size)
-        divided = store(_divided_buckets(members), "divided-buckets")
+        divided = store(_divided_buckets(members, any_links), "divided-buckets")
         is_crowd = F.expr(f"others > greatest({CROWD_SIZE}, main_size)")
         meetings = F.sum(F.when(is_crowd, F.expr("double(others) * (others + main_size)")))
         count, crowd_meetings = divided.agg(F.count("*"), meetings).first()
@@ -145,12 +145,12 @@ def similar_groups(
             if (dealt.agg(F.sum(F.col("size").cast("double"))).first()[0] or 0) < crowd_meetings:
                 candidates, settled_size = _listed(stack(dealt, members.where(~is_crowd)), candidates), 1
                 continue
-        pairs = _pairs(members, sample, banding)
+        pairs = store(_pairs(members, sample, banding), "likely-pairs")
         # Rounding must not lose a pair that lies right at the threshold.
         is_link = F.col("similarity") >= banding.threshold - 1e-12
         links = store(_compared(pairs, texts, similarity), "compared-pairs").where(is_link).drop("similarity")
         if not links.isEmpty():
-            roots = union_find(roots.union(links))
+            roots, any_links = union_find(roots.union(links)), True
         settled_size, sample = max(sample, 2), FIRST_SAMPLE if sample == 1 else sample * SAMPLE_GROWTH
 
 
@@ -179,9 +179,10 @@ def _by_rare_shingles(crowd: DataFrame, banding: Banding) -> DataFrame:
     return store(lookup(early, needed, ["bucket"], "inner").select("node", "bucket", "size"), "rare-buckets")
 
 
-def _divided_buckets(members: DataFrame) -> DataFrame:
+def _divided_buckets(members: DataFrame, any_links: bool) -> DataFrame:
     """The buckets with several groups: the `main` one, largest or else most central, and how many `others` remain."""
-    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("nodes"), F.max("centrality").alias("centrality"))
+    totals = F.count("*").alias("nodes"), F.max("centrality").alias("centrality")
+    groups = members.groupBy("bucket", "root").agg(*totals) if any_links else members.withColumn("nodes", F.expr("1L"))
     main = F.max(F.struct("nodes", "centrality", "root"))
     sizes = main["nodes"].alias("main_size"), (F.sum("nodes") - main["nodes"]).alias("others")
     return groups.groupBy("bucket").agg(main["root"].alias("main"), *sizes).where("others > 0")
@@ -221,6 +222,8 @@ def _pairs(members: DataFrame, sample: int, banding: Banding) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, similarity: Callable[[Column, Column], Column]) -> DataFrame:
+    """Stored pairs with their `similarity`. Later passes have few, so most texts can be dropped as they are read."""
+    texts = narrowed_if_few(texts, pairs.selectExpr("explode(array(one, other)) AS node"))
     for side in ("one", "other"):
         pairs = lookup(pairs, texts.toDF(side, f"{side}_text"), [side], "inner")
     return pairs.select("one", "other", similarity(F.col("one_text"), F.col("other_text")).alias("similarity"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spendtrace.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_FILTER_KEYS = 100_000
 _WHILE_STORING = {
     # Once a step's result is written, nothing can need its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -51,6 +52,11 @@ def broadcast_if_few(table: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(table) if (table.count() if count is None else count) <= MAX_BROADCAST_ROWS else table
 
 
+def narrowed_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Only the rows that have one of the keys, if those are few enough to tell without a shuffle. Else all rows."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= MAX_FILTER_KEYS else rows
+
+
 def literal_table(spark: SparkSession, records: Sequence[Mapping], fields: str) -> DataFrame:
     """A small table as a constant of the plan. Unlike `createDataFrame`, reading it starts no Python worker."""
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")))

@@ -6,6 +6,7 @@ similar, checks their exact Jaccard similarity, and unites them into components,
 
 from __future__ import annotations
 
+import math
 import random
 from functools import partial, reduce
 from operator import or_
@@ -18,6 +19,7 @@ from spendtrace.llm.frames import broadcast_if_few, packed, store, whole_text
 from spendtrace.operators.joins import lookup, stack
 
 SHINGLE_CHARACTERS = 8
+SHINGLES_PER_ROW = 4
 BORROWED_BINS = 6
 CROWD = 4
 # Finds 98% to 99.9% of the pairs right at the threshold, the fewest among very short lines.
@@ -74,9 +76,13 @@ def _trimmed(line: Column) -> Column:
     return F.when(untidy, F.btrim(line, F.lit(f" {controls}"))).otherwise(plain)
 
 
+def _last_start(line: Column, shingle: int) -> Column:
+    return 4 * F.greatest(F.length(line) - shingle, F.lit(0)) + 1
+
+
 def _shingle_starts(line: Column, shingle: int) -> Column:
     """Where each shingle starts, from 1, in the line as UTF-32, which lets it be cut out without a search."""
-    return F.sequence(F.lit(1), 4 * F.greatest(F.length(line) - shingle, F.lit(0)) + 1, F.lit(4))
+    return F.sequence(F.lit(1), _last_start(line, shingle), F.lit(4))
 
 
 def _shingle_hash(characters: Column, start: Column, shingle: int) -> Column:
@@ -104,17 +110,10 @@ def _signatures(lines: DataFrame, shingle: int, banding: Banding) -> DataFrame:
     Shingles are exploded straight into a partial aggregation, and Spark compiles both into one loop over the line.
     Array functions with lambdas would be interpreted.
     """
-    starts = _shingle_starts(F.col("line"), shingle).alias("starts")
-    shingles = (
-        lines.select("node.*", F.encode("line", "UTF-32").alias("characters"), starts)
-        .select("high", "low", "characters", F.explode_outer("starts").alias("start"))
-        .withColumn("hash", _shingle_hash(F.col("characters"), F.col("start"), shingle))
-    )
     bins = [f"bin_{number}" for number in range(banding.slots)]
-    parts = {"bin": F.expr(f"shiftright((hash & 65535) * {len(bins)}, 16)"), "value": F.shiftrightunsigned("hash", 32)}
-    lowest = (F.expr(f"min(value) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(bins))
+    lowest = (_lowest_in_bin(number).alias(name) for number, name in enumerate(bins))
     copies = F.expr("count_if(start = 1) AS copies")
-    binned = shingles.withColumns(parts).groupBy("high", "low").agg(copies, *lowest)
+    binned = _shingle_rows(lines, shingle, len(bins)).groupBy("high", "low").agg(copies, *lowest)
     slots = {
         f"slot_{number}": F.coalesce(own, *random.Random(number).sample(bins, BORROWED_BINS), "any_bin")
         for number, own in enumerate(bins)
@@ -123,6 +122,33 @@ def _signatures(lines: DataFrame, shingle: int, banding: Banding) -> DataFrame:
     return filled.select(F.struct("high", "low").alias("node"), "copies", *banding.summary(list(slots)))
 
 
+def _shingle_rows(lines: DataFrame, shingle: int, bins: int) -> DataFrame:
+    """Each line's shingles, several to a row: `ranked_<n>` is a bin above a value, and `hit_<n>` a set of 64 bins.
+
+    The aggregation finds its group and tests every bin once for each row, which costs more than hashing a shingle.
+    A line's last shingle fills up its last row.
+    """
+    line, places = F.col("line"), range(SHINGLES_PER_ROW)
+    encoded = lines.withColumns({"characters": F.encode(line, "UTF-32"), "last": _last_start(line, shingle)})
+    row_starts = F.sequence(F.lit(1), "last", F.lit(4 * SHINGLES_PER_ROW))
+    rows = encoded.select("node.*", "characters", "last").withColumn("start", F.explode_outer(row_starts))
+    starts = (F.least(F.col("start") + 4 * n, "last") for n in places)
+    hashes = {f"hash_{n}": _shingle_hash(F.col("characters"), start, shingle) for n, start in enumerate(starts)}
+    chosen = {f"in_{n}": F.expr(f"shiftright((hash_{n} & 65535) * {bins}, 16)") for n in places}
+    ranked = (f"shiftleft(in_{n}, 32) | (hash_{n} >>> 32) AS ranked_{n}" for n in places)
+    hits = (
+        " | ".join(f"shiftleft(bigint(in_{n} >> 6 = {word}), int(in_{n}))" for n in places) + f" AS hit_{word}"
+        for word in range(math.ceil(bins / 64))
+    )
+    return rows.withColumns(hashes).withColumns(chosen).selectExpr("high", "low", "start", *ranked, *hits)
+
+
+def _lowest_in_bin(number: int) -> Column:
+    """Aggregate over `_shingle_rows`. Flipping the bin's bits leaves its own shingles as values below all others."""
+    values = ", ".join(f"ranked_{n} ^ {number << 32}L" for n in range(SHINGLES_PER_ROW))
+    return F.expr(f"min(least({values})) FILTER (WHERE hit_{number // 64} & shiftleft(1L, {number % 64}) <> 0)")
+
+
 def _with_bitmaps(candidates: DataFrame, uses: DataFrame, shingle: int) -> DataFrame:
     """Add to the sketches of the `crowded` lines what `Banding.bitmaps_agree` needs."""
     crowded = uses.where("crowded").select("node.*", "text").distinct()

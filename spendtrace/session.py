@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from contextvars import copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -24,6 +25,7 @@ RECOMMENDED = {
     # Adaptive execution describes the whole plan anew after each of its stages, even with the UI off.
     "spark.sql.ui.explainMode": "simple",
 }
+_VARIANTS: WeakKeyDictionary[SparkSession, dict[frozenset, tuple[dict, SparkSession]]] = WeakKeyDictionary()
 
 
 def session_builder(name: str = "spendtrace") -> SparkSession.Builder:
@@ -48,11 +50,24 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     spark, view = rows.sparkSession, f"spendtrace_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
-        return session_with(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return _reused_session(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
 
 
+def _reused_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """One `session_with` the settings for as long as the caller's own stay the same.
+
+    For every new session, the executors compile all generated code again and start more Python workers.
+    """
+    variants, key, current = _VARIANTS.setdefault(spark, {}), frozenset(settings.items()), spark.conf.getAll
+    inherited, session = variants.get(key, (None, None))
+    if inherited != current:
+        session = session_with(spark, settings)
+        variants[key] = current, session
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's own measure of how many tasks a large table needs."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
+from spendtrace.llm import line_dedup
 from spendtrace.llm.line_dedup import dedupe_lines, jaccard
 from spendtrace.llm.queries import deduplicated_lines
 from tests.llm.corpus import CLASHING, ODD_TEXTS, components, edited, prose, read_rows, table, with_clashes
@@ -47,6 +48,19 @@ def test_jaccard_counts_characters_not_bytes(spark):
     assert [value for (value,) in found.collect()] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("bins", [30, 70])
+def test_shingles_share_rows_and_each_bin_still_gets_its_lowest(spark, bins):
+    texts = ["a", "é日😀" * 9, *(prose(90, "binned")[:length] for length in (8, 9, 10, 11, 12, 300))]
+    lines = table(spark, enumerate(texts)).selectExpr("struct(doc_id AS high, 0L AS low) AS node", "text AS line")
+    expected = []
+    for number, hashes in lines.select("node.high", line_dedup._shingle_set(F.col("line"), 8)).collect():
+        lowest = dict(sorted(((hashed % 2**16 * bins >> 16, hashed % 2**64 >> 32) for hashed in hashes), reverse=True))
+        expected.append((number, *map(lowest.get, range(bins))))
+    rows = line_dedup._shingle_rows(lines, 8, bins)
+    assert_rows(rows.groupBy("high").agg(*(line_dedup._lowest_in_bin(n).alias(f"b{n}") for n in range(bins))), expected)
+    assert rows.count() < sum(map(len, texts)) / 4
+
+
 def test_chains_hot_lines_and_odd_texts_without_broadcasts(shuffling):
     chain, long, hot = prose(60, "chain"), prose(40_000, "long", "aé日😀bcdefg"), prose(50, "hot")
     texts = [

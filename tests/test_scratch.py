@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from spendtrace.sources.scratch import keep, materialize, materialize_bucketed, materialize_together, scratch_scope
-from tests.support import Stopped, scratch_left
+from tests.support import Stopped, scratch_left, written_tables
 
 
 def test_a_scope_takes_in_its_parallel_steps_but_no_other_thread(spark):
@@ -30,3 +30,14 @@ def test_a_failing_inner_scope_leaves_the_outer_one_alone(spark):
             materialize(rows, "inner")
             raise Stopped
     assert left == ["outer"]
+
+
+def test_tables_with_the_same_settings_share_a_session_that_follows_the_callers(spark):
+    session, settings = spark.newSession(), {"spark.sql.codegen.hugeMethodLimit": "8000"}
+    with written_tables() as written:
+        materialize(materialize(session.range(3), "first", settings), "second", settings)
+        session.conf.set("spark.sql.shuffle.partitions", "3")
+        materialize(session.range(3), "third", settings)
+    first, second, third = (rows.sparkSession for rows in written)
+    assert first is second and third.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert [used.conf.get(*settings) == "8000" for used in (first, third, session)] == [True, True, False]
