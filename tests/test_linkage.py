@@ -114,7 +114,7 @@ def email_keys(spark, leads, buyers):
 def test_typing_errors_are_found_without_shuffling_a_row_for_every_character(spark):
     rng = random.Random(2)
     emails = ["".join(rng.choices("abcdefgh", k=18)) + "@example.com" for _ in range(300)]
-    typed = [email[: n % 30] + "x" + email[n % 30 + 1 :] for n, email in enumerate(emails)]
+    typed = [email[: n % 30] + "z" + email[n % 30 + 1 :] for n, email in enumerate(emails)]
     with written_tables() as written:
         found = similarity.mistyped_keys(email_keys(spark, typed, emails)).select("lead_key", "buyer_key")
     assert_rows(found, zip(typed, emails))
