@@ -19,9 +19,9 @@ from itertools import accumulate, batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.frames import broadcast_if_few, narrowed_if_few, store
+from spendtrace.llm.frames import aggregated, broadcast_if_few, narrowed_if_few, store
 from spendtrace.llm.union_find import union_find
-from spendtrace.operators.joins import lookup, stack
+from spendtrace.operators.joins import lookup, never_null, stack
 
 FIRST_SAMPLE = 16
 SAMPLE_GROWTH = 256
@@ -104,9 +104,12 @@ def find_candidates(nodes: DataFrame) -> DataFrame:
     """From a stored table of distinct `node`s with their `Banding.summary`, those that share a bucket.
 
     Each comes with its `sketch`, its shared `buckets` and their sizes, and the sum of these as its `centrality`.
+    Similar texts agree in many bands. Buckets with the same members, known by a hash, hold the same pairs and are one.
     """
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
+    entries = nodes.withColumn("member", F.xxhash64("node")).selectExpr("node", "member", "explode(buckets) AS bucket")
+    sized = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor("member").alias("members"))
+    different = sized.where("size > 1").groupBy("members", "size").agg(F.min("bucket").alias("bucket"))
+    shared = store(different.select("bucket", "size"), "shared-buckets")
     return _listed(entries.join(broadcast_if_few(shared), "bucket"), nodes)
 
 
@@ -127,9 +130,9 @@ def similar_groups(
     """
     texts = store(texts.distinct(), "candidate-texts")
     roots = candidates.selectExpr("node", "node AS root").limit(0)
-    settled_size, sample, any_links = 1, 1, False
+    settled_size, sample, any_links, earlier_pairs = 1, 1, False, []
     while True:
-        grouped = lookup(candidates, broadcast_if_few(roots), ["node"])
+        grouped = lookup(candidates.where(F.col("centrality") > settled_size), broadcast_if_few(roots), ["node"])
         members = grouped.selectExpr("node", "sketch", "centrality", "coalesce(root, node) AS root", "inline(buckets)")
         members = members.where(F.col("size") > settled_size)
         divided = store(_divided_buckets(members, any_links), "divided-buckets")
@@ -145,7 +148,11 @@ def similar_groups(
             if (dealt.agg(F.sum(F.col("size").cast("double"))).first()[0] or 0) < crowd_meetings:
                 candidates, settled_size = _listed(stack(dealt, members.where(~is_crowd)), candidates), 1
                 continue
-        pairs = store(_pairs(members, sample, banding), "likely-pairs")
+        pairs = _pairs(members, sample, banding)
+        if earlier_pairs:
+            pairs = lookup(pairs, stack(*earlier_pairs).hint("merge"), ["one", "other"], "left_anti")
+        pairs = store(pairs, "likely-pairs")
+        earlier_pairs.append(pairs)
         # Rounding must not lose a pair that lies right at the threshold.
         is_link = F.col("similarity") >= banding.threshold - 1e-12
         links = store(_compared(pairs, texts, similarity), "compared-pairs").where(is_link).drop("similarity")
@@ -156,9 +163,9 @@ def similar_groups(
 
 def _listed(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     """Candidates from rows of `(node, bucket, size)`."""
-    sharing = entries.groupBy("node")
-    listed = sharing.agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"), F.sum("size").alias("centrality"))
-    return store(listed.join(nodes.select("node", "sketch"), "node"), "candidates")
+    buckets = F.collect_list(F.struct("bucket", "size")).alias("buckets")
+    listed = aggregated(entries, "node", buckets, F.sum("size").alias("centrality"))
+    return store(lookup(listed, nodes.select("node", "sketch"), ["node"], "inner"), "candidates")
 
 
 def _by_rare_shingles(crowd: DataFrame, banding: Banding) -> DataFrame:
@@ -193,6 +200,7 @@ def _pairs(members: DataFrame, sample: int, banding: Banding) -> DataFrame:
 
     Both sides are cut into tiles, so that many tasks share the comparisons of a large bucket.
     """
+    members = members.withColumns(_sketch_parts(banding))
     seeker_tiles, target_tiles = f"ceil(others / {TILE_ROWS})", f"ceil(least(size, {sample}) / {TILE_ROWS})"
     is_sampled = "root = main" if sample == 1 else f"pmod(xxhash64(1, node), size) < {sample}"
     seekers = members.where("root <> main").selectExpr(
@@ -201,7 +209,8 @@ def _pairs(members: DataFrame, sample: int, banding: Banding) -> DataFrame:
         f"explode(sequence(0, {target_tiles} - 1)) AS target_tile",
         "node",
         "root",
-        "sketch",
+        "slots",
+        "bitmap",
         f"{is_sampled} AS is_target",
     )
     targets = members.where(is_sampled).selectExpr(
@@ -210,17 +219,29 @@ def _pairs(members: DataFrame, sample: int, banding: Banding) -> DataFrame:
         f"pmod(xxhash64(node), {target_tiles}) AS target_tile",
         "node AS target",
         "root AS target_root",
-        "sketch AS target_sketch",
+        "slots AS target_slots",
+        "bitmap AS target_bitmap",
         "root <> main AS is_seeker",
     )
     met = seekers.join(targets.hint("merge"), ["bucket", "seeker_tile", "target_tile"])
     # Two nodes that are both seekers and both targets meet twice.
     is_new = F.expr("if(is_target AND is_seeker, root < target_root, root <> target_root)")
-    sketches = "sketch", "target_sketch"
-    likely = met.where(is_new & banding.sketches_agree(*sketches) & banding.bitmaps_agree(*sketches))
+    sketches = {f"{side}sketch": F.expr(f"array({side}slots.*, {side}bitmap.*)") for side in ("", "target_")}
+    is_likely = banding.sketches_agree(*sketches) & banding.bitmaps_agree(*sketches) & is_new
+    likely = met.withColumns(sketches).where(is_likely)
     return likely.selectExpr("least(node, target) AS one", "greatest(node, target) AS other").distinct()
 
 
+def _sketch_parts(banding: Banding) -> dict[str, Column]:
+    """A `sketch` as the structs `slots` and `bitmap`, the second of which is null if it has none.
+
+    An array checks its bounds and for null at every word, which makes a join on sketches too long to be compiled.
+    """
+    size = banding.sketch_words
+    words = [never_null(F.get("sketch", word)) for word in range(size + 1 + BITMAP_WORDS)]
+    return {"slots": F.struct(*words[:size]), "bitmap": F.when(F.size("sketch") > size, F.struct(*words[size:]))}
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, similarity: Callable[[Column, Column], Column]) -> DataFrame:
     """Stored pairs with their `similarity`. Later passes have few, so most texts can be dropped as they are read."""
     texts = narrowed_if_few(texts, pairs.selectExpr("explode(array(one, other)) AS node"))

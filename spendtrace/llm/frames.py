@@ -44,6 +44,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return materialize(rows, label, _WHILE_STORING, **_COMPACT_FILES)
 
 
+def aggregated(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The aggregates for each value of a `key` that may be a struct.
+
+    Aggregates that hold lists or structs sort their rows. A sort by a struct fetches two rows for every comparison,
+    whereas a number in front of it settles nearly all of them.
+    """
+    return rows.groupBy(F.xxhash64(key).alias("_hash"), key).agg(*aggregates).drop("_hash")
+
+
 def broadcast_if_few(table: DataFrame, count: int | None = None) -> DataFrame:
     """Hint that a table of a few numbers per row be broadcast, if it has few rows. Else its join shuffles.
 

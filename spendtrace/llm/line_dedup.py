@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.llm.banding import BITMAP_WORDS, Banding, find_candidates, identity, similar_groups
-from spendtrace.llm.frames import broadcast_if_few, packed, store, whole_text
-from spendtrace.operators.joins import lookup, stack
+from spendtrace.llm.frames import aggregated, broadcast_if_few, packed, store, whole_text
+from spendtrace.operators.joins import lookup, never_null, stack
 
 SHINGLE_CHARACTERS = 8
+# A power of two.
 SHINGLES_PER_ROW = 4
 BORROWED_BINS = 6
 CROWD = 4
@@ -76,13 +77,13 @@ def _trimmed(line: Column) -> Column:
     return F.when(untidy, F.btrim(line, F.lit(f" {controls}"))).otherwise(plain)
 
 
-def _last_start(line: Column, shingle: int) -> Column:
-    return 4 * F.greatest(F.length(line) - shingle, F.lit(0)) + 1
+def _last_start(characters: Column, shingle: int) -> Column:
+    return F.greatest(F.length(characters) - 4 * shingle, F.lit(0)) + 1
 
 
-def _shingle_starts(line: Column, shingle: int) -> Column:
-    """Where each shingle starts, from 1, in the line as UTF-32, which lets it be cut out without a search."""
-    return F.sequence(F.lit(1), _last_start(line, shingle), F.lit(4))
+def _shingle_starts(characters: Column, shingle: int) -> Column:
+    """Where each shingle starts, from 1, in a line as UTF-32, which lets it be cut out without a search."""
+    return F.sequence(F.lit(1), _last_start(characters, shingle), F.lit(4))
 
 
 def _shingle_hash(characters: Column, start: Column, shingle: int) -> Column:
@@ -91,7 +92,8 @@ def _shingle_hash(characters: Column, start: Column, shingle: int) -> Column:
 
 def _shingle_set(line: Column, shingle: int) -> Column:
     def hashes(characters: Column) -> Column:
-        return F.transform(_shingle_starts(line, shingle), lambda start: _shingle_hash(characters, start, shingle))
+        starts = _shingle_starts(characters, shingle)
+        return F.transform(starts, lambda start: _shingle_hash(characters, start, shingle))
 
     # As the argument of a lambda, the line is encoded once rather than for every shingle.
     return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
@@ -114,39 +116,42 @@ def _signatures(lines: DataFrame, shingle: int, banding: Banding) -> DataFrame:
     lowest = (_lowest_in_bin(number).alias(name) for number, name in enumerate(bins))
     copies = F.expr("count_if(start = 1) AS copies")
     binned = _shingle_rows(lines, shingle, len(bins)).groupBy("high", "low").agg(copies, *lowest)
-    slots = {
-        f"slot_{number}": F.coalesce(own, *random.Random(number).sample(bins, BORROWED_BINS), "any_bin")
-        for number, own in enumerate(bins)
-    }
-    filled = binned.withColumn("any_bin", F.least(*bins)).withColumns(slots)
-    return filled.select(F.struct("high", "low").alias("node"), "copies", *banding.summary(list(slots)))
+    lenders = (random.Random(number).sample(bins, BORROWED_BINS) for number in range(len(bins)))
+    # Spark gives an expression that is used twice a method of its own. As columns, all slots would overfill one.
+    slots = [f"coalesce({own}, {', '.join(others)}, any_bin)" for own, others in zip(bins, lenders)]
+    filled = binned.withColumn("any_bin", never_null(F.least(*bins)))
+    return filled.select(F.struct("high", "low").alias("node"), "copies", *banding.summary(slots))
 
 
 def _shingle_rows(lines: DataFrame, shingle: int, bins: int) -> DataFrame:
-    """Each line's shingles, several to a row: `ranked_<n>` is a bin above a value, and `hit_<n>` a set of 64 bins.
+    """Each line's shingles, several to a row. A line's last shingle fills up its last row.
 
     The aggregation finds its group and tests every bin once for each row, which costs more than hashing a shingle.
-    A line's last shingle fills up its last row.
+    `lowest_<n>` is the row's lowest value in a shingle's bin. In sets of 64 bins, `bit_<n>_<word>` is that bin and
+    `hit_<word>` all those of the row. No integers are added or multiplied, since each would be checked for overflow.
     """
-    line, places = F.col("line"), range(SHINGLES_PER_ROW)
-    encoded = lines.withColumns({"characters": F.encode(line, "UTF-32"), "last": _last_start(line, shingle)})
+    characters, places, words = F.col("characters"), range(SHINGLES_PER_ROW), range(math.ceil(bins / 64))
+    encoded = lines.select("node.*", F.encode("line", "UTF-32").alias("characters"))
     row_starts = F.sequence(F.lit(1), "last", F.lit(4 * SHINGLES_PER_ROW))
-    rows = encoded.select("node.*", "characters", "last").withColumn("start", F.explode_outer(row_starts))
-    starts = (F.least(F.col("start") + 4 * n, "last") for n in places)
-    hashes = {f"hash_{n}": _shingle_hash(F.col("characters"), start, shingle) for n, start in enumerate(starts)}
-    chosen = {f"in_{n}": F.expr(f"shiftright((hash_{n} & 65535) * {bins}, 16)") for n in places}
+    rows = encoded.withColumn("last", _last_start(characters, shingle)).withColumn("start", F.explode_outer(row_starts))
+    starts = (F.least(F.col("start").bitwiseOR(4 * n), "last") for n in places)
+    hashes = {f"hash_{n}": _shingle_hash(characters, start, shingle) for n, start in enumerate(starts)}
+    chosen = (f"floor((hash_{n} & 65535) * {bins / 65536}D) AS in_{n}" for n in places)
     ranked = (f"shiftleft(in_{n}, 32) | (hash_{n} >>> 32) AS ranked_{n}" for n in places)
-    hits = (
-        " | ".join(f"shiftleft(bigint(in_{n} >> 6 = {word}), int(in_{n}))" for n in places) + f" AS hit_{word}"
-        for word in range(math.ceil(bins / 64))
-    )
-    return rows.withColumns(hashes).withColumns(chosen).selectExpr("high", "low", "start", *ranked, *hits)
+    bits = (f"shiftleft(bigint(in_{n} >> 6 = {w}), int(in_{n})) AS bit_{n}_{w}" for n in places for w in words)
+    # Flipping a bin's bits leaves its own shingles as values below all others.
+    rivals = ([f"ranked_{n ^ other} ^ shiftleft(in_{n}, 32)" for other in places] for n in places)
+    lowest = (f"least({', '.join(values)}) AS lowest_{n}" for n, values in enumerate(rivals))
+    hits = (" | ".join(f"bit_{n}_{word}" for n in places) + f" AS hit_{word}" for word in words)
+    binned = rows.withColumns(hashes).drop("characters").selectExpr("*", *chosen).selectExpr("*", *ranked, *bits)
+    return binned.selectExpr("*", *lowest, *hits)
 
 
 def _lowest_in_bin(number: int) -> Column:
-    """Aggregate over `_shingle_rows`. Flipping the bin's bits leaves its own shingles as values below all others."""
-    values = ", ".join(f"ranked_{n} ^ {number << 32}L" for n in range(SHINGLES_PER_ROW))
-    return F.expr(f"min(least({values})) FILTER (WHERE hit_{number // 64} & shiftleft(1L, {number % 64}) <> 0)")
+    """Aggregate over `_shingle_rows`. Masks pick the bin's value, since no processor could predict a choice by hash."""
+    word, bit = divmod(number, 64)
+    masked = (f"lowest_{n} & shiftright(shiftleft(bit_{n}_{word}, {63 - bit}), 63)" for n in range(SHINGLES_PER_ROW))
+    return F.expr(f"min({' | '.join(masked)}) FILTER (WHERE hit_{word} & shiftleft(1L, {bit}) <> 0)")
 
 
 def _with_bitmaps(candidates: DataFrame, uses: DataFrame, shingle: int) -> DataFrame:
@@ -157,7 +162,7 @@ def _with_bitmaps(candidates: DataFrame, uses: DataFrame, shingle: int) -> DataF
     parts = {"word": F.pmod("hash", F.lit(BITMAP_WORDS)), "bit": F.expr("shiftleft(1L, int(hash >>> 58))")}
     words = (F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {number}), 0)") for number in range(BITMAP_WORDS))
     bitmaps = shingles.withColumns(parts).groupBy("high", "low").agg(F.array(F.count("*"), *words).alias("bitmap"))
-    mapped = candidates.join(bitmaps.selectExpr("struct(high, low) AS node", "bitmap"), "node", "left")
+    mapped = lookup(candidates, bitmaps.selectExpr("struct(high, low) AS node", "bitmap"), ["node"])
     return mapped.withColumn("sketch", F.coalesce(F.concat("sketch", "bitmap"), "sketch")).drop("bitmap")
 
 
@@ -177,9 +182,10 @@ def _doubtful_uses(lines: DataFrame, nodes: DataFrame, candidates: DataFrame) ->
 def _removals(uses: DataFrame, roots: DataFrame) -> DataFrame:
     """`(document, removed)`: the numbers of the lines that are not the first of their component."""
     places = lookup(uses, broadcast_if_few(roots), ["node"]).selectExpr("coalesce(root, node) AS root", "place")
-    firsts = places.groupBy("root").agg(F.min("place").alias("first"))
-    later = lookup(places, firsts, ["root"], "left_semi", "place <> first").select("place.*")
-    return later.groupBy("document").agg(F.collect_set("number").alias("removed"))
+    firsts = aggregated(places, "root", F.min("place").alias("first"))
+    numbers = stack(uses.select("place.*"), firsts.selectExpr("first.document", "first.number AS staying"))
+    removed = F.array_except(F.collect_set("number"), F.collect_set("staying"))
+    return aggregated(numbers, "document", removed.alias("removed")).where("size(removed) > 0")
 
 
 def _rewritten(marked: DataFrame, text_column: str, count_column: str | None) -> DataFrame:

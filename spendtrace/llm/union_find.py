@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.frames import broadcast_if_few, store
+from spendtrace.llm.frames import aggregated, broadcast_if_few, store
 from spendtrace.operators.joins import lookup
 from spendtrace.sources.scratch import release
 
@@ -31,7 +31,7 @@ def union_find(links: DataFrame) -> DataFrame:
 
 
 def _step(pointers: DataFrame, count: int) -> DataFrame:
-    lowest = broadcast_if_few(pointers.groupBy("node").agg(F.min("parent").alias("lowest")), count)
+    lowest = broadcast_if_few(aggregated(pointers, "node", F.min("parent").alias("lowest")), count)
     united = lookup(pointers, lowest, ["node"]).selectExpr(
         "if(parent = lowest, node, parent) AS child", "lowest AS node", "parent <> lowest AS moved"
     )

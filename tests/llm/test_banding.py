@@ -42,6 +42,15 @@ def test_pairs_hidden_in_a_crowded_bucket_are_found(spark, monkeypatch):
     assert_rows(found, roots_of(components(texts, lambda one, other: abs(one - other) == 1)))
 
 
+def test_buckets_with_the_same_members_are_listed_once(spark):
+    buckets = {1: [10, 11, 12, 13], 2: [10, 11, 12, 14], 3: [20, 21, 12, 14], 4: [30, 31, 32, 33]}
+    nodes = spark.createDataFrame(buckets.items(), "node long, buckets array<long>")
+    found = find_candidates(nodes.withColumn("sketch", F.array("node")))
+    expected = [(1, 10, 2), (1, 12, 3), (2, 10, 2), (2, 12, 3), (2, 14, 2), (3, 12, 3), (3, 14, 2)]
+    assert_rows(found.select("node", F.inline("buckets")), expected)
+    assert_rows(found.selectExpr("node", "sketch[0]", "centrality"), [(1, 1, 5), (2, 2, 7), (3, 3, 5)])
+
+
 def test_a_huge_group_costs_one_comparison_for_each_member(spark):
     comparisons = spark.sparkContext.accumulator(0)
 
@@ -53,6 +62,17 @@ def test_a_huge_group_costs_one_comparison_for_each_member(spark):
     assert comparisons.value == 4999
 
 
+def test_no_pair_is_compared_again_in_a_later_pass(spark):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def unlike(one, other):
+        comparisons.add(1)
+        return 0
+
+    assert_rows(in_one_bucket(spark, range(20), F.udf(unlike, "int")), [])
+    assert comparisons.value == 20 * 19 // 2
+
+
 @pytest.mark.parametrize(
     "surplus",
     [lambda docs: dedupe_lines(docs).where("n_removed > 0"), lambda docs: find_near_duplicates(docs).where("NOT kept")],

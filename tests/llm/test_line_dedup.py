@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 
 import pytest
 from pyspark.sql import functions as F
 
-from spendtrace.llm import line_dedup
-from spendtrace.llm.line_dedup import dedupe_lines, jaccard
+from spendtrace.llm import banding, line_dedup
+from spendtrace.llm.frames import store
+from spendtrace.llm.line_dedup import LINE_BANDING, dedupe_lines, jaccard
 from spendtrace.llm.queries import deduplicated_lines
+from spendtrace.session import with_settings
 from tests.llm.corpus import CLASHING, ODD_TEXTS, components, edited, prose, read_rows, table, with_clashes
 from tests.support import assert_rows
 
@@ -61,6 +64,19 @@ def test_shingles_share_rows_and_each_bin_still_gets_its_lowest(spark, bins):
     assert rows.count() < sum(map(len, texts)) / 4
 
 
+@pytest.mark.parametrize("step", ["signatures", "pairs"])
+def test_generated_methods_are_short_enough_to_be_compiled(spark, capsys, step):
+    lines = table(spark, [(1, prose(9, "short"))]).select(banding.identity("text"), "text").toDF("node", "line")
+    rows = line_dedup._signatures(lines, 8, LINE_BANDING)
+    if step == "pairs":
+        places = "node AS root", "node AS main", "buckets[0] AS bucket", "copies AS size", "copies AS others"
+        members = store(rows.selectExpr("node", "sketch", *places), "members")
+        rows = banding._pairs(members, banding.FIRST_SAMPLE, LINE_BANDING)
+    with_settings(rows, {"spark.sql.adaptive.enabled": "false"}).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert sizes and all(0 < size <= 8000 for size in sizes), sizes
+
+
 def test_chains_hot_lines_and_odd_texts_without_broadcasts(shuffling):
     chain, long, hot = prose(60, "chain"), prose(40_000, "long", "aé日😀bcdefg"), prose(50, "hot")
     texts = [
