@@ -21,17 +21,19 @@ class Restatement:
     """Some rows of a table that is divided by `month`, and those that take their place. Neither may hold a row twice.
 
     `changes` has the rows that are only among the old ones, with a `sign` of -1, and only among the new, with 1.
+    `months` has the labels of their months.
     """
 
     def __init__(self, table: StoredTable, old: DataFrame, new: DataFrame):
         signed = old.withColumn("sign", F.lit(-1)).union(new.select(*old.columns, F.lit(1)))
         net = signed.groupBy(*old.columns).agg(F.sum("sign").alias("sign"))
         self.changes = materialize(net.where("sign <> 0"), "restatement")
+        self.months = months_in(self.changes, "month")
         self._table = table
 
     def commit(self) -> None:
         """Rewrite the months that have a change, in one step."""
-        if months := months_in(self.changes, "month"):
+        if months := self.months:
             gone, added = (self.changes.where(F.col("sign") == sign).drop("sign") for sign in (-1, 1))
             is_gone = F.struct(*gone.columns) == F.col("gone")
             staying = self._table.read(months).join(gone.select(F.struct("*").alias("gone")), is_gone, "left_anti")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spendtrace.functions.text import list_entries
 from spendtrace.operators.joins import lookup
 from spendtrace.settings import Settings
-from spendtrace.sources.scratch import materialize
+from spendtrace.sources.scratch import materialize, materialize_partitioned
 
 # Where the registry keeps each kind of outside account: those that it lists, and those of which a row has one.
 # The second accounting system counts only where the first one's column is null.
@@ -99,6 +99,10 @@ class AccountBridge:
         """The part of the bridge that leads to the tenants in a table of `tenant_id`."""
         return replace(self, table=materialize(lookup(self.table, tenants, ["tenant_id"], "left_semi"), "bridge"))
 
+    def by_kind(self) -> AccountBridge:
+        """A copy in which a join reads only its own kind of account, for a job that joins through it many times."""
+        return replace(self, table=materialize_partitioned(self.table, "bridge", "kind"))
+
     def _of_kind(self, *kinds: str) -> DataFrame:
         if missing := set(kinds).difference(self.kinds):
             raise ValueError(f"this bridge was built without {', '.join(sorted(missing))} accounts")

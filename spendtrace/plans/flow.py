@@ -37,6 +37,13 @@ class Flow:
         """A flow over a folder of Parquet tables."""
         return cls(Sources.from_parquet(spark, data_dir), settings, **options)
 
+    @classmethod
+    def through(cls, bridge: AccountBridge, sources: Sources, settings: Settings = DEFAULTS) -> Flow:
+        """A flow whose rows find their tenants through a bridge that is already written."""
+        flow = cls(sources, settings)
+        flow._bridge = bridge
+        return flow
+
     def over(self, sources: Sources, **corrections: bool) -> Flow:
         """A flow over other rows, which find their tenants through this one's bridge, whatever the corrections."""
         other = Flow(sources, self.settings.corrected(**corrections))

@@ -19,6 +19,8 @@ with are stored too, and a tenant whose accounts now differ has its buyers and a
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -30,6 +32,7 @@ from spendtrace.operators import keys, ledger, matching, publishing, report, ret
 from spendtrace.operators.joins import lookup, stack
 from spendtrace.operators.keys import MATCH_KEY
 from spendtrace.operators.matching import LEDGER, UPLOAD
+from spendtrace.operators.tenants import AccountBridge
 from spendtrace.plans.flow import Flow
 from spendtrace.session import run_together
 from spendtrace.settings import DEFAULTS, Settings
@@ -53,6 +56,18 @@ def published_report(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, report.REPORT_SCHEMA, dated_by="month")
 
 
+@contextmanager
+def shared_bridge(sources: Sources, settings: Settings) -> Iterator[AccountBridge]:
+    """The bridge of a registry, for any number of refreshes with that registry. It is removed on leaving."""
+    with scratch_scope():
+        bridge = Flow(sources, settings).bridge.by_kind()
+        keep(bridge.table)
+    try:
+        yield bridge
+    finally:
+        release(bridge.table)
+
+
 class MaintainedReport:
     """A `published_report` with the stored tables behind it.
 
@@ -69,7 +84,7 @@ class MaintainedReport:
         self._folder = folder
         self._settings = settings
 
-    def refresh(self, sources: Sources, load: Sources | None = None) -> DataFrame:
+    def refresh(self, sources: Sources, load: Sources | None = None, bridge: AccountBridge | None = None) -> DataFrame:
         """Make the report that of `sources`, and return the `publishing.refresh` of it.
 
         That small result is the only scratch table left behind, so one application can take load after load.
@@ -78,19 +93,41 @@ class MaintainedReport:
             sources: All history, the load included.
             load: At least the rows that were added or removed since the last refresh, those of the registry aside.
                 Without it, everything is recomputed.
+            bridge: The `shared_bridge` of the registry in `sources`, if it is already written.
         """
-        was_sealed = self._seal().exists()
+        flow = Flow.through(bridge, sources, self._settings) if bridge else Flow(sources, self._settings)
+        changes = self._patch(flow, load) if self._seal().exists() else self._rebuild(flow)
+        if not (seal := self._seal()).exists():
+            seal.publish_text(repr(self._settings))
+        return changes
+
+    def _patch(self, flow: Flow, load: Sources | None) -> DataFrame:
+        """Refresh a report that agrees with its stored tables, where they move."""
         with scratch_scope():
-            moved = self._restate(Flow(sources, self._settings), load if was_sealed else None)
+            restatements = self._restate(flow, load)
+            moved = stack(*(restatement.changes.select(*_TENANT_MONTH) for restatement in restatements))
             stale = keep(materialize(moved.distinct(), "stale-months"))
-        changes = publishing.refresh(self.report, self._patched_report(stale) if was_sealed else self._whole_report())
+        months = {month for restatement in restatements for month in restatement.months}
+        changes = publishing.refresh(self.report, self._patched_report(stale, months))
         release(stale)
-        if not (seal := self._seal()).exists():
-            seal.publish_text(repr(self._settings))
         return changes
 
-    def _restate(self, flow: Flow, load: Sources | None) -> DataFrame:
-        """Commit the changed conversions and costs, and return the tenant and month of each."""
+    def _rebuild(self, flow: Flow) -> DataFrame:
+        """Refresh the whole report. New tables are written directly, since there is nothing to compare them with."""
+        with scratch_scope():
+            if any(table.version().number for table in (self.conversions, self.costs, self.listings)):
+                self._restate(flow, None)
+            else:
+                run_together(
+                    self._spark,
+                    lambda: self.conversions.replace(flow.attributed),
+                    lambda: self.costs.replace(_reportable(flow.monthly_costs)),
+                )
+                self.listings.replace(flow.bridge.listings())
+        return publishing.refresh(self.report, self._whole_report())
+
+    def _restate(self, flow: Flow, load: Sources | None) -> Sequence[publishing.Restatement]:
+        """Commit the changed conversions and costs, and return the restatement of each table."""
         tenants = self._changed_tenants(flow)
         if load is not None:
             steps = (partial(step, flow, load, tenants) for step in (self._restated_conversions, self._restated_costs))
@@ -103,7 +140,7 @@ class MaintainedReport:
         run_together(self._spark, *(restatement.commit for restatement in restatements))
         if tenants is not None:
             self.listings.replace(flow.bridge.listings())
-        return stack(*(restatement.changes.select(*_TENANT_MONTH) for restatement in restatements))
+        return restatements
 
     def _changed_tenants(self, flow: Flow) -> DataFrame | None:
         """The tenants that have gained, lost or repeated an account since the last refresh, if there are any."""
@@ -122,10 +159,10 @@ class MaintainedReport:
         buyers, visitors = materialize_together(
             changed_buyers=changed.distinct(), changed_visitors=load["web_sessions"].select("client_id").distinct()
         )
-        rematched = _among(stored, buyer, buyers)
-        revisited = lookup(_among(stored, buyer, buyers, "left_anti"), visitors, ["client_id"], "left_semi")
-        anew = flow.with_last_touch(stack(revisited.drop("last_touch"), _conversions_of(buyers, flow)))
-        return publishing.Restatement(self.conversions, rematched.union(revisited), anew)
+        touched = materialize(_touched(stored, buyer, buyers, visitors), "touched-conversions")
+        revisited = touched.where("NOT rematched").drop("rematched", "last_touch")
+        anew = flow.with_last_touch(stack(revisited, _conversions_of(buyers, flow)))
+        return publishing.Restatement(self.conversions, touched.drop("rematched"), anew)
 
     def _restated_costs(self, flow: Flow, load: Sources, tenants: DataFrame | None) -> publishing.Restatement:
         months = _cost_months(flow, load)
@@ -140,9 +177,9 @@ class MaintainedReport:
     def _whole_report(self) -> DataFrame:
         return report.channel_roi(self.conversions.read(), self.costs.read())
 
-    def _patched_report(self, stale: DataFrame) -> DataFrame:
+    def _patched_report(self, stale: DataFrame, months: set[str]) -> DataFrame:
         """The published rows, but summed up anew for each tenant and month in which something moved."""
-        months, tables = months_in(stale, "month"), (self.conversions, self.costs)
+        tables = (self.conversions, self.costs)
         parts = (lookup(table.read(months), stale, _TENANT_MONTH, "left_semi") for table in tables)
         return stack(lookup(self.report.read(), stale, _TENANT_MONTH, "left_anti"), report.channel_roi(*parts))
 
@@ -161,9 +198,16 @@ def _sale(sale_id: str) -> Column:
     return F.xxhash64(F.lit(UPLOAD), "tenant_id", sale_id)
 
 
-def _among(rows: DataFrame, buyer: Column, buyers: DataFrame, how: str = "left_semi") -> DataFrame:
+def _among(rows: DataFrame, buyer: Column, buyers: DataFrame) -> DataFrame:
     """The rows of the listed buyers. One that is taken for listed by a collision of hashes is recomputed whole too."""
-    return lookup(rows.withColumn("buyer", buyer), buyers, ["buyer"], how).drop("buyer")
+    return lookup(rows.withColumn("buyer", buyer), buyers, ["buyer"], "left_semi").drop("buyer")
+
+
+def _touched(conversions: DataFrame, buyer: Column, buyers: DataFrame, visitors: DataFrame) -> DataFrame:
+    """The conversions of some distinct buyers, which are marked as `rematched`, or of some distinct visitors."""
+    marked = lookup(conversions.withColumn("buyer", buyer), buyers.withColumn("rematched", F.lit(True)), ["buyer"])
+    marked = lookup(marked.drop("buyer"), visitors.withColumn("revisited", F.lit(True)), ["client_id"])
+    return marked.where("rematched OR revisited").drop("revisited").fillna({"rematched": False})
 
 
 def _of_tenants(rows: DataFrame, tenants: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrace.operators import publishing
 from spendtrace.operators.report import ordered_report
 from spendtrace.plans.flow import Flow
-from spendtrace.plans.maintenance import MaintainedReport, published_report
+from spendtrace.plans.maintenance import MaintainedReport, published_report, shared_bridge
 from spendtrace.settings import DEFAULTS, Corrections, Settings
 from spendtrace.sources import Sources
 from spendtrace.sources.scratch import new_folder, scratch_scope
@@ -94,6 +94,7 @@ def channel_roi_refresh(
     maintained = MaintainedReport(spark, folder or new_folder(spark, "channel-roi"), settings)
     if maintained.report.version().number:
         return maintained.refresh(sources, Sources.from_load(spark, load_dir) if load_dir else None)
-    with scratch_scope():
-        maintained.refresh(sources.before(first_load_end))
-    return maintained.refresh(sources, sources.since(first_load_end))
+    with shared_bridge(sources, settings) as bridge:
+        with scratch_scope():
+            maintained.refresh(sources.before(first_load_end), bridge=bridge)
+        return maintained.refresh(sources, sources.since(first_load_end), bridge=bridge)

@@ -103,6 +103,15 @@ def materialize_bucketed(rows: DataFrame, label: str, keys: Sequence[str]) -> Da
         spark.sql(f"DROP TABLE {name}")
 
 
+def materialize_partitioned(rows: DataFrame, label: str, column: str) -> DataFrame:
+    """As `materialize`, but with a folder for each of a column's few values, so that a filter on it opens no others."""
+    folder, remove = _temporary_folder(rows.sparkSession, label)
+    rows.write.partitionBy(column).parquet(f"{folder}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _REMOVERS[table] = remove
+    return table
+
+
 def materialize_together(**tables: DataFrame) -> list[DataFrame]:
     """`materialize` independent tables side by side, each under its keyword as the label."""
     spark = next(iter(tables.values())).sparkSession

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import nullcontext
 from unittest import mock
 
 import pytest
 
 from spendtrace.operators import publishing
+from spendtrace.operators.tenants import AccountBridge
 from spendtrace.plans import maintenance
 from spendtrace.plans.maintenance import published_report
 from spendtrace.plans.report import channel_roi_refresh
@@ -17,11 +19,13 @@ from tests.messy import messy_tables
 from tests.support import (
     Stopped,
     assert_same_table,
+    initial_plan,
     scratch_left,
     stated,
     stopping_at_commit,
     write_part,
     write_tables,
+    written_tables,
 )
 
 TABLES = messy_tables(seed=1)
@@ -135,6 +139,38 @@ def test_other_settings_do_not_build_on_the_stored_tables(spark, tmp_path):
     assert "update" in agency.refresh(agency.receive(*TABLES))[0]
 
 
+def test_two_loads_with_nulls_and_repeats_compute_their_shared_steps_once(spark, messy_dir, tmp_path):
+    with (
+        mock.patch.object(AccountBridge, "of", side_effect=AccountBridge.of) as bridged,
+        mock.patch.object(publishing, "Restatement", side_effect=publishing.Restatement) as restated,
+        mock.patch.object(maintenance, "scratch_scope", nullcontext),
+        written_tables() as written,
+    ):
+        changes = channel_roi_refresh(spark, messy_dir, folder=str(tmp_path))
+    assert_same_table(changes, stated(messy_dir, "channel_roi_refresh"))
+    assert bridged.call_count == 1
+    assert restated.call_count == 2, "only the second load has stored conversions and costs to be compared with"
+    assert sum(any("changed_visitors" in path for path in rows.inputFiles()) for rows in written) == 1
+
+
+def test_a_join_through_the_shared_bridge_opens_only_its_kind_of_account(spark, messy_dir):
+    sources = Sources.from_parquet(spark, messy_dir)
+    expected = AccountBridge.of(sources["registry"], DEFAULTS).attach(sources["phone_calls"], "call").toArrow()
+    with scratch_left(spark) as left, maintenance.shared_bridge(sources, DEFAULTS) as bridge:
+        calls = bridge.attach(sources["phone_calls"], "call")
+        assert re.search(r"PartitionFilters: \[[^]]*kind#\d+ = call", initial_plan(calls))
+        assert_same_table(calls, expected)
+    assert left == []
+
+
+def test_empty_tables_publish_no_report_so_the_next_run_takes_both_loads(spark, tmp_path):
+    data_dir, folder = write_tables(tmp_path / "raw", {}), str(tmp_path / "report")
+    assert channel_roi_refresh(spark, data_dir, folder=folder).isEmpty()
+    write_tables(tmp_path / "raw", TABLES)
+    assert_same_table(channel_roi_refresh(spark, data_dir, folder=folder), stated(data_dir, "channel_roi_refresh"))
+    assert_same_table(published_report(spark, folder).read(), stated(data_dir, "channel_roi_backfill"))
+
+
 def test_a_missing_load_is_an_error_rather_than_an_empty_one(spark, tmp_path):
     with pytest.raises(SourceError, match="no load"):
         Sources.from_load(spark, str(tmp_path / "misspelled"))
