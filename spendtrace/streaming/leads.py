@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.functions.dates import local_date
 from spendtrace.operators.joins import stack
 from spendtrace.operators.keys import MATCH_KEY, lead_match_keys, sale_match_keys
-from spendtrace.operators.leads import LEAD, call_records, earliest_records, form_records, localize_leads
+from spendtrace.operators.leads import (
+    CALL_METHOD,
+    FORM_METHOD,
+    LEAD,
+    call_records,
+    earliest_records,
+    form_records,
+    localize_leads,
+)
 from spendtrace.operators.matching import days_to_sale
 from spendtrace.operators.ranking import first_per_group
 from spendtrace.operators.tenants import AccountBridge
@@ -42,6 +50,9 @@ class LiveUploadConversions(RelayedTable):
     one for each sale date and up to `salts` if the date is crowded, and keeps a directory of the shelves in use. A new
     opener goes through the directory and opens only the shelves from its own date on, which hold the sales that it
     wins. A new sale touches one shelf. So a placeholder with millions of sales is neither in one task nor read whole.
+
+    Spark puts out a key's opener whenever the key gets a lead, even a later one. Only an opener that arrived in the
+    same batch is passed on, so the second step need not shuffle and store them all just to drop the repeats.
     """
 
     inputs = ("uploaded_sales", "web_forms", "phone_calls")
@@ -54,15 +65,22 @@ class LiveUploadConversions(RelayedTable):
     salts = 64
 
     def changes(self, sources: Sources) -> DataFrame:
-        return first_per_group(lead_match_keys(_lead_records(sources, self.settings)), MATCH_KEY, _LEAD_ORDER)
+        # In a stream, this is one value for the whole micro-batch.
+        batch_time = F.current_timestamp()
+        keyed = _with_short_key_type(lead_match_keys(_lead_records(sources, self.settings)))
+        leads = keyed.withColumns({"method": F.array_position(self._methods(), F.col("method")), "arrived": batch_time})
+        openers = first_per_group(leads, MATCH_KEY, [*_LEAD_ORDER, "arrived"])
+        return openers.where(F.col("arrived") == batch_time).drop("arrived")
 
     def second_step(self, changes: DataFrame, sources: Sources) -> DataFrame:
-        openers = changes.distinct().withColumn("lead_date", local_date("lead_utc", self.settings.time_zone))
-        sales = sale_match_keys(sources["uploaded_sales"], self.settings).drop("field")
+        lead_date = local_date("lead_utc", self.settings.time_zone)
+        sales = _with_short_key_type(sale_match_keys(sources["uploaded_sales"], self.settings).drop("field"))
         salt = F.pmod(F.hash(*sales.columns), F.lit(self.salts))
         shelved = sales.dropna(subset=[*MATCH_KEY, "sale_date"]).withColumn("salt", salt)
-        opened = shelved.select(*_SHELF).distinct().join(openers, list(MATCH_KEY)).where("lead_date <= sale_date")
-        return days_to_sale(shelved.join(opened, list(_SHELF)))
+        directory = shelved.select(*_SHELF).distinct()
+        opened = directory.join(changes, list(MATCH_KEY)).where(lead_date <= F.col("sale_date"))
+        described = {"lead_date": lead_date, "method": F.element_at(self._methods(), F.col("method").cast("int"))}
+        return days_to_sale(shelved.join(opened, list(_SHELF)).withColumns(described))
 
     def rows_of(self, changes: DataFrame) -> DataFrame:
         return first_per_group(changes, self.key, _MATCH_ORDER)
@@ -71,6 +89,15 @@ class LiveUploadConversions(RelayedTable):
         """The best match of each sale holds, whichever batch found it."""
         return first_per_group(rows, self.key, [*_MATCH_ORDER, "batch_id", "retracted"]).select(rows.columns)
 
+    def _methods(self) -> Column:
+        """Every lead method, alphabetically. A method is shuffled as its position, which sorts as its name does."""
+        return F.lit(sorted({CALL_METHOD, FORM_METHOD, self.settings.chat_form}))
+
+
+def _with_short_key_type(keys: DataFrame) -> DataFrame:
+    """A key is a phone or an email, so a flag tells them apart in fewer bytes than a name."""
+    return keys.withColumn("key_type", F.col("key_type") == "phone")
+
 
 def _lead_records(sources: Sources, settings: Settings) -> DataFrame:
     calls = call_records(sources["phone_calls"], AccountBridge.of(sources["registry"], settings, ["call"]))

@@ -112,6 +112,35 @@ def test_an_earlier_lead_on_a_hot_key_revisits_only_the_sales_that_it_wins(spark
     assert sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators) <= 5 * 30
 
 
+def test_an_opener_is_passed_on_once_and_shuffled_only_for_its_join(spark, tmp_path):
+    # Numbers and visitor ids made up for the test. One email field holds a phone key, which must not match as a phone.
+    phone, noon, raw = "0400000000", datetime(2022, 1, 1, 12), tmp_path / "raw"
+    day = noon.date() + timedelta(9)
+    sales = [(sale, "T", None, day, None, phone, *[None] * 4) for sale in ("S", "S", None)]
+    sales += [("undated", "T", None, None, None, phone, *[None] * 4), ("keyless", "T", None, day, *[None] * 6)]
+    sales += [("misfiled", "T", None, day, *[None] * 4, "61400000000", None)]
+    data_dir = write_tables(raw, {"uploaded_sales": sales})
+    live = LiveUploadConversions(spark, data_dir, folder=str(tmp_path / "live"))
+
+    def form(visitor=None, sent=noon, name=None, tenant="T"):
+        return tenant, "F", phone, None, name, visitor, sent
+
+    losers = [form(), form("1.1", noon + timedelta(1)), form("1.1", None), form("1.1", tenant=None)]
+    ties = [form("1.1"), form("2.2", name=DEFAULTS.chat_form)]
+    for part, (forms, openers) in enumerate([([form()], 1), (losers, 1), (ties, 2)], 1):
+        write_part(raw, "web_forms", forms, part)
+        assert_same_table(live.catch_up(), stated(data_dir, "stream_upload_conversions"))
+        relayed = spark.read.parquet(f"{live.folder}/relay")
+        assert relayed.count() == openers
+
+    # After a failure, the first step may pass on the same openers again.
+    relayed.write.parquet(f"{live.folder}/relay", "append")
+    assert_same_table(live.catch_up(), stated(data_dir, "stream_upload_conversions"))
+    assert live.read().count() == 2
+    steps = [state.operatorName for state in live.queries[-1].lastProgress.stateOperators]
+    assert sorted(steps) == ["dedupe", "symmetricHashJoin", "symmetricHashJoin"]
+
+
 @pytest.mark.parametrize("arrivals", [("recent", "final"), ("final", "recent")])
 def test_final_readings_take_back_recent_ones_in_either_order(spark, tmp_path, arrivals):
     tables, settings = messy_tables(seed=1), DEFAULTS.corrected(prefer_final_feed=True)
