stream_visitor_journeys: merge spells without reshuffling

Symptom: stream_visitor_journeys gathered each visitor's spells in one task and then shuffled them twice more, to pick each spell's current version and to merge them into journeys.
Evidence: Over 0.03 GB it wrote and read 347 MB of shuffle in 5 exchanges, 153 MB of it in those two.
Fix: The batch keeps its partitioning by visitor, and the current versions are picked in the sort that the merge needs anyway. The stored state keeps its layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1153 -> 1080 s, shuffle 3.59 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4860 -> 3794 s, shuffle 21.35 -> 12.00 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 6.58 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1102 -> 893 s, shuffle 3.10 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendtrace.functions.channels import first_position
@@ -88,14 +88,18 @@ class LiveJourneys(RelayedTable):
         return journeys.spells(session_touches(sources["web_sessions"], rules).distinct(), rules, self.silence)
 
     def second_step(self, changes: DataFrame, sources: Sources) -> DataFrame:
-        return changes.groupBy("client_id").agg(F.collect_set(F.struct(*changes.columns)).alias("spells"))
+        visitors = changes.groupBy("client_id").agg(F.collect_set(F.struct(*changes.columns)).alias("spells"))
+        # A micro-batch remembers that it is divided by a key only if the key is not named as in the source.
+        return visitors.withColumnRenamed("client_id", "visitor")
 
     def rows_of(self, changes: DataFrame) -> DataFrame:
-        # A spell only ever gains touches, so its fullest version is the current one.
-        versions = changes.select(F.inline("spells"))
-        periods = versions.groupBy("client_id", floor_div(to_micros("journey_start"), micros(self.silence)))
-        fullest = periods.agg(F.max_by(F.struct(*versions.columns), "touches").alias("spell"))
-        return journeys.merge_spells(fullest.select("spell.*"), self.silence)
+        # The batch is already divided by `visitor`, so with that as the id nothing below needs a shuffle.
+        versions = changes.select("visitor", F.inline("spells")).withColumn("client_id", F.col("visitor"))
+        # A spell only ever gains touches, so its current version comes first in this order, which the merge reuses.
+        in_order = Window.partitionBy("client_id").orderBy("journey_start", F.desc("touches"))
+        period = floor_div(to_micros("journey_start"), micros(self.silence))
+        marked = versions.withColumn("outdated", period.eqNullSafe(F.lag(period).over(in_order)))
+        return journeys.merge_spells(marked.where("NOT outdated"), self.silence)
 
 
 def stream_visitor_last_touch(

@@ -18,7 +18,17 @@ from spendtrace.streaming.leads import LiveLeads, LiveUploadConversions
 from spendtrace.streaming.totals import LiveContactRevenue, LiveTraffic
 from spendtrace.streaming.visitors import LiveFormSessions, LiveJourneys, LiveLastTouch
 from tests.messy import messy_tables
-from tests.support import assert_same_table, stated, stopping_at_commit, tuples, write_part, write_tables
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    initial_plan,
+    stated,
+    stopping_at_commit,
+    tuples,
+    write_part,
+    write_tables,
+    written_tables,
+)
 
 # Each job's statement.
 STREAMS = {
@@ -141,6 +151,28 @@ def test_an_opener_is_passed_on_once_and_shuffled_only_for_its_join(spark, tmp_p
     assert sorted(steps) == ["dedupe", "symmetricHashJoin", "symmetricHashJoin"]
 
 
+def test_journeys_are_merged_where_their_spells_are_stored(spark, messy_dir):
+    with written_tables() as written:
+        result = LiveJourneys(spark, messy_dir).catch_up()
+    assert_same_table(result, stated(messy_dir, "stream_visitor_journeys"))
+    [plan] = (initial_plan(rows) for rows in written if "batch_id" in rows.columns)
+    assert "Exchange" not in plan and plan.count("Sort [") <= 2
+
+
+def test_late_repeated_and_incomplete_sessions_count_once_in_their_journeys(spark, tmp_path):
+    # Spells begin on Thursdays at midnight, so the hours below 168 are versions of one spell.
+    thursday, raw = datetime(2022, 1, 6), tmp_path / "raw"
+    data_dir = write_tables(raw, {})
+    live = LiveJourneys(spark, data_dir, folder=str(tmp_path / "live"))
+    assert live.catch_up().isEmpty()
+    for part, hours in enumerate([(50, 50, 300), (50, 60), (10, 150)], 1):
+        times = [None, *(thursday + timedelta(hours=hour) for hour in hours)]
+        sessions = [(visitor, time, None, None, "Direct") for visitor in ("V", "", None) for time in times]
+        write_part(raw, "web_sessions", sessions, part)
+        assert_same_table(live.catch_up(), stated(data_dir, "stream_visitor_journeys"))
+    assert_rows(live.read().select("client_id", "touches"), [("V", 5), ("", 5)])
+
+
 @pytest.mark.parametrize("arrivals", [("recent", "final"), ("final", "recent")])
 def test_final_readings_take_back_recent_ones_in_either_order(spark, tmp_path, arrivals):
     tables, settings = messy_tables(seed=1), DEFAULTS.corrected(prefer_final_feed=True)
